@@ -1,0 +1,49 @@
+"""The raw tables of a data folder, and the silver tables that follow from them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ingot.plans.customers import clean_customers
+from ingot.plans.orders import clean_orders, rejected_orders, valid_lines
+from ingot.plans.prices import clean_prices
+from ingot.plans.products import clean_products, product_codes
+from ingot.settings import DEFAULTS, Settings
+from ingot.sources.datasets import read_dataset
+
+
+@dataclass(frozen=True)
+class Extracts:
+    """Parquet extracts, by name as in `extracts["raw_orders"]`. The silver tables are lazy, not stored."""
+
+    spark: SparkSession
+    data_dir: str
+    settings: Settings = DEFAULTS
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_dataset(self.spark, self.data_dir, name)
+
+    def customers(self) -> DataFrame:
+        corrections = self["city_corrections"]
+        return clean_customers(self["raw_customers"], self["value_maps"], corrections, self.settings)
+
+    def products(self) -> DataFrame:
+        return clean_products(self["raw_products"], self["value_maps"], self.settings)
+
+    def product_codes(self) -> DataFrame:
+        return product_codes(self["raw_products"], self.settings)
+
+    def prices(self) -> DataFrame:
+        return clean_prices(self["raw_prices"], self.product_codes(), self.settings)
+
+    def orders(self) -> DataFrame:
+        return clean_orders(self["raw_orders"], self.product_codes(), self.settings)
+
+    def orders_with_repeats(self) -> DataFrame:
+        """Cheaper than `orders`, for results that a repeated row cannot change."""
+        return valid_lines(self["raw_orders"], self.product_codes(), self.settings)
+
+    def rejected_orders(self) -> DataFrame:
+        return rejected_orders(self["raw_orders"], self.product_codes(), self.settings)

@@ -1,0 +1,48 @@
+"""CSV exports whose files all have the same, known header."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ingot.functions.csv_lines import count_fault, split_fields
+from ingot.schemas import text_columns
+from ingot.sources.files import provenance
+
+
+class ParsedCsv(NamedTuple):
+    """Well-formed rows as text with their file's name, size and arrival, and the lines that did not fit."""
+
+    rows: DataFrame
+    bad_records: DataFrame
+
+
+def read_export(
+    spark: SparkSession, path: str | list[str], fields: Sequence[str], multiline: bool = False
+) -> ParsedCsv:
+    """Read a file, a folder or a list of files. Another header than `fields` fails the job.
+
+    Values stay text, so that no value can change the schema. An empty field is null and "" is empty text.
+    """
+    parsed = spark.read.csv(
+        path,
+        schema=text_columns([*fields, "record"]),
+        header=True,
+        enforceSchema=False,
+        multiLine=multiline,
+        escape='"',
+        # Spark reads "" as null unless some other text is declared to mean null.
+        nullValue="\0",
+        columnNameOfCorruptRecord="record",
+    ).select(*fields, "record", *provenance())
+    record = F.col("record")
+    bad_records = parsed.where(record.isNotNull()).select(
+        "file_name",
+        "record",
+        count_fault(split_fields(record), len(fields)).alias("reason"),
+        F.array(*fields).alias("fields"),
+    )
+    return ParsedCsv(parsed.where(record.isNull()).drop("record"), bad_records)

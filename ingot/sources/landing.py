@@ -1,0 +1,93 @@
+"""CSV files from many senders, where each file's header decides whether it is loaded.
+
+Spark's CSV reader either ignores a foreign header or fails the whole job, so these files are read as lines.
+A file of any size is still split between tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from ingot.functions.csv_lines import count_fault, field_value, split_fields
+from ingot.operators.joins import lookup
+from ingot.sources.exports import ParsedCsv
+from ingot.sources.files import provenance
+
+_FILE = ("file_name", "file_size", "landed_at")
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of a folder's files without its LF or CRLF. Spark drops a leading byte order mark."""
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return reader.text(folder, lineSep="\n").select(
+        line.alias("line"), F.col("_metadata.file_block_start").alias("split_start"), *provenance()
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("line") != "")
+
+
+def file_headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per file with its header (null if all lines are blank) and whether that is exactly `fields`.
+
+    `lines` must come straight from `read_lines`, where a task meets the lines of a split in their order.
+    header_lines counts the lines that equal the expected header.
+    """
+    expected = ",".join(fields)
+    place = F.when(F.trim("line") != "", F.struct("split_start", "ordinal"))
+    return (
+        lines.withColumn("ordinal", F.monotonically_increasing_id())
+        .groupBy(*_FILE)
+        .agg(
+            F.min_by("line", place).alias("header"),
+            F.count_if(F.col("line") == expected).alias("header_lines"),
+        )
+        .withColumn("accepted", F.col("header").eqNullSafe(expected))
+    )
+
+
+def parse_accepted(lines: DataFrame, files: DataFrame, fields: Sequence[str]) -> ParsedCsv:
+    """Parse the lines of the accepted ones among `files`, which are rows of `file_headers`."""
+    accepted = files.where("accepted")
+    body = _records(lines).where(F.col("line") != ",".join(fields)).select("file_name", "line")
+    # A header that comes again further down is an ordinary row; only its first copy is dropped.
+    repeats = F.array_repeat("header", (F.col("header_lines") - 1).cast("int"))
+    records = (
+        lookup(body, accepted.select(*_FILE), ["file_name"], "inner")
+        .unionByName(accepted.select(*_FILE, F.explode(repeats).alias("line")))
+        .withColumn("fields", split_fields(F.col("line")))
+    )
+    parts = F.col("fields")
+    fits = F.size(parts) == len(fields)
+    values = [field_value(F.get(parts, index)).alias(name) for index, name in enumerate(fields)]
+    return ParsedCsv(
+        records.where(fits).select(*values, *_FILE),
+        records.where(~fits).select(
+            "file_name", F.col("line").alias("record"), count_fault(parts, len(fields)).alias("reason"), parts
+        ),
+    )
+
+
+def with_header_drift(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add a verdict on each file's header, the expected names that it lacks and the others that it has."""
+    expected = F.array(*map(F.lit, fields))
+    names = F.coalesce(F.split("header", ","), F.array())
+    verdict = (
+        F.when(F.col("header").isNull(), "empty")
+        .when(names == expected, "accepted")
+        .when(F.sort_array(names) == F.sort_array(expected), "reordered")
+        .otherwise("mismatch")
+    )
+    return files.withColumns(
+        {
+            "verdict": verdict,
+            "missing_columns": F.array_except(expected, names),
+            "extra_columns": F.filter(names, lambda name: ~name.isin(*fields)),
+        }
+    )
