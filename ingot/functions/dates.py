@@ -39,8 +39,8 @@ def parse_date(text: Column, formats: Sequence[str], prefix: str = "") -> Column
     """
 
     def attempt(date_format: str) -> Column:
-        candidate = F.regexp_extract(text, rf"\A(?:{prefix})?+({_shape(date_format)})\z", 1)
-        return F.try_to_date(F.nullif(candidate, F.lit("")), date_format)
+        pattern = rf"\A(?:{prefix})?+({_shape(date_format)})\z"
+        return F.when(text.rlike(pattern), F.try_to_date(F.regexp_extract(text, pattern, 1), date_format))
 
     return F.coalesce(*map(attempt, formats))
 

@@ -1,22 +1,111 @@
-"""Sets of items that many baskets have in common."""
+"""Sets of items that many baskets have in common, counted exactly.
+
+This is parallel pattern growth (Li et al., "PFP", 2008). The items are dealt out to shards, and a shard finds
+the sets whose rarest item it owns. It receives each basket once, cut off after the last item of its own, so
+no pairs or candidate sets are ever shuffled. Common items come first in a basket and equal cuts are merged,
+which keeps their shards small. MLlib's FPGrowth would bring every frequent item into one process instead.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
 from ingot.runtime import materialize
 
+_LINES_PER_SHARD = 1_000_000
 _MASK_BITS = 63
 
 
-def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int, oversized: int = 200) -> DataFrame:
-    contents = materialize(lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct())
-    baskets = materialize(contents.groupBy("basket").agg(F.collect_list("item").alias("items")))
-    count = baskets.count()
-    model = FPGrowth(minSupport=(min_baskets - 0.5) / count, numPartitions=32).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("baskets"), (F.col("freq") / count).alias("support")
+def _mine(contents: DataFrame, min_baskets: int, shards: int) -> DataFrame:
+    """(items, baskets) for every set of two or more items that at least `min_baskets` baskets contain."""
+
+    def mine_shard(cuts: pa.Table) -> pa.Table:
+        lists = cuts["items"].combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        codes, names = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+        owned = cuts["owned"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        found = []
+
+        def grow(chosen, starts, lengths, weights):
+            """Extend `chosen` by each item frequent in the stretches of `codes` that precede it."""
+            stretch = np.repeat(np.arange(len(starts)), lengths)
+            places = np.arange(len(stretch)) + (starts - np.cumsum(lengths) + lengths)[stretch]
+            by_item = np.argsort(codes[places])
+            stretch, places = stretch[by_item], places[by_item]
+            bounds = np.flatnonzero(np.diff(codes[places], prepend=-1, append=-1))
+            counts = np.add.reduceat(weights[stretch], bounds[:-1])
+            for run in np.flatnonzero(counts >= min_baskets):
+                holders, at = stretch[bounds[run] : bounds[run + 1]], places[bounds[run] : bounds[run + 1]]
+                extended = [*chosen, names[codes[at[0]]]]
+                if chosen:
+                    found.append({"items": extended, "baskets": counts[run]})
+                if chosen or owned[at[0]]:
+                    grow(extended, starts[holders], at - starts[holders], weights[holders])
+
+        sizes = lists.value_lengths().to_numpy()
+        grow([], np.cumsum(sizes) - sizes, sizes, cuts["count"].to_numpy())
+        return pa.Table.from_pylist(found, pa.schema({"items": pa.list_(pa.string()), "baskets": pa.int64()}))
+
+    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    common_first = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
+    length = F.size("shards") + 1 - F.array_position(F.reverse("shards"), F.col("shard")).cast("int")
+    return (
+        lookup(contents, frequent, ["item"], "inner")
+        .groupBy("basket")
+        .agg(common_first.alias("items"))
+        .withColumn("shards", F.transform("items", lambda item: F.pmod(F.xxhash64(item), shards)))
+        .withColumn("shard", F.explode(F.array_distinct("shards")))
+        .where(length > 1)
+        .groupBy("shard", F.slice("items", 1, length).alias("items"))
+        .count()
+        .withColumn("owned", F.transform("items", lambda item: F.pmod(F.xxhash64(item), shards) == F.col("shard")))
+        .groupBy("shard")
+        .applyInArrow(mine_shard, "items array<string>, baskets bigint")
     )
+
+
+def _with_giants_counted(sets: DataFrame, contents: DataFrame, giants: list) -> DataFrame:
+    """Add to each set's count the giant baskets that hold all its items; each giant is one bit of a mask."""
+    bit = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
+    masks = (
+        contents.where(F.col("basket").isin(giants))
+        .groupBy("item")
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("mask"))
+    )
+    return (
+        lookup(sets.withColumn("item", F.explode("items")), masks, ["item"])
+        .groupBy("items")
+        .agg((F.max("baskets") + F.bit_count(F.bit_and(F.zeroifnull("mask")))).alias("baskets"))
+    )
+
+
+def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int, giant_size: int = 1000) -> DataFrame:
+    """(items, baskets, support) for every set of two or more text items in at least `min_baskets` baskets.
+
+    The largest baskets over `giant_size` are never assembled. A frequent set must still be in
+    `min_baskets` - g of the others when g are left out, so those are mined at that lower threshold and the
+    giants are counted afterwards. At most half the threshold is given up this way.
+    """
+    spark = lines.sparkSession
+    pairs = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+    contents = materialize(pairs.dropna().distinct())
+    sizes = contents.groupBy("basket").count()
+    all_baskets, all_lines, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+
+    giants = []
+    if all_baskets and largest > giant_size:
+        oversized = sizes.where(F.col("count") > giant_size).orderBy(F.desc("count"), "basket")
+        giants = [row.basket for row in oversized.take(min(min_baskets // 2, _MASK_BITS))]
+
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil((all_lines or 0) / _LINES_PER_SHARD))
+    sets = _mine(contents.where(~F.col("basket").isin(giants)), min_baskets - len(giants), shards)
+    if giants:
+        sets = _with_giants_counted(sets, contents, giants).where(F.col("baskets") >= min_baskets)
+    support = F.try_divide("baskets", F.lit(all_baskets))
+    return sets.select(F.sort_array("items").alias("items"), "baskets", support.alias("support"))
