@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ingot.functions.dates import months_apart
 from ingot.functions.numbers import total
 from ingot.operators.joins import lookup
-from ingot.plans.dashboard import Star
+from ingot.plans.star import Star
 from ingot.runtime import materialize
 
 YEAR = 12

@@ -1,4 +1,4 @@
-"""The models, over a folder of Parquet extracts."""
+"""The models, each over a `source`: a warehouse or a folder of Parquet extracts."""
 
 from __future__ import annotations
 
@@ -12,36 +12,35 @@ from ingot.models.cross_sell import recommend_products
 from ingot.models.forecast import forecast_demand
 from ingot.models.segments import segment_customers
 from ingot.operators.itemsets import frequent_sets
-from ingot.plans.dashboard import Star
-from ingot.plans.extracts import Extracts
+from ingot.plans.layers import Source, open_layers
 
 # Models learn from the facts before this day, so that the later ones can show how good they are.
 HOLDOUT_START = date(2025, 9, 1)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def demand_forecast(spark: SparkSession, source: Source, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Each product's forecast units for three months, beside a baseline and what was sold."""
-    return forecast_demand(Star.of_datasets(spark, data_dir), cutoff)
+    return forecast_demand(open_layers(spark, source).star(), cutoff)
 
 
-def cross_sell_recommendations(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def cross_sell_recommendations(spark: SparkSession, source: Source, cutoff: date = HOLDOUT_START) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommend_products(Extracts(spark, data_dir)["fact_orders"], cutoff)
+    return recommend_products(open_layers(spark, source)["fact_orders"], cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, segments: int = 6) -> DataFrame:
     """Customers grouped by how their purchases spread over the divisions."""
-    return segment_customers(Star.of_datasets(spark, data_dir), segments)
+    return segment_customers(open_layers(spark, source).star(), segments)
 
 
-def product_category_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_predict(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every product from its name, to fill gaps and to question misfiled products."""
-    return predict_categories(Extracts(spark, data_dir).products())
+    return predict_categories(open_layers(spark, source).products())
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str, min_orders: int = 50) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source, min_orders: int = 50) -> DataFrame:
     """The sets of products that at least `min_orders` orders contain, as candidates for bundles."""
-    lines = Extracts(spark, data_dir).orders_with_repeats()
+    lines = open_layers(spark, source).orders_with_repeats()
     return frequent_sets(lines, "order_id", "product_id", min_orders).select(
         F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),

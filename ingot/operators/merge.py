@@ -1,6 +1,7 @@
 """Merges into stored tables. Null keys match each other, and only the partitions concerned are rewritten.
 
-A source is read more than once, so pass a stored table or staged rows rather than a long computation.
+`upsert`, `replace_keys` and `insert_missing` read their source more than once, so pass them a stored table or
+staged rows rather than a long computation.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ingot.operators.dedup import greatest_per_key
 from ingot.operators.joins import lookup
+from ingot.runtime import staged
 from ingot.sources.tables import Cursor, Table
 
 
@@ -25,6 +28,17 @@ def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
 
 
+def _matched(stored: DataFrame, source: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    return lookup(stored, source.select(*keys), keys, how, null_matches=True)
+
+
+def _partitions_holding(table: Table, source: DataFrame, keys: Sequence[str]) -> list[str] | None:
+    """Where the source's keys may be stored. Unless the key tells, the table's key columns are scanned."""
+    if table.partition_by in (None, *keys):
+        return table.partitions_of(source)
+    return table.partitions_of(_matched(table.read(), source, keys))
+
+
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     """`replace_keys`, after making sure that the source holds no key twice."""
     require_unique(source, keys)
@@ -33,13 +47,23 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
 def replace_keys(table: Table, source: DataFrame, keys: Sequence[str], cursor: Cursor | None = None) -> None:
     """Let each source row take the place of all stored rows with its key, or add it if there are none."""
-    source_keys = source.select(*keys)
-    if table.partition_by in (None, *keys):
-        touched = table.partitions_of(source)
-    else:
-        touched = table.partitions_of(lookup(table.read(), source_keys, keys, "semi", null_matches=True))
-    kept = lookup(table.read(touched), source_keys, keys, "anti", null_matches=True)
-    table.overwrite(kept.unionByName(source), cursor, touched)
+    touched = _partitions_holding(table, source, keys)
+    table.overwrite(_matched(table.read(touched), source, keys, "anti").unionByName(source), cursor, touched)
+
+
+def keep_greatest(
+    table: Table, source: DataFrame, keys: Sequence[str], by: Sequence[str], cursor: Cursor | None = None
+) -> None:
+    """An upsert in which the row with the greatest `by` columns stands, whether it is stored or arriving."""
+    candidates = greatest_per_key(source, keys, by)
+    if table.is_empty():
+        table.append(candidates, cursor)
+        return
+    with staged(table.spark, candidates) as arriving:
+        touched = _partitions_holding(table, arriving, keys)
+        stored = table.read(touched)
+        winners = greatest_per_key(_matched(stored, arriving, keys).unionByName(arriving), keys, by)
+        table.overwrite(_matched(stored, arriving, keys, "anti").unionByName(winners), cursor, touched)
 
 
 def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None) -> None:
@@ -52,15 +76,19 @@ def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None
 
 
 def accumulate(
-    table: Table, deltas: DataFrame, keys: Sequence[str], cursor: Cursor, keep: Column | None = None
+    table: Table, deltas: DataFrame, keys: Sequence[str], cursor: Cursor, keep: Column | str = "true"
 ) -> None:
-    """Add `deltas` to the stored sums of their keys, and delete the sums that no longer satisfy `keep`.
+    """Add `deltas`, one row per key, to the stored sums, and delete the sums that no longer satisfy `keep`.
 
     Adding twice would be wrong, which is why the cursor is required here.
     """
-    if table.position(cursor.source) >= cursor.position:
+    if table.includes(cursor):
+        return
+    if table.is_empty():
+        table.append(deltas.where(keep), cursor)
         return
-    touched = table.partitions_of(deltas)
-    sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
-    updated = table.read(touched).unionByName(deltas).groupBy(*keys).agg(*sums)
-    table.overwrite(updated if keep is None else updated.where(keep), cursor, touched)
+    with staged(table.spark, deltas) as arriving:
+        touched = table.partitions_of(arriving)
+        sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
+        updated = table.read(touched).unionByName(arriving).groupBy(*keys).agg(*sums)
+        table.overwrite(updated.where(keep), cursor, touched)

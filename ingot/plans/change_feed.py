@@ -68,5 +68,4 @@ def consume_order_changes(warehouse: Warehouse) -> None:
     cursor = Cursor(feed.name, date.fromisoformat(versions[-1]).toordinal())
     sign = F.when(adds_row(), 1).otherwise(-1)
     signed = feed.read(versions).withColumn("order_qty", sign * F.col("order_qty"))
-    with staged(warehouse.spark, monthly_totals(signed, order_lines=F.sum(sign))) as deltas:
-        accumulate(gold, deltas, FACT_GRAIN, cursor, keep=F.col("order_lines") > 0)
+    accumulate(gold, monthly_totals(signed, order_lines=F.sum(sign)), FACT_GRAIN, cursor, keep="order_lines > 0")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ingot.runtime import in_parallel
 from ingot.settings import Settings
 from ingot.sources.exports import read_export
+from ingot.sources.tables import Table
 from ingot.sources.warehouse import Warehouse
 
 
@@ -28,14 +30,25 @@ def dictionary(value_maps: DataFrame, name: str) -> DataFrame:
     return value_maps.where(F.col("map_name") == name)
 
 
+def split_export(
+    source: str, fields: Sequence[str], store: Callable[[DataFrame], object], bad_records: Table, settings: Settings
+) -> None:
+    """Hand a full export's rows to `store`, and overwrite `bad_records` with its malformed lines.
+
+    The files are parsed a second time only if the first pass met such a line.
+    """
+    first_pass = Observation()
+    export = read_export(bad_records.spark, source, fields, settings.multiline_exports, first_pass)
+    store(export.rows)
+    if first_pass.get["malformed"]:
+        bad_records.overwrite(export.bad_records.hint("rebalance"))
+    else:
+        bad_records.clear()
+
+
 def ingest_export(warehouse: Warehouse, subject: str, source: str, settings: Settings) -> DataFrame:
     """Replace a subject's bronze table and bad records with a full export, and return the bronze rows."""
-    bronze = warehouse.table(f"bronze.{subject}")
+    bronze, bad_records = warehouse.table(f"bronze.{subject}"), warehouse.table(f"bad_records.{subject}")
     fields = bronze.schema.names
-    export = read_export(warehouse.spark, source, fields, settings.multiline_exports)
-    in_parallel(
-        warehouse.spark,
-        lambda: bronze.overwrite(export.rows.select(*fields)),
-        lambda: warehouse.table(f"bad_records.{subject}").overwrite(export.bad_records),
-    )
+    split_export(source, fields, lambda rows: bronze.overwrite(rows.select(*fields)), bad_records, settings)
     return bronze.read()

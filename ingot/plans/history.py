@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.merge import accumulate, insert_missing
-from ingot.plans.common import read_required
+from ingot.plans.common import read_required, split_export
 from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
-from ingot.runtime import in_parallel, staged
+from ingot.runtime import in_parallel
 from ingot.schemas import FACT_FIELDS, FACT_GRAIN, HISTORY, LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
-from ingot.sources.exports import read_export
 from ingot.sources.warehouse import Warehouse
 
 
@@ -47,8 +48,7 @@ def refresh_monthly_orders(warehouse: Warehouse) -> None:
     if gold.position(silver.name) < silver.last_overwrite:
         gold.overwrite(totals(silver.read(version=cursor.position)), cursor)
     else:
-        with staged(warehouse.spark, totals(appended)) as deltas:
-            accumulate(gold, deltas, FACT_GRAIN, cursor)
+        accumulate(gold, totals(appended), FACT_GRAIN, cursor)
 
 
 def _history_totals(warehouse: Warehouse) -> DataFrame:
@@ -67,12 +67,8 @@ def backfill_orders(spark: SparkSession, source: str, location: str, settings: S
     """
     warehouse = Warehouse(spark, location)
     products = read_required(warehouse, "silver.products")
-    export = read_export(spark, source, ORDER_FIELDS)
-    raw, _ = in_parallel(
-        spark,
-        lambda: store_history(warehouse, "bronze.orders", export.rows),
-        lambda: warehouse.table("bad_records.order_history").overwrite(export.bad_records),
-    )
-    clean_history(warehouse, raw, products, settings)
+    to_bronze = partial(store_history, warehouse, "bronze.orders")
+    split_export(source, ORDER_FIELDS, to_bronze, warehouse.table("bad_records.order_history"), settings)
+    clean_history(warehouse, warehouse.table("bronze.orders").read([HISTORY]), products, settings)
     refresh_monthly_orders(warehouse)
     insert_missing(warehouse.table("gold.fact_orders"), _history_totals(warehouse))

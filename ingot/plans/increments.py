@@ -9,6 +9,8 @@ Files must appear in the landing folder whole, and a name that has been loaded i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
 from ingot.runtime import in_parallel, staged
 from ingot.schemas import LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
-from ingot.sources.files import list_files, move_files, scanned_files, with_arrival_times
+from ingot.sources.files import move_files, scanned_files, with_arrival_times
 from ingot.sources.landing import file_headers, parse_accepted, read_lines, with_header_drift
 from ingot.sources.warehouse import Warehouse
 
@@ -52,15 +54,18 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> No
     in_parallel(warehouse.spark, to_bronze, to_bad_records)
 
 
-def ingest_landing(spark: SparkSession, landing: str, location: str, arrivals: DataFrame | None = None) -> None:
+def ingest_landing(spark: SparkSession, landing: str, location: str, arrivals: DataFrame | None = None) -> DataFrame:
     """Append the files now in `landing` to bronze as they are, refusing those with other columns.
 
-    A file has landed at its modification time, unless the delivery log `arrivals` gives another.
+    A file has landed at its modification time, unless the delivery log `arrivals` gives another. Returns the
+    file_name of every file that is now dealt with, which leaves out those that landed in the meantime.
     """
     lines = read_lines(spark.read, landing)
-    files = lookup(scanned_files(lines), file_headers(lines, ORDER_FIELDS), ["file_name"])
+    names = scanned_files(lines)
+    files = lookup(names, file_headers(lines, ORDER_FIELDS), ["file_name"])
     files = files.fillna({"file_size": 0, "header_lines": 0, "accepted": False})
     ingest_lines(Warehouse(spark, location), lines, with_arrival_times(files, arrivals))
+    return names
 
 
 def schema_drift(warehouse: Warehouse) -> DataFrame:
@@ -87,7 +92,7 @@ def clean_landed(warehouse: Warehouse, products: DataFrame, settings: Settings =
     """Append the landed bronze lines that are not cleaned yet to silver or to the rejected lines."""
     bronze = warehouse.table("bronze.orders")
 
-    def catch_up(name: str, select) -> None:
+    def catch_up(name: str, select: Callable[[DataFrame, DataFrame, Settings], DataFrame]) -> None:
         table = warehouse.table(name)
         raw, cursor = bronze.pending_for(table, LANDING)
         table.append(select(raw, products, settings), cursor, LANDING)
@@ -122,16 +127,11 @@ def load_landed_orders(
     """
     warehouse = Warehouse(spark, location)
     products = read_required(warehouse, "silver.products")
-    ingest_landing(spark, landing, location, arrivals)
+    handled = ingest_landing(spark, landing, location, arrivals)
     clean_landed(warehouse, products, settings)
-
-    def move_handled_files() -> None:
-        handled = warehouse.read("control.landed_files").select("file_name")
-        move_files(lookup(list_files(spark, landing), handled, ["file_name"], "semi"), landing, processed)
-
     in_parallel(
         spark,
-        move_handled_files,
+        lambda: move_files(handled, landing, processed),
         lambda: merge_landed_batches(warehouse),
         lambda: refresh_monthly_orders(warehouse),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.dates import parse_date
@@ -73,6 +73,23 @@ def stated_prices(prices: DataFrame) -> DataFrame:
     return days.agg(F.max("gross_price").alias("gross_price"))
 
 
+def price_periods(prices: DataFrame) -> DataFrame:
+    """The stated prices as a slowly changing dimension: one row for each stretch in which a price held.
+
+    valid_to is the first day of the next price, and null for the price that still holds.
+    """
+    # A product has at most one stated price per day, so the calendar bounds this window.
+    history = Window.partitionBy("product_id").orderBy("priced_on")
+    compared = stated_prices(prices).withColumn("previous_price", F.lag("gross_price").over(history))
+    return compared.where("gross_price IS DISTINCT FROM previous_price").select(
+        "product_id",
+        F.col("priced_on").alias("valid_from"),
+        F.lead("priced_on").over(history).alias("valid_to"),
+        "gross_price",
+        "previous_price",
+    )
+
+
 def load_prices(spark: SparkSession, source: str, location: str, settings: Settings = DEFAULTS) -> None:
     """Load the folder of price files at `source` into the warehouse at `location`.
 

@@ -12,80 +12,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.changes import snapshot_diff
+from ingot.operators.merge import upsert
 from ingot.plans.change_feed import consume_order_changes, read_order_changes, record_order_changes
 from ingot.plans.customers import as_customer_dimension
-from ingot.plans.dashboard import Star, publish_dashboard
-from ingot.plans.extracts import Extracts
+from ingot.plans.dashboard import publish_dashboard
 from ingot.plans.facts import consolidate_facts, restate_facts
 from ingot.plans.history import clean_history, store_history
-from ingot.plans.months import months_of_facts
+from ingot.plans.layers import Layers
+from ingot.plans.months import load_months, months_of_facts
 from ingot.plans.orders import latest_lines, monthly_totals
-from ingot.plans.prices import closing_prices, latest_prices
+from ingot.plans.prices import closing_prices, latest_prices, price_periods
+from ingot.plans.products import as_product_dimension
 from ingot.plans.replay import replay_rejected_orders
 from ingot.runtime import staged
 from ingot.schemas import FACT_FIELDS, SILVER_ORDER_COLUMNS
 from ingot.settings import DEFAULTS
-from ingot.sources.warehouse import Warehouse
+from ingot.sources.warehouse import PARENT_TABLES, Warehouse
 
 
 def customers_silver(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Customers with tidy names, translated and corrected cities, and the parent's attributes."""
-    return Warehouse(spark, location).store("silver.customers", Extracts(spark, data_dir).customers())
+    return Warehouse(spark, location).store("silver.customers", Layers(spark, data_dir).customers())
 
 
 def products_silver(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Products under the new brand, with variant, surrogate key and division."""
-    return Warehouse(spark, location).store("silver.products", Extracts(spark, data_dir).products())
+    return Warehouse(spark, location).store("silver.products", Layers(spark, data_dir).products())
 
 
 def prices_silver(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Monthly prices of known products with dates read, signs repaired and unknown prices as 0."""
-    return Warehouse(spark, location).store("silver.prices", Extracts(spark, data_dir).prices())
+    return Warehouse(spark, location).store("silver.prices", Layers(spark, data_dir).prices())
 
 
 def orders_silver(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Valid order lines without repeats, typed and with their product code."""
-    stored = store_history(Warehouse(spark, location), "silver.orders", Extracts(spark, data_dir).orders())
+    stored = store_history(Warehouse(spark, location), "silver.orders", Layers(spark, data_dir).orders())
     return stored.select(*SILVER_ORDER_COLUMNS)
 
 
 def orders_monthly_gold(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The order history as monthly totals in the parent's fact format."""
-    totals = monthly_totals(Extracts(spark, data_dir).orders(), new_lines=F.lit(0).cast("bigint"))
+    totals = monthly_totals(Layers(spark, data_dir).orders(), new_lines=F.lit(0).cast("bigint"))
     return Warehouse(spark, location).store("gold.monthly_orders", totals).select(*FACT_FIELDS)
 
 
 def orders_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line sent last for each order and product, with the number of versions that were sent."""
-    return latest_lines(Extracts(spark, data_dir).orders(), versions=F.count("*")).drop("landed_at")
+    return latest_lines(Layers(spark, data_dir).orders(), versions=F.count("*")).drop("landed_at")
 
 
 def price_closing_list(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each year's last price list: the yearly prices that the price load hands to the parent."""
-    prices = closing_prices(Extracts(spark, data_dir).prices())
+    prices = closing_prices(Layers(spark, data_dir).prices())
     return Warehouse(spark, location).store("gold.acquired_prices", prices)
 
 
 def price_latest_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's own last price of each year, whether or not it is on the closing list."""
-    return latest_prices(Extracts(spark, data_dir).prices())
+    return latest_prices(Layers(spark, data_dir).prices())
+
+
+def price_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price history as periods of validity, with the price that each one replaced."""
+    return price_periods(Layers(spark, data_dir).prices())
 
 
 def month_dimension_from_facts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A month dimension that spans the fact table instead of a fixed reporting period."""
-    months = months_of_facts(Extracts(spark, data_dir)["fact_orders"])
+    months = months_of_facts(Layers(spark, data_dir)["fact_orders"])
     return Warehouse(spark, location).store("gold.dim_date", months)
 
 
-def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_view(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish every fact with its month, customer, product, price and amount as the dashboard view."""
-    return publish_dashboard(Star.of_datasets(spark, data_dir))
+    warehouse = Warehouse(spark, location).adopt(data_dir, PARENT_TABLES)
+    load_months(spark, warehouse.location)
+    return publish_dashboard(warehouse)
 
 
 def fact_upsert_by_grain(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The fact table after the history's monthly totals have replaced the rows of the same grain."""
     warehouse = Warehouse(spark, location).adopt(data_dir, ["gold.fact_orders"])
-    with staged(spark, monthly_totals(Extracts(spark, data_dir).orders())) as totals:
+    with staged(spark, monthly_totals(Layers(spark, data_dir).orders())) as totals:
         restate_facts(warehouse, totals)
     return warehouse.read("gold.fact_orders")
 
@@ -98,30 +107,39 @@ def fact_grain_consolidation(spark: SparkSession, data_dir: str, location: str |
 def silver_change_feed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The inserts and updates that each month's files made to the keyed silver orders."""
     warehouse = Warehouse(spark, location)
-    record_order_changes(warehouse, Extracts(spark, data_dir).orders_with_repeats())
+    record_order_changes(warehouse, Layers(spark, data_dir).orders_with_repeats())
     return read_order_changes(warehouse)
 
 
 def gold_from_change_feed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Monthly totals kept from the change feed alone, in which a corrected line counts only as corrected."""
     warehouse = Warehouse(spark, location)
-    record_order_changes(warehouse, Extracts(spark, data_dir).orders_with_repeats())
+    record_order_changes(warehouse, Layers(spark, data_dir).orders_with_repeats())
     consume_order_changes(warehouse)
     return warehouse.read("gold.corrected_monthly_orders")
 
 
 def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between the acquired customers that the parent holds and the newly cleaned export."""
-    extracts = Extracts(spark, data_dir)
-    held = extracts["dim_customers"].where(F.col("channel") == DEFAULTS.channel)
-    return snapshot_diff(held, as_customer_dimension(extracts.customers()), ["customer_code"])
+    layers = Layers(spark, data_dir)
+    held = layers["dim_customers"].where(F.col("channel") == DEFAULTS.channel)
+    return snapshot_diff(held, as_customer_dimension(layers.customers()), ["customer_code"])
+
+
+def product_dimension_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Upsert the cleaned products into the stored dimension, and compare it with its version before that."""
+    dimension = Warehouse(spark, location).adopt(data_dir, ["gold.dim_products"]).table("gold.dim_products")
+    before = dimension.version
+    with staged(spark, as_product_dimension(Layers(spark, data_dir).products())) as products:
+        upsert(dimension, products, ["product_code"])
+    return snapshot_diff(dimension.read(version=before), dimension.read(), ["product_code"])
 
 
 def quarantine_replay(
     spark: SparkSession, data_dir: str, location: str | None = None, order_id_pattern: str = r"\S{12,13}"
 ) -> DataFrame:
     """Load the history, then replay its rejected lines under a wider order id rule: the totals that change."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, location)
-    products = extracts.product_codes()
-    clean_history(warehouse, extracts["raw_orders"], products, DEFAULTS)
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, location)
+    products = layers.product_codes()
+    clean_history(warehouse, layers["raw_orders"], products, DEFAULTS)
     return replay_rejected_orders(warehouse, products, replace(DEFAULTS, order_id_pattern=order_id_pattern))

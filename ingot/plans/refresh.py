@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.plans.customers import load_customers
-from ingot.plans.dashboard import Star, publish_dashboard
+from ingot.plans.dashboard import publish_dashboard
 from ingot.plans.facts import copy_parent_facts
 from ingot.plans.history import backfill_orders
 from ingot.plans.increments import load_landed_orders
@@ -67,4 +67,4 @@ def refresh_warehouse(
         lambda: load_months(spark, location, settings),
         load_products_and_dependants,
     )
-    return publish_dashboard(Star.of_warehouse(warehouse))
+    return publish_dashboard(warehouse, settings)

@@ -23,7 +23,7 @@ def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     def leave_review() -> None:
         review = warehouse.table("review.orders")
         lines, cursor = recovered.pending_for(review)
-        if review.position(recovered.name) < cursor.position:
+        if not review.includes(cursor):
             raw = lines.drop("product_code")
             review.overwrite(lookup(review.read(), raw, raw.columns, "anti", null_matches=True), cursor)
 
@@ -40,7 +40,8 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
     """Move the rejected lines that pass under `settings` to silver, and update the monthly totals.
 
     The lines are first listed in a table of their own, which stays as an audit trail and lets the next
-    run finish a move that was stopped. Returns the totals that this run changed, before and after.
+    run finish a move that was stopped. Returns the totals that this run changed, before and after;
+    `ingot.plans.facts.restate_facts` carries them on to the fact table.
     """
     recovered, gold = warehouse.table("review.recovered_orders"), warehouse.table("gold.monthly_orders")
     _finish_moves(warehouse, settings)

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ingot.functions.dates import WEEKDAY_PREFIX, month_start, parse_date, winning_format
 from ingot.functions.numbers import total
+from ingot.operators.joins import lookup
 from ingot.operators.validate import passes, where_present
 from ingot.plans.change_feed import line_versions
-from ingot.plans.dashboard import Star
-from ingot.plans.orders import field_rules, line_rules, typed_fields
+from ingot.plans.orders import PRECEDENCE, field_rules, latest_lines, line_rules, typed_fields
 from ingot.plans.products import with_product_code
-from ingot.schemas import ORDER_KEY
+from ingot.plans.star import Star
+from ingot.runtime import materialize
+from ingot.schemas import FACT_GRAIN, ORDER_KEY
 from ingot.settings import DEFAULTS, Settings
 
 
@@ -173,3 +175,66 @@ def star_integrity(star: Star) -> DataFrame:
 
     outcomes = F.array(*(outcome(name, fails) for name, fails in checks.items()))
     return rows.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+
+
+def superseded_volume(orders: DataFrame) -> DataFrame:
+    """Per order month, how much of silver is lines that a re-sent or corrected line has since replaced.
+
+    The monthly totals count every silver line, so this is the amount by which they overstate the sales.
+    """
+    lines = materialize(orders.select(*ORDER_KEY, *PRECEDENCE))
+
+    def per_month(rows: DataFrame, kind: str) -> DataFrame:
+        months = rows.groupBy(month_start("order_placement_date").alias("month"))
+        return months.agg(F.count("*").alias(f"{kind}_lines"), F.sum("order_qty").alias(f"{kind}_units"))
+
+    both = lookup(per_month(lines, "booked"), per_month(latest_lines(lines), "standing"), ["month"], null_matches=True)
+    surplus = F.col("booked_units") - F.col("standing_units")
+    return both.fillna(0).withColumns(
+        {"superseded_units": surplus, "superseded_share": F.try_divide(surplus, "booked_units")}
+    )
+
+
+def delivery_volumes(raw: DataFrame, days: int = 28, factor: int = 2) -> DataFrame:
+    """Every day from the first delivery to the last, its rows beside the mean of the `days` before it.
+
+    A day is 'missing' without rows, 'low' or 'high' when it is off the mean by more than `factor`, else 'usual'.
+    """
+    day, rows, usual = F.col("landed_on"), F.col("row_count"), F.col("usual_rows")
+    # At most one row per calendar day enters these windows.
+    calendar = Window.orderBy(day)
+    delivered = (
+        raw.groupBy(F.to_date("landed_at").alias("landed_on"))
+        .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("row_count"))
+        .withColumn("until", F.coalesce(F.lead(day).over(calendar) - 1, day))
+    )
+    spread = delivered.select(F.posexplode(F.sequence(day, "until")).alias("since", "landed_on"), "files", rows)
+    gapless = spread.select(
+        day, *(F.when(F.col("since") == 0, F.col(name)).otherwise(0).alias(name) for name in ("files", "row_count"))
+    )
+    status = F.when(rows == 0, "missing").when(rows * factor < usual, "low").when(rows > usual * factor, "high")
+    compared = gapless.withColumn("usual_rows", F.avg(rows).over(calendar.rowsBetween(-days, -1)))
+    return compared.withColumn("status", status.otherwise("usual"))
+
+
+def merge_outcomes(totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month, what merging `totals` into `facts` on all four columns would do, without doing it.
+
+    A total is 'new' to its month, product and customer, is 'present' already, or is a 'rival' of other
+    quantities, beside which it would be added. stored_units sums the facts that those totals meet.
+    """
+    quantities = facts.groupBy(*FACT_GRAIN, F.col("sold_quantity").alias("stored")).count()
+    outcome = (
+        F.when(F.bool_or(F.col("stored") == F.col("sold_quantity")), "present")
+        .when(F.count("count") > 0, "rival")
+        .otherwise("new")
+    )
+    # The facts are the side that may be skewed, so they look the totals up and not the other way round.
+    met = lookup(quantities, totals, FACT_GRAIN, "inner", null_matches=True)
+    return (
+        totals.unionByName(met, allowMissingColumns=True)
+        .groupBy(*FACT_GRAIN, "sold_quantity")
+        .agg(outcome.alias("outcome"), F.sum(F.col("stored") * F.col("count")).alias("stored"))
+        .groupBy("date", "outcome")
+        .agg(F.count("*").alias("totals"), F.sum("sold_quantity").alias("units"), total("stored").alias("stored_units"))
+    )

@@ -1,4 +1,4 @@
-"""The audits, review lists and repairs, over a folder of Parquet extracts.
+"""The audits, review lists and repairs, each over a `source`: a warehouse or a folder of Parquet extracts.
 
 Jobs that store review tables write them to the warehouse at `location`, by default a new one in the
 session's shared scratch folder.
@@ -13,144 +13,176 @@ from pyspark.sql import functions as F
 
 from ingot.operators.profile import frequent_values, profile_columns
 from ingot.plans.customers import customer_versions, exported_customers, rejected_customers
-from ingot.plans.dashboard import Star
-from ingot.plans.extracts import Extracts
 from ingot.plans.history import store_history
+from ingot.plans.layers import Source, open_layers
+from ingot.plans.orders import monthly_totals
 from ingot.plans.prices import rejected_prices
 from ingot.plans.products import product_versions, rejected_products
 from ingot.quality import audits, repairs, reviews
-from ingot.runtime import in_parallel
+from ingot.runtime import in_parallel, materialize
 from ingot.schemas import ORDER_FIELDS, PRICE_FIELDS
 from ingot.sources.warehouse import Warehouse
 
 
-def orders_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def orders_quarantine(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store the rejected order lines with their raw values and every reason."""
-    rejected = Extracts(spark, data_dir).rejected_orders()
+    rejected = open_layers(spark, source).rejected_orders()
     stored = store_history(Warehouse(spark, location), "review.orders", rejected)
     return stored.select(*ORDER_FIELDS, "file_name", "reject_reasons")
 
 
-def dimension_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def dimension_quarantine(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store the customer, product and price rows with unusable ids, one review table for each."""
-    extracts, warehouse = Extracts(spark, data_dir), Warehouse(spark, location)
+    layers, warehouse = open_layers(spark, source), Warehouse(spark, location)
     rejected = {
-        "customers": rejected_customers(extracts["raw_customers"]),
-        "products": rejected_products(extracts["raw_products"]),
-        "prices": rejected_prices(extracts["raw_prices"], extracts.product_codes()),
+        "customers": rejected_customers(layers["raw_customers"], layers.settings),
+        "products": rejected_products(layers["raw_products"], layers.settings),
+        "prices": rejected_prices(layers["raw_prices"], layers.product_codes(), layers.settings),
     }
     writes = [partial(warehouse.store, f"review.{source}", rows) for source, rows in rejected.items()]
     return reviews.rejected_dimension_rows(dict(zip(rejected, in_parallel(spark, *writes))))
 
 
-def missing_attribute_review(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def missing_attribute_review(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store the customers without a city and products without a division, with their order volume."""
-    extracts = Extracts(spark, data_dir)
-    gaps = reviews.missing_attributes(extracts.customers(), extracts.products(), extracts.orders())
+    layers = open_layers(spark, source)
+    gaps = reviews.missing_attributes(layers.customers(), layers.products(), layers.orders())
     return Warehouse(spark, location).store("review.missing_attributes", gaps)
 
 
-def quarantine_review_sample(spark: SparkSession, data_dir: str, size: int = 200) -> DataFrame:
+def quarantine_review_sample(spark: SparkSession, source: Source, size: int = 200) -> DataFrame:
     """A fair, repeatable sample of the rejected order lines for each reason."""
-    return reviews.sample_rejected_orders(Extracts(spark, data_dir).rejected_orders(), size)
+    return reviews.sample_rejected_orders(open_layers(spark, source).rejected_orders(), size)
 
 
-def unknown_products_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_products_review(spark: SparkSession, source: Source) -> DataFrame:
     """Product ids that orders or prices use but the product export lacks."""
-    extracts = Extracts(spark, data_dir)
-    return reviews.unknown_products(extracts["raw_orders"], extracts["raw_prices"], extracts.product_codes())
+    layers = open_layers(spark, source)
+    return reviews.unknown_products(layers["raw_orders"], layers["raw_prices"], layers.product_codes(), layers.settings)
 
 
-def city_sibling_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_sibling_review(spark: SparkSession, source: Source) -> DataFrame:
     """Customers exported without a city whose chain is known in exactly two cities."""
-    extracts = Extracts(spark, data_dir)
-    return reviews.city_hints_from_chains(exported_customers(extracts["raw_customers"], extracts["value_maps"]))
+    layers = open_layers(spark, source)
+    exported = exported_customers(layers["raw_customers"], layers["value_maps"], layers.settings)
+    return reviews.city_hints_from_chains(exported)
 
 
-def city_spelling_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_spelling_review(spark: SparkSession, source: Source) -> DataFrame:
     """Every city spelling with its translation, or a suggestion where the dictionary has none."""
-    extracts = Extracts(spark, data_dir)
-    return reviews.city_spellings(extracts["raw_customers"], extracts["value_maps"])
+    layers = open_layers(spark, source)
+    return reviews.city_spellings(layers["raw_customers"], layers["value_maps"])
 
 
-def quantity_outlier_review(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
+def quantity_outlier_review(spark: SparkSession, source: Source, factor: int = 20) -> DataFrame:
     """Order lines whose quantity passes validation but is implausible for the product."""
-    return reviews.quantity_outliers(Extracts(spark, data_dir).orders(), factor)
+    return reviews.quantity_outliers(open_layers(spark, source).orders(), factor)
 
 
-def orders_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_reject_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how many order lines each rule rejects and how many it alone rejects."""
-    extracts = Extracts(spark, data_dir)
-    return audits.reject_rates(extracts["raw_orders"], extracts.product_codes())
+    layers = open_layers(spark, source)
+    return audits.reject_rates(layers["raw_orders"], layers.product_codes(), layers.settings)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line of every file accounted for on its way from bronze to silver."""
-    extracts = Extracts(spark, data_dir)
-    return audits.reconcile_layers(extracts["raw_orders"], extracts.product_codes())
+    layers = open_layers(spark, source)
+    return audits.reconcile_layers(layers["raw_orders"], layers.product_codes(), layers.settings)
 
 
-def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_format_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The date forms in the order files, with the unreadable, ambiguous and future dates."""
-    return audits.date_forms(Extracts(spark, data_dir)["raw_orders"])
+    layers = open_layers(spark, source)
+    return audits.date_forms(layers["raw_orders"], layers.settings)
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """How late order lines arrive, and which earlier months each month of files reopens."""
-    return audits.late_arrivals(Extracts(spark, data_dir).orders())
+    return audits.late_arrivals(open_layers(spark, source).orders())
 
 
-def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Source keys with rival values, which would make an upsert ambiguous."""
-    extracts = Extracts(spark, data_dir)
-    customers = customer_versions(extracts["raw_customers"], extracts["value_maps"])
-    return audits.key_conflicts(customers, product_versions(extracts["raw_products"]), extracts.prices())
+    layers = open_layers(spark, source)
+    customers = customer_versions(layers["raw_customers"], layers["value_maps"], layers.settings)
+    return audits.key_conflicts(customers, product_versions(layers["raw_products"], layers.settings), layers.prices())
 
 
-def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many facts lose their month, customer, product or price in the dashboard view."""
-    return audits.star_integrity(Star.of_datasets(spark, data_dir))
+    return audits.star_integrity(open_layers(spark, source).star())
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Counts, extremes, mean and spread of every field of the raw prices and orders."""
-    extracts = Extracts(spark, data_dir)
+    layers = open_layers(spark, source)
 
     def profile(table: str, fields: tuple[str, ...]) -> DataFrame:
-        return profile_columns(extracts[table], fields).select(F.lit(table).alias("table_name"), "*")
+        return profile_columns(layers[table], fields).select(F.lit(table).alias("table_name"), "*")
 
     profiles = [partial(profile, "raw_prices", PRICE_FIELDS), partial(profile, "raw_orders", ORDER_FIELDS)]
     return reduce(DataFrame.unionByName, in_parallel(spark, *profiles))
 
 
-def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
+def approx_frequent_ids(spark: SparkSession, source: Source, share: float = 0.005) -> DataFrame:
     """The customer and product ids that dominate the raw orders: key accounts and placeholder values."""
     ids = [F.trim(name).alias(name) for name in ("customer_id", "product_id")]
-    frequent = frequent_values(Extracts(spark, data_dir)["raw_orders"].select(*ids), share)
+    frequent = frequent_values(open_layers(spark, source)["raw_orders"].select(*ids), share)
     return frequent.toDF("column_name", "id_value", "estimated_rows")
 
 
-def order_customer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_customer_repair(spark: SparkSession, source: Source) -> DataFrame:
     """A customer for lines with an invalid customer id, from the other lines of the same order."""
-    return repairs.recommend_customers(Extracts(spark, data_dir)["raw_orders"])
+    layers = open_layers(spark, source)
+    return repairs.recommend_customers(layers["raw_orders"], layers.settings)
 
 
-def order_quantity_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_quantity_impute(spark: SparkSession, source: Source) -> DataFrame:
     """A quantity for lines rejected only for their quantity, from the usual orders."""
-    extracts = Extracts(spark, data_dir)
-    return repairs.recommend_quantities(extracts["raw_orders"], extracts.product_codes())
+    layers = open_layers(spark, source)
+    return repairs.recommend_quantities(layers["raw_orders"], layers.product_codes(), layers.settings)
 
 
-def price_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gap_fill(spark: SparkSession, source: Source) -> DataFrame:
     """A gapless monthly price list that carries the last real price forward instead of using 0."""
-    return repairs.carry_prices_forward(Extracts(spark, data_dir).prices())
+    layers = open_layers(spark, source)
+    return repairs.carry_prices_forward(layers.prices(), layers.settings)
 
 
-def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customer ids that are one shop registered several times with slips in its name."""
-    return repairs.duplicate_customers(Extracts(spark, data_dir).customers())
+    return repairs.duplicate_customers(open_layers(spark, source).customers())
 
 
-def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """The products whose units in a month have changed since that month closed."""
-    return audits.restated_months(Extracts(spark, data_dir).orders_with_repeats())
+    return audits.restated_months(open_layers(spark, source).orders_with_repeats())
+
+
+def unknown_customers_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Customer ids that valid orders use but the customer export lacks, with their volume."""
+    layers = open_layers(spark, source)
+    return reviews.unknown_customers(layers.orders(), layers.customers())
+
+
+def unpriced_sales_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Products sold in a year whose closing list does not price them, with the revenue that dashboards miss."""
+    layers = open_layers(spark, source)
+    return reviews.unpriced_sales(layers.orders(), layers.prices())
+
+
+def superseded_volume_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How far each month's totals are inflated by lines that were sent again or corrected later."""
+    return audits.superseded_volume(open_layers(spark, source).orders())
+
+
+def delivery_volume_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Every landing day's files and rows, flagged where a delivery is missing, short or inflated."""
+    return audits.delivery_volumes(open_layers(spark, source)["raw_orders"])
+
+
+def fact_merge_preview(spark: SparkSession, source: Source) -> DataFrame:
+    """A dry run of the fact merge: per month, the totals that are new, present, or rivals of stored rows."""
+    layers = open_layers(spark, source)
+    return audits.merge_outcomes(materialize(monthly_totals(layers.orders())), layers["fact_orders"])

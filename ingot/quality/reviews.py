@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.text import tidy
-from ingot.operators.joins import lookup, translate
+from ingot.functions.text import surrogate_key, tidy
+from ingot.operators.joins import asof_lookup, lookup, translate
 from ingot.operators.ranking import lower_median, sample_per_group
+from ingot.operators.validate import where_present
 from ingot.plans.common import dictionary
+from ingot.plans.prices import closing_prices, latest_prices
 from ingot.plans.products import with_unknown_product
 from ingot.runtime import materialize
 from ingot.schemas import ORDER_FIELDS
@@ -132,3 +134,38 @@ def quantity_outliers(orders: DataFrame, factor: int) -> DataFrame:
     typical = lower_median(lines.where(quantity > 0), ["product_id"], "order_qty", "typical_qty")
     reason = F.when(quantity <= 0, "not_positive").when(quantity > factor * F.col("typical_qty"), "too_large")
     return lookup(lines, typical, ["product_id"]).withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
+def unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer ids of silver orders that the customer export lacks. Dashboards show them under no channel."""
+    volumes = orders.groupBy("customer_id").agg(
+        F.count("*").alias("order_lines"),
+        F.sum("order_qty").alias("units"),
+        F.to_date(F.min("landed_at")).alias("first_landed"),
+        F.to_date(F.max("landed_at")).alias("last_landed"),
+    )
+    return volumes.join(customers.select(F.col("customer_code").alias("customer_id")), "customer_id", "anti")
+
+
+def unpriced_sales(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per product and year, the units that earn nothing because the closing list gives no price or a price of 0.
+
+    They are valued at the last positive price stated up to the end of that year, if there ever was one.
+    """
+    prices = materialize(prices)
+    sold = (
+        where_present(orders, "order_placement_date")
+        .groupBy("product_id", F.year("order_placement_date").alias("year"))
+        .agg(F.sum("order_qty").alias("units"))
+        .withColumn("product_code", surrogate_key("product_id"))
+    )
+    unpriced = lookup(sold, closing_prices(prices), ["product_code", "year"]).where(F.zeroifnull("price_inr") == 0)
+    usable = latest_prices(prices.where("gross_price > 0")).withColumnRenamed("price_inr", "last_price_inr")
+    return asof_lookup(unpriced, usable, ["product_code"], on="year", value="last_price_inr").select(
+        "product_id",
+        "year",
+        F.when(F.isnull("price_inr"), "not_listed").otherwise("zero_price").alias("reason"),
+        "units",
+        "last_price_inr",
+        (F.col("units") * F.col("last_price_inr")).alias("missing_revenue_inr"),
+    )

@@ -11,7 +11,7 @@ from ingot.functions.dates import month_start, months_apart
 from ingot.functions.numbers import total
 from ingot.operators.ranking import running_sums
 from ingot.operators.validate import where_present
-from ingot.plans.dashboard import Star, sales_measures
+from ingot.plans.star import Star, sales_measures
 
 
 def customer_activity(star: Star) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ingot.functions.dates import month_start
 from ingot.operators.joins import lookup
-from ingot.plans.dashboard import Star
+from ingot.plans.star import Star
 
 PERIODS = ("month", "quarter", "year")
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

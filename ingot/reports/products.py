@@ -11,8 +11,8 @@ from ingot.functions.text import surrogate_key
 from ingot.operators.joins import asof_lookup, lookup
 from ingot.operators.ranking import running_sums, top_per_group
 from ingot.operators.validate import where_present
-from ingot.plans.dashboard import Star, sales_measures
 from ingot.plans.prices import latest_prices, stated_prices
+from ingot.plans.star import Star, sales_measures
 from ingot.runtime import materialize
 
 

@@ -1,4 +1,4 @@
-"""The reports, over a folder of Parquet extracts. Over a warehouse, call them with `Star.of_warehouse`."""
+"""The reports, each over a `source`: a warehouse or a folder of Parquet extracts."""
 
 from __future__ import annotations
 
@@ -6,93 +6,92 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingot.plans.dashboard import Star
-from ingot.plans.extracts import Extracts
+from ingot.plans.layers import Source, open_layers
 from ingot.reports import customers, estimates, products, sales
 from ingot.sources.warehouse import Warehouse
 
 
-def quarterly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Units, revenue and buying customers per quarter, with growth over the quarter before."""
-    return sales.quarterly_trend(Star.of_datasets(spark, data_dir))
+    return sales.quarterly_trend(open_layers(spark, source).star())
 
 
-def division_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def division_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by division, with its share of the total and the units that have no price."""
-    return sales.revenue_by_division(Star.of_datasets(spark, data_dir))
+    return sales.revenue_by_division(open_layers(spark, source).star())
 
 
-def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How each market's quarterly revenue splits over platforms and channels."""
-    return sales.revenue_by_channel(Star.of_datasets(spark, data_dir))
+    return sales.revenue_by_channel(open_layers(spark, source).star())
 
 
-def dashboard_subtotals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def dashboard_subtotals(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store, as a gold table, the totals under every combination of quarter, division and channel."""
-    totals = sales.subtotals(Star.of_datasets(spark, data_dir))
+    totals = sales.subtotals(open_layers(spark, source).star())
     return Warehouse(spark, location).store("gold.dashboard_subtotals", totals)
 
 
-def acquisition_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     """The acquired company's monthly units and revenue beside the parent's own."""
-    extracts = Extracts(spark, data_dir)
-    return sales.company_shares(Star.of_datasets(spark, data_dir), extracts.orders(), extracts.prices())
+    layers = open_layers(spark, source)
+    return sales.company_shares(layers.star(), layers.orders(), layers.prices(), layers.settings)
 
 
-def category_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's units and revenue, with its share and rank within its category."""
-    return products.product_performance(Star.of_datasets(spark, data_dir))
+    return products.product_performance(open_layers(spark, source).star())
 
 
-def top_products_per_division(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_products_per_division(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The best-selling product variants of each division and year."""
-    return products.best_sellers(Star.of_datasets(spark, data_dir), limit)
+    return products.best_sellers(open_layers(spark, source).star(), limit)
 
 
-def monthly_sales_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_to_date(spark: SparkSession, source: Source) -> DataFrame:
     """A gapless monthly series per product, with year-to-date and prior-year revenue."""
-    return products.monthly_series(Star.of_datasets(spark, data_dir))
+    return products.monthly_series(open_layers(spark, source).star())
 
 
-def price_volume_bridge(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+def price_volume_bridge(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
     """Each product's revenue change over the year before, split into a volume and a price effect."""
-    return products.revenue_bridge(Star.of_datasets(spark, data_dir), year - 1, year)
+    return products.revenue_bridge(open_layers(spark, source).star(), year - 1, year)
 
 
-def revenue_at_monthly_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_at_monthly_price(spark: SparkSession, source: Source) -> DataFrame:
     """Orders valued at the list price of their date, beside their value at one price per year."""
-    extracts = Extracts(spark, data_dir)
-    return products.revenue_at_dated_prices(extracts.orders(), extracts.prices())
+    layers = open_layers(spark, source)
+    return products.revenue_at_dated_prices(layers.orders(), layers.prices())
 
 
-def customer_order_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_order_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """What each customer bought, over which months and for how much."""
-    return customers.customer_activity(Star.of_datasets(spark, data_dir))
+    return customers.customer_activity(open_layers(spark, source).star())
 
 
-def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """All customers ranked by revenue, with their cumulative share and class A, B or C."""
-    return customers.revenue_concentration(Star.of_datasets(spark, data_dir))
+    return customers.revenue_concentration(open_layers(spark, source).star())
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many customers still buy in each month after their first purchase."""
-    return customers.cohort_retention(Extracts(spark, data_dir)["fact_orders"])
+    return customers.cohort_retention(open_layers(spark, source)["fact_orders"])
 
 
 def customer_reorder_rhythm(
-    spark: SparkSession, data_dir: str, report_date: date = date(2025, 11, 30)
+    spark: SparkSession, source: Source, report_date: date = date(2025, 11, 30)
 ) -> DataFrame:
     """How often each acquired customer reorders, and who has gone quiet."""
-    return customers.reorder_rhythm(Extracts(spark, data_dir).orders_with_repeats(), report_date)
+    return customers.reorder_rhythm(open_layers(spark, source).orders_with_repeats(), report_date)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated buying customers per division for every month, quarter and year."""
-    return estimates.active_customers(Star.of_datasets(spark, data_dir))
+    return estimates.active_customers(open_layers(spark, source).star())
 
 
-def approx_quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quantity_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median and upper percentiles of order line quantities per category."""
-    extracts = Extracts(spark, data_dir)
-    return estimates.quantity_percentiles(extracts.orders(), extracts.products())
+    layers = open_layers(spark, source)
+    return estimates.quantity_percentiles(layers.orders(), layers.products())

@@ -10,8 +10,8 @@ from ingot.functions.numbers import total
 from ingot.functions.text import surrogate_key
 from ingot.operators.joins import lookup
 from ingot.operators.validate import where_present
-from ingot.plans.dashboard import Star, sales_measures
 from ingot.plans.prices import latest_prices
+from ingot.plans.star import Star, sales_measures
 from ingot.settings import DEFAULTS, Settings
 
 

@@ -41,8 +41,11 @@ class Settings:
     first_month: date = date(2024, 1, 1)
     last_month: date = date(2025, 12, 1)
 
-    # Whether quoted fields may span lines in the customer, product, price and parent exports.
-    # Spark cannot split such a file between tasks. Order files always hold one record per line.
+    # The dashboard view's name in the catalog, with a schema in front if it belongs in one.
+    dashboard_view: str = "sales_dashboard"
+
+    # Whether quoted fields may span lines in the exports. Spark cannot split such a file between tasks.
+    # Files in the landing folder always hold one record per line.
     multiline_exports: bool = False
 
     @classmethod

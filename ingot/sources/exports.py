@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.functions.csv_lines import count_fault, split_fields
@@ -21,11 +21,16 @@ class ParsedCsv(NamedTuple):
 
 
 def read_export(
-    spark: SparkSession, path: str | list[str], fields: Sequence[str], multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    fields: Sequence[str],
+    multiline: bool = False,
+    observation: Observation | None = None,
 ) -> ParsedCsv:
     """Read a file, a folder or a list of files. Another header than `fields` fails the job.
 
     Values stay text, so that no value can change the schema. An empty field is null and "" is empty text.
+    While the rows are read, an `observation` counts the lines that are 'malformed'.
     """
     parsed = spark.read.csv(
         path,
@@ -45,4 +50,6 @@ def read_export(
         count_fault(split_fields(record), len(fields)).alias("reason"),
         F.array(*fields).alias("fields"),
     )
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count(record).alias("malformed"))
     return ParsedCsv(parsed.where(record.isNull()).drop("record"), bad_records)

@@ -25,9 +25,11 @@ class Storage:
     def create_folder(self, name: str = ".") -> None:
         self._files.mkdirs(self._path(name))
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def _entries(self, folder: str):
-        path = self._path(folder)
-        return self._files.listStatus(path) if self._files.exists(path) else []
+        return self._files.listStatus(self._path(folder)) if self.exists(folder) else []
 
     def names(self, folder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""

@@ -36,9 +36,12 @@ class Cursor(NamedTuple):
 
 
 class _Folder(NamedTuple):
+    """One write's rows of a partition. The path is relative to the table's, so that a warehouse can be moved."""
+
     path: str
     partition: str | None
     version: int
+    adopted: bool = False
 
     def may_hold(self, partitions: Collection[str] | None) -> bool:
         if partitions is None:
@@ -66,6 +69,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(layout.columns)
         self.partition_by = layout.partition_by
+        self._monthly = bool(self.partition_by) and self.schema[self.partition_by].dataType != StringType()
         self._storage = Storage(spark, path)
 
     @property
@@ -82,9 +86,17 @@ class Table:
         """The last position written from `source`, or 0."""
         return self._snapshot().cursors.get(source, 0)
 
+    def includes(self, cursor: Cursor) -> bool:
+        """Whether the input up to `cursor` has been written already."""
+        return self._snapshot().includes(cursor)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no folders, and so certainly no rows."""
+        return not self._snapshot().folders
+
     def folders(self, partitions: Collection[str] | None = None, version: int | None = None) -> list[str]:
         """The Parquet folders that `read` scans."""
-        return [folder.path for folder in self._snapshot(version).folders if folder.may_hold(partitions)]
+        return [self._locate(folder) for folder in self._snapshot(version).folders if folder.may_hold(partitions)]
 
     def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier `version`. Later writes do not affect the frame.
@@ -94,11 +106,21 @@ class Table:
         """
         return self._scan(self.folders(partitions, version))
 
+    def as_sql(self) -> str:
+        """A query for the current rows that any session can run, as a view in the catalog needs."""
+        folders = self._snapshot().folders
+        written = ",".join(folder.path for folder in folders if not folder.adopted)
+        paths = [folder.path for folder in folders if folder.adopted]
+        if written:
+            paths.append(f"{self.path}/{{{written}}}")
+        scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
+        return " UNION ALL ".join(scans) or self._no_rows()
+
     def pending_for(self, consumer: Table, partition: str | None = None) -> tuple[DataFrame, Cursor]:
         """The rows written since `consumer` last took any, and the cursor to pass when writing them there."""
         snapshot, taken = self._snapshot(), consumer.position(self.name)
         wanted = None if partition is None else [partition]
-        fresh = [each.path for each in snapshot.folders if each.version > taken and each.may_hold(wanted)]
+        fresh = [self._locate(each) for each in snapshot.folders if each.version > taken and each.may_hold(wanted)]
         return self._scan(fresh), Cursor(self.name, snapshot.version)
 
     def partitions(self) -> list[str]:
@@ -130,15 +152,19 @@ class Table:
             raise ValueError(f"{self.name} is not laid out by partition")
         self._replace(rows, None, [partition], partition)
 
+    def clear(self) -> None:
+        """Overwrite the table with no rows."""
+        self._publish(self._snapshot(), [], None, overwrites=True)
+
     def adopt(self, path: str) -> None:
         """Start an unwritten table from Parquet data that stays where it is and must not change."""
         snapshot = self._snapshot()
         if snapshot.version == 0:
-            self._publish(snapshot, [_Folder(path, None, 1)], None, overwrites=True)
+            self._publish(snapshot, [_Folder(path, None, 1, adopted=True)], None, overwrites=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, for a retention job to remove while no load is running."""
-        used = {path.removeprefix(f"{self.path}/").split("/")[0] for path in self.folders()}
+        used = {folder.path.partition("/")[0] for folder in self._snapshot().folders}
         writes = [name for name in self._storage.names() if name.startswith("write-")]
         return [f"{self.path}/{name}" for name in writes if name not in used]
 
@@ -151,16 +177,18 @@ class Table:
             added = self._write(rows, snapshot.version + 1, partition)
             self._publish(snapshot, kept + added, cursor, overwrites=True)
 
+    def _locate(self, folder: _Folder) -> str:
+        return folder.path if folder.adopted else f"{self.path}/{folder.path}"
+
+    def _no_rows(self) -> str:
+        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
     def _scan(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.sql(self._no_rows())
 
     def _partition_name(self) -> Column:
-        value = F.col(self.partition_by)
-        if self.schema[self.partition_by].dataType != StringType():
-            value = month_start(value).cast("string")
+        value = month_start(self.partition_by).cast("string") if self._monthly else F.col(self.partition_by)
         return F.coalesce(value, F.lit(NO_VALUE))
 
     def _write(self, rows: DataFrame, version: int, partition: str | None) -> list[_Folder]:
@@ -172,12 +200,14 @@ class Table:
         path = f"{self.path}/{folder}"
         if self.partition_by is None or partition is not None:
             rows.write.parquet(path)
-            return [_Folder(path, partition, version)]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        named = rows.withColumn("part", self._partition_name()).hint("rebalance", "part")
+            return [_Folder(folder, partition, version)]
+        named = rows.withColumn("part", self._partition_name())
+        if self._monthly:
+            # Rebalancing gives a small month one file and spreads a large one over many tasks.
+            named = named.hint("rebalance", "part")
         named.write.partitionBy("part").parquet(path)
         parts = [name for name in self._storage.names(folder) if name.startswith("part=")]
-        return [_Folder(f"{path}/{name}", name.removeprefix("part="), version) for name in parts]
+        return [_Folder(f"{folder}/{name}", name.removeprefix("part="), version) for name in parts]
 
     def _snapshot(self, version: int | None = None) -> _Snapshot:
         if version is None:

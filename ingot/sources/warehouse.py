@@ -13,14 +13,9 @@ from ingot.sources.storage import Storage
 from ingot.sources.tables import Table
 
 # What exists before the first load: the parent's star schema and the business's dictionaries.
-STARTING_TABLES = (
-    "gold.dim_customers",
-    "gold.dim_products",
-    "gold.dim_gross_price",
-    "gold.fact_orders",
-    "business.value_maps",
-    "business.city_corrections",
-)
+PARENT_TABLES = ("gold.dim_customers", "gold.dim_products", "gold.dim_gross_price", "gold.fact_orders")
+STARTING_TABLES = (*PARENT_TABLES, "business.value_maps", "business.city_corrections")
+_AREAS = {name.partition(".")[0] for name in TABLES}
 
 
 class Warehouse:
@@ -41,10 +36,14 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded at this location."""
+        return any(map(Storage(self.spark, self.location).exists, _AREAS))
+
     def create_areas(self) -> None:
         """Create the folders of bronze, silver, gold and the other areas where they are missing."""
         storage = Storage(self.spark, self.location)
-        for area in {name.partition(".")[0] for name in TABLES}:
+        for area in _AREAS:
             storage.create_folder(area)
 
     def adopt(self, data_dir: str, names: Iterable[str] = STARTING_TABLES) -> Warehouse:

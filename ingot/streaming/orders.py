@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingot.operators.joins import lookup
-from ingot.operators.merge import accumulate, replace_keys
+from ingot.operators.merge import accumulate, keep_greatest, replace_keys
 from ingot.operators.validate import passes
-from ingot.plans.orders import (
-    field_rules,
-    latest_lines,
-    monthly_totals,
-    rejected_orders,
-    typed_fields,
-    valid_lines,
-)
+from ingot.plans.orders import PRECEDENCE, field_rules, monthly_totals, rejected_orders, typed_fields, valid_lines
 from ingot.runtime import staged
 from ingot.schemas import FACT_GRAIN, ORDER_FIELDS, ORDER_KEY
 from ingot.settings import DEFAULTS, Settings
@@ -48,9 +41,7 @@ def keep_latest_lines(
     def write(batch: DataFrame, cursor: Cursor) -> None:
         review.append(rejected_orders(batch, products, settings), cursor)
         arriving = valid_lines(batch, products, settings).select(*silver.schema.names)
-        rivals = lookup(silver.read(), arriving.select(*ORDER_KEY).distinct(), ORDER_KEY, "semi")
-        with staged(warehouse.spark, latest_lines(rivals.unionByName(arriving))) as standing:
-            replace_keys(silver, standing, ORDER_KEY, cursor)
+        keep_greatest(silver, arriving, ORDER_KEY, PRECEDENCE, cursor)
 
     return start_stream(warehouse, raw, silver, write, interval)
 

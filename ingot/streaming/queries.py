@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingot.plans.dashboard import Star
-from ingot.plans.extracts import Extracts
+from ingot.plans.layers import Layers
 from ingot.sources.datasets import stream_dataset
 from ingot.sources.warehouse import Warehouse
 from ingot.streaming.orders import drop_resent_lines, keep_latest_lines, keep_monthly_totals, monitor_quality
@@ -25,14 +24,14 @@ def stream_resent_line_filter(spark: SparkSession, data_dir: str, location: str
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The line sent last for each order and product, whatever order the corrections arrive in."""
-    warehouse, products = Warehouse(spark, location), Extracts(spark, data_dir).product_codes()
+    warehouse, products = Warehouse(spark, location), Layers(spark, data_dir).product_codes()
     keep_latest_lines(warehouse, stream_dataset(spark, data_dir, "raw_orders"), products).awaitTermination()
     return warehouse.read("silver.latest_orders").drop("landed_at")
 
 
 def stream_monthly_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The monthly totals in the parent's fact format, kept current batch by batch."""
-    warehouse, products = Warehouse(spark, location), Extracts(spark, data_dir).product_codes()
+    warehouse, products = Warehouse(spark, location), Layers(spark, data_dir).product_codes()
     keep_monthly_totals(warehouse, stream_dataset(spark, data_dir, "raw_orders"), products).awaitTermination()
     return warehouse.read("gold.live_monthly_orders")
 
@@ -46,6 +45,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, location: str | N
 
 def stream_division_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Monthly revenue by division, kept current as fact rows arrive."""
-    warehouse, star = Warehouse(spark, location), Star.of_datasets(spark, data_dir)
+    warehouse, star = Warehouse(spark, location), Layers(spark, data_dir).star()
     keep_division_revenue(warehouse, stream_dataset(spark, data_dir, "fact_orders"), star).awaitTermination()
     return warehouse.read("gold.live_division_revenue")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ingot.functions.dates import month_start
 from ingot.operators.merge import accumulate
-from ingot.plans.dashboard import Star, sales_measures
+from ingot.plans.star import Star, sales_measures
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream

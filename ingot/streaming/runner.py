@@ -51,7 +51,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         cursor = Cursor("stream", batch_id + 1)
-        if target.position(cursor.source) < cursor.position:
+        if not target.includes(cursor):
             write(batch, cursor)
         else:
             # Spark commits a batch's state only if the batch is evaluated.
