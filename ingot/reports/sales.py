@@ -65,11 +65,18 @@ def subtotals(star: Star) -> DataFrame:
     sales = star.with_month(star.with_product(star.with_amount(star.facts)))
     # The cube copies its input eight times, so it gets totals per customer rather than facts.
     cube = star.with_customer(_per_customer(sales, "year_quarter", "division")).cube(*filters.values())
-    return cube.agg(
+    cells = cube.agg(
         *((F.grouping(column) == 0).alias(flag) for flag, column in filters.items()),
         *sales_measures(),
         F.count_distinct("customer_code").alias("customers"),
-    ).select(*filters, *filters.values(), "units", "revenue_inr", "customers")
+    )
+    # Spark's cube of no rows lacks the grand total, which the dashboard always reads.
+    grand_total = cells.sparkSession.sql("VALUES (false, false, false)").toDF(*filters)
+    return (
+        cells.unionByName(grand_total, allowMissingColumns=True)
+        .groupBy(*filters, *filters.values())
+        .agg(*(total(name).alias(name) for name in ("units", "revenue_inr", "customers")))
+    )
 
 
 def company_shares(star: Star, orders: DataFrame, prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

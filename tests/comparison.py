@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ingot.definitions import sql_definition
 from ingot.schemas import DATASETS
 
 _SPARK_TYPES = {
@@ -52,3 +55,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """Rows without their order but with their repeats. Arrays become tuples."""
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+
+
+def query(data_dir: str, sql: str, *definitions: str) -> list[tuple]:
+    """Run `sql` in DuckDB over the folder's datasets and the named SQL definitions."""
+    with connect(data_dir) as connection:
+        for name in definitions:
+            connection.execute(f"CREATE VIEW {name} AS {sql_definition(name)}")
+        return connection.sql(sql).fetchall()
