@@ -16,7 +16,7 @@ from ingot.plans.change_feed import consume_order_changes, record_order_changes
 from ingot.plans.common import read_required
 from ingot.plans.customers import load_customers
 from ingot.plans.dashboard import publish_dashboard
-from ingot.plans.facts import compact_facts, consolidate_facts, copy_parent_facts, restate_facts
+from ingot.plans.facts import consolidate_facts, copy_parent_facts, restate_facts
 from ingot.plans.history import backfill_orders
 from ingot.plans.imports import import_table
 from ingot.plans.increments import load_landed_orders, schema_drift
@@ -85,7 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("replay", "recover rejected order lines that pass the rules now", gives_rows=True)
     command("restate", "replace the acquired company's facts by its current monthly totals")
     command("consolidate", "fold the fact table to one row per month, product and customer")
-    command("compact", "rewrite the fact months that many appends have scattered")
+    command("compact", "merge the small files that many appends have left")
 
     reporting = command("report", "run a report, audit or model", gives_rows=True)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
@@ -130,7 +130,7 @@ def run(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> D
         case "consolidate":
             consolidate_facts(warehouse)
         case "compact":
-            compact_facts(warehouse)
+            warehouse.compact()
         case "report":
             return REPORTS[args.name](spark, open_layers(spark, location, settings))
         case "drift":

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ingot.operators.dedup import greatest_per_key
 from ingot.operators.joins import lookup
 from ingot.operators.ranking import running_sums, top_per_group
-from ingot.runtime import materialize
+from ingot.runtime import materialize, spread
 
-_RANKS_PER_ROW = 10_000
+_PAGE_SIZE = 100
 
 
 def _peer_groups(bought: DataFrame) -> DataFrame:
@@ -42,30 +42,39 @@ def _peer_groups(bought: DataFrame) -> DataFrame:
     return strongest.select("customer_code", "peers", "owned")
 
 
-def _charts(bought: DataFrame, groups: DataFrame) -> DataFrame:
-    """(peers, rank, product_code): each group's products by their buyers. Null peers stands for everybody."""
+def _chart_pages(bought: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's products in the order of their buyers, cut into pages. Null peers stands for everybody."""
     buyers = (
         lookup(bought, groups, ["customer_code"])
         .groupingSets([["peers", "product_code"], ["product_code"]], "peers", "product_code")
         .count()
     )
     ranked = running_sums(buyers, ["peers"], [F.desc("count"), F.asc("product_code")], rank=F.lit(1))
-    return ranked.select("peers", "rank", "product_code")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_code")))["product_code"]
+    pages = ranked.groupBy("peers", F.ceil(F.col("rank") / _PAGE_SIZE).alias("page"))
+    return pages.agg(in_order.alias("products"), F.max("rank_total").alias("chart_size"))
 
 
-def _chart_places(groups: DataFrame, count: int) -> DataFrame:
-    """The places of their group's chart and of everybody's that a customer's offers can come from.
+def _candidates(groups: DataFrame, pages: DataFrame, count: int) -> DataFrame:
+    """(customer_code, product_code, rank) from the top of the group's chart and, if that is too short, of everybody's.
 
     Whoever owns n products finds `count` others within the first n + count places, so nothing is missed.
     """
-    depth, start = F.col("owned") + count, F.col("start")
+    depth, skipped = F.col("owned") + count, (F.col("page") - 1) * _PAGE_SIZE
+    charts = F.when(F.col("chart_size") >= depth, F.array("peers")).otherwise(F.array("peers", F.lit(None)))
+    wanted = (
+        lookup(groups, pages.where("page = 1").select("peers", "chart_size"), ["peers"])
+        .withColumn("peers", F.explode(charts))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE_SIZE))))
+    )
+    # The pages of a customer who owns very many products go to different tasks.
+    wanted = spread(wanted, "customer_code", "page")
+    behind_peers = F.when(F.isnull("peers"), F.col("chart_size")).otherwise(0)
     return (
-        groups.withColumn("peers", F.explode(F.array("peers", F.lit(None))))
-        # The places of a customer who owns very many products are spread over tasks in stretches.
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_code", "start")
-        .withColumn("rank", F.explode(F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, depth))))
-        .select("customer_code", "peers", "rank")
+        lookup(wanted, pages.drop("chart_size"), ["peers", "page"], null_matches=True)
+        .select("*", F.posexplode(F.slice("products", 1, depth - skipped)).alias("line", "product_code"))
+        .groupBy("customer_code", "product_code")
+        .agg(F.min(behind_peers + skipped + F.col("line")).alias("rank"))
     )
 
 
@@ -84,14 +93,7 @@ def recommend_products(facts: DataFrame, cutoff: date, count: int = 10) -> DataF
     )
     bought = history.where("purchases > 0").drop("bought_later")
     groups = materialize(_peer_groups(bought))
-
-    places = _chart_places(groups, count)
-    offers = (
-        lookup(places, _charts(bought, groups), ["peers", "rank"], "inner", null_matches=True)
-        .groupBy(*pair)
-        .agg(F.min(F.when(F.isnotnull("peers"), F.col("rank"))).alias("peer_rank"), F.min("rank").alias("rank"))
-        .join(history, pair, "left")
-        .where(F.zeroifnull("purchases") == 0)
-    )
-    best = top_per_group(offers, ["customer_code"], [F.asc_nulls_last("peer_rank"), F.asc("rank")], count)
+    candidates = _candidates(groups, materialize(_chart_pages(bought, groups)), count)
+    offers = candidates.join(history, pair, "left").where(F.zeroifnull("purchases") == 0)
+    best = top_per_group(offers, ["customer_code"], [F.asc("rank")], count)
     return best.select("customer_code", "position", "product_code", "bought_later").fillna(False)

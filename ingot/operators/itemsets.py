@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
@@ -22,52 +22,60 @@ _LINES_PER_SHARD = 1_000_000
 _MASK_BITS = 63
 
 
-def _mine(contents: DataFrame, min_baskets: int, shards: int) -> DataFrame:
+def _cut_baskets(contents: DataFrame, frequent: DataFrame, shards: int) -> DataFrame:
+    """(shard, items, count, owned): the beginnings of baskets that a shard needs, and which items are its own."""
+
+    def shard_of(item: Column) -> Column:
+        return F.pmod(F.hash(item), shards)
+
+    common_first = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
+    length = F.size("shards") + 1 - F.array_position(F.reverse("shards"), F.col("shard")).cast("int")
+    return (
+        lookup(contents, frequent, ["item"], "inner")
+        .groupBy("basket")
+        .agg(common_first.alias("items"))
+        .withColumn("shards", F.transform("items", shard_of))
+        .withColumn("shard", F.explode(F.array_distinct("shards")))
+        .where(length > 1)
+        .groupBy("shard", F.slice("items", 1, length).alias("items"))
+        .count()
+        .withColumn("owned", F.transform("items", lambda item: shard_of(item) == F.col("shard")))
+    )
+
+
+def _grow_sets(cuts: DataFrame, min_baskets: int, shards: int) -> DataFrame:
     """(items, baskets) for every set of two or more items that at least `min_baskets` baskets contain."""
 
-    def mine_shard(cuts: pa.Table) -> pa.Table:
-        lists = cuts["items"].combine_chunks()
-        encoded = lists.flatten().dictionary_encode()
+    def grow_in_shard(shard: pa.Table) -> pa.Table:
+        # All baskets lie one after the other in `codes`, so any part of one is a start and a length.
+        baskets = shard["items"].combine_chunks()
+        encoded = baskets.flatten().dictionary_encode()
         codes, names = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-        owned = cuts["owned"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        owned = shard["owned"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         found = []
 
-        def grow(chosen, starts, lengths, weights):
-            """Extend `chosen` by each item frequent in the stretches of `codes` that precede it."""
-            stretch = np.repeat(np.arange(len(starts)), lengths)
-            places = np.arange(len(stretch)) + (starts - np.cumsum(lengths) + lengths)[stretch]
+        def grow(chosen: list[str], starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> None:
+            """Extend `chosen` by each item that is frequent in the parts of its baskets that precede it."""
+            part = np.repeat(np.arange(len(starts)), lengths)
+            places = np.arange(len(part)) + (starts - np.cumsum(lengths) + lengths)[part]
             by_item = np.argsort(codes[places])
-            stretch, places = stretch[by_item], places[by_item]
+            part, places = part[by_item], places[by_item]
             bounds = np.flatnonzero(np.diff(codes[places], prepend=-1, append=-1))
-            counts = np.add.reduceat(weights[stretch], bounds[:-1])
+            counts = np.add.reduceat(weights[part], bounds[:-1])
             for run in np.flatnonzero(counts >= min_baskets):
-                holders, at = stretch[bounds[run] : bounds[run + 1]], places[bounds[run] : bounds[run + 1]]
+                holders, at = part[bounds[run] : bounds[run + 1]], places[bounds[run] : bounds[run + 1]]
                 extended = [*chosen, names[codes[at[0]]]]
                 if chosen:
                     found.append({"items": extended, "baskets": counts[run]})
                 if chosen or owned[at[0]]:
                     grow(extended, starts[holders], at - starts[holders], weights[holders])
 
-        sizes = lists.value_lengths().to_numpy()
-        grow([], np.cumsum(sizes) - sizes, sizes, cuts["count"].to_numpy())
+        sizes = baskets.value_lengths().to_numpy()
+        grow([], np.cumsum(sizes) - sizes, sizes, shard["count"].to_numpy())
         return pa.Table.from_pylist(found, pa.schema({"items": pa.list_(pa.string()), "baskets": pa.int64()}))
 
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    common_first = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
-    length = F.size("shards") + 1 - F.array_position(F.reverse("shards"), F.col("shard")).cast("int")
-    return (
-        lookup(contents, frequent, ["item"], "inner")
-        .groupBy("basket")
-        .agg(common_first.alias("items"))
-        .withColumn("shards", F.transform("items", lambda item: F.pmod(F.xxhash64(item), shards)))
-        .withColumn("shard", F.explode(F.array_distinct("shards")))
-        .where(length > 1)
-        .groupBy("shard", F.slice("items", 1, length).alias("items"))
-        .count()
-        .withColumn("owned", F.transform("items", lambda item: F.pmod(F.xxhash64(item), shards) == F.col("shard")))
-        .groupBy("shard")
-        .applyInArrow(mine_shard, "items array<string>, baskets bigint")
-    )
+    one_task_each = cuts.repartitionById(shards, "shard")
+    return one_task_each.groupBy("shard").applyInArrow(grow_in_shard, "items array<string>, baskets bigint")
 
 
 def _with_giants_counted(sets: DataFrame, contents: DataFrame, giants: list) -> DataFrame:
@@ -104,7 +112,9 @@ def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int, gi
         giants = [row.basket for row in oversized.take(min(min_baskets // 2, _MASK_BITS))]
 
     shards = max(spark.sparkContext.defaultParallelism, math.ceil((all_lines or 0) / _LINES_PER_SHARD))
-    sets = _mine(contents.where(~F.col("basket").isin(giants)), min_baskets - len(giants), shards)
+    frequent = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+    cuts = _cut_baskets(contents.where(~F.col("basket").isin(giants)), frequent, shards)
+    sets = _grow_sets(cuts, min_baskets - len(giants), shards)
     if giants:
         sets = _with_giants_counted(sets, contents, giants).where(F.col("baskets") >= min_baskets)
     support = F.try_divide("baskets", F.lit(all_baskets))

@@ -20,6 +20,9 @@ from ingot.schemas import FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 
+# The cursor under which gold notes the day number of the last version it has applied.
+_FEED_VERSION = "feed version"
+
 
 def line_versions(lines: DataFrame) -> DataFrame:
     """For each order and product, the line that stands after each load that brought one."""
@@ -61,11 +64,11 @@ def consume_order_changes(warehouse: Warehouse) -> None:
     A preimage takes its line back from the total it was counted in, and a total without lines is deleted.
     """
     feed, gold = warehouse.table("silver.order_changes"), warehouse.table("gold.corrected_monthly_orders")
-    consumed = gold.position(feed.name)
+    consumed = gold.position(_FEED_VERSION)
     versions = [name for name in feed.partitions() if date.fromisoformat(name).toordinal() > consumed]
     if not versions:
         return
-    cursor = Cursor(feed.name, date.fromisoformat(versions[-1]).toordinal())
+    cursor = Cursor(_FEED_VERSION, date.fromisoformat(versions[-1]).toordinal())
     sign = F.when(adds_row(), 1).otherwise(-1)
     signed = feed.read(versions).withColumn("order_qty", sign * F.col("order_qty"))
     accumulate(gold, monthly_totals(signed, order_lines=F.sum(sign)), FACT_GRAIN, cursor, keep="order_lines > 0")

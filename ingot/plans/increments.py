@@ -20,7 +20,7 @@ from ingot.operators.profile import infer_types
 from ingot.plans.common import read_required
 from ingot.plans.history import refresh_monthly_orders
 from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
-from ingot.runtime import in_parallel, staged
+from ingot.runtime import in_parallel, materialize, staged
 from ingot.schemas import LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.files import move_files, scanned_files, with_arrival_times
@@ -35,10 +35,9 @@ def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(unloaded, ledger.select(*identity), identity, "anti", null_matches=True)
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> None:
-    """Enter `files` in the ledger, then append their `lines` to bronze or to the bad records."""
+def _append_entered(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Bring bronze and the bad records up to date with the ledger. `lines` must cover its new files."""
     ledger = warehouse.table("control.landed_files")
-    ledger.append(_unseen(files, ledger.read()))
 
     def to_bronze() -> None:
         bronze = warehouse.table("bronze.orders")
@@ -54,6 +53,21 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> No
     in_parallel(warehouse.spark, to_bronze, to_bad_records)
 
 
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> None:
+    """Enter `files` in the ledger, then append their `lines` to bronze or to the bad records."""
+    ledger = warehouse.table("control.landed_files")
+    ledger.append(_unseen(files, ledger.read()))
+    _append_entered(warehouse, lines)
+
+
+def finish_ingest(warehouse: Warehouse, landing: str) -> None:
+    """Append the files in `landing` that a stopped run had entered in the ledger but not yet loaded."""
+    ledger = warehouse.table("control.landed_files")
+    taken = [warehouse.table(name).position(ledger.name) for name in ("bronze.orders", "bad_records.landed_orders")]
+    if min(taken) < ledger.version:
+        _append_entered(warehouse, read_lines(warehouse.spark.read, landing))
+
+
 def ingest_landing(spark: SparkSession, landing: str, location: str, arrivals: DataFrame | None = None) -> DataFrame:
     """Append the files now in `landing` to bronze as they are, refusing those with other columns.
 
@@ -62,9 +76,10 @@ def ingest_landing(spark: SparkSession, landing: str, location: str, arrivals: D
     """
     lines = read_lines(spark.read, landing)
     names = scanned_files(lines)
-    files = lookup(names, file_headers(lines, ORDER_FIELDS), ["file_name"])
-    files = files.fillna({"file_size": 0, "header_lines": 0, "accepted": False})
-    ingest_lines(Warehouse(spark, location), lines, with_arrival_times(files, arrivals))
+    if not names.isEmpty():
+        files = lookup(names, file_headers(lines, ORDER_FIELDS), ["file_name"])
+        files = files.fillna({"file_size": 0, "header_lines": 0, "accepted": False})
+        ingest_lines(Warehouse(spark, location), lines, with_arrival_times(files, arrivals))
     return names
 
 
@@ -84,7 +99,7 @@ def inferred_types(spark: SparkSession, landing: str) -> DataFrame:
     Where the two differ, a load that inferred its schema would change it from one day to the next.
     """
     lines = read_lines(spark.read, landing)
-    rows = parse_accepted(lines, file_headers(lines, ORDER_FIELDS), ORDER_FIELDS).rows
+    rows = parse_accepted(lines, materialize(file_headers(lines, ORDER_FIELDS)), ORDER_FIELDS).rows
     return infer_types(rows, ORDER_FIELDS, by="file_name").withColumnRenamed("overall_type", "folder_type")
 
 
@@ -108,8 +123,9 @@ def merge_landed_batches(warehouse: Warehouse) -> None:
     """Merge the monthly totals of each landing day's files into the fact table, on all four columns."""
     facts = warehouse.table("gold.fact_orders")
     lines, cursor = warehouse.table("silver.orders").pending_for(facts, LANDING)
-    with staged(warehouse.spark, monthly_totals(lines, per=[F.to_date("landed_at")])) as totals:
-        insert_missing(facts, totals, cursor)
+    if not facts.includes(cursor):
+        with staged(warehouse.spark, monthly_totals(lines, per=[F.to_date("landed_at")])) as totals:
+            insert_missing(facts, totals, cursor)
 
 
 def load_landed_orders(

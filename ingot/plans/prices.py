@@ -9,7 +9,6 @@ from ingot.functions.dates import parse_date
 from ingot.functions.numbers import whole_part
 from ingot.functions.text import matches, replace_all
 from ingot.operators.dedup import greatest_per_key
-from ingot.operators.joins import lookup
 from ingot.operators.merge import upsert
 from ingot.operators.validate import where_present, with_unusable_id
 from ingot.plans.common import ingest_export, read_required
@@ -43,10 +42,11 @@ def clean_prices(raw: DataFrame, products: DataFrame, settings: Settings = DEFAU
 
 def closing_prices(prices: DataFrame) -> DataFrame:
     """Each year's last price list. A product that is missing from that list has no price for the year."""
-    closing_dates = prices.groupBy(F.year("month").alias("year")).agg(F.max("month").alias("month"))
+    # One date per year, as a single value to filter by. A join would shuffle all prices on their few months.
+    closing_dates = prices.groupBy(F.year("month")).agg(F.max("month").alias("last")).agg(F.collect_list("last"))
     return (
-        lookup(prices, closing_dates, ["month"], "inner")
-        .groupBy("product_code", "year")
+        prices.where(F.array_contains(closing_dates.scalar(), F.col("month")))
+        .groupBy("product_code", F.year("month").alias("year"))
         .agg(F.max("gross_price").alias("price_inr"))
         .select("product_code", "price_inr", "year")
     )

@@ -61,20 +61,27 @@ def revenue_by_channel(star: Star) -> DataFrame:
 
 def subtotals(star: Star) -> DataFrame:
     """Totals and exact customer counts under every combination of the dashboard's three filters."""
-    filters = {"by_quarter": "year_quarter", "by_division": "division", "by_channel": "channel"}
+    flags = ("by_quarter", "by_division", "by_channel")
     sales = star.with_month(star.with_product(star.with_amount(star.facts)))
-    # The cube copies its input eight times, so it gets totals per customer rather than facts.
-    cube = star.with_customer(_per_customer(sales, "year_quarter", "division")).cube(*filters.values())
-    cells = cube.agg(
-        *((F.grouping(column) == 0).alias(flag) for flag, column in filters.items()),
-        *sales_measures(),
-        F.count_distinct("customer_code").alias("customers"),
+    # Each grouping set copies its input, so that is totals per customer rather than facts. A customer has one
+    # channel, so the counts of the channels add up and only the other two filters need sets of their own.
+    sets = [["channel", *more] for more in ([], ["year_quarter"], ["division"], ["year_quarter", "division"])]
+    cells = (
+        star.with_customer(_per_customer(sales, "year_quarter", "division"))
+        .groupingSets(sets, "year_quarter", "division", "channel")
+        .agg(
+            (F.grouping("year_quarter") == 0).alias("by_quarter"),
+            (F.grouping("division") == 0).alias("by_division"),
+            *sales_measures(),
+            F.count_distinct("customer_code").alias("customers"),
+        )
+        .withColumn("by_channel", F.explode(F.lit([True, False])))
     )
-    # Spark's cube of no rows lacks the grand total, which the dashboard always reads.
-    grand_total = cells.sparkSession.sql("VALUES (false, false, false)").toDF(*filters)
+    # The dashboard reads the grand total even when there are no facts.
+    grand_total = cells.sparkSession.sql("VALUES (false, false, false)").toDF(*flags)
     return (
         cells.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy(*filters, *filters.values())
+        .groupBy(*flags, "year_quarter", "division", F.when(F.col("by_channel"), F.col("channel")).alias("channel"))
         .agg(*(total(name).alias(name) for name in ("units", "revenue_inr", "customers")))
     )
 

@@ -55,6 +55,13 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         Storage(spark, path).remove_root()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out small rows that each stand for much work. Going by their size, Spark would give them few tasks."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results. All end before any failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -18,8 +18,12 @@ class Storage:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
+    def absolute(self) -> str:
+        """The folder's path with its scheme, which means the same in every session."""
+        return self._files.makeQualified(self._root).toString()
+
     def uri(self) -> str:
-        """The folder's absolute address with its scheme, percent-encoded."""
+        """Like `absolute`, but percent-encoded."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def create_folder(self, name: str = ".") -> None:
@@ -28,15 +32,10 @@ class Storage:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def _entries(self, folder: str):
-        return self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-
     def names(self, folder: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries(folder))
-
-    def count(self, folder: str) -> int:
-        return len(self._entries(folder))
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

@@ -8,6 +8,8 @@ the table. A table takes one writing job at a time and any number of readers.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -60,6 +62,10 @@ class _Snapshot:
         return cursor is not None and cursor.position <= self.cursors.get(cursor.source, 0)
 
 
+def _version_file(version: int) -> str:
+    return f"versions/{version:012d}.json"
+
+
 class Table:
     """A table with declared columns. Until its first write it reads as empty."""
 
@@ -74,8 +80,15 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of writes so far."""
-        return self._snapshot().version
+        """The number of writes so far, found by bisection because a stream leaves too many to list."""
+
+        def is_missing(version: int) -> bool:
+            return not self._storage.exists(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     @property
     def last_overwrite(self) -> int:
@@ -112,7 +125,7 @@ class Table:
         written = ",".join(folder.path for folder in folders if not folder.adopted)
         paths = [folder.path for folder in folders if folder.adopted]
         if written:
-            paths.append(f"{self.path}/{{{written}}}")
+            paths.append(f"{self._storage.absolute()}/{{{written}}}")
         scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
         return " UNION ALL ".join(scans) or self._no_rows()
 
@@ -160,7 +173,22 @@ class Table:
         """Start an unwritten table from Parquet data that stays where it is and must not change."""
         snapshot = self._snapshot()
         if snapshot.version == 0:
-            self._publish(snapshot, [_Folder(path, None, 1, adopted=True)], None, overwrites=True)
+            folder = _Folder(Storage(self.spark, path).absolute(), None, 1, adopted=True)
+            self._publish(snapshot, [folder], None, overwrites=True)
+
+    def compact(self, through: int, max_folders: int) -> None:
+        """Rewrite, rows unchanged, the partitions that the versions up to `through` spread over more folders.
+
+        The rows then count as written by version `through`, so every consumer must have taken that version.
+        """
+        snapshot = self._snapshot()
+        settled = [folder for folder in snapshot.folders if folder.version <= through and not folder.adopted]
+        counts = Counter(folder.partition for folder in settled)
+        scattered = {folder for folder in settled if counts[folder.partition] > max_folders}
+        if scattered:
+            merged = self._write(self._scan(sorted(map(self._locate, scattered))), through, None)
+            kept = [folder for folder in snapshot.folders if folder not in scattered]
+            self._publish(snapshot, merged + kept, None, overwrites=False)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes, for a retention job to remove while no load is running."""
@@ -211,10 +239,10 @@ class Table:
 
     def _snapshot(self, version: int | None = None) -> _Snapshot:
         if version is None:
-            version = self._storage.count("versions")
+            version = self.version
         if version == 0:
             return _Snapshot()
-        stored = json.loads(self._storage.read_text(f"versions/{version:012d}.json"))
+        stored = json.loads(self._storage.read_text(_version_file(version)))
         return _Snapshot(**{**stored, "folders": [_Folder(*folder) for folder in stored["folders"]]})
 
     def _publish(
@@ -223,4 +251,4 @@ class Table:
         version = previous.version + 1
         cursors = {**previous.cursors, cursor.source: cursor.position} if cursor else previous.cursors
         snapshot = _Snapshot(version, version if overwrites else previous.last_overwrite, folders, cursors)
-        self._storage.create_text(f"versions/{version:012d}.json", json.dumps(asdict(snapshot)))
+        self._storage.create_text(_version_file(version), json.dumps(asdict(snapshot)))

@@ -52,6 +52,14 @@ class Warehouse:
             self.table(name).adopt(dataset_path(data_dir, name.partition(".")[2]))
         return self
 
+    def compact(self, max_folders: int = 8) -> None:
+        """Merge the small files that appends leave, as far as the tables downstream have taken them."""
+        tables = [self.table(name) for name in TABLES]
+        written = [table for table in tables if table.version]
+        for table in written:
+            taken = [position for consumer in written if (position := consumer.position(table.name))]
+            table.compact(min(taken, default=table.version), max_folders)
+
     def checkpoint_of(self, stream: str) -> str:
         """A stream's checkpoint lies with its tables, because their cursors count its batches."""
         return f"{self.location}/checkpoints/{stream}"

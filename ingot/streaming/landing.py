@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ingot.plans.increments import clean_landed, ingest_lines
+from ingot.plans.increments import clean_landed, finish_ingest, ingest_lines
 from ingot.schemas import ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.landing import file_headers, read_lines
@@ -32,5 +32,7 @@ def watch_landing(
         ingest_lines(warehouse, lines, file_headers(lines, ORDER_FIELDS))
         clean_landed(warehouse, products, settings)
 
+    # The first micro-batch need not hold all the files that a stopped batch load left unfinished.
+    finish_ingest(warehouse, landing)
     lines = read_lines(warehouse.spark.readStream.option("maxBytesPerTrigger", batch_bytes), landing)
     return start_stream(warehouse, lines, warehouse.table("silver.orders"), write, interval)

@@ -18,11 +18,23 @@ from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. It needs the output mode 'update'.
+
+    On a stream, `dropDuplicates` sends every copy of a row to one task, while an aggregation folds the copies
+    before its shuffle. A row is new if the first and the last batch that brought it are the same; a batch
+    keeps its timestamp when it is delivered again.
+    """
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def drop_resent_lines(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each line when its five trimmed fields are first seen, whichever file brings it."""
     table = warehouse.table("bronze.first_seen_orders")
-    first_seen = raw.select(*(F.trim(name).alias(name) for name in ORDER_FIELDS)).dropDuplicates()
-    return start_stream(warehouse, first_seen, table, table.append, interval)
+    first_seen = first_copies(raw.select(*(F.trim(name).alias(name) for name in ORDER_FIELDS)))
+    return start_stream(warehouse, first_seen, table, table.append, interval, output_mode="update")
 
 
 def keep_latest_lines(
@@ -65,8 +77,8 @@ def keep_monthly_totals(
             known = lookup(sums, products.select("product_code"), ["product_code"], "semi")
             accumulate(gold, known, FACT_GRAIN, cursor)
 
-    unseen = raw.where(passes(field_rules(settings))).dropDuplicates()
-    return start_stream(warehouse, unseen, gold, write, interval)
+    unseen = first_copies(raw.where(passes(field_rules(settings))))
+    return start_stream(warehouse, unseen, gold, write, interval, output_mode="update")
 
 
 def monitor_quality(

@@ -22,11 +22,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Jobs this short end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets the session of each stream reuse the code that earlier ones compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", config)
+    session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

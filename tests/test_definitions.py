@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,19 @@ DEFINED_JOBS = {
 }
 
 
-@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def comparisons(request, spark, folders):
+    """The comparisons of the selected jobs on one folder. They run side by side, since each is mostly waiting."""
+    folder = folders[request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(DEFINED_JOBS[name](spark, folder), sql_definition(name), folder)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, folders, name, data):
-    assert_matches_sql(DEFINED_JOBS[name](spark, folders[data]), sql_definition(name), folders[data])
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

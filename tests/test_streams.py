@@ -11,6 +11,8 @@ from ingot.definitions import sql_definition
 from ingot.plans.increments import load_landed_orders
 from ingot.plans.layers import Layers
 from ingot.plans.products import load_products
+from ingot.schemas import ORDER_FIELDS
+from ingot.sources.landing import file_headers, read_lines
 from ingot.streaming import queries
 from ingot.streaming.landing import watch_landing
 from tests.comparison import assert_matches_sql, bag
@@ -84,3 +86,12 @@ def test_the_landing_stream_routes_each_line_once_and_the_batch_load_takes_over(
     assert row_counts() == [7, 5, 1, 1]
     expected = [*PARENT["fact_orders"], *LANDED_TOTALS, (DECEMBER, BAR, 71, 9)]
     assert bag(warehouse.read("gold.fact_orders")) == bag(expected)
+
+
+def test_the_landing_stream_completes_a_stopped_batch_load(spark, tmp_path, warehouse):
+    landing = write_exports(tmp_path).landing
+    entered = file_headers(read_lines(spark.read, landing), ORDER_FIELDS)
+    warehouse.table("control.landed_files").append(entered)
+    watch_landing(warehouse, landing, warehouse.read("silver.products"), batch_bytes=300).awaitTermination()
+    loaded = dict(warehouse.read("bronze.orders").groupBy("file_name").count().collect())
+    assert loaded == {"north.csv": 1, "south.csv": 2, "late.csv": 2}

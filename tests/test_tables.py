@@ -74,6 +74,25 @@ def test_a_consumer_is_given_only_the_rows_it_has_not_taken(spark, tmp_path, tab
     assert bag(table.pending_for(consumer)[0]) == bag([(APRIL, "c", 9)])
 
 
+def test_compaction_neither_hides_rows_from_a_consumer_nor_offers_them_again(spark, warehouse):
+    ledger, consumer = warehouse.table("control.parent_files"), warehouse.table("gold.fact_orders")
+    for name in "abc":
+        ledger.append(spark.sql(f"SELECT '{name}' AS file_name"))
+    consumer.append(consumer.read(), Cursor(ledger.name, 2))
+
+    warehouse.compact(max_folders=1)
+    assert len(ledger.folders()) == 2
+    assert bag(ledger.read()) == bag([("a",), ("b",), ("c",)])
+    assert bag(ledger.pending_for(consumer)[0]) == bag([("c",)])
+
+
+def test_the_version_counts_the_writes(warehouse):
+    months = warehouse.table("gold.dim_date")
+    for writes in range(20):
+        assert months.version == writes
+        months.clear()
+
+
 def test_of_two_jobs_that_write_the_same_version_the_second_fails(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     storage.create_text("versions/1.json", "first")
