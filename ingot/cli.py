@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +33,16 @@ from ingot.schemas import TABLES
 from ingot.session import build_session
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.warehouse import STARTING_TABLES, Warehouse
+from ingot.streaming import queries as streams
 from ingot.streaming.landing import watch_landing
 
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that a package's `queries` module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if function.__module__ == module.__name__}
+
+
 EXPORT_LOADS = {
     "customers": load_customers,
     "products": load_products,
@@ -41,12 +50,8 @@ EXPORT_LOADS = {
     "order-history": backfill_orders,
     "parent-facts": copy_parent_facts,
 }
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (reports, quality, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+REPORTS = jobs_in(reports) | jobs_in(quality) | jobs_in(models)
+STREAMS = jobs_in(streams)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -77,6 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("increment", "load newly landed order files and move them on", "landing", "processed")
     watching = command("watch", "stream a landing folder into bronze and silver", "landing")
     watching.add_argument("--interval", help="such as '5 minutes'; without it, stop when the present files are done")
+    streaming = command("stream", "take up the Parquet files added to a folder of extracts since the last run")
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("data_dir")
     command("archive", "fingerprint processed files and move them to the archive", "processed", "archive")
     command("publish", "point the dashboard view at the current gold tables")
 
@@ -116,6 +124,8 @@ def run(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> D
         case "watch":
             products = read_required(warehouse, "silver.products")
             watch_landing(warehouse, args.landing, products, settings, args.interval).awaitTermination()
+        case "stream":
+            STREAMS[args.name](spark, args.data_dir, location)
         case "archive":
             archive_processed(spark, args.processed, args.archive, location)
         case "publish":

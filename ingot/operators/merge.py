@@ -68,7 +68,8 @@ def keep_greatest(
 
 def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None) -> None:
     """Merge on all columns: add, once, each source row that equals no stored row. Nothing is rewritten."""
-    stored = table.read(table.partitions_of(source))
+    touched = table.partitions_of(source)
+    stored = table.read(touched).where(table.in_partitions(touched))
     # One aggregation does the work of a distinct and an anti join, and folds equal rows before its shuffle.
     both = source.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
     known = both.groupBy(*source.columns).agg(F.bool_or("_stored").alias("_stored"))

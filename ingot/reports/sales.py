@@ -34,7 +34,7 @@ def quarterly_trend(star: Star) -> DataFrame:
     previous = F.max("revenue_inr").over(Window.orderBy("quarter_number").rangeBetween(-1, -1))
     growth = F.try_divide(F.col("revenue_inr") - F.col("previous_revenue_inr"), "previous_revenue_inr")
     compared = quarters.withColumn("previous_revenue_inr", previous).withColumn("growth", growth)
-    return compared.drop("quarter_number")
+    return compared.orderBy("quarter_number").drop("quarter_number")
 
 
 def revenue_by_division(star: Star) -> DataFrame:
@@ -44,7 +44,7 @@ def revenue_by_division(star: Star) -> DataFrame:
     divisions = star.with_product(star.yearly_product_sales()).groupBy("division").agg(units, unpriced, revenue)
     # One row per division enters this window.
     overall = F.sum("revenue_inr").over(Window.partitionBy())
-    return divisions.withColumn("revenue_share", F.try_divide("revenue_inr", overall))
+    return divisions.withColumn("revenue_share", F.try_divide("revenue_inr", overall)).orderBy(F.desc("revenue_inr"))
 
 
 def revenue_by_channel(star: Star) -> DataFrame:

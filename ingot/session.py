@@ -12,6 +12,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot key is worth splitting even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily files are small. Counting each as less packs more of them into a task, and so into a bronze file.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh runs some hundred different stages, more than the default cache of compiled code holds.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
+from ingot.runtime import spread
 from ingot.sources.storage import Storage
 
 _CHUNK_BYTES = 8 << 20
@@ -59,10 +60,8 @@ def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem,
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", Storage(spark, folder).uri()))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """File names are tiny but each stands for real work, so they must not be coalesced into one task."""
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    return files.select("file_name").repartition(tasks, "file_name").distinct()
+def _each_name(files: DataFrame) -> DataFrame:
+    return spread(files.select("file_name"), "file_name").distinct()
 
 
 def fingerprint_files(files: DataFrame, folder: str) -> DataFrame:
@@ -83,7 +82,7 @@ def fingerprint_files(files: DataFrame, folder: str) -> DataFrame:
     columns = "file_name string, size bigint, nanos bigint, checksum string"
     modified = F.timestamp_micros(F.expr("nanos div 1000")).cast("timestamp_ntz")
     return (
-        _spread(files)
+        _each_name(files)
         .mapInArrow(fingerprint_all, columns)
         .select("file_name", F.col("size").alias("file_size"), modified.alias("landed_at"), "checksum")
     )
@@ -116,4 +115,4 @@ def move_files(files: DataFrame, source: str, target: str) -> None:
                 move(name)
             yield batch
 
-    _spread(files).mapInArrow(move_all, "file_name string").write.format("noop").mode("append").save()
+    _each_name(files).mapInArrow(move_all, "file_name string").write.format("noop").mode("append").save()

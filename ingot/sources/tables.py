@@ -146,6 +146,10 @@ class Table:
             return None
         return [row[0] for row in rows.select(self._partition_name()).distinct().collect()]
 
+    def in_partitions(self, partitions: Collection[str] | None) -> Column:
+        """Whether a row belongs to one of `partitions`, which tells adopted rows apart too."""
+        return F.lit(True) if partitions is None else self._partition_name().isin(list(partitions))
+
     def append(self, rows: DataFrame, cursor: Cursor | None = None, partition: str | None = None) -> None:
         """Add rows. Naming the one `partition` that they all belong to spares the shuffle that sorts them."""
         snapshot = self._snapshot()
@@ -179,12 +183,13 @@ class Table:
     def compact(self, through: int, max_folders: int) -> None:
         """Rewrite, rows unchanged, the partitions that the versions up to `through` spread over more folders.
 
-        The rows then count as written by version `through`, so every consumer must have taken that version.
+        Adopted rows are laid out by partition. All these rows then count as written by version `through`, so
+        every consumer must have taken that version.
         """
         snapshot = self._snapshot()
-        settled = [folder for folder in snapshot.folders if folder.version <= through and not folder.adopted]
+        settled = [folder for folder in snapshot.folders if folder.version <= through]
         counts = Counter(folder.partition for folder in settled)
-        scattered = {folder for folder in settled if counts[folder.partition] > max_folders}
+        scattered = {folder for folder in settled if folder.adopted or counts[folder.partition] > max_folders}
         if scattered:
             merged = self._write(self._scan(sorted(map(self._locate, scattered))), through, None)
             kept = [folder for folder in snapshot.folders if folder not in scattered]

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ingot.cli import jobs_in
 from ingot.definitions import sql_definition
 from ingot.plans import queries as plans
 from ingot.quality import queries as quality
@@ -15,10 +16,10 @@ from ingot.streaming import queries as streams
 from tests.comparison import assert_matches_sql
 
 DEFINED_JOBS = {
-    path.stem: getattr(module, path.stem)
+    name: job
     for module in (plans, quality, reports, streams)
-    for path in sorted(Path(module.__file__).parent.glob("sql/*.sql"))
-    if hasattr(module, path.stem) and getattr(module, path.stem).__module__ == module.__name__
+    for name, job in jobs_in(module).items()
+    if Path(module.__file__).with_name("sql").joinpath(f"{name}.sql").exists()
 }
 
 
