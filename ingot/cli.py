@@ -87,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("data_dir")
     command("archive", "fingerprint processed files and move them to the archive", "processed", "archive")
     command("publish", "point the dashboard view at the current gold tables")
+    command("summarise", "store the dashboard's subtotals and the list of missing cities and divisions")
 
     changes = command("changes", "record the order change feed and apply it to the corrected totals")
     changes.add_argument("through", type=date.fromisoformat, help="the last closed month, as yyyy-MM-01")
@@ -130,6 +131,9 @@ def run(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> D
             archive_processed(spark, args.processed, args.archive, location)
         case "publish":
             publish_dashboard(warehouse, settings)
+        case "summarise":
+            for summary in (reports.dashboard_subtotals, quality.missing_attribute_review):
+                summary(spark, open_layers(spark, location, settings), location)
         case "changes":
             record_order_changes(warehouse, read_required(warehouse, "silver.orders"), args.through)
             consume_order_changes(warehouse)

@@ -7,6 +7,7 @@ Batch loads, streams and audits all use these functions. `products` is always th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ingot.functions.dates import WEEKDAY_PREFIX, month_start, parse_date
 from ingot.functions.numbers import whole_part
 from ingot.functions.text import matches, surrogate_key
+from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import greatest_per_key
 from ingot.operators.validate import Rules, passes, rejected
 from ingot.plans.products import has_product_id, with_product_code
@@ -52,13 +54,21 @@ def typed_fields(settings: Settings = DEFAULTS) -> dict[str, Column]:
     }
 
 
+def typed_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Raw lines with their fields replaced by the silver values."""
+    fields, dated = typed_fields(settings), "order_placement_date"
+    spellings = [weekday + form for form in settings.order_date_formats for weekday in ("", "EEEE, ")]
+    usual_days = settings.first_month, settings.last_month + timedelta(days=30)
+    return with_dates_read(raw, dated, fields.pop(dated), spellings, *usual_days).withColumns(fields)
+
+
 def valid_lines(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed lines that pass every rule, with their product_code. Other columns pass through.
 
     Repeated rows stay, which spares a shuffle of all lines wherever repeats cannot change the result.
     """
     well_formed = raw.where(passes(field_rules(settings)))
-    return with_product_code(well_formed, products, "inner").withColumns(typed_fields(settings))
+    return typed_lines(with_product_code(well_formed, products, "inner"), settings)
 
 
 def clean_orders(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

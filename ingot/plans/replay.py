@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ingot.operators.joins import lookup
 from ingot.operators.validate import passes
 from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import field_rules, monthly_totals, typed_fields
+from ingot.plans.orders import field_rules, monthly_totals, typed_lines
 from ingot.plans.products import with_product_code
 from ingot.runtime import in_parallel
 from ingot.schemas import FACT_GRAIN
@@ -30,7 +30,7 @@ def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     def enter_silver() -> None:
         silver = warehouse.table("silver.orders")
         lines, cursor = recovered.pending_for(silver)
-        silver.append(lines.withColumns(typed_fields(settings)), cursor)
+        silver.append(typed_lines(lines, settings), cursor)
         refresh_monthly_orders(warehouse)
 
     in_parallel(warehouse.spark, leave_review, enter_silver)
@@ -52,7 +52,7 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
     lines, _ = recovered.pending_for(warehouse.table("silver.orders"))
     _finish_moves(warehouse, settings)
 
-    gains = monthly_totals(lines.withColumns(typed_fields(settings)), recovered_lines=F.count("*"))
+    gains = monthly_totals(typed_lines(lines, settings), recovered_lines=F.count("*"))
     return lookup(gains, before, FACT_GRAIN, null_matches=True).select(
         *FACT_GRAIN,
         "recovered_lines",

@@ -13,7 +13,7 @@ from ingot.functions.numbers import total
 from ingot.operators.joins import lookup
 from ingot.operators.validate import passes, where_present
 from ingot.plans.change_feed import line_versions
-from ingot.plans.orders import PRECEDENCE, field_rules, latest_lines, line_rules, typed_fields
+from ingot.plans.orders import PRECEDENCE, field_rules, latest_lines, line_rules, typed_fields, typed_lines
 from ingot.plans.products import with_product_code
 from ingot.plans.star import Star
 from ingot.runtime import materialize
@@ -50,10 +50,10 @@ def reject_rates(raw: DataFrame, products: DataFrame, settings: Settings = DEFAU
 
 def reconcile_layers(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per file, where every bronze row went: dropped as a repeat, rejected, or kept in silver."""
-    typed, valid, known = typed_fields(settings), F.col("valid"), F.isnotnull("product_code")
+    valid, known = F.col("valid"), F.isnotnull("product_code")
     rows = with_product_code(raw.groupBy(*raw.columns).count(), products)
     return (
-        rows.withColumn("valid", passes(field_rules(settings)))
+        typed_lines(rows.withColumn("valid", passes(field_rules(settings))), settings)
         .groupBy("file_name")
         .agg(
             F.sum("count").alias("bronze_rows"),
@@ -61,8 +61,8 @@ def reconcile_layers(raw: DataFrame, products: DataFrame, settings: Settings = D
             F.count_if(~valid).alias("invalid_rows"),
             F.count_if(valid & ~known).alias("unknown_product_rows"),
             F.count_if(valid & known).alias("silver_rows"),
-            F.count_if(valid & known & typed["order_placement_date"].isNull()).alias("undated_rows"),
-            total(F.when(valid & known, typed["order_qty"])).alias("silver_units"),
+            F.count_if(valid & known & F.isnull("order_placement_date")).alias("undated_rows"),
+            total(F.when(valid & known, F.col("order_qty"))).alias("silver_units"),
         )
     )
 
@@ -229,7 +229,7 @@ def merge_outcomes(totals: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.count("count") > 0, "rival")
         .otherwise("new")
     )
-    # The facts are the side that may be skewed, so they look the totals up and not the other way round.
+    # The facts are the side that may be skewed, so it is they that look the totals up.
     met = lookup(quantities, totals, FACT_GRAIN, "inner", null_matches=True)
     return (
         totals.unionByName(met, allowMissingColumns=True)

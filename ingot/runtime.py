@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ingot.sources.storage import Storage
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that `spark.checkpoint.dir` names.
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
-    Only a local session without that setting falls back to a temporary folder.
-    """
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ingot-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ingot-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,19 +53,20 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     The rows are read back through `spark`, which gives a micro-batch the adaptive execution that the
     session of a stateful stream lacks.
     """
-    path = scratch_path(spark, "staged")
-    try:
+    with Storage(spark, _shared_folder(spark)).temporary_folder("staged") as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        Storage(spark, path).remove_root()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy, also on a cluster that has yet to grow to its full size."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work. Going by their size, Spark would give them few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -57,5 +59,11 @@ class Storage:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another job")
 
-    def remove_root(self) -> None:
-        self._files.delete(self._root, True)
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """The path of a subfolder with a new, random name. It is the only thing that is ever deleted."""
+        folder = self._path(f"{purpose}-{uuid4().hex}")
+        try:
+            yield folder.toString()
+        finally:
+            self._files.delete(folder, True)

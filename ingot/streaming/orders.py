@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ingot.operators.joins import lookup
 from ingot.operators.merge import accumulate, keep_greatest, replace_keys
 from ingot.operators.validate import passes
-from ingot.plans.orders import PRECEDENCE, field_rules, monthly_totals, rejected_orders, typed_fields, valid_lines
+from ingot.plans.orders import PRECEDENCE, field_rules, monthly_totals, rejected_orders, typed_lines, valid_lines
 from ingot.runtime import staged
 from ingot.schemas import FACT_GRAIN, ORDER_FIELDS, ORDER_KEY
 from ingot.settings import DEFAULTS, Settings
@@ -73,7 +73,7 @@ def keep_monthly_totals(
     gold = warehouse.table("gold.live_monthly_orders")
 
     def write(batch: DataFrame, cursor: Cursor) -> None:
-        with staged(warehouse.spark, monthly_totals(batch.withColumns(typed_fields(settings)))) as sums:
+        with staged(warehouse.spark, monthly_totals(typed_lines(batch, settings))) as sums:
             known = lookup(sums, products.select("product_code"), ["product_code"], "semi")
             accumulate(gold, known, FACT_GRAIN, cursor)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ingot.runtime import task_count
 from ingot.sources.tables import Cursor, Table
 from ingot.sources.warehouse import Warehouse
 
@@ -19,14 +21,17 @@ _STATE_CONFIG = {
     # Counting the keys would cost a second lookup for every key written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STATE_CONFIG if spark.conf.get(key, None) is None]
+    # Each shuffle partition is a state store of its own, and adaptive execution cannot merge them.
+    defaults = {**_STATE_CONFIG, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_CONFIG[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -63,5 +68,5 @@ def start_stream(
         .option("checkpointLocation", warehouse.checkpoint_of(target.name))
     )
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(warehouse.spark):
+    with _STARTING, _state_defaults(warehouse.spark):
         return triggered.start()

@@ -37,7 +37,7 @@ _ARROW_TYPES = {
 _ORDER_IDS = (
     [f"A{number:011d}" for number in range(40)],
     [None, "", " A00000000001 ", "a00000000001", "A000000000013", "B000000000013", "A00000\t00001", "A00000000001\n",
-     "Ä0000000000🏅", "A00000 00001", 'A"0000,00001'],
+     "Ä0000000000🏅", "A00000\u00a000001", 'A"0000,00001'],
 )
 _CUSTOMER_IDS = (
     [str(7_000_000_000 + number) for number in range(30)],
@@ -64,7 +64,7 @@ _PRICE_MONTHS = (
 _PRICES = (["40", "55", "70"], [None, "", "-55", "5-5", " - 40 ", "0", "12.75", "Rs 40", "unknown", "1234567890"])
 _SHOP_NAMES = (
     ["Fit Corner", "fit corner", "Fit Corners", "Fat Corner", "Peak Mart", "Run Hub", "Gym Stop"],
-    [None, "", " \t ", "  PEAK \t mart", "émile's ÉPICERIE", 'The "Best", Ltd', "Run Hub", "Two\nLines", "a-b c"],
+    [None, "", " \t ", "  PEAK \t mart", "émile's ÉPICERIE", 'The "Best", Ltd', "Run\u00a0Hub", "Two\nLines", "a-b c"],
 )
 _CITIES = (["Pune", "Poona", "Puri", None, None], ["", "pune", " Navi  Mumbai ", "Pure", "Pnue", "Atlantis", "Drinks"])
 _PRODUCT_NAMES = (
@@ -108,13 +108,13 @@ def _landing_texts(lines: Sequence[tuple]) -> list[str]:
     return [
         plain,
         plain,
-        f"﻿{ORDER_HEADER}\r\n" + as_csv(lines[30:70], "\r\n"),
+        f"\ufeff{ORDER_HEADER}\r\n" + as_csv(lines[30:70], "\r\n"),
         f"\n  \n{ORDER_HEADER}\n\n{as_csv(lines[70:])}{ORDER_HEADER}",
         "\n".join([ORDER_HEADER, *broken, *broken]),
         ORDER_HEADER,
         "",
         "",
-        "﻿",
+        "\ufeff",
         " \n\r\n",
         f"{','.join(reversed(ORDER_FIELDS))}\n{as_csv(lines[:3])}",
         f"{ORDER_HEADER},note,note,\n{as_csv(lines[:3])}",

@@ -34,8 +34,9 @@ def test_a_warehouse_is_built_and_kept_by_single_commands(spark, tmp_path, capsy
     assert "Outdated" in ingot("show", "gold.dim_customers", "--version", "1")
 
     assert "|127 " in ingot("--settings", tmp_path / "wider.json", "replay")
-    for upkeep in ("restate", "consolidate", "compact", "months", "publish"):
+    for upkeep in ("restate", "consolidate", "compact", "months", "publish", "summarise"):
         ingot(upkeep)
+    assert "Gift Boxes" in ingot("show", "review.missing_attributes")
     ingot("report", "division_revenue", "--output", tmp_path / "report")
     report = spark.read.parquet(str(tmp_path / "report")).select("division", "units", "revenue_inr")
     assert bag(report) == bag([("Rackets", 9, 9600), ("Nutrition", 141, 6350), (None, 4, 0)])
@@ -45,6 +46,12 @@ def test_a_warehouse_is_built_and_kept_by_single_commands(spark, tmp_path, capsy
     assert f"{location}/bronze/customers/write-000001" in ingot("unused")
 
 
+def test_a_stream_over_extracts_fills_its_table(spark, folders, tmp_path, capsys):
+    main([str(tmp_path), "stream", "stream_division_revenue", folders["awkward"]])
+    main([str(tmp_path), "show", "gold.live_division_revenue"])
+    assert "Rackets" in capsys.readouterr().out
+
+
 def test_an_unknown_report_is_refused_with_the_list_of_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["anywhere", "report", "nonsense"])

@@ -65,7 +65,7 @@ def test_a_pattern_must_match_the_whole_text_and_null_never_does(check):
 
 
 def test_tidying_touches_ascii_white_space_only(check):
-    check(tidy, {" a \t\n b ": "a b", "a b": "a b", "\t": "", None: None})
+    check(tidy, {" a \t\n b ": "a b", "a\u00a0b": "a\u00a0b", "\t": "", None: None})
 
 
 def test_replacements_are_literal_and_case_sensitive(check):

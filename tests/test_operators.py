@@ -5,18 +5,22 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from ingot.functions.dates import WEEKDAY_PREFIX, parse_date
 from ingot.operators.changes import apply_changes, snapshot_diff, version_changes
 from ingot.operators.clusters import connected_components
+from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import greatest_per_key, smallest_per_key
 from ingot.operators.itemsets import frequent_sets
 from ingot.operators.joins import asof_lookup, fill_missing, lookup, translate
 from ingot.operators.profile import frequent_values, infer_types, profile_columns
 from ingot.operators.ranking import lower_median, running_sums, sample_per_group
 from ingot.operators.validate import passes, rejected
+from ingot.settings import DEFAULTS
 from tests import brute_force
 from tests.comparison import bag
 
@@ -60,6 +64,15 @@ def test_an_asof_lookup_takes_the_entry_at_or_before_the_row(spark):
     assert bag(asof_lookup(rows, timeline, ["key"], on="day", value="price")) == bag(expected)
 
 
+def test_looking_dates_up_gives_the_same_as_parsing_them(spark):
+    texts = ["03/04/2024", "04/13/2024", "Monday, March 04, 2024", "Friday, March 04, 2024", "1999-01-01", "x", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, day string")
+    parsed = parse_date(F.col("day"), DEFAULTS.order_date_formats, WEEKDAY_PREFIX)
+    spellings = ["MM/dd/yyyy", "dd/MM/yyyy", "EEEE, MMMM dd, yyyy"]
+    looked_up = with_dates_read(rows, "day", parsed, spellings, date.min, date(2024, 12, 31))
+    assert bag(looked_up) == bag(rows.withColumn("day", parsed))
+
+
 def test_a_snapshot_diff_leads_from_the_old_rows_to_the_new(spark):
     old = spark.createDataFrame([(1, "same"), (2, None), (3, "gone"), (4, None)], "id int, name string")
     new = spark.createDataFrame([(1, "same"), (2, "named"), (4, None), (5, None)], "id int, name string")

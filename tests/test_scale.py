@@ -83,9 +83,12 @@ def test_cleaning_orders_takes_one_scan_and_one_shuffle_of_them_and_no_python(sp
 
 
 @pytest.mark.parametrize("job", [orders_key_dedup, division_revenue, top_products_per_division])
-def test_nothing_is_broadcast_beyond_the_size_threshold(spark, folders, configure, executed_plan, job):
+def test_no_table_is_broadcast_beyond_the_size_threshold(spark, folders, configure, executed_plan, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert not re.search("Broadcast|Cartesian", executed_plan(job(spark, folders["small"])))
+    plan = executed_plan(job(spark, folders["small"]))
+    calendar = ["order_placement_date"] if job is orders_key_dedup else []
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == calendar
+    assert not re.search("NestedLoop|Cartesian", plan)
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, folders, executed_plan):
