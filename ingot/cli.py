@@ -12,9 +12,10 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from ingot.models import queries as models
+from ingot.operators.merge import DuplicateKeyError
 from ingot.plans.archive import archive_processed
 from ingot.plans.change_feed import consume_order_changes, record_order_changes
-from ingot.plans.common import read_required
+from ingot.plans.common import MissingTableError, read_required
 from ingot.plans.customers import load_customers
 from ingot.plans.dashboard import publish_dashboard
 from ingot.plans.facts import consolidate_facts, copy_parent_facts, restate_facts
@@ -161,7 +162,10 @@ def run(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> D
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     settings = Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
-    rows = run(args, Warehouse(build_session(args.master), args.warehouse), settings)
+    try:
+        rows = run(args, Warehouse(build_session(args.master), args.warehouse), settings)
+    except (MissingTableError, DuplicateKeyError) as error:
+        raise SystemExit(f"ingot: {error}") from error
     if rows is None:
         return
     if args.output:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
-from ingot.runtime import materialize
+from ingot.runtime import materialize, spread
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -24,7 +24,8 @@ def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]
     right = F.substr(whole, place + F.col("_lost") + 1)
     cut = [F.xxhash64(F.lit(seed), *within, place, "_left", "_right") for seed in (1, 2)]
     return (
-        texts.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(whole))))
+        spread(texts, node)
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(whole))))
         .withColumn("_left", F.left(whole, place))
         .withColumn("_lost", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("_right", right)

@@ -23,7 +23,7 @@ def passes(rules: Rules) -> Column:
 
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that break a rule, with the names of all rules they break, in order, as reject_reasons."""
-    broken = F.array_compact(F.array(*(F.when(~_holds(rule), name) for name, rule in rules.items())))
+    broken = F.array_remove(F.array(*(F.when(rule, "").otherwise(name) for name, rule in rules.items())), "")
     return rows.where(~passes(rules)).withColumn("reject_reasons", broken)
 
 

@@ -4,7 +4,8 @@ A file is first entered in a ledger. From there each table takes what its upstre
 the last time, and stores how far it got together with the rows. A run that stopped anywhere is therefore
 completed by the next one, whether or not more files have landed in between.
 
-Files must appear in the landing folder whole, and a name that has been loaded is never loaded again.
+Files must appear in the landing folder whole. A name that has been loaded is never loaded again; other content
+under that name is listed as refused.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ingot.operators.profile import infer_types
 from ingot.plans.common import read_required
 from ingot.plans.history import refresh_monthly_orders
 from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
-from ingot.runtime import in_parallel, materialize, staged
+from ingot.runtime import cached, in_parallel, materialize, staged
 from ingot.schemas import LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.files import move_files, scanned_files, with_arrival_times
@@ -28,11 +29,13 @@ from ingot.sources.landing import file_headers, parse_accepted, read_lines, with
 from ingot.sources.warehouse import Warehouse
 
 
-def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Leave out loaded names and files refused before. A mended file may reuse a refused one's name."""
-    identity = ["file_name", "file_size", "header"]
-    unloaded = lookup(files, ledger.where("accepted").select("file_name"), ["file_name"], "anti")
-    return lookup(unloaded, ledger.select(*identity), identity, "anti", null_matches=True)
+def _new_entries(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that the ledger lacks. One may reuse the name of a refused file, but not that of a loaded one."""
+    identity = ["file_name", "file_size", "lines_hash"]
+    unseen = lookup(files, ledger.select(*identity), identity, "anti", null_matches=True)
+    loaded = ledger.where("accepted").select("file_name", F.lit(True).alias("name_taken"))
+    entries = lookup(unseen, loaded, ["file_name"])
+    return entries.withColumn("accepted", F.col("accepted") & F.isnull("name_taken")).drop("name_taken")
 
 
 def _append_entered(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -54,10 +57,11 @@ def _append_entered(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> None:
-    """Enter `files` in the ledger, then append their `lines` to bronze or to the bad records."""
+    """Enter `files` in the ledger, then append their `lines` to bronze or the bad records. Each is opened once."""
     ledger = warehouse.table("control.landed_files")
-    ledger.append(_unseen(files, ledger.read()))
-    _append_entered(warehouse, lines)
+    with cached(lines):
+        ledger.append(_new_entries(files, ledger.read()))
+        _append_entered(warehouse, lines)
 
 
 def finish_ingest(warehouse: Warehouse, landing: str) -> None:

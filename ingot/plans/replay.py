@@ -23,14 +23,12 @@ def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     def leave_review() -> None:
         review = warehouse.table("review.orders")
         lines, cursor = recovered.pending_for(review)
-        if not review.includes(cursor):
-            raw = lines.drop("product_code")
-            review.overwrite(lookup(review.read(), raw, raw.columns, "anti", null_matches=True), cursor)
+        review.overwrite(review.read().exceptAll(lines.drop("product_code")), cursor)
 
     def enter_silver() -> None:
         silver = warehouse.table("silver.orders")
         lines, cursor = recovered.pending_for(silver)
-        silver.append(typed_lines(lines, settings), cursor)
+        silver.append(typed_lines(lines.drop("reject_reasons"), settings), cursor)
         refresh_monthly_orders(warehouse)
 
     in_parallel(warehouse.spark, leave_review, enter_silver)
@@ -47,7 +45,7 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
     _finish_moves(warehouse, settings)
     before = gold.read().select(*FACT_GRAIN, F.col("sold_quantity").alias("previous_quantity"))
 
-    well_formed = warehouse.read("review.orders").drop("reject_reasons").where(passes(field_rules(settings)))
+    well_formed = warehouse.read("review.orders").where(passes(field_rules(settings)))
     recovered.append(with_product_code(well_formed, products, "inner"))
     lines, _ = recovered.pending_for(warehouse.table("silver.orders"))
     _finish_moves(warehouse, settings)

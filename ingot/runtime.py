@@ -58,6 +58,16 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch on the executors while the block reads it several times. A lost part is just read again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy, also on a cluster that has yet to grow to its full size."""
     cores = spark.sparkContext.defaultParallelism

@@ -117,7 +117,7 @@ TABLES = {
     "review.prices": Layout(f"{text_columns(PRICE_FIELDS)}, reason string"),
     "review.customers_without_city": Layout("customer_code bigint, shop_name string"),
     "review.orders": Layout(f"{_RAW_ORDER}, origin string, {_REASONS}", "origin"),
-    "review.recovered_orders": Layout(f"{_RAW_ORDER}, origin string, product_code string"),
+    "review.recovered_orders": Layout(f"{_RAW_ORDER}, origin string, {_REASONS}, product_code string"),
     "review.latest_orders": Layout(f"{_RAW_ORDER}, {_REASONS}"),
     "review.parent_facts": Layout(f"{text_columns(FACT_FIELDS)}, file_name string, {_REASONS}"),
     "review.missing_attributes": Layout(
@@ -135,7 +135,9 @@ TABLES = {
     "bad_records.landed_orders": Layout(_BAD_RECORD),
     "bad_records.parent_facts": Layout(_BAD_RECORD),
     # Which files have been taken in.
-    "control.landed_files": Layout(f"{_PROVENANCE}, header string, accepted boolean, header_lines bigint"),
+    "control.landed_files": Layout(
+        f"{_PROVENANCE}, header string, accepted boolean, header_lines bigint, lines_hash bigint"
+    ),
     "control.parent_files": Layout("file_name string"),
     "control.archive_manifest": Layout(f"{_PROVENANCE}, checksum string, duplicate_of string"),
 }

@@ -18,6 +18,7 @@ from ingot.sources.exports import ParsedCsv
 from ingot.sources.files import provenance
 
 _FILE = ("file_name", "file_size", "landed_at")
+_COPIES_AT_ONCE = 10_000
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def file_headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per file with its header (null if all lines are blank) and whether that is exactly `fields`.
 
     `lines` must come straight from `read_lines`, where a task meets the lines of a split in their order.
-    header_lines counts the lines that equal the expected header.
+    header_lines counts the lines that equal the expected header, and lines_hash tells files of one name apart.
     """
     expected = ",".join(fields)
     place = F.when(F.trim("line") != "", F.struct("split_start", "ordinal"))
@@ -47,20 +48,27 @@ def file_headers(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         .agg(
             F.min_by("line", place).alias("header"),
             F.count_if(F.col("line") == expected).alias("header_lines"),
+            F.bit_xor(F.xxhash64("line")).alias("lines_hash"),
         )
         .withColumn("accepted", F.col("header").eqNullSafe(expected))
     )
 
 
+def _repeated_headers(files: DataFrame) -> DataFrame:
+    """A line for every copy of a file's header but the first: further down, it is an ordinary row."""
+    left = F.col("header_lines") - F.col("done")
+    chunks = files.withColumn("done", F.explode(F.sequence(F.lit(1), "header_lines", F.lit(_COPIES_AT_ONCE))))
+    copies = F.array_repeat("header", F.least(left, F.lit(_COPIES_AT_ONCE)).cast("int"))
+    return chunks.select(*_FILE, F.explode(copies).alias("line"))
+
+
 def parse_accepted(lines: DataFrame, files: DataFrame, fields: Sequence[str]) -> ParsedCsv:
     """Parse the lines of the accepted ones among `files`, which are rows of `file_headers`."""
     accepted = files.where("accepted")
     body = _records(lines).where(F.col("line") != ",".join(fields)).select("file_name", "line")
-    # A header that comes again further down is an ordinary row; only its first copy is dropped.
-    repeats = F.array_repeat("header", (F.col("header_lines") - 1).cast("int"))
     records = (
         lookup(body, accepted.select(*_FILE), ["file_name"], "inner")
-        .unionByName(accepted.select(*_FILE, F.explode(repeats).alias("line")))
+        .unionByName(_repeated_headers(accepted))
         .withColumn("fields", split_fields(F.col("line")))
     )
     parts = F.col("fields")
@@ -80,7 +88,8 @@ def with_header_drift(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     names = F.coalesce(F.split("header", ","), F.array())
     verdict = (
         F.when(F.col("header").isNull(), "empty")
-        .when(names == expected, "accepted")
+        .when(F.col("accepted"), "accepted")
+        .when(names == expected, "name_taken")
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
         .otherwise("mismatch")
     )

@@ -24,6 +24,8 @@ from ingot.schemas import Layout
 from ingot.sources.storage import Storage
 
 NO_VALUE = "none"
+# So many hash buckets that two months seldom share one, whatever the session's number of shuffle partitions.
+_MONTH_BUCKETS = 512
 
 
 class SchemaMismatchError(ValueError):
@@ -122,10 +124,11 @@ class Table:
     def as_sql(self) -> str:
         """A query for the current rows that any session can run, as a view in the catalog needs."""
         folders = self._snapshot().folders
-        written = ",".join(folder.path for folder in folders if not folder.adopted)
+        written = [folder.path for folder in folders if not folder.adopted]
         paths = [folder.path for folder in folders if folder.adopted]
         if written:
-            paths.append(f"{self._storage.absolute()}/{{{written}}}")
+            pattern = written[0] if len(written) == 1 else "{" + ",".join(written) + "}"
+            paths.append(f"{self._storage.absolute()}/{pattern}")
         scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
         return " UNION ALL ".join(scans) or self._no_rows()
 
@@ -237,7 +240,7 @@ class Table:
         named = rows.withColumn("part", self._partition_name())
         if self._monthly:
             # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            named = named.hint("rebalance", "part")
+            named = named.hint("rebalance", _MONTH_BUCKETS, "part")
         named.write.partitionBy("part").parquet(path)
         parts = [name for name in self._storage.names(folder) if name.startswith("part=")]
         return [_Folder(f"{folder}/{name}", name.removeprefix("part="), version) for name in parts]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ingot.plans.increments import clean_landed, finish_ingest, ingest_lines
+from ingot.runtime import task_count
 from ingot.schemas import ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.landing import file_headers, read_lines
@@ -13,6 +14,8 @@ from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_landing(
     warehouse: Warehouse,
@@ -32,7 +35,11 @@ def watch_landing(
         ingest_lines(warehouse, lines, file_headers(lines, ORDER_FIELDS))
         clean_landed(warehouse, products, settings)
 
+    spark = warehouse.spark
+    # By default a batch looks its files up with one task for each. The source reads this setting anew for
+    # every batch, so it has to stay in the session.
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or task_count(spark))
     # The first micro-batch need not hold all the files that a stopped batch load left unfinished.
     finish_ingest(warehouse, landing)
-    lines = read_lines(warehouse.spark.readStream.option("maxBytesPerTrigger", batch_bytes), landing)
+    lines = read_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), landing)
     return start_stream(warehouse, lines, warehouse.table("silver.orders"), write, interval)

@@ -13,22 +13,21 @@ from ingot.runtime import task_count
 from ingot.sources.tables import Cursor, Table
 from ingot.sources.warehouse import Warehouse
 
-# State that is never evicted has to live on disk rather than on the executors' heaps.
-_STATE_CONFIG = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Counting the keys would cost a second lookup for every key written.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    # Each shuffle partition is a state store of its own, and adaptive execution cannot merge them.
-    defaults = {**_STATE_CONFIG, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    defaults = {
+        # State that is never evicted has to live on disk rather than on the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # Counting the keys would cost a second lookup for every key written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Each shuffle partition is a state store of its own, and adaptive execution cannot merge them.
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+    }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
@@ -68,5 +67,5 @@ def start_stream(
         .option("checkpointLocation", warehouse.checkpoint_of(target.name))
     )
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _state_defaults(warehouse.spark):
+    with _STARTING, _stream_defaults(warehouse.spark):
         return triggered.start()

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
         # Lets the session of each stream reuse the code that earlier ones compiled.
         "spark.sql.artifact.isolation.enabled": "false",

@@ -56,3 +56,8 @@ def test_an_unknown_report_is_refused_with_the_list_of_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["anywhere", "report", "nonsense"])
     assert "quarterly_sales_trend" in capsys.readouterr().err
+
+
+def test_a_load_that_comes_too_early_says_what_it_lacks(spark, tmp_path):
+    with pytest.raises(SystemExit, match="silver.products has not been loaded"):
+        main([str(tmp_path), "load", "prices", "anywhere"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from ingot.models.queries import (
 )
 from ingot.plans.layers import Layers
 from ingot.plans.star import Star
+from ingot.schemas import DATASETS
 from tests.comparison import bag, query
 
 IS_PURCHASE = "COLUMNS(*) IS NOT NULL AND sold_quantity > 0"
@@ -129,3 +131,11 @@ def test_a_products_own_category_does_not_influence_its_prediction(spark):
     filings = [("Drinks", "Fluids"), ("Gels", "Food"), ("Gifts", None)]
     assert [predicted(12, *filing) for filing in filings] == ["Bars"] * 3
     assert predicted(8, "Bars", "Food") is None
+
+
+def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark):
+    owners = {1: range(250), 2: range(247), 3: range(5)}
+    rows = [(date(2025, 1, 1), f"P{n:03d}", customer, 1) for customer, products in owners.items() for n in products]
+    offers = recommend_products(spark.createDataFrame(rows, DATASETS["fact_orders"]), HOLDOUT_START)
+    expected = [(2, n - 246, f"P{n:03d}") for n in range(247, 250)] + [(3, n - 4, f"P{n:03d}") for n in range(5, 15)]
+    assert bag(offers.drop("bought_later")) == bag(expected)
