@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ingot.operators.joins import lookup
 from ingot.runtime import materialize
 
+_BLOCK = 1 << 15
+
 
 def running_sums(
     rows: DataFrame, groups: Sequence[str], order_by: Sequence[Column], **amounts: Column
@@ -60,17 +62,30 @@ def sample_per_group(rows: DataFrame, groups: Sequence[str], size: int) -> DataF
 
 
 def lower_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's exact lower median: of n sorted values, the one at position n/2 rounded up.
+    """Each group's exact lower median of integers: of n sorted values, the one at position n/2 rounded up.
 
-    Equal values are counted first, so the window sees a group's distinct values rather than its rows.
+    Values are counted per block, first to find the median's block and then to find it inside that block. For
+    nine-digit values, neither window sees 100,000 rows of a group. Each small value, as nearly all are, is a
+    block of its own and skips the second step.
     """
+    number, count = F.col(value), F.col("count")
+    is_small = number.between(0, _BLOCK - 1)
+    blocked = rows.withColumn("_block", F.when(is_small, number).otherwise(number - F.pmod(number, _BLOCK)))
+
     whole = Window.partitionBy(*groups)
-    so_far = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        rows.groupBy(*groups, value)
+    in_earlier_blocks = F.sum(count).over(whole.orderBy("_block")) - count
+    middle_blocks = (
+        blocked.groupBy(*groups, "_block")
         .count()
-        .withColumn("_past_half", 2 * F.sum("count").over(so_far) >= F.sum("count").over(whole))
-        .where("_past_half")
+        .withColumn("_wanted", F.ceil(F.sum(count).over(whole) / 2) - in_earlier_blocks)
+        .where(F.col("_wanted").between(1, count))
+    )
+
+    reached = F.sum(count).over(Window.partitionBy(*groups, "_block").orderBy(number))
+    large_values = blocked.where(~is_small).groupBy(*groups, "_block", number).count().withColumn("_reached", reached)
+    return (
+        lookup(middle_blocks, large_values.drop("count"), [*groups, "_block"], null_matches=True)
+        .where("_reached IS NULL OR _reached >= _wanted")
         .groupBy(*groups)
-        .agg(F.min(value).alias(name))
+        .agg(F.min(F.coalesce(number, "_block")).alias(name))
     )

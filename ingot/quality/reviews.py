@@ -131,7 +131,7 @@ def quantity_outliers(orders: DataFrame, factor: int) -> DataFrame:
     """Valid lines whose quantity is not positive, or is over `factor` times the product's median."""
     lines = materialize(orders.select("order_id", "product_id", "customer_id", "file_name", "order_qty"))
     quantity = F.col("order_qty")
-    typical = lower_median(lines.where(quantity > 0), ["product_id"], "order_qty", "typical_qty")
+    typical = materialize(lower_median(lines.where(quantity > 0), ["product_id"], "order_qty", "typical_qty"))
     reason = F.when(quantity <= 0, "not_positive").when(quantity > factor * F.col("typical_qty"), "too_large")
     return lookup(lines, typical, ["product_id"]).withColumn("reason", reason).where(F.isnotnull("reason"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.schemas import DATASETS
+from ingot.sources.files import BATCH_BYTES, file_stream
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -16,8 +17,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """Read as a file stream, about `batch_bytes` of files per micro-batch."""
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read as a stream of the files that are added to the dataset."""
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = dataset_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(DATASETS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return file_stream(spark, batch_bytes).schema(DATASETS[name]).parquet(pattern)

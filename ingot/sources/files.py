@@ -11,14 +11,24 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ingot.operators.joins import lookup
 from ingot.runtime import spread
 from ingot.sources.storage import Storage
 
+BATCH_BYTES = 64 << 30
 _CHUNK_BYTES = 8 << 20
 
 
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes about `batch_bytes` of files per micro-batch, however old they are.
+
+    By default Spark ignores a file that was modified over a week before the newest one it has seen.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def provenance() -> list[Column]:
     """Name, size and modification time of the file that a scanned row came from."""
     # Spark percent-encodes the name, but unlike a web form it leaves a plus sign as it is.

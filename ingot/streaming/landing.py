@@ -9,6 +9,7 @@ from ingot.plans.increments import clean_landed, finish_ingest, ingest_lines
 from ingot.runtime import task_count
 from ingot.schemas import ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
+from ingot.sources.files import BATCH_BYTES, file_stream
 from ingot.sources.landing import file_headers, read_lines
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ def watch_landing(
     products: DataFrame,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
-    batch_bytes: int = 64 << 30,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Route the lines of every new file in `landing` to bronze and silver, to review or to the bad records.
 
@@ -41,5 +42,5 @@ def watch_landing(
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or task_count(spark))
     # The first micro-batch need not hold all the files that a stopped batch load left unfinished.
     finish_ingest(warehouse, landing)
-    lines = read_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), landing)
+    lines = read_lines(file_stream(spark, batch_bytes), landing)
     return start_stream(warehouse, lines, warehouse.table("silver.orders"), write, interval)

@@ -10,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ingot.runtime import task_count
+from ingot.sources.storage import Storage
 from ingot.sources.tables import Cursor, Table
 from ingot.sources.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = Lock()
+# The cursor under which a table counts the batches it has taken.
+_BATCHES = "stream"
+
+
+class LostCheckpointError(RuntimeError):
+    """A table holds batches of a stream whose checkpoint is gone, so new batches would pass for those."""
 
 
 @contextmanager
@@ -52,20 +59,19 @@ def start_stream(
     `target` last, and a table that already has the batch skips it. With an `interval` such as '5 minutes'
     the stream keeps running; without one it ends when the input now present is done.
     """
+    checkpoint = warehouse.checkpoint_of(target.name)
+    if target.position(_BATCHES) and not Storage(warehouse.spark, checkpoint).exists("offsets"):
+        raise LostCheckpointError(f"restore {checkpoint}, or rebuild {target.name} in a new warehouse")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        cursor = Cursor("stream", batch_id + 1)
+        cursor = Cursor(_BATCHES, batch_id + 1)
         if not target.includes(cursor):
             write(batch, cursor)
         else:
             # Spark commits a batch's state only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
-        rows.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_of(target.name))
-    )
+    writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", checkpoint)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _STARTING, _stream_defaults(warehouse.spark):
         return triggered.start()

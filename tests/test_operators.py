@@ -107,6 +107,8 @@ def test_the_lower_median_is_exact(spark):
     chance = random.Random(2)
     groups = {"one": [4], "even": [1, 2, 3, 4], "ties": [1, 1, 1, 9], None: [-3, 5]}
     groups["wide"] = [chance.randint(-(10**9), 10**9) for _ in range(1000)]
+    groups["dense"] = [chance.randint(10**6, 10**6 + 300) for _ in range(1001)]
+    groups |= {f"edge {middle}": [0, middle - 1, middle, middle + 1, 10**9] for middle in (32767, 32768, 65535, 65536)}
     rows = spark.createDataFrame([(key, n) for key, values in groups.items() for n in values], "key string, n bigint")
     expected = {key: statistics.median_low(values) for key, values in groups.items()}
     assert dict(lower_median(rows, ["key"], "n", "median").collect()) == expected

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,12 @@ from ingot.definitions import sql_definition
 from ingot.plans.increments import load_landed_orders
 from ingot.plans.layers import Layers
 from ingot.plans.products import load_products
+from ingot.plans.refresh import Sources
 from ingot.schemas import ORDER_FIELDS
 from ingot.sources.landing import file_headers, read_lines
 from ingot.streaming import queries
 from ingot.streaming.landing import watch_landing
+from ingot.streaming.runner import LostCheckpointError
 from tests.comparison import assert_matches_sql, bag
 from tests.exports import BAR, DECEMBER, LANDED_TOTALS, PARENT, land, start_from_parent, write_exports
 from tests.samples import ORDER_HEADER, awkward_datasets, write_parquet
@@ -45,7 +49,10 @@ def test_three_deliveries_with_stops_in_between_equal_one(spark, tmp_path, wareh
         write_parquet(data / f"{static}.parquet", static, content)
 
     def deliver(part: int) -> None:
-        write_parquet(data / f"{streamed}.parquet/part-{part}.parquet", streamed, rows[part::3])
+        path = data / f"{streamed}.parquet/part-{part}.parquet"
+        write_parquet(path, streamed, rows[part::3])
+        # Each delivery was written years before the one that it follows.
+        os.utime(path, (0, (10 - part) * 10**8))
 
     def run():
         return getattr(queries, name)(spark, str(data), warehouse.location)
@@ -95,3 +102,34 @@ def test_the_landing_stream_completes_a_stopped_batch_load(spark, tmp_path, ware
     watch_landing(warehouse, landing, warehouse.read("silver.products"), batch_bytes=300).awaitTermination()
     loaded = dict(warehouse.read("bronze.orders").groupBy("file_name").count().collect())
     assert loaded == {"north.csv": 1, "south.csv": 2, "late.csv": 2}
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_as_they_land(tmp_path, warehouse):
+    sources = write_exports(tmp_path)
+    stream = watch_landing(warehouse, sources.landing, warehouse.read("silver.products"), interval="200 milliseconds")
+    try:
+        land(sources, "_uploading", 3, ORDER_HEADER, "A00000000011,2025-12-03,71,10000001,9")
+        stream.processAllAvailable()
+        assert warehouse.read("bronze.orders").count() == 5
+        Path(sources.landing, "_uploading").rename(Path(sources.landing, "next.csv"))
+        # The first wait may end with a look at the folder that began before the rename.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+        assert warehouse.read("bronze.orders").count() == 6
+    finally:
+        stream.stop()
+
+
+def test_a_file_that_is_weeks_older_than_the_ones_before_it_is_still_taken(tmp_path, warehouse):
+    sources = Sources.under(str(tmp_path))
+    for day in (30, 1):
+        land(sources, f"{day}.csv", day, ORDER_HEADER, "a,b,c,d,e")
+        watch_landing(warehouse, sources.landing, warehouse.read("silver.products")).awaitTermination()
+    assert bag(warehouse.read("bronze.orders").select("file_name")) == bag([("30.csv",), ("1.csv",)])
+
+
+def test_a_stream_refuses_to_continue_a_table_without_its_checkpoint(spark, folders, tmp_path, warehouse):
+    queries.stream_division_revenue(spark, folders["awkward"], warehouse.location)
+    copy = shutil.copytree(warehouse.location, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(LostCheckpointError):
+        queries.stream_division_revenue(spark, folders["awkward"], str(copy))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ingot.operators.merge import DuplicateKeyError, accumulate, insert_missing, keep_greatest, upsert
-from ingot.runtime import in_parallel, materialize, staged
+from ingot.runtime import in_parallel, materialize, scratch_path, staged
 from ingot.schemas import Layout
 from ingot.sources.storage import Storage
 from ingot.sources.tables import Cursor, SchemaMismatchError, Table
@@ -120,6 +121,15 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, rows
     assert bag(spark.read.parquet(given)) == bag(STORED)
 
 
+def test_compaction_lays_adopted_rows_out_by_month(spark, tmp_path, rows):
+    rows(*STORED).write.parquet(str(tmp_path / "given"))
+    table = Table(spark, "sales", str(tmp_path / "sales"), Layout(COLUMNS, "day"))
+    table.adopt(str(tmp_path / "given"))
+    table.compact(through=table.version, max_folders=8)
+    assert bag(table.read(["2024-04-01"])) == bag([(APRIL, "a", 3)])
+    assert bag(table.read()) == bag(STORED)
+
+
 def test_an_upsert_replaces_matches_adds_the_rest_and_leaves_other_months_unwritten(table, rows):
     april = table.folders(["2024-04-01"])
     source = [(MARCH, "a", None), (MARCH, "c", 5), (None, None, 6)]
@@ -161,6 +171,12 @@ def test_intermediate_results_lie_in_the_shared_folder_and_staged_ones_are_remov
     assert not any(shared.glob("staged-*"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
