@@ -33,6 +33,7 @@ def _best_centres(profiles: DataFrame, segments: int, restarts: int) -> list[lis
 def segment_customers(star: Star, segments: int = 6, restarts: int = 4) -> DataFrame:
     """Each buying customer's segment, and the distance from their profile to the segment's mean profile."""
     catalogue = star.read("dim_products").select("product_code", "division").dropna()
+    # The company's few divisions are the dimensions of a profile.
     divisions = sorted(row.division for row in catalogue.select("division").distinct().collect())
     quantity = F.col("sold_quantity")
     shares = [total(F.when(F.col("division") == name, quantity)) / F.sum(quantity) for name in divisions]
