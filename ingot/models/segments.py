@@ -14,6 +14,8 @@ from ingot.operators.joins import lookup
 from ingot.plans.star import Star
 from ingot.runtime import in_parallel, materialize
 
+_MAX_DIVISIONS = 1000
+
 
 def _squared_distance(point: Column | str, centre: Column | str) -> Column:
     gaps = F.zip_with(point, centre, lambda own, other: own - other)
@@ -34,7 +36,9 @@ def segment_customers(star: Star, segments: int = 6, restarts: int = 4) -> DataF
     """Each buying customer's segment, and the distance from their profile to the segment's mean profile."""
     catalogue = star.read("dim_products").select("product_code", "division").dropna()
     # The company's few divisions are the dimensions of a profile.
-    divisions = sorted(row.division for row in catalogue.select("division").distinct().collect())
+    divisions = sorted(row.division for row in catalogue.select("division").distinct().take(_MAX_DIVISIONS + 1))
+    if len(divisions) > _MAX_DIVISIONS:
+        raise ValueError(f"a customer's profile can span at most {_MAX_DIVISIONS} divisions")
     quantity = F.col("sold_quantity")
     shares = [total(F.when(F.col("division") == name, quantity)) / F.sum(quantity) for name in divisions]
     purchases = star.facts.where(F.isnotnull("customer_code") & (quantity > 0))

@@ -35,12 +35,6 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return _changes(before.join(after, list(keys), "full"), keys)
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The snapshot after one version's changes: the inverse of `snapshot_diff`."""
-    untouched = snapshot.join(changes, list(keys), "anti")
-    return untouched.unionByName(changes.where(adds_row()).select(*snapshot.columns))
-
-
 def version_changes(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """All inserts and updates in a history with at most one row per key and `version`, in a single pass."""
     by_version = Window.partitionBy(*keys).orderBy("version")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
-from ingot.runtime import materialize, spread
+from ingot.runtime import materialize, spread, staged
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -16,21 +16,26 @@ def one_edit_links(texts: DataFrame, node: str, text: str, within: Sequence[str]
 
     `texts` holds each text once per value of `within`. Two texts are one edit apart exactly if they leave
     the same left and right part when each is cut at one place, with or without losing the character there.
-    All texts that share such a cut are linked to the smallest node among them, so the edges grow with the
-    total length of the texts and a cut has at most one text per character of the alphabet. Cuts travel
-    as 128-bit hashes.
+    All texts that share such a cut are linked to the smallest node among them, and a cut has at most one text
+    per character of the alphabet. A part is known by the XOR of a hash of each of its characters with its
+    distance from that end of the text. Those are running totals, so the work is linear in a text's length.
     """
-    whole, place = F.col(text), F.col("_place")
-    right = F.substr(whole, place + F.col("_lost") + 1)
-    cut = [F.xxhash64(F.lit(seed), *within, place, "_left", "_right") for seed in (1, 2)]
+    # An empty character stands for the place behind the last one.
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), "")
+    letters = spread(texts.withColumnRenamed(node, "node"), "node").select(
+        "node", F.xxhash64(F.lit(0), *within).alias("scope"), F.length(text).alias("length"), characters.alias("all")
+    )
+    letters = letters.select("node", "scope", "length", F.posexplode("all").alias("place", "letter"))
+
+    so_far = Window.partitionBy("node").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    forwards, backwards = F.xxhash64("place", "letter"), F.xxhash64(F.col("length") - F.col("place"), "letter")
+    left = F.bit_xor(forwards).over(so_far).bitwiseXOR(forwards).bitwiseXOR(F.col("scope"))
+    beyond = F.bit_xor(backwards).over(whole).bitwiseXOR(F.bit_xor(backwards).over(so_far))
     return (
-        spread(texts, node)
-        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(whole))))
-        .withColumn("_left", F.left(whole, place))
-        .withColumn("_lost", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_right", right)
-        .select(F.col(node).alias("node"), cut[0].alias("_high"), cut[1].alias("_low"))
-        .select("node", F.min("node").over(Window.partitionBy("_high", "_low")).alias("neighbour"))
+        letters.select("node", left.alias("left"), F.array(beyond, beyond.bitwiseXOR(backwards)).alias("rights"))
+        .withColumn("right", F.explode("rights"))
+        .select("node", F.min("node").over(Window.partitionBy("left", "right")).alias("neighbour"))
         .where("node != neighbour")
     )
 
@@ -67,5 +72,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     edges = materialize(downward.where("node != neighbour").distinct())
     while not _only_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        with staged(edges.sparkSession, _small_star(edges)) as halfway:
+            edges = materialize(_large_star(halfway))
     return edges.withColumnRenamed("neighbour", "component")

@@ -1,121 +1,59 @@
-"""Sets of items that many baskets have in common, counted exactly.
+"""Sets of items that many baskets have in common, counted exactly, one size after the other.
 
-This is parallel pattern growth (Li et al., "PFP", 2008). The items are dealt out to shards, and a shard finds
-the sets whose rarest item it owns. It receives each basket once, cut off after the last item of its own, so
-no pairs or candidate sets are ever shuffled. Common items come first in a basket and equal cuts are merged,
-which keeps their shards small. MLlib's FPGrowth would bring every frequent item into one process instead.
+As in Eclat (Zaki, 2000), a frequent set is known by the baskets that hold it, and two sets that differ only in
+their last item combine in the baskets that they share. Everything is a join or a count over (set, basket) rows, so
+no basket is ever assembled.
+
+Combining inside a basket costs the square of its size. But a frequent set is in more baskets than the few largest
+of either parent, so two sets are never combined in a basket that is among the largest of both. The other baskets
+tell which combinations can be frequent, and only those are then looked up in the largest ones.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
+from ingot.operators.ranking import top_per_group
 from ingot.runtime import materialize
 
-_LINES_PER_SHARD = 1_000_000
-_MASK_BITS = 63
-
-
-def _cut_baskets(contents: DataFrame, frequent: DataFrame, shards: int) -> DataFrame:
-    """(shard, items, count, owned): the beginnings of baskets that a shard needs, and which items are its own."""
-
-    def shard_of(item: Column) -> Column:
-        return F.pmod(F.hash(item), shards)
-
-    common_first = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)["item"]
-    length = F.size("shards") + 1 - F.array_position(F.reverse("shards"), F.col("shard")).cast("int")
-    return (
-        lookup(contents, frequent, ["item"], "inner")
-        .groupBy("basket")
-        .agg(common_first.alias("items"))
-        .withColumn("shards", F.transform("items", shard_of))
-        .withColumn("shard", F.explode(F.array_distinct("shards")))
-        .where(length > 1)
-        .groupBy("shard", F.slice("items", 1, length).alias("items"))
-        .count()
-        .withColumn("owned", F.transform("items", lambda item: shard_of(item) == F.col("shard")))
-    )
-
-
-def _grow_sets(cuts: DataFrame, min_baskets: int, shards: int) -> DataFrame:
-    """(items, baskets) for every set of two or more items that at least `min_baskets` baskets contain."""
-
-    def grow_in_shard(shard: pa.Table) -> pa.Table:
-        # All baskets lie one after the other in `codes`, so any part of one is a start and a length.
-        baskets = shard["items"].combine_chunks()
-        encoded = baskets.flatten().dictionary_encode()
-        codes, names = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
-        owned = shard["owned"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        found = []
-
-        def grow(chosen: list[str], starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> None:
-            """Extend `chosen` by each item that is frequent in the parts of its baskets that precede it."""
-            part = np.repeat(np.arange(len(starts)), lengths)
-            places = np.arange(len(part)) + (starts - np.cumsum(lengths) + lengths)[part]
-            by_item = np.argsort(codes[places])
-            part, places = part[by_item], places[by_item]
-            bounds = np.flatnonzero(np.diff(codes[places], prepend=-1, append=-1))
-            counts = np.add.reduceat(weights[part], bounds[:-1])
-            for run in np.flatnonzero(counts >= min_baskets):
-                holders, at = part[bounds[run] : bounds[run + 1]], places[bounds[run] : bounds[run + 1]]
-                extended = [*chosen, names[codes[at[0]]]]
-                if chosen:
-                    found.append({"items": extended, "baskets": counts[run]})
-                if chosen or owned[at[0]]:
-                    grow(extended, starts[holders], at - starts[holders], weights[holders])
-
-        sizes = baskets.value_lengths().to_numpy()
-        grow([], np.cumsum(sizes) - sizes, sizes, shard["count"].to_numpy())
-        return pa.Table.from_pylist(found, pa.schema({"items": pa.list_(pa.string()), "baskets": pa.int64()}))
-
-    one_task_each = cuts.repartitionById(shards, "shard")
-    return one_task_each.groupBy("shard").applyInArrow(grow_in_shard, "items array<string>, baskets bigint")
-
-
-def _with_giants_counted(sets: DataFrame, contents: DataFrame, giants: list) -> DataFrame:
-    """Add to each set's count the giant baskets that hold all its items; each giant is one bit of a mask."""
-    bit = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
-    masks = (
-        contents.where(F.col("basket").isin(giants))
-        .groupBy("item")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("mask"))
-    )
-    return (
-        lookup(sets.withColumn("item", F.explode("items")), masks, ["item"])
-        .groupBy("items")
-        .agg((F.max("baskets") + F.bit_count(F.bit_and(F.zeroifnull("mask")))).alias("baskets"))
-    )
-
-
-def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int, giant_size: int = 1000) -> DataFrame:
-    """(items, baskets, support) for every set of two or more text items in at least `min_baskets` baskets.
-
-    The largest baskets over `giant_size` are never assembled. A frequent set must still be in
-    `min_baskets` - g of the others when g are left out, so those are mined at that lower threshold and the
-    giants are counted afterwards. At most half the threshold is given up this way.
-    """
-    spark = lines.sparkSession
-    pairs = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    contents = materialize(pairs.dropna().distinct())
-    sizes = contents.groupBy("basket").count()
-    all_baskets, all_lines, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-
-    giants = []
-    if all_baskets and largest > giant_size:
-        oversized = sizes.where(F.col("count") > giant_size).orderBy(F.desc("count"), "basket")
-        giants = [row.basket for row in oversized.take(min(min_baskets // 2, _MASK_BITS))]
-
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil((all_lines or 0) / _LINES_PER_SHARD))
-    frequent = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
-    cuts = _cut_baskets(contents.where(~F.col("basket").isin(giants)), frequent, shards)
-    sets = _grow_sets(cuts, min_baskets - len(giants), shards)
-    if giants:
-        sets = _with_giants_counted(sets, contents, giants).where(F.col("baskets") >= min_baskets)
-    support = F.try_divide("baskets", F.lit(all_baskets))
-    return sets.select(F.sort_array("items").alias("items"), "baskets", support.alias("support"))
+_SET, _PAIR = ["prefix", "item"], ["prefix", "first", "item"]
+
+
+def _next_size(holdings: DataFrame, min_baskets: int) -> DataFrame:
+    """From (prefix, item, basket) for the frequent sets of one size, the same for the sets of one more item."""
+    spared = min_baskets * 9 // 10
+    largest = materialize(top_per_group(holdings, _SET, [F.desc("basket")], spared))
+    marked = lookup(holdings, largest, [*_SET, "basket"])
+    ordinary = marked.where(F.isnull("position")).select("prefix", "basket", F.col("item").alias("other"))
+    met = marked.join(ordinary, ["prefix", "basket"]).where("position IS NOT NULL OR other < item")
+    met = met.select("prefix", F.least("item", "other"), F.greatest("item", "other"), "basket").toDF(*_PAIR, "basket")
+
+    lists = largest.groupBy(*_SET).agg(F.collect_list("basket").alias("baskets"))
+    hopeful = met.groupBy(*_PAIR).count().where(F.col("count") + spared >= min_baskets)
+    hopeful = lookup(lookup(hopeful, lists.toDF("prefix", "first", "firsts"), ["prefix", "first"]), lists, _SET)
+    in_largest = F.coalesce(F.array_intersect("firsts", "baskets"), F.array())
+    shared = hopeful.select(*_PAIR, "count", in_largest.alias("shared"))
+    frequent = materialize(shared.where(F.col("count") + F.size("shared") >= min_baskets))
+
+    held = lookup(met, frequent.select(*_PAIR), _PAIR, "semi").union(frequent.select(*_PAIR, F.explode("shared")))
+    return held.select(F.array_append("prefix", F.col("first")).alias("prefix"), "item", "basket")
+
+
+def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
+    """(items, baskets, support) for every set of two or more text items in at least `min_baskets` baskets."""
+    contents = materialize(lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+    all_baskets = contents.select("basket").distinct().count()
+    common = lookup(contents, contents.groupBy("item").count().where(F.col("count") >= min_baskets), ["item"], "semi")
+    sized = lookup(common, common.groupBy("basket").count().where("count > 1"), ["basket"], "inner")
+    no_prefix, by_size = F.array().cast("array<string>"), F.struct("count", "basket")
+    holdings = materialize(sized.select(no_prefix.alias("prefix"), "item", by_size.alias("basket")))
+
+    sizes = [materialize(_next_size(holdings, min_baskets))]
+    while not sizes[-1].groupBy("prefix").agg(F.count_distinct("item").alias("sets")).where("sets > 1").isEmpty():
+        sizes.append(materialize(_next_size(sizes[-1], min_baskets)))
+    sets = reduce(DataFrame.union, sizes).groupBy(F.array_append("prefix", F.col("item")).alias("items"))
+    return sets.agg(F.count("*").alias("baskets")).withColumn("support", F.try_divide("baskets", F.lit(all_baskets)))

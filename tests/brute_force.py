@@ -41,6 +41,7 @@ def item_sets(lines: Iterable[tuple[str, str]], min_baskets: int) -> dict[tuple[
     holders = defaultdict(set)
     for basket, item in lines:
         holders[item].add(basket)
+    holders = {item: baskets for item, baskets in holders.items() if len(baskets) >= min_baskets}
     found, level = {}, {(item,): baskets for item, baskets in holders.items()}
     while level:
         level = {

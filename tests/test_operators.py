@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingot.functions.dates import WEEKDAY_PREFIX, parse_date
-from ingot.operators.changes import apply_changes, snapshot_diff, version_changes
-from ingot.operators.clusters import connected_components
+from ingot.operators.changes import snapshot_diff, version_changes
+from ingot.operators.clusters import connected_components, one_edit_links
 from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import greatest_per_key, smallest_per_key
 from ingot.operators.itemsets import frequent_sets
@@ -80,7 +80,6 @@ def test_a_snapshot_diff_leads_from_the_old_rows_to_the_new(spark):
     assert bag(changes) == bag(
         [("update_preimage", 2, None), ("update_postimage", 2, "named"), ("delete", 3, "gone"), ("insert", 5, None)]
     )
-    assert bag(apply_changes(old, changes, ["id"])) == bag(new)
 
 
 def test_a_version_that_changes_nothing_gives_no_change(spark):
@@ -158,13 +157,22 @@ def test_connected_components_equal_brute_force(spark, shape):
     assert bag(found) == bag((node, min(others)) for node, others in reach.items() if node != min(others))
 
 
-@pytest.mark.parametrize("giant_size", [1000, 6])
-def test_frequent_sets_equal_brute_force_whether_or_not_giant_baskets_are_set_aside(spark, giant_size):
+def test_slips_are_found_in_names_of_a_hundred_thousand_characters(spark):
+    name = "".join(random.Random(6).choices("ab😀", k=100_000))
+    names = [name, name[:-1], f"{name[:70_000]}x{name[70_001:]}", f"xy{name}", "", "a"]
+    links = one_edit_links(spark.createDataFrame(list(enumerate(names)), "id bigint, name string"), "id", "name", [])
+    assert bag(links.distinct()) == bag([(1, 0), (2, 0), (5, 4)])
+
+
+@pytest.mark.parametrize("min_baskets", [10, 40])
+def test_frequent_sets_equal_brute_force_with_thirty_giant_baskets(spark, min_baskets):
     chance = random.Random(4)
     lines = [(f"b{chance.randrange(150)}", f"i{min(chance.randrange(12), chance.randrange(12))}") for _ in range(900)]
-    lines += [(giant, f"i{item}") for giant in ("huge", "vast") for item in range(60)]
+    for giant in range(30):
+        items = [*chance.sample(range(12), 5), *chance.sample(range(12, 30_000), 1000)]
+        lines += [(f"giant {giant}", f"i{item}") for item in items]
     frame = spark.createDataFrame([*lines, (None, "i1"), ("b1", None)], "basket string, item string")
-    found = frequent_sets(frame, "basket", "item", 10, giant_size).collect()
-    expected, baskets = brute_force.item_sets(lines, 10), len({basket for basket, _ in lines})
-    assert max(map(len, expected)) >= 4
+    found = frequent_sets(frame, "basket", "item", min_baskets).collect()
+    expected, baskets = brute_force.item_sets(lines, min_baskets), len({basket for basket, _ in lines})
+    assert max(map(len, expected)) >= (4 if min_baskets == 10 else 2)
     assert bag(found) == bag((items, count, count / baskets) for items, count in expected.items())
