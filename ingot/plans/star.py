@@ -29,7 +29,11 @@ class Star:
 
     def with_month(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """With 'inner', only rows dated on the first day of a month of the reporting period remain."""
-        return lookup(rows, self.read("dim_date").withColumnRenamed("month_start_date", "date"), ["date"], how)
+        months = self.read("dim_date").withColumnRenamed("month_start_date", "date")
+        if how == "inner" and (period := [month.date for month in months.select("date").collect()]):
+            # Unlike the join, a plain range reaches the scan of the facts.
+            rows = rows.where(F.col("date").between(min(period), max(period)))
+        return lookup(rows, months, ["date"], how)
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.read("dim_customers"), ["customer_code"])

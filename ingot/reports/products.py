@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,9 +93,10 @@ def revenue_bridge(star: Star, base_year: int, year: int) -> DataFrame:
         .agg(F.max(in_year(base_year, "price_inr")).alias("old"), F.max(in_year(year, "price_inr")).alias("new"))
         .dropna()
     )
+    earlier, later = (F.col("date").between(date(each, 1, 1), date(each, 12, 31)) for each in (base_year, year))
     volumes = (
-        star.facts.withColumn("year", F.year("date"))
-        .where(F.col("year").isin(base_year, year))
+        star.facts.where(earlier | later)
+        .withColumn("year", F.year("date"))
         .groupBy("product_code")
         .agg(*(total(in_year(each, "sold_quantity")).alias(f"units_{each}") for each in (base_year, year)))
     )
@@ -112,6 +115,7 @@ def revenue_bridge(star: Star, base_year: int, year: int) -> DataFrame:
 
 def revenue_at_dated_prices(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Monthly revenue per product at the price in force on each order's date, and at the year's last price."""
+    prices = materialize(prices)
     daily = (
         where_present(orders, "order_placement_date")
         .groupBy("product_id", F.col("order_placement_date").alias("day"))

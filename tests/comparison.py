@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,17 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that the rows are read from."""
+    return {row[0] for row in rows.selectExpr("input_file_name()").collect()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def query(data_dir: str, sql: str, *definitions: str) -> list[tuple]:
     """Run `sql` in DuckDB over the folder's datasets and the named SQL definitions."""
     with connect(data_dir) as connection:

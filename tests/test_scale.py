@@ -14,7 +14,9 @@ from ingot.plans.dashboard import publish_dashboard
 from ingot.plans.layers import Layers
 from ingot.plans.months import load_months
 from ingot.plans.queries import orders_key_dedup
+from ingot.reports import queries as reports
 from ingot.reports.queries import customer_cohort_retention, division_revenue, top_products_per_division
+from tests.comparison import plan_of
 
 # Thresholds so low that a few thousand rows are planned like tables too large to broadcast.
 AS_IF_HUGE = {
@@ -100,3 +102,12 @@ def test_filters_and_column_lists_reach_the_scan(spark, folders, configure, exec
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(customer_cohort_retention(spark, folders["small"]))
     assert "GreaterThan(sold_quantity,0)" in plan and "product_code" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["quarterly_sales_trend", "channel_mix", "monthly_sales_to_date", "price_volume_bridge"]
+)
+def test_a_report_on_a_period_pushes_its_dates_to_every_scan_of_the_facts(spark, folders, name):
+    plan = plan_of(getattr(reports, name)(spark, folders["small"]))
+    scans = [node for node in plan.split("\n\n") if "fact_orders.parquet" in node]
+    assert scans and all("GreaterThanOrEqual(date,2024-01-01)" in scan for scan in scans)
