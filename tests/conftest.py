@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, for which the optimising JIT compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         # Lets the session of each stream reuse the code that earlier ones compiled.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -35,11 +37,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
-    """Folders of Parquet extracts: realistic ones of two sizes, one full of odd rows and one without rows."""
+    """Folders of Parquet extracts: realistic ones of three sizes, one full of odd rows and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(given / "sf0.001"),
         "medium": str(given / "sf0.01"),
+        "large": str(given / "sf0.1"),
         "awkward": write_datasets(tmp_path_factory.mktemp("awkward"), awkward_datasets()),
         "empty": write_datasets(tmp_path_factory.mktemp("empty"), {}),
     }
