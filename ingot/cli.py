@@ -5,31 +5,35 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
 from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ingot.models import queries as models
 from ingot.operators.merge import DuplicateKeyError
 from ingot.plans.archive import archive_processed
-from ingot.plans.change_feed import consume_order_changes, record_order_changes
+from ingot.plans.change_feed import consume_order_changes, record_silver_changes
 from ingot.plans.common import MissingTableError, read_required
 from ingot.plans.customers import load_customers
-from ingot.plans.dashboard import publish_dashboard
+from ingot.plans.dashboard import refresh_dashboard_table
 from ingot.plans.facts import consolidate_facts, copy_parent_facts, restate_facts
 from ingot.plans.history import backfill_orders
 from ingot.plans.imports import import_table
 from ingot.plans.increments import load_landed_orders, schema_drift
 from ingot.plans.layers import open_layers
+from ingot.plans.masters import merge_customers
 from ingot.plans.months import load_months
 from ingot.plans.prices import load_prices
 from ingot.plans.products import load_products
-from ingot.plans.refresh import Sources, refresh_warehouse
-from ingot.plans.replay import replay_rejected_orders
+from ingot.plans.refresh import Sources, catalog_contents, publish_warehouse, refresh_warehouse
+from ingot.plans.replay import load_repaired_orders, replay_rejected_orders
+from ingot.plans.retraction import resent_files, withdraw_files
 from ingot.quality import queries as quality
+from ingot.quality.repairs import duplicate_customers
 from ingot.reports import queries as reports
+from ingot.runtime import scratch_scope
 from ingot.schemas import TABLES
 from ingot.session import build_session
 from ingot.settings import DEFAULTS, Settings
@@ -59,6 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ingot", description="Load and query a sales warehouse.")
     parser.add_argument("warehouse", help="its folder; a report also takes a folder of Parquet extracts")
     parser.add_argument("--settings", type=Path, help="a JSON file that overrides business rules")
+    parser.add_argument("--arrivals", help="a Parquet delivery log (file_name, landed_at) of the order files")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
@@ -75,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("table", choices=STARTING_TABLES)
     importing.add_argument("source")
 
-    command("refresh", "run every load on the subfolders of a root, then publish the view", "root")
+    command("refresh", "run every load on the subfolders of a root, then publish the tables", "root")
     loading = command("load", "load one CSV export")
     loading.add_argument("export", choices=EXPORT_LOADS)
     loading.add_argument("source")
@@ -87,88 +92,101 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("data_dir")
     command("archive", "fingerprint processed files and move them to the archive", "processed", "archive")
-    command("publish", "point the dashboard view at the current gold tables")
+    command("publish", "enter all tables and the dashboard view in the catalog", gives_rows=True)
+    command("dashboard", "update the stored dashboard table and show how revenue has moved", gives_rows=True)
     command("summarise", "store the dashboard's subtotals and the list of missing cities and divisions")
 
-    changes = command("changes", "record the order change feed and apply it to the corrected totals")
-    changes.add_argument("through", type=date.fromisoformat, help="the last closed month, as yyyy-MM-01")
+    command("changes", "record the order change feed and apply it to the corrected totals")
     command("replay", "recover rejected order lines that pass the rules now", gives_rows=True)
+    command("repair", "load rejected order lines with recommended customers and quantities", gives_rows=True)
+    withdrawing = command("withdraw", "take landed files out of silver and the monthly totals", gives_rows=True)
+    withdrawing.add_argument("files", nargs="*", help="their names; by default all that the archive shows as re-sent")
+    command("merge-customers", "merge the shops that are registered several times", gives_rows=True)
     command("restate", "replace the acquired company's facts by its current monthly totals")
     command("consolidate", "fold the fact table to one row per month, product and customer")
-    command("compact", "merge the small files that many appends have left")
 
     reporting = command("report", "run a report, audit or model", gives_rows=True)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command("drift", "list the landed files with the verdict on their headers", gives_rows=True)
     showing = command("show", "read a table", gives_rows=True)
     showing.add_argument("table", choices=TABLES, metavar="table", help=", ".join(TABLES))
-    showing.add_argument("--version", type=int, help="as it was after that many writes")
-    command("unused", "list the folders that no current table reads")
+    command("sql", "run a query over the tables by their names", "query", gives_rows=True)
     return parser
 
 
 def run(args: argparse.Namespace, warehouse: Warehouse, settings: Settings) -> DataFrame | None:
     """Carry out a parsed command, and return its rows if it has any to show."""
     spark, location = warehouse.spark, warehouse.location
+    arrivals = spark.read.parquet(args.arrivals) if args.arrivals else None
     match args.command:
         case "adopt":
             warehouse.adopt(args.data_dir)
         case "import":
             import_table(spark, args.source, location, args.table)
         case "refresh":
-            refresh_warehouse(spark, Sources.under(args.root), location, settings)
+            refresh_warehouse(spark, Sources.under(args.root), location, settings, arrivals)
+        case "load" if args.export == "order-history":
+            backfill_orders(spark, args.source, location, settings, arrivals)
         case "load":
             EXPORT_LOADS[args.export](spark, args.source, location, settings)
         case "months":
             load_months(spark, location, settings)
         case "increment":
-            load_landed_orders(spark, args.landing, args.processed, location, settings)
+            load_landed_orders(spark, args.landing, args.processed, location, settings, arrivals)
         case "watch":
             products = read_required(warehouse, "silver.products")
-            watch_landing(warehouse, args.landing, products, settings, args.interval).awaitTermination()
+            watch_landing(warehouse, args.landing, products, settings, args.interval, arrivals).awaitTermination()
         case "stream":
             STREAMS[args.name](spark, args.data_dir, location)
         case "archive":
-            archive_processed(spark, args.processed, args.archive, location)
+            archive_processed(spark, args.processed, args.archive, location, arrivals)
         case "publish":
-            publish_dashboard(warehouse, settings)
+            publish_warehouse(warehouse, settings)
+            return catalog_contents(spark, settings)
+        case "dashboard":
+            return refresh_dashboard_table(warehouse)
         case "summarise":
             for summary in (reports.dashboard_subtotals, quality.missing_attribute_review):
                 summary(spark, open_layers(spark, location, settings), location)
         case "changes":
-            record_order_changes(warehouse, read_required(warehouse, "silver.orders"), args.through)
+            record_silver_changes(warehouse)
             consume_order_changes(warehouse)
         case "replay":
             return replay_rejected_orders(warehouse, read_required(warehouse, "silver.products"), settings)
+        case "repair":
+            layers = open_layers(spark, location, settings)
+            return load_repaired_orders(warehouse, layers["raw_orders"], layers.product_codes(), settings)
+        case "withdraw":
+            named = spark.range(1).select(F.explode(F.lit(args.files)).alias("file_name"))
+            return withdraw_files(warehouse, named if args.files else resent_files(warehouse))
+        case "merge-customers":
+            return merge_customers(warehouse, duplicate_customers(read_required(warehouse, "silver.customers")))
         case "restate":
             restate_facts(warehouse)
         case "consolidate":
             consolidate_facts(warehouse)
-        case "compact":
-            warehouse.compact()
         case "report":
             return REPORTS[args.name](spark, open_layers(spark, location, settings))
         case "drift":
             return schema_drift(warehouse)
         case "show":
-            return warehouse.table(args.table).read(version=args.version)
-        case "unused":
-            for name in TABLES:
-                for folder in warehouse.table(name).unused_folders():
-                    print(folder)
+            return warehouse.read(args.table)
+        case "sql":
+            publish_warehouse(warehouse, settings)
+            return spark.sql(args.query)
     return None
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     settings = Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
-    try:
-        rows = run(args, Warehouse(build_session(args.master), args.warehouse), settings)
-    except (MissingTableError, DuplicateKeyError) as error:
-        raise SystemExit(f"ingot: {error}") from error
-    if rows is None:
-        return
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        try:
+            rows = run(args, Warehouse(spark, args.warehouse), settings)
+        except (MissingTableError, DuplicateKeyError, FileNotFoundError) as error:
+            raise SystemExit(f"ingot: {error}") from error
+        if rows is not None and args.output:
+            rows.write.parquet(args.output)
+        elif rows is not None:
+            rows.show(truncate=False)

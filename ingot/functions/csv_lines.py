@@ -18,9 +18,9 @@ def split_fields(line: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """A field's text without its enclosing quotes; null if it is empty."""
+    """A field's text without its enclosing quotes; null if not even those are written."""
     unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(field.startswith('"'), unquoted).otherwise(empty_to_null(field))
 
 
 def count_fault(fields: Column, expected: int) -> Column:

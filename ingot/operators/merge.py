@@ -1,7 +1,7 @@
-"""Merges into stored tables. Null keys match each other, and only the partitions concerned are rewritten.
+"""Merges into stored tables. Null keys match each other, and only the partitions concerned are opened.
 
-`upsert`, `replace_keys` and `insert_missing` read their source more than once, so pass them a stored table or
-staged rows rather than a long computation.
+All but `accumulate` read their source more than once, so pass them a stored table or staged rows rather than a
+long computation.
 """
 
 from __future__ import annotations
@@ -21,55 +21,49 @@ class DuplicateKeyError(ValueError):
     """A source has several rows for one key, so an upsert could not tell which one is meant."""
 
 
-def require_unique(source: DataFrame, keys: Sequence[str]) -> None:
-    repeated = source.groupBy(*keys).count().where("count > 1")
-    example = repeated.agg(F.min(F.struct(*keys))).first()[0]
-    if example is not None:
-        raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
-
-
 def _matched(stored: DataFrame, source: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
     return lookup(stored, source.select(*keys), keys, how, null_matches=True)
 
 
-def _partitions_holding(table: Table, source: DataFrame, keys: Sequence[str]) -> list[str] | None:
-    """Where the source's keys may be stored. Unless the key tells, the table's key columns are scanned."""
-    if table.partition_by in (None, *keys):
-        return table.partitions_of(source)
-    return table.partitions_of(_matched(table.read(), source, keys))
+def _require_key_to_tell_partition(table: Table, keys: Sequence[str]) -> None:
+    if table.partition_by not in (None, *keys):
+        raise ValueError(f"a merge into {table.name} needs {table.partition_by} among its keys")
+
+
+def _replace(
+    table: Table, source: DataFrame, keys: Sequence[str], touched: list[str] | None, cursor: Cursor | None = None
+) -> None:
+    table.overwrite(_matched(table.read(touched), source, keys, "anti").unionByName(source), cursor, touched)
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """`replace_keys`, after making sure that the source holds no key twice."""
-    require_unique(source, keys)
-    replace_keys(table, source, keys)
+    """`replace_keys`, but the pass that finds the source's partitions also makes sure that it holds no key twice."""
+    _require_key_to_tell_partition(table, keys)
+    repeated = F.min(F.when(F.col("count") > 1, F.struct(*keys)))
+    example, touched = source.groupBy(*keys).count().agg(repeated, F.collect_set(table.partition_name())).first()
+    if example is not None:
+        raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
+    _replace(table, source, keys, touched)
 
 
 def replace_keys(table: Table, source: DataFrame, keys: Sequence[str], cursor: Cursor | None = None) -> None:
     """Let each source row take the place of all stored rows with its key, or add it if there are none."""
-    touched = _partitions_holding(table, source, keys)
-    table.overwrite(_matched(table.read(touched), source, keys, "anti").unionByName(source), cursor, touched)
+    _require_key_to_tell_partition(table, keys)
+    _replace(table, source, keys, table.partitions_of(source), cursor)
 
 
 def keep_greatest(
     table: Table, source: DataFrame, keys: Sequence[str], by: Sequence[str], cursor: Cursor | None = None
 ) -> None:
     """An upsert in which the row with the greatest `by` columns stands, whether it is stored or arriving."""
-    candidates = greatest_per_key(source, keys, by)
-    if table.is_empty():
-        table.append(candidates, cursor)
-        return
-    with staged(table.spark, candidates) as arriving:
-        touched = _partitions_holding(table, arriving, keys)
-        stored = table.read(touched)
-        winners = greatest_per_key(_matched(stored, arriving, keys).unionByName(arriving), keys, by)
-        table.overwrite(_matched(stored, arriving, keys, "anti").unionByName(winners), cursor, touched)
+    _require_key_to_tell_partition(table, keys)
+    touched = None if table.is_empty() else table.partitions_of(source)
+    table.overwrite(greatest_per_key(table.read(touched).unionByName(source), keys, by), cursor, touched)
 
 
 def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None) -> None:
     """Merge on all columns: add, once, each source row that equals no stored row. Nothing is rewritten."""
-    touched = table.partitions_of(source)
-    stored = table.read(touched).where(table.in_partitions(touched))
+    stored = table.read(None if table.is_empty() else table.partitions_of(source))
     # One aggregation does the work of a distinct and an anti join, and folds equal rows before its shuffle.
     both = source.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
     known = both.groupBy(*source.columns).agg(F.bool_or("_stored").alias("_stored"))

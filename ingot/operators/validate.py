@@ -21,10 +21,14 @@ def passes(rules: Rules) -> Column:
     return reduce(and_, map(_holds, rules.values()))
 
 
+def broken_rules(rules: Rules) -> Column:
+    """The names of all rules that a row breaks, in order."""
+    return F.array_remove(F.array(*(F.when(rule, "").otherwise(name) for name, rule in rules.items())), "")
+
+
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The rows that break a rule, with the names of all rules they break, in order, as reject_reasons."""
-    broken = F.array_remove(F.array(*(F.when(rule, "").otherwise(name) for name, rule in rules.items())), "")
-    return rows.where(~passes(rules)).withColumn("reject_reasons", broken)
+    """The rows that break a rule, with their `broken_rules` as reject_reasons."""
+    return rows.where(~passes(rules)).withColumn("reject_reasons", broken_rules(rules))
 
 
 def with_unusable_id(rows: DataFrame, column: str, well_formed: Column) -> DataFrame:

@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.operators.dedup import smallest_per_key
 from ingot.operators.joins import lookup
 from ingot.runtime import staged
-from ingot.sources.files import fingerprint_files, list_files, move_files, with_arrival_times
+from ingot.sources.files import Folder, for_each_file, free_name, list_files, move_files, with_arrival_times
+from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 
+# The cursor under which the manifest counts its runs.
+_RUNS = "archive run"
+
 
-def with_duplicates_marked(files: DataFrame) -> DataFrame:
-    """Name in duplicate_of the file that first landed with the same bytes; null for that file itself."""
-    copies = files.select("checksum", "landed_at", F.col("file_name").alias("original"))
-    originals = smallest_per_key(copies, ["checksum"], by=["landed_at", "original"]).drop("landed_at")
-    marked = lookup(files, originals, ["checksum"]).withColumn("duplicate_of", F.nullif("original", "file_name"))
-    return marked.drop("original")
+def with_duplicates_marked(files: DataFrame, archived: DataFrame) -> DataFrame:
+    """Name in duplicate_of the original with the same bytes: one that is `archived`, or else the first landed."""
+    known = archived.where(F.isnull("duplicate_of"))
+    earlier = lookup(known, files.select("checksum").distinct(), ["checksum"], "semi")
+    ranking = ["checksum", "run", "landed_at", F.col("file_name").alias("original")]
+    copies = files.select(ranking).union(earlier.select(ranking))
+    originals = smallest_per_key(copies, ["checksum"], by=["run", "landed_at", "original"])
+    marked = lookup(files, originals.select("checksum", "original"), ["checksum"])
+    return marked.withColumn("duplicate_of", F.nullif("original", "file_name")).drop("original")
 
 
 def archive_processed(
     spark: SparkSession, processed: str, archive: str, location: str, arrivals: DataFrame | None = None
 ) -> None:
-    """Enter the files in `processed` in the manifest of the warehouse at `location`, then archive them.
+    """Append the files in `processed` to the manifest of the warehouse at `location`, then archive them.
 
-    The manifest is written before any file moves, so a stop leaves no archived file unlisted, and the
-    next run neither lists a file twice nor leaves one behind.
+    The manifest has one row per archived file, under its name in the archive. That differs from delivered_as by a
+    suffix if the name was taken. The rows are written before any file moves, and a run first makes the moves that
+    the run before it left undone, so no file is listed twice or not at all.
     """
     manifest = Warehouse(spark, location).table("control.archive_manifest")
-    files = list_files(spark, processed)
-    listed, identity = manifest.read().drop("duplicate_of"), ["file_name", "checksum"]
-    with staged(spark, with_arrival_times(fingerprint_files(files, processed), arrivals)) as found:
-        unlisted = lookup(found, listed.select(*identity), identity, "anti")
-        manifest.overwrite(with_duplicates_marked(listed.unionByName(unlisted)))
-    move_files(files, processed, archive)
+    source, target = Folder(spark, processed), Folder(spark, archive, create=True)
+
+    def move_listed() -> None:
+        if run := manifest.position(_RUNS):
+            listed = manifest.read().where(F.col("run") == run).select("delivered_as", "file_name")
+            move_files(listed.toDF("file_name", "target_name"), source, target)
+
+    def inspect(file: dict) -> Iterator[dict]:
+        name = file["delivered_as"]
+        yield {"file_name": free_name(name, source, target), "checksum": source.checksum(name, 0, file["file_size"])}
+
+    move_listed()
+    this_run = Cursor(_RUNS, manifest.position(_RUNS) + 1)
+    files = with_arrival_times(list_files(spark, source), arrivals).withColumnRenamed("file_name", "delivered_as")
+    files = files.drop("modified_at").withColumn("run", F.lit(this_run.position))
+    with staged(spark, for_each_file(files, inspect, "file_name string, checksum string")) as found:
+        manifest.append(with_duplicates_marked(found, manifest.read()), this_run)
+    move_listed()
 
 
 def archive_landing(
@@ -46,5 +68,7 @@ def archive_landing(
     arrivals: DataFrame | None = None,
 ) -> None:
     """Empty a landing folder whose files have all been handled, such as by a stream, into the archive."""
-    move_files(list_files(spark, landing), landing, processed)
+    source = Folder(spark, landing)
+    with staged(spark, list_files(spark, source)) as files:
+        move_files(files, source, Folder(spark, processed, create=True))
     archive_processed(spark, processed, archive, location, arrivals)

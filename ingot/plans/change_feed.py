@@ -1,6 +1,8 @@
 """The change feed of the keyed silver orders, and the gold totals that are kept from it alone.
 
-The lines landed in one calendar month are one load, and the month's first day is that load's version.
+The lines landed in one calendar month are one load, and the month's first day is that load's version. A version
+can gain lines after it was recorded, above all while its month is open. The stored feed is therefore a journal: a
+later recording adds the changes that are new, and takes back with a sign of -1 those that no longer hold.
 """
 
 from __future__ import annotations
@@ -20,8 +22,7 @@ from ingot.schemas import FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 
-# The cursor under which gold notes the day number of the last version it has applied.
-_FEED_VERSION = "feed version"
+_CHANGE = ("version", "change_type", *ORDER_KEY, *ORDER_VALUES)
 
 
 def line_versions(lines: DataFrame) -> DataFrame:
@@ -30,45 +31,58 @@ def line_versions(lines: DataFrame) -> DataFrame:
     return standing.select("version", *ORDER_KEY, *ORDER_VALUES)
 
 
-def record_order_changes(warehouse: Warehouse, lines: DataFrame, through: date | None = None) -> None:
-    """Append the changes made by all loads after the feed's last version, from valid order `lines`.
+def read_order_changes(warehouse: Warehouse, starting: date | None = None) -> DataFrame:
+    """The changes that hold, from the version `starting` on. Earlier versions are not opened."""
+    journal = warehouse.read("silver.order_changes")
+    journal = journal.where(F.col("version") >= starting) if starting else journal
+    entry = ["recording", "version", "change_type", *ORDER_KEY]
+    return journal.where("sign > 0").join(journal.where("sign < 0").select(*entry), entry, "anti").select(*_CHANGE)
 
-    A recorded version is final, so while a month is still open pass the last closed one as `through`.
-    """
-    feed = warehouse.table("silver.order_changes")
-    if through is not None:
-        lines = lines.where(month_start("landed_at") <= through)
-    recorded = feed.partitions()
-    if not recorded:
-        feed.append(version_changes(line_versions(lines), ORDER_KEY, ORDER_VALUES))
-        return
-
-    last = date.fromisoformat(recorded[-1])
-    next_load = F.add_months(F.lit(last), 1).cast("timestamp_ntz")
-    with staged(warehouse.spark, line_versions(lines.where(F.col("landed_at") >= next_load))) as fresh:
-        images = feed.read().where(adds_row()).select(*fresh.columns)
-        earlier = lookup(images, fresh.select(*ORDER_KEY), ORDER_KEY, "semi")
-        changes = version_changes(earlier.unionByName(fresh), ORDER_KEY, ORDER_VALUES)
-        feed.append(changes.where(F.col("version") > last))
-
-
-def read_order_changes(warehouse: Warehouse, starting: date = date.min) -> DataFrame:
-    """The feed from the version `starting` on. Earlier versions are not opened."""
+
+def record_order_changes(
+    warehouse: Warehouse, lines: DataFrame, since: date | None = None, cursor: Cursor | None = None
+) -> None:
+    """Make the feed that of all valid order `lines`. Only versions from the month `since` on may have changed."""
     feed = warehouse.table("silver.order_changes")
-    return feed.read([name for name in feed.partitions() if date.fromisoformat(name) >= starting])
+    marks = {"recording": F.lit(feed.version + 1), "sign": F.lit(1)}
+
+    def append_difference(changes: DataFrame) -> None:
+        stored = feed.read().where(F.col("version") >= since) if since else feed.read()
+        both = changes.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", -F.col("sign")), True)
+        balance = both.groupBy(*_CHANGE).agg(F.sum("sign").cast("int").alias("sign"), F.max("recording").alias("last"))
+        recording = F.when(F.col("sign") < 0, F.col("last")).otherwise(marks["recording"])
+        feed.append(balance.where("sign != 0").withColumn("recording", recording).drop("last"), cursor)
+
+    if feed.is_empty():
+        feed.append(version_changes(line_versions(lines), ORDER_KEY, ORDER_VALUES).withColumns(marks), cursor)
+    elif since is None:
+        append_difference(version_changes(line_versions(lines), ORDER_KEY, ORDER_VALUES))
+    else:
+        recent = lines.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
+        with staged(warehouse.spark, line_versions(recent)) as fresh:
+            images = read_order_changes(warehouse).where(adds_row() & (F.col("version") < since))
+            earlier = lookup(images.select(*fresh.columns), fresh.select(*ORDER_KEY), ORDER_KEY, "semi")
+            changes = version_changes(earlier.unionByName(fresh), ORDER_KEY, ORDER_VALUES)
+            append_difference(changes.where(F.col("version") >= since))
+
+
+def record_silver_changes(warehouse: Warehouse) -> None:
+    """Bring the feed up to date with the silver orders, from the earliest version that has gained lines."""
+    silver, feed = warehouse.table("silver.orders"), warehouse.table("silver.order_changes")
+    gained, cursor = silver.pending_for(feed)
+    if feed.position(silver.name) < silver.last_overwrite:
+        record_order_changes(warehouse, silver.read(), None, cursor)
+    elif since := gained.agg(month_start(F.min("landed_at"))).first()[0]:
+        record_order_changes(warehouse, silver.read(), since, cursor)
 
 
 def consume_order_changes(warehouse: Warehouse) -> None:
-    """Apply the versions not consumed yet to the corrected monthly totals.
+    """Apply what the feed has gained since the last time to the corrected monthly totals.
 
     A preimage takes its line back from the total it was counted in, and a total without lines is deleted.
     """
-    feed, gold = warehouse.table("silver.order_changes"), warehouse.table("gold.corrected_monthly_orders")
-    consumed = gold.position(_FEED_VERSION)
-    versions = [name for name in feed.partitions() if date.fromisoformat(name).toordinal() > consumed]
-    if not versions:
-        return
-    cursor = Cursor(_FEED_VERSION, date.fromisoformat(versions[-1]).toordinal())
-    sign = F.when(adds_row(), 1).otherwise(-1)
-    signed = feed.read(versions).withColumn("order_qty", sign * F.col("order_qty"))
-    accumulate(gold, monthly_totals(signed, order_lines=F.sum(sign)), FACT_GRAIN, cursor, keep="order_lines > 0")
+    gold = warehouse.table("gold.corrected_monthly_orders")
+    changes, cursor = warehouse.table("silver.order_changes").pending_for(gold)
+    lines = F.when(adds_row(), 1).otherwise(-1) * F.col("sign")
+    signed = changes.withColumn("order_qty", lines * F.col("order_qty"))
+    accumulate(gold, monthly_totals(signed, order_lines=F.sum(lines)), FACT_GRAIN, cursor, keep="order_lines > 0")

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ingot.runtime import in_parallel, staged
+from ingot.schemas import LANDING
 from ingot.settings import Settings
-from ingot.sources.exports import read_export
-from ingot.sources.tables import Table
+from ingot.sources.csv_files import is_well_formed, malformed, read_records, well_formed
+from ingot.sources.files import Folder, list_files, with_arrival_times
+from ingot.sources.tables import Cursor, Table
 from ingot.sources.warehouse import Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class MissingTableError(RuntimeError):
     """A load was started before one that it depends on."""
@@ -31,24 +38,51 @@ def dictionary(value_maps: DataFrame, name: str) -> DataFrame:
 
 
 def split_export(
-    source: str, fields: Sequence[str], store: Callable[[DataFrame], object], bad_records: Table, settings: Settings
+    records: DataFrame,
+    fields: Sequence[str],
+    store: Callable[[DataFrame], object],
+    bad_records: Table,
+    settings: Settings,
+    cursor: Cursor | None = None,
 ) -> None:
-    """Hand a full export's rows to `store`, and overwrite `bad_records` with its malformed lines.
+    """Hand a full export's rows to `store`, then overwrite `bad_records` with its malformed lines and the cursor.
 
-    The files are parsed a second time only if the first pass met such a line.
+    The files are read a second time only if the first pass met such a line.
     """
     first_pass = Observation()
-    export = read_export(bad_records.spark, source, fields, settings.multiline_exports, first_pass)
-    store(export.rows)
+    watched = records.observe(first_pass, F.count_if(~is_well_formed(fields)).alias("malformed"))
+    store(well_formed(watched, fields, settings.export_line_break))
     if first_pass.get["malformed"]:
-        bad_records.overwrite(export.bad_records.hint("rebalance"))
+        bad_records.overwrite(malformed(records, fields), cursor)
     else:
-        bad_records.clear()
+        bad_records.clear(cursor)
 
 
 def ingest_export(warehouse: Warehouse, subject: str, source: str, settings: Settings) -> DataFrame:
     """Replace a subject's bronze table and bad records with a full export, and return the bronze rows."""
     bronze, bad_records = warehouse.table(f"bronze.{subject}"), warehouse.table(f"bad_records.{subject}")
-    fields = bronze.schema.names
-    split_export(source, fields, lambda rows: bronze.overwrite(rows.select(*fields)), bad_records, settings)
+    folder, fields = Folder(warehouse.spark, source), bronze.schema.names
+    records = read_records(with_arrival_times(list_files(warehouse.spark, folder), None), folder, fields)
+    split_export(records, fields, lambda rows: bronze.overwrite(rows.select(*fields)), bad_records, settings)
     return bronze.read()
+
+
+def fan_out(warehouse: Warehouse, upstream: str, prepare: Step, outputs: Mapping[str, Step]) -> None:
+    """Append to each output table its part of what `upstream` has gained since that table last took any.
+
+    The costly step `prepare` runs once for all tables that have come equally far, which they have unless a run was
+    stopped between their writes. Of the order tables, only the landed lines are read or written.
+    """
+
+    def partition(table: Table) -> str | None:
+        return LANDING if table.partition_by == "origin" else None
+
+    source, behind = warehouse.table(upstream), defaultdict(list)
+    for table in map(warehouse.table, outputs):
+        behind[table.position(upstream)].append(table)
+    behind.pop(source.version, None)
+    for tables in behind.values():
+        pending, cursor = source.pending_for(tables[0], partition(source))
+        with staged(warehouse.spark, prepare(pending)) as rows:
+            writes = (partial(table.append, outputs[table.name](rows), cursor, partition(table)) for table in tables)
+            in_parallel(warehouse.spark, *writes)

@@ -3,33 +3,43 @@
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.operators.merge import accumulate, insert_missing
+from ingot.operators.merge import accumulate
+from ingot.plans.bookings import book_monthly_totals
 from ingot.plans.common import read_required, split_export
-from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
-from ingot.runtime import in_parallel
-from ingot.schemas import FACT_FIELDS, FACT_GRAIN, HISTORY, LANDING, ORDER_FIELDS
+from ingot.plans.orders import accepted_lines, judged_orders, monthly_totals, refused_lines
+from ingot.runtime import in_parallel, staged
+from ingot.schemas import FACT_GRAIN, HISTORY, LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
+from ingot.sources.csv_files import read_records
+from ingot.sources.files import Folder, list_files, with_arrival_times
+from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 
 
-def store_history(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def store_history(warehouse: Warehouse, name: str, rows: DataFrame, cursor: Cursor | None = None) -> DataFrame:
     """Overwrite the history in one of the order tables and return it. Lines that landed since then stay."""
     table = warehouse.table(name)
-    table.overwrite_partition(rows.withColumn("origin", F.lit(HISTORY)), HISTORY)
+    table.overwrite_partition(rows.withColumn("origin", F.lit(HISTORY)), HISTORY, cursor)
     return table.read([HISTORY])
 
 
-def clean_history(warehouse: Warehouse, raw: DataFrame, products: DataFrame, settings: Settings) -> None:
-    """Split the raw history into the silver orders and the rejected lines."""
-    in_parallel(
-        warehouse.spark,
-        lambda: store_history(warehouse, "silver.orders", clean_orders(raw, products, settings)),
-        lambda: store_history(warehouse, "review.orders", rejected_orders(raw, products, settings)),
-    )
+def clean_history(
+    warehouse: Warehouse, raw: DataFrame, products: DataFrame, settings: Settings, cursor: Cursor | None = None
+) -> None:
+    """Judge each line of the raw history once, and store it as a silver order or as a rejected line."""
+    if cursor and all(warehouse.table(name).includes(cursor) for name in ("silver.orders", "review.orders")):
+        return
+    with staged(warehouse.spark, judged_orders(raw, products, settings)) as judged:
+        in_parallel(
+            warehouse.spark,
+            lambda: store_history(warehouse, "silver.orders", accepted_lines(judged, settings), cursor),
+            lambda: store_history(warehouse, "review.orders", refused_lines(judged), cursor),
+        )
 
 
 def refresh_monthly_orders(warehouse: Warehouse) -> None:
@@ -46,29 +56,43 @@ def refresh_monthly_orders(warehouse: Warehouse) -> None:
 
     appended, cursor = silver.pending_for(gold)
     if gold.position(silver.name) < silver.last_overwrite:
-        gold.overwrite(totals(silver.read(version=cursor.position)), cursor)
+        gold.overwrite(totals(silver.read()), cursor)
     else:
         accumulate(gold, totals(appended), FACT_GRAIN, cursor)
 
 
-def _history_totals(warehouse: Warehouse) -> DataFrame:
-    """Landed lines reach the fact table batch by batch, so a repeated backfill must leave them out."""
-    silver = warehouse.table("silver.orders")
-    if LANDING in silver.partitions():
-        return monthly_totals(silver.read([HISTORY]))
-    return warehouse.read("gold.monthly_orders").select(*FACT_FIELDS)
+def follow_silver(warehouse: Warehouse) -> None:
+    """Bring the monthly totals and the fact table up to date with the silver orders."""
+    in_parallel(warehouse.spark, partial(refresh_monthly_orders, warehouse), partial(book_monthly_totals, warehouse))
 
 
-def backfill_orders(spark: SparkSession, source: str, location: str, settings: Settings = DEFAULTS) -> None:
+def _fingerprint(distinct_rows: DataFrame) -> str:
+    return str(tuple(distinct_rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()))
+
+
+def backfill_orders(
+    spark: SparkSession, source: str, location: str, settings: Settings = DEFAULTS, arrivals: DataFrame | None = None
+) -> None:
     """Load the folder of all past order files at `source` into the warehouse at `location`.
 
-    The monthly totals are merged into the fact table on all four columns, so a second run adds nothing
-    and no existing row ever changes. `ingot.plans.facts.restate_facts` merges on the grain instead.
+    Give the delivery log `arrivals` if the files have been copied: by their new modification times, old lines would
+    win over later corrections. Bronze is rebuilt only if the files have changed, and silver only if they, the
+    known products or the rules have. The monthly totals are merged into the fact table on all four columns, so
+    none of the parent's rows ever changes. `ingot.plans.facts.restate_facts` merges on the grain instead.
     """
-    warehouse = Warehouse(spark, location)
-    products = read_required(warehouse, "silver.products")
-    to_bronze = partial(store_history, warehouse, "bronze.orders")
-    split_export(source, ORDER_FIELDS, to_bronze, warehouse.table("bad_records.order_history"), settings)
-    clean_history(warehouse, warehouse.table("bronze.orders").read([HISTORY]), products, settings)
-    refresh_monthly_orders(warehouse)
-    insert_missing(warehouse.table("gold.fact_orders"), _history_totals(warehouse))
+    warehouse, folder = Warehouse(spark, location), Folder(spark, source)
+    products, bad_records = read_required(warehouse, "silver.products"), warehouse.table("bad_records.order_history")
+
+    def ingest() -> str:
+        with staged(spark, with_arrival_times(list_files(spark, folder), arrivals)) as files:
+            read = Cursor("history files", _fingerprint(files))
+            if not bad_records.includes(read):
+                store = partial(store_history, warehouse, "bronze.orders")
+                records = read_records(files, folder, ORDER_FIELDS)
+                split_export(records, ORDER_FIELDS, store, bad_records, settings, read)
+        return read.position
+
+    inputs = in_parallel(spark, ingest, lambda: _fingerprint(products.select("product_id")))
+    cleaned = Cursor("history", sha256(repr([*inputs, settings]).encode()).hexdigest())
+    clean_history(warehouse, warehouse.table("bronze.orders").read([HISTORY]), products, settings, cleaned)
+    follow_silver(warehouse)

@@ -4,87 +4,68 @@ A file is first entered in a ledger. From there each table takes what its upstre
 the last time, and stores how far it got together with the rows. A run that stopped anywhere is therefore
 completed by the next one, whether or not more files have landed in between.
 
-Files must appear in the landing folder whole. A name that has been loaded is never loaded again; other content
-under that name is listed as refused.
+Files may have any name, and must appear in the landing folder whole. A name that has been loaded is never loaded
+again; other content under that name is listed as refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingot.functions.text import empty_to_null
 from ingot.operators.joins import lookup
-from ingot.operators.merge import insert_missing
 from ingot.operators.profile import infer_types
-from ingot.plans.common import read_required
-from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import clean_orders, monthly_totals, rejected_orders
-from ingot.runtime import cached, in_parallel, materialize, staged
+from ingot.plans.common import fan_out, read_required
+from ingot.plans.history import follow_silver
+from ingot.plans.orders import accepted_lines, judged_orders, refused_lines
+from ingot.runtime import in_parallel, materialize
 from ingot.schemas import LANDING, ORDER_FIELDS
 from ingot.settings import DEFAULTS, Settings
-from ingot.sources.files import move_files, scanned_files, with_arrival_times
-from ingot.sources.landing import file_headers, parse_accepted, read_lines, with_header_drift
+from ingot.sources.csv_files import describe_files, malformed, read_records, well_formed, with_header_drift
+from ingot.sources.files import LISTED, Folder, list_files, move_files, with_arrival_times
 from ingot.sources.warehouse import Warehouse
 
 
-def _new_entries(files: DataFrame, ledger: DataFrame) -> DataFrame:
+def _judged_files(files: DataFrame, landing: Folder) -> DataFrame:
+    return describe_files(files, landing).withColumn("accepted", F.col("header").eqNullSafe(",".join(ORDER_FIELDS)))
+
+
+def _new_entries(files: DataFrame, landing: Folder, ledger: DataFrame) -> DataFrame:
     """The files that the ledger lacks. One may reuse the name of a refused file, but not that of a loaded one."""
-    identity = ["file_name", "file_size", "lines_hash"]
-    unseen = lookup(files, ledger.select(*identity), identity, "anti", null_matches=True)
+    changed, identity = lookup(files, ledger.select(*LISTED), LISTED, "anti"), ["file_name", "content_hash"]
+    unseen = lookup(_judged_files(changed, landing), ledger.select(*identity), identity, "anti")
     loaded = ledger.where("accepted").select("file_name", F.lit(True).alias("name_taken"))
     entries = lookup(unseen, loaded, ["file_name"])
     return entries.withColumn("accepted", F.col("accepted") & F.isnull("name_taken")).drop("name_taken")
 
 
-def _append_entered(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Bring bronze and the bad records up to date with the ledger. `lines` must cover its new files."""
-    ledger = warehouse.table("control.landed_files")
-
-    def to_bronze() -> None:
-        bronze = warehouse.table("bronze.orders")
-        pending, cursor = ledger.pending_for(bronze)
-        rows = parse_accepted(lines, pending, ORDER_FIELDS).rows
-        bronze.append(rows.withColumn("origin", F.lit(LANDING)).hint("rebalance"), cursor, LANDING)
-
-    def to_bad_records() -> None:
-        bad_records = warehouse.table("bad_records.landed_orders")
-        pending, cursor = ledger.pending_for(bad_records)
-        bad_records.append(parse_accepted(lines, pending, ORDER_FIELDS).bad_records.hint("rebalance"), cursor)
-
-    in_parallel(warehouse.spark, to_bronze, to_bad_records)
-
-
-def ingest_lines(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> None:
-    """Enter `files` in the ledger, then append their `lines` to bronze or the bad records. Each is opened once."""
-    ledger = warehouse.table("control.landed_files")
-    with cached(lines):
-        ledger.append(_new_entries(files, ledger.read()))
-        _append_entered(warehouse, lines)
+def _landed_rows(records: DataFrame) -> DataFrame:
+    """The depots make no difference between an empty field with quotes and one without."""
+    return well_formed(records, ORDER_FIELDS).withColumns({name: empty_to_null(F.col(name)) for name in ORDER_FIELDS})
 
 
-def finish_ingest(warehouse: Warehouse, landing: str) -> None:
-    """Append the files in `landing` that a stopped run had entered in the ledger but not yet loaded."""
+def ingest_files(warehouse: Warehouse, landing: Folder, files: DataFrame, arrivals: DataFrame | None = None) -> None:
+    """Enter the new ones among the listed `files` in the ledger, and append their lines to bronze or bad records."""
     ledger = warehouse.table("control.landed_files")
-    taken = [warehouse.table(name).position(ledger.name) for name in ("bronze.orders", "bad_records.landed_orders")]
-    if min(taken) < ledger.version:
-        _append_entered(warehouse, read_lines(warehouse.spark.read, landing))
+    ledger.append(with_arrival_times(_new_entries(files, landing, ledger.read()), arrivals))
+    outputs = {
+        "bronze.orders": lambda records: _landed_rows(records).withColumn("origin", F.lit(LANDING)),
+        "bad_records.landed_orders": lambda records: malformed(records, ORDER_FIELDS),
+    }
+    fan_out(warehouse, ledger.name, lambda new: read_records(new.where("accepted"), landing, ORDER_FIELDS), outputs)
 
 
 def ingest_landing(spark: SparkSession, landing: str, location: str, arrivals: DataFrame | None = None) -> DataFrame:
     """Append the files now in `landing` to bronze as they are, refusing those with other columns.
 
     A file has landed at its modification time, unless the delivery log `arrivals` gives another. Returns the
-    file_name of every file that is now dealt with, which leaves out those that landed in the meantime.
+    listing of the files that are now dealt with, which leaves out those that landed in the meantime.
     """
-    lines = read_lines(spark.read, landing)
-    names = scanned_files(lines)
-    if not names.isEmpty():
-        files = lookup(names, file_headers(lines, ORDER_FIELDS), ["file_name"])
-        files = files.fillna({"file_size": 0, "header_lines": 0, "accepted": False})
-        ingest_lines(Warehouse(spark, location), lines, with_arrival_times(files, arrivals))
-    return names
+    folder = Folder(spark, landing)
+    files = materialize(list_files(spark, folder))
+    ingest_files(Warehouse(spark, location), folder, files, arrivals)
+    return files
 
 
 def schema_drift(warehouse: Warehouse) -> DataFrame:
@@ -102,34 +83,21 @@ def inferred_types(spark: SparkSession, landing: str) -> DataFrame:
 
     Where the two differ, a load that inferred its schema would change it from one day to the next.
     """
-    lines = read_lines(spark.read, landing)
-    rows = parse_accepted(lines, materialize(file_headers(lines, ORDER_FIELDS)), ORDER_FIELDS).rows
+    folder = Folder(spark, landing)
+    files = materialize(_judged_files(list_files(spark, folder), folder).where("accepted"))
+    rows = _landed_rows(read_records(with_arrival_times(files, None), folder, ORDER_FIELDS))
     return infer_types(rows, ORDER_FIELDS, by="file_name").withColumnRenamed("overall_type", "folder_type")
 
 
 def clean_landed(warehouse: Warehouse, products: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Append the landed bronze lines that are not cleaned yet to silver or to the rejected lines."""
-    bronze = warehouse.table("bronze.orders")
-
-    def catch_up(name: str, select: Callable[[DataFrame, DataFrame, Settings], DataFrame]) -> None:
-        table = warehouse.table(name)
-        raw, cursor = bronze.pending_for(table, LANDING)
-        table.append(select(raw, products, settings), cursor, LANDING)
-
-    in_parallel(
-        warehouse.spark,
-        lambda: catch_up("silver.orders", clean_orders),
-        lambda: catch_up("review.orders", rejected_orders),
-    )
 
+    def judge(raw: DataFrame) -> DataFrame:
+        wanted = lookup(raw, warehouse.read("control.withdrawn_files"), ["file_name"], "anti")
+        return judged_orders(wanted, products, settings)
 
-def merge_landed_batches(warehouse: Warehouse) -> None:
-    """Merge the monthly totals of each landing day's files into the fact table, on all four columns."""
-    facts = warehouse.table("gold.fact_orders")
-    lines, cursor = warehouse.table("silver.orders").pending_for(facts, LANDING)
-    if not facts.includes(cursor):
-        with staged(warehouse.spark, monthly_totals(lines, per=[F.to_date("landed_at")])) as totals:
-            insert_missing(facts, totals, cursor)
+    outputs = {"silver.orders": lambda judged: accepted_lines(judged, settings), "review.orders": refused_lines}
+    fan_out(warehouse, "bronze.orders", judge, outputs)
 
 
 def load_landed_orders(
@@ -142,16 +110,15 @@ def load_landed_orders(
 ) -> None:
     """Load the files in `landing` into the warehouse at `location`, and move them on to `processed`.
 
-    Refused files move too; `schema_drift` lists them. A day's files form one batch, so run this once a day
-    is complete: a day split over two runs gives two partial totals.
+    Refused files move too; `schema_drift` lists them. A day's files form one batch in the fact table, however
+    many runs bring them.
     """
     warehouse = Warehouse(spark, location)
     products = read_required(warehouse, "silver.products")
     handled = ingest_landing(spark, landing, location, arrivals)
-    clean_landed(warehouse, products, settings)
-    in_parallel(
-        spark,
-        lambda: move_files(handled, landing, processed),
-        lambda: merge_landed_batches(warehouse),
-        lambda: refresh_monthly_orders(warehouse),
-    )
+
+    def carry_on() -> None:
+        clean_landed(warehouse, products, settings)
+        follow_silver(warehouse)
+
+    in_parallel(spark, carry_on, lambda: move_files(handled, Folder(spark, landing), Folder(spark, processed, True)))

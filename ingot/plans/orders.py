@@ -17,9 +17,10 @@ from ingot.functions.numbers import whole_part
 from ingot.functions.text import matches, surrogate_key
 from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import greatest_per_key
-from ingot.operators.validate import Rules, passes, rejected
+from ingot.operators.joins import lookup
+from ingot.operators.validate import Rules, broken_rules, passes, rejected
 from ingot.plans.products import has_product_id, with_product_code
-from ingot.schemas import ORDER_KEY, ORDER_VALUES
+from ingot.schemas import FACT_FIELDS, FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.settings import DEFAULTS, Settings
 
 # Which of several lines for one order and product stands: the one sent last.
@@ -82,6 +83,21 @@ def rejected_orders(raw: DataFrame, products: DataFrame, settings: Settings = DE
     return rejected(failing, line_rules(settings)).drop("product_code")
 
 
+def judged_orders(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every distinct raw row with its product_code and reject_reasons, for loads that keep both kinds of row."""
+    return with_product_code(raw.distinct(), products).withColumn("reject_reasons", broken_rules(line_rules(settings)))
+
+
+def accepted_lines(judged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The `clean_orders` among `judged_orders`."""
+    return typed_lines(judged.where(F.size("reject_reasons") == 0).drop("reject_reasons"), settings)
+
+
+def refused_lines(judged: DataFrame) -> DataFrame:
+    """The `rejected_orders` among `judged_orders`."""
+    return judged.where(F.size("reject_reasons") > 0).drop("product_code")
+
+
 def latest_lines(lines: DataFrame, per: Sequence[Column] = (), **extras: Column) -> DataFrame:
     """The standing line of each order and product, and of each value of `per` if given."""
     candidates = lines.select(*per, *ORDER_KEY, *ORDER_VALUES, "file_name", "landed_at")
@@ -89,8 +105,8 @@ def latest_lines(lines: DataFrame, per: Sequence[Column] = (), **extras: Column)
     return greatest_per_key(candidates, keys, PRECEDENCE, **extras)
 
 
-def monthly_totals(lines: DataFrame, per: Sequence[Column] = (), **extras: Column) -> DataFrame:
-    """Typed lines summed into the parent's fact format, apart for each value of `per` if given.
+def monthly_totals(lines: DataFrame, per: Sequence[str] = (), **extras: Column) -> DataFrame:
+    """Typed lines summed into the parent's fact format, apart for each value of the columns `per`.
 
     Lines without a date are totalled under a null date. The short product id goes through the shuffle in
     place of its 64-character code.
@@ -103,4 +119,12 @@ def monthly_totals(lines: DataFrame, per: Sequence[Column] = (), **extras: Colum
         surrogate_key("product_id").alias("product_code"),
         F.col("customer_id").alias("customer_code"),
         *measures,
+        *per,
     )
+
+
+def with_share_of(totals: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+    """Monthly totals with the number and quantity of the `lines` that belong to each, as `<kind>_lines` and so on."""
+    shares = monthly_totals(lines, count=F.count("*")).toDF(*FACT_GRAIN, "quantity", "lines")
+    counted = (F.zeroifnull(measure).alias(f"{kind}_{measure}") for measure in ("lines", "quantity"))
+    return lookup(totals, shares, FACT_GRAIN, null_matches=True).select(*FACT_FIELDS, *counted)

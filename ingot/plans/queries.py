@@ -23,7 +23,7 @@ from ingot.plans.months import load_months, months_of_facts
 from ingot.plans.orders import latest_lines, monthly_totals
 from ingot.plans.prices import closing_prices, latest_prices, price_periods
 from ingot.plans.products import as_product_dimension
-from ingot.plans.replay import replay_rejected_orders
+from ingot.plans.replay import load_repaired_orders, replay_rejected_orders
 from ingot.runtime import staged
 from ingot.schemas import FACT_FIELDS, SILVER_ORDER_COLUMNS
 from ingot.settings import DEFAULTS
@@ -127,12 +127,12 @@ def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_dimension_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Upsert the cleaned products into the stored dimension, and compare it with its version before that."""
+    """Upsert the cleaned products into the stored dimension, and compare its rows before and after."""
     dimension = Warehouse(spark, location).adopt(data_dir, ["gold.dim_products"]).table("gold.dim_products")
-    before = dimension.version
+    before = dimension.read()
     with staged(spark, as_product_dimension(Layers(spark, data_dir).products())) as products:
         upsert(dimension, products, ["product_code"])
-    return snapshot_diff(dimension.read(version=before), dimension.read(), ["product_code"])
+    return snapshot_diff(before, dimension.read(), ["product_code"])
 
 
 def quarantine_replay(
@@ -143,3 +143,11 @@ def quarantine_replay(
     products = layers.product_codes()
     clean_history(warehouse, layers["raw_orders"], products, DEFAULTS)
     return replay_rejected_orders(warehouse, products, replace(DEFAULTS, order_id_pattern=order_id_pattern))
+
+
+def orders_repair_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the history, then its rejected lines with recommended customers and quantities: all monthly totals."""
+    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, location)
+    products = layers.product_codes()
+    clean_history(warehouse, layers["raw_orders"], products, DEFAULTS)
+    return load_repaired_orders(warehouse, layers["raw_orders"], products)

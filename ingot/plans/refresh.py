@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ingot.functions.numbers import total
 from ingot.plans.customers import load_customers
-from ingot.plans.dashboard import publish_dashboard
+from ingot.plans.dashboard import STAR_TABLES, publish_dashboard
 from ingot.plans.facts import copy_parent_facts
 from ingot.plans.history import backfill_orders
 from ingot.plans.increments import load_landed_orders
@@ -15,6 +19,7 @@ from ingot.plans.months import load_months
 from ingot.plans.prices import load_prices
 from ingot.plans.products import load_products
 from ingot.runtime import in_parallel
+from ingot.schemas import TABLES
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.warehouse import Warehouse
 
@@ -44,8 +49,9 @@ def refresh_warehouse(
     settings: Settings = DEFAULTS,
     arrivals: DataFrame | None = None,
 ) -> DataFrame:
-    """Run every load into the warehouse at `location`, then publish the dashboard view and return it.
+    """Run every load into the warehouse at `location`, then publish its tables and return the dashboard view.
 
+    `arrivals` is the delivery log (file_name, landed_at) of the order files, both past and newly landed.
     Independent loads run side by side. A load that fails stops those that depend on it and the view, while
     the others finish. Each load is safe to repeat, so a stopped refresh is resumed by calling this again.
     """
@@ -53,7 +59,7 @@ def refresh_warehouse(
     warehouse.create_areas()
 
     def load_facts() -> None:
-        backfill_orders(spark, sources.order_history, location, settings)
+        backfill_orders(spark, sources.order_history, location, settings, arrivals)
         load_landed_orders(spark, sources.landing, sources.processed, location, settings, arrivals)
         copy_parent_facts(spark, sources.parent_facts, location, settings)
 
@@ -67,4 +73,23 @@ def refresh_warehouse(
         lambda: load_months(spark, location, settings),
         load_products_and_dependants,
     )
+    return publish_warehouse(warehouse, settings)
+
+
+def publish_warehouse(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Make every table readable by its name in plain SQL, define the dashboard view over them, and return that."""
+    warehouse.publish(TABLES.keys() - STAR_TABLES)
     return publish_dashboard(warehouse, settings)
+
+
+def catalog_contents(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
+    """The row_count of the main published tables and of the view, read by their names, and the units of sales."""
+    view = settings.dashboard_view
+    quantities = {"silver.orders": "order_qty", "gold.fact_orders": "sold_quantity", view: "sold_quantity"}
+    layers = map(".".join, product(("bronze", "silver"), ("customers", "products", "prices", "orders")))
+
+    def summary(name: str) -> DataFrame:
+        units = total(quantities[name]) if name in quantities else F.lit(None).cast("bigint")
+        return spark.table(name).agg(F.lit(name), F.count("*"), units).toDF("table_name", "row_count", "units")
+
+    return reduce(DataFrame.union, map(summary, [*layers, "review.orders", *STAR_TABLES, view]))

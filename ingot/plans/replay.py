@@ -1,4 +1,4 @@
-"""A second chance for rejected order lines, after a rule was widened or a missing product was supplied."""
+"""A second chance for rejected order lines: after a rule was widened or a product supplied, or once repaired."""
 
 from __future__ import annotations
 
@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from ingot.operators.joins import lookup
 from ingot.operators.validate import passes
 from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import field_rules, monthly_totals, typed_lines
+from ingot.plans.orders import field_rules, monthly_totals, typed_fields, typed_lines, with_share_of
 from ingot.plans.products import with_product_code
-from ingot.runtime import in_parallel
+from ingot.quality.repairs import order_customers, quantity_evidence, with_usual_quantity
+from ingot.runtime import in_parallel, materialize
 from ingot.schemas import FACT_GRAIN
-from ingot.settings import Settings
+from ingot.settings import DEFAULTS, Settings
 from ingot.sources.warehouse import Warehouse
 
+# The fields that a repair can replace, and the columns that hold their replacements.
+_REPLACEMENTS = {"customer_id": "new_customer_id", "order_qty": "new_order_qty"}
+
+
+def _as_silver(recovered: DataFrame, settings: Settings) -> DataFrame:
+    repaired = {name: F.coalesce(new, name) for name, new in _REPLACEMENTS.items()}
+    return typed_lines(recovered, settings).withColumns(repaired).drop("reject_reasons", *_REPLACEMENTS.values())
+
 
 def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     """Take the lines listed as recovered out of review and into silver and gold, each step exactly once."""
@@ -23,12 +32,12 @@ def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     def leave_review() -> None:
         review = warehouse.table("review.orders")
         lines, cursor = recovered.pending_for(review)
-        review.overwrite(review.read().exceptAll(lines.drop("product_code")), cursor)
+        review.overwrite(review.read().exceptAll(lines.select(*review.schema.names)), cursor)
 
     def enter_silver() -> None:
         silver = warehouse.table("silver.orders")
         lines, cursor = recovered.pending_for(silver)
-        silver.append(typed_lines(lines.drop("reject_reasons"), settings), cursor)
+        silver.append(_as_silver(lines, settings), cursor)
         refresh_monthly_orders(warehouse)
 
     in_parallel(warehouse.spark, leave_review, enter_silver)
@@ -39,18 +48,19 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
 
     The lines are first listed in a table of their own, which stays as an audit trail and lets the next
     run finish a move that was stopped. Returns the totals that this run changed, before and after;
-    `ingot.plans.facts.restate_facts` carries them on to the fact table.
+    `ingot.plans.facts.restate_facts` or the next load carries them on to the fact table.
     """
     recovered, gold = warehouse.table("review.recovered_orders"), warehouse.table("gold.monthly_orders")
     _finish_moves(warehouse, settings)
     before = gold.read().select(*FACT_GRAIN, F.col("sold_quantity").alias("previous_quantity"))
 
     well_formed = warehouse.read("review.orders").where(passes(field_rules(settings)))
-    recovered.append(with_product_code(well_formed, products, "inner"))
+    unchanged = dict.fromkeys(_REPLACEMENTS.values(), F.lit(None).cast("bigint"))
+    recovered.append(with_product_code(well_formed, products, "inner").withColumns(unchanged))
     lines, _ = recovered.pending_for(warehouse.table("silver.orders"))
     _finish_moves(warehouse, settings)
 
-    gains = monthly_totals(typed_lines(lines, settings), recovered_lines=F.count("*"))
+    gains = monthly_totals(_as_silver(lines, settings), recovered_lines=F.count("*"))
     return lookup(gains, before, FACT_GRAIN, null_matches=True).select(
         *FACT_GRAIN,
         "recovered_lines",
@@ -58,3 +68,38 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
         "previous_quantity",
         (F.col("sold_quantity") + F.zeroifnull("previous_quantity")).alias("sold_quantity"),
     )
+
+
+def _repaired(review: DataFrame, raw_orders: DataFrame, products: DataFrame, settings: Settings) -> DataFrame:
+    """The lines rejected only for their customer or quantity that have a recommendation for each such field."""
+    lacks_customer, lacks_quantity = (F.array_contains("line.reject_reasons", name) for name in _REPLACEMENTS)
+    mendable = review.where(F.forall("reject_reasons", lambda reason: reason.isin(*_REPLACEMENTS)))
+    typed = (typed_fields(settings)[name].alias(name) for name in ("order_id", "customer_id", "product_id"))
+    lines = with_product_code(mendable, products, "inner").select(F.struct("*").alias("line"), *typed)
+
+    customer = F.when(lacks_customer, F.col("recommended_customer_id")).otherwise(F.col("customer_id"))
+    lines = lookup(lines, order_customers(raw_orders, settings), ["order_id"]).withColumn("customer_id", customer)
+    evidence = quantity_evidence(raw_orders, products, settings)
+    lines = with_usual_quantity(materialize(lines.where(F.isnotnull("customer_id"))), evidence)
+    return lines.where(~lacks_quantity | F.isnotnull("recommended_qty")).select(
+        "line.*",
+        F.when(lacks_customer, F.col("customer_id")).alias("new_customer_id"),
+        F.when(lacks_quantity, F.col("recommended_qty")).alias("new_order_qty"),
+    )
+
+
+def load_repaired_orders(
+    warehouse: Warehouse, raw_orders: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Put the recommended customers and quantities into rejected lines, and move those to silver and gold.
+
+    The recommendations are drawn from `raw_orders`, so a repaired line is never evidence for another. The table of
+    recovered lines keeps each raw value beside its replacement. Returns all monthly totals, with the
+    repaired_lines and the repaired_quantity in them.
+    """
+    recovered = warehouse.table("review.recovered_orders")
+    _finish_moves(warehouse, settings)
+    recovered.append(_repaired(warehouse.read("review.orders"), raw_orders, products, settings))
+    _finish_moves(warehouse, settings)
+    repairs = recovered.read().where(F.coalesce(*_REPLACEMENTS.values()).isNotNull())
+    return with_share_of(warehouse.read("gold.monthly_orders"), _as_silver(repairs, settings), "repaired")

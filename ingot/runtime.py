@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ingot.sources.storage import Storage
 
+# The Spark local property that names the innermost `scratch_scope`. Threads of `in_parallel` inherit it.
+_SCOPE = "ingot.scratch"
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -22,8 +25,8 @@ def _is_local(spark: SparkSession) -> bool:
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder := context.getLocalProperty(_SCOPE) or configured:
         return folder.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -36,6 +39,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the jobs inside the block a new scratch folder, and remove it with all their intermediates afterwards.
+
+    Their results may read those intermediates, so write or collect them before the block ends.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Storage(spark, _shared_folder(spark)).temporary_folder("job") as path:
+        context.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive the loss of any executor.
 
@@ -58,16 +77,6 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch on the executors while the block reads it several times. A lost part is just read again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """Enough tasks to keep every core busy, also on a cluster that has yet to grow to its full size."""
     cores = spark.sparkContext.defaultParallelism

@@ -28,6 +28,7 @@ def text_columns(names: Iterable[str]) -> str:
 _PROVENANCE = "file_name string, file_size bigint, landed_at timestamp_ntz"
 _RAW_ORDER = f"{text_columns(ORDER_FIELDS)}, {_PROVENANCE}"
 _ORDER = "order_id string, order_placement_date date, customer_id bigint, product_id string, order_qty bigint"
+_SILVER_ORDER = f"{_ORDER}, {_PROVENANCE}, product_code string, origin string"
 _KEYED_ORDER = (
     "order_id string, product_id string, order_placement_date date, customer_id bigint, order_qty bigint"
 )
@@ -35,6 +36,7 @@ _FACT = "date date, product_code string, customer_code bigint, sold_quantity big
 _DIM_CUSTOMER = "customer_code bigint, customer string, market string, platform string, channel string"
 _DIM_PRODUCT = "product_code string, division string, category string, product string, variant string"
 _DIM_PRICE = "product_code string, price_inr bigint, year int"
+_MONTH = "date_key int, year int, month_name string, month_short_name string, quarter string, year_quarter string"
 _VALUE_MAP = "raw_value string, map_name string, mapped_value string"
 _CITY_CORRECTION = "customer_id bigint, city string"
 _BAD_RECORD = "file_name string, record string, reason string, fields array<string>"
@@ -57,7 +59,7 @@ DATASETS = {
 
 
 class Layout(NamedTuple):
-    """A table's columns and the column it is partitioned by. A date or timestamp partitions by month."""
+    """A table's columns and the one among them that it is partitioned by."""
 
     columns: str
     partition_by: str | None = None
@@ -85,9 +87,11 @@ TABLES = {
     "silver.prices": Layout(
         "product_code string, product_id string, month date, gross_price bigint, price_imputed boolean"
     ),
-    "silver.orders": Layout(f"{_ORDER}, {_PROVENANCE}, product_code string, origin string", "origin"),
-    "silver.latest_orders": Layout(f"{_KEYED_ORDER}, file_name string, landed_at timestamp_ntz", "landed_at"),
-    "silver.order_changes": Layout(f"version date, change_type string, {_KEYED_ORDER}", "version"),
+    "silver.orders": Layout(_SILVER_ORDER, "origin"),
+    "silver.latest_orders": Layout(f"{_KEYED_ORDER}, file_name string, landed_at timestamp_ntz, bucket int", "bucket"),
+    "silver.order_changes": Layout(
+        f"version date, change_type string, {_KEYED_ORDER}, recording int, sign int", "version"
+    ),
     # The acquired company in the parent's formats.
     "gold.acquired_customers": Layout(_DIM_CUSTOMER),
     "gold.acquired_products": Layout(_DIM_PRODUCT),
@@ -99,11 +103,15 @@ TABLES = {
     "gold.dim_customers": Layout(_DIM_CUSTOMER),
     "gold.dim_products": Layout(_DIM_PRODUCT),
     "gold.dim_gross_price": Layout(_DIM_PRICE),
-    "gold.dim_date": Layout(
-        "month_start_date date, date_key int, year int, month_name string, month_short_name string, "
-        "quarter string, year_quarter string"
-    ),
+    "gold.dim_date": Layout(f"month_start_date date, {_MONTH}"),
     "gold.fact_orders": Layout(_FACT, "date"),
+    "gold.customer_code_map": Layout("retired_code bigint, customer_code bigint"),
+    "gold.dashboard_rows": Layout(
+        f"date date, product_code string, customer_code bigint, {_MONTH}, customer string, market string, "
+        "platform string, channel string, division string, category string, product string, variant string, "
+        "sold_quantity bigint, price_inr bigint, total_amount_inr bigint",
+        "date",
+    ),
     "gold.dashboard_subtotals": Layout(
         "by_quarter boolean, by_division boolean, by_channel boolean, year_quarter string, "
         "division string, channel string, units bigint, revenue_inr bigint, customers bigint"
@@ -117,8 +125,12 @@ TABLES = {
     "review.prices": Layout(f"{text_columns(PRICE_FIELDS)}, reason string"),
     "review.customers_without_city": Layout("customer_code bigint, shop_name string"),
     "review.orders": Layout(f"{_RAW_ORDER}, origin string, {_REASONS}", "origin"),
-    "review.recovered_orders": Layout(f"{_RAW_ORDER}, origin string, {_REASONS}, product_code string"),
-    "review.latest_orders": Layout(f"{_RAW_ORDER}, {_REASONS}"),
+    "review.recovered_orders": Layout(
+        f"{_RAW_ORDER}, origin string, {_REASONS}, product_code string, new_customer_id bigint, new_order_qty bigint"
+    ),
+    "review.withdrawn_orders": Layout(_SILVER_ORDER),
+    "review.latest_orders": Layout(f"{_RAW_ORDER}, {_REASONS}, bucket int", "bucket"),
+    "review.moved_facts": Layout(f"{_FACT}, retired_code bigint"),
     "review.parent_facts": Layout(f"{text_columns(FACT_FIELDS)}, file_name string, {_REASONS}"),
     "review.missing_attributes": Layout(
         "attribute string, entity_id string, name string, category string, order_lines bigint, units bigint"
@@ -134,10 +146,14 @@ TABLES = {
     "bad_records.order_history": Layout(_BAD_RECORD),
     "bad_records.landed_orders": Layout(_BAD_RECORD),
     "bad_records.parent_facts": Layout(_BAD_RECORD),
-    # Which files have been taken in.
+    # Which files have been taken in, and which totals have been merged into the facts.
     "control.landed_files": Layout(
-        f"{_PROVENANCE}, header string, accepted boolean, header_lines bigint, lines_hash bigint"
+        f"{_PROVENANCE}, modified_at timestamp_ntz, header string, content_hash bigint, accepted boolean"
+    ),
+    "control.parent_files": Layout(_PROVENANCE),
+    "control.withdrawn_files": Layout("file_name string"),
+    "control.archive_manifest": Layout(
+        f"{_PROVENANCE}, checksum string, duplicate_of string, delivered_as string, run int"
     ),
-    "control.parent_files": Layout("file_name string"),
-    "control.archive_manifest": Layout(f"{_PROVENANCE}, checksum string, duplicate_of string"),
+    "control.fact_bookings": Layout(f"batch string, {_FACT}, offers bigint, fact_rows bigint", "date"),
 }

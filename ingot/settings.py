@@ -42,11 +42,13 @@ class Settings:
     last_month: date = date(2025, 12, 1)
 
     # The dashboard view's name in the catalog, with a schema in front if it belongs in one.
-    dashboard_view: str = "sales_dashboard"
+    dashboard_view: str = "gold.fact_orders_dashboarding"
 
-    # Whether quoted fields may span lines in the exports. Spark cannot split such a file between tasks.
-    # Files in the landing folder always hold one record per line.
-    multiline_exports: bool = False
+    # Every CSV file holds one record per line. This is what the exports write for a line break inside a value.
+    export_line_break: str | None = None
+
+    # How many partitions the streamed order tables are hashed into. It must not change once they are written.
+    order_buckets: int = 16
 
     @classmethod
     def from_json(cls, text: str) -> Settings:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.schemas import DATASETS
-from ingot.sources.files import BATCH_BYTES, file_stream
+
+BATCH_BYTES = 64 << 30
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -18,7 +19,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Read as a stream of the files that are added to the dataset."""
+    """Read as a stream of the files that are added to the dataset, about `batch_bytes` of them per micro-batch."""
+    # By default Spark ignores a file that was modified over a week before the newest one it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = dataset_path(data_dir, f"{{{name}}}")
-    return file_stream(spark, batch_bytes).schema(DATASETS[name]).parquet(pattern)
+    return reader.schema(DATASETS[name]).parquet(pattern)

@@ -1,128 +1,129 @@
-"""Raw files as things to list, fingerprint and move. The bytes are only ever touched on executors."""
+"""Delivered files as rows: listed, read, fingerprinted and moved by tasks, whatever their names.
+
+Spark's own file sources cannot serve senders who choose their names freely. They skip names that start with `_`
+or `.`, fail on a colon and take the compression from the suffix. Nor can they leave out the files that a table
+lists as loaded, short of collecting all names.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import io
 import itertools
 import re
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ingot.operators.joins import lookup
 from ingot.runtime import spread
 from ingot.sources.storage import Storage
 
-BATCH_BYTES = 64 << 30
-_CHUNK_BYTES = 8 << 20
-
-
-def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    """A reader that takes about `batch_bytes` of files per micro-batch, however old they are.
-
-    By default Spark ignores a file that was modified over a week before the newest one it has seen.
-    """
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-
-
-def provenance() -> list[Column]:
-    """Name, size and modification time of the file that a scanned row came from."""
-    # Spark percent-encodes the name, but unlike a web form it leaves a plus sign as it is.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    name = F.when(encoded.contains("%"), F.url_decode(encoded)).otherwise(encoded)
-    return [
-        name.alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    ]
-
+LISTING = "file_name string, file_size bigint, modified_at timestamp_ntz"
+LISTED = ("file_name", "file_size", "modified_at")
+CHUNK_BYTES = 1 << 20
+
+
+class Folder:
+    """A folder that tasks can open. The path of a single file stands for a folder with just that file."""
+
+    def __init__(self, spark: SparkSession, path: str, create: bool = False):
+        storage = Storage(spark, str(path))
+        if create:
+            storage.create_folder()
+        self.filesystem, root = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", storage.uri()))
+        found = self.filesystem.get_file_info(root)
+        if found.type == arrow_fs.FileType.NotFound:
+            raise FileNotFoundError(f"{path} does not exist")
+        self.root, _, self._only = root.rpartition("/") if found.is_file else (root.rstrip("/"), "", "")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self.filesystem.get_file_info(self.path(name)).type != arrow_fs.FileType.NotFound
+
+    def open(self, name: str) -> io.BufferedReader:
+        return io.BufferedReader(self.filesystem.open_input_file(self.path(name)))
+
+    def listing(self) -> pa.Table:
+        """The files directly in the folder, by name. Unfinished uploads can wait in a subfolder."""
+        wanted = [self.path(self._only)] if self._only else arrow_fs.FileSelector(self.root)
+        entries = self.filesystem.get_file_info(wanted)
+        rows = sorted((entry.base_name, entry.size, entry.mtime_ns // 1000) for entry in entries if entry.is_file)
+        schema = pa.schema(zip(LISTED, [pa.string(), pa.int64(), pa.timestamp("us")]))
+        return pa.Table.from_pylist([dict(zip(LISTED, row)) for row in rows], schema)
+
+    def checksum(self, name: str, start: int, size: int) -> str:
+        """The SHA-256 of up to `size` bytes from `start`, read in chunks."""
+        digest = hashlib.sha256()
+        with self.open(name) as stream:
+            stream.seek(start)
+            while chunk := stream.read(min(CHUNK_BYTES, start + size - stream.tell())):
+                digest.update(chunk)
+        return digest.hexdigest()
 
-def with_arrival_times(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
-    """Prefer a delivery log (file_name, landed_at) to modification times, which copying a file resets."""
-    if arrivals is None:
-        return files
-    logged = arrivals.groupBy("file_name").agg(F.max("landed_at").alias("logged_at"))
-    joined = lookup(files, logged, ["file_name"])
-    return joined.withColumn("landed_at", F.coalesce("logged_at", "landed_at")).drop("logged_at")
 
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The folder's files at the time that the frame is evaluated, so store it before using it twice."""
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name of every file now in a folder."""
-    return scanned_files(spark.read.text(folder))
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield from folder.listing().to_batches(100_000)
 
+    return spark.range(1, numPartitions=1).mapInArrow(listed, LISTING)
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The file_name of every file that a scan covers, including empty files, which give it no rows."""
-    names = [unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()]
-    return scan.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
+def for_each_file(files: DataFrame, work: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:
+    """Deal the rows out to tasks. Each gives one row per result of `work`, with the `added` columns."""
+    schema = StructType([*files.schema.toNullable(), *StructType.fromDDL(added)])
+    arrow_schema = to_arrow_schema(schema)
 
-def literal_path(folder: str, file_name: str) -> str:
-    """The path of one file for Spark's readers, which would take some characters for wildcards."""
-    return f"{folder}/" + re.sub(r"([\\{}\[\]*?])", r"\\\1", file_name)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (row | result for batch in batches for row in batch.to_pylist() for result in work(row))
+        while rows := list(itertools.islice(results, 16)):
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    return spread(files).mapInArrow(run, schema)
 
-def open_folder(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", Storage(spark, folder).uri()))
 
+def byte_ranges(files: DataFrame, size: int) -> DataFrame:
+    """One row for each `start` of a range of `size` bytes. An empty file has one range too."""
+    last = F.greatest(F.col("file_size") - 1, F.lit(0))
+    return files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(size).cast("long"))))
 
-def _each_name(files: DataFrame) -> DataFrame:
-    return spread(files.select("file_name"), "file_name").distinct()
 
+def with_arrival_times(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """Add landed_at from a delivery log (file_name, landed_at), or else the modification time, which copies reset."""
+    if arrivals is None:
+        return files.withColumn("landed_at", F.col("modified_at"))
+    logged = lookup(files, arrivals.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")), ["file_name"])
+    return logged.withColumn("landed_at", F.coalesce("landed_at", "modified_at"))
 
-def fingerprint_files(files: DataFrame, folder: str) -> DataFrame:
-    """Size, modification time and SHA-256 of the named files, read in chunks however large they are."""
-    filesystem, root = open_folder(files.sparkSession, folder)
 
-    def fingerprint(name):
-        info, digest = filesystem.get_file_info(f"{root}/{name}"), hashlib.sha256()
-        with filesystem.open_input_stream(info.path, compression=None) as stream:
-            while chunk := stream.read(min(_CHUNK_BYTES, info.size + 1)):
-                digest.update(chunk)
-        return {"file_name": name, "size": info.size, "nanos": info.mtime_ns, "checksum": digest.hexdigest()}
+def free_name(name: str, source: Folder, target: Folder) -> str:
+    """The name for a file in `target`: its own, or with the first of '~1', '~2' and so on that neither folder has."""
+    others = (f"{name}~{number}" for number in itertools.count(1))
+    return next(other for other in others if not (target.has(other) or source.has(other))) if target.has(name) else name
 
-    def fingerprint_all(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([fingerprint(name) for name in batch["file_name"].to_pylist()])
 
-    columns = "file_name string, size bigint, nanos bigint, checksum string"
-    modified = F.timestamp_micros(F.expr("nanos div 1000")).cast("timestamp_ntz")
-    return (
-        _each_name(files)
-        .mapInArrow(fingerprint_all, columns)
-        .select("file_name", F.col("size").alias("file_size"), modified.alias("landed_at"), "checksum")
-    )
+def move_files(files: DataFrame, source: Folder, target: Folder) -> None:
+    """Move each file_name to its target_name, or without that column to a free name. Nothing is ever overwritten.
 
+    A file that has already left, or whose target_name has been filled, is skipped. So a rerun is harmless.
+    """
+    if not source.filesystem.equals(target.filesystem) or source.root == target.root:
+        raise ValueError(f"{source.root} and {target.root} must be two folders of one file system")
 
-def move_files(files: DataFrame, source: str, target: str) -> None:
-    """Move the named files between two folders of one file system.
+    def move(file: dict) -> Iterator[dict]:
+        name = file.get("target_name") or free_name(file["file_name"], source, target)
+        if source.has(file["file_name"]) and not target.has(name):
+            source.filesystem.move(source.path(file["file_name"]), target.path(name))
+            yield {"moved_to": name}
 
-    A file that has already left is skipped, so a retried task or a rerun is harmless. Nothing is ever
-    overwritten: a name that is taken gets the first free suffix of '~1', '~2' and so on.
-    """
-    spark = files.sparkSession
-    Storage(spark, target).create_folder()
-    filesystem, source_root = open_folder(spark, source)
-    target_filesystem, target_root = open_folder(spark, target)
-    if not filesystem.equals(target_filesystem) or source_root == target_root:
-        raise ValueError(f"{source} and {target} must be two folders of one file system")
-
-    def exists(path):
-        return filesystem.get_file_info(path).type != arrow_fs.FileType.NotFound
-
-    def move(name):
-        if exists(f"{source_root}/{name}"):
-            choices = (f"{target_root}/{name}" + (f"~{n}" if n else "") for n in itertools.count())
-            filesystem.move(f"{source_root}/{name}", next(path for path in choices if not exists(path)))
-
-    def move_all(batches):
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                move(name)
-            yield batch
-
-    _each_name(files).mapInArrow(move_all, "file_name string").write.format("noop").mode("append").save()
+    for_each_file(files, move, "moved_to string").write.format("noop").mode("append").save()

@@ -1,31 +1,32 @@
 """Parquet tables whose writes can be stopped at any point and repeated.
 
-Plain Parquet cannot overwrite what it is reading, and a stopped append leaves half its rows behind. So every
-write goes to a new folder, and only then does a small numbered JSON file name the folders that now make up
-the table. A table takes one writing job at a time and any number of readers.
+Plain Parquet cannot overwrite what it is reading, and a stopped append leaves half its rows behind. So a table is
+partitioned by `write_number` first, every write fills a new such partition, and only then does a small commit
+file say which numbers count. Reading is a filter on partition columns, which Spark prunes like any other. A table
+takes one writing job at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from typing import NamedTuple
-from uuid import uuid4
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from ingot.functions.dates import month_start
 from ingot.schemas import Layout
 from ingot.sources.storage import Storage
 
-NO_VALUE = "none"
-# So many hash buckets that two months seldom share one, whatever the session's number of shuffle partitions.
-_MONTH_BUCKETS = 512
+_WRITE = "write_number"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many hash buckets that two partitions seldom share one, whatever the session's number of shuffle partitions.
+_WRITE_BUCKETS = 512
 
 
 class SchemaMismatchError(ValueError):
@@ -33,39 +34,36 @@ class SchemaMismatchError(ValueError):
 
 
 class Cursor(NamedTuple):
-    """How far a named input has been consumed. It is stored with the rows, so a repeated write is skipped."""
+    """How far a named input has been consumed, or a fingerprint of its content.
 
-    source: str
-    position: int
-
-
-class _Folder(NamedTuple):
-    """One write's rows of a partition. The path is relative to the table's, so that a warehouse can be moved."""
+    It is committed with the rows, so a repeated write is skipped.
+    """
 
-    path: str
-    partition: str | None
-    version: int
-    adopted: bool = False
-
-    def may_hold(self, partitions: Collection[str] | None) -> bool:
-        if partitions is None:
-            return True
-        return bool(partitions) if self.partition is None else self.partition in partitions
+    source: str
+    position: int | str
 
 
 @dataclass(frozen=True)
-class _Snapshot:
-    version: int = 0
+class _Commit:
+    """A partition consists of the writes from its entry in `first_writes` to `last_write` that were not `stopped`."""
+
+    number: int = 0
+    last_write: int = 0
     last_overwrite: int = 0
-    folders: list[_Folder] = field(default_factory=list)
-    cursors: dict[str, int] = field(default_factory=dict)
+    first_writes: dict[str, int] = field(default_factory=dict)
+    stopped: list[int] = field(default_factory=list)
+    adopted: str | None = None
+    cursors: dict[str, int | str] = field(default_factory=dict)
 
-    def includes(self, cursor: Cursor | None) -> bool:
-        return cursor is not None and cursor.position <= self.cursors.get(cursor.source, 0)
+    def only(self, partitions: Collection[str] | None, after: int = 0) -> _Commit:
+        """The part of the table that lies in `partitions` and was written `after` the given write."""
+        wanted = self.first_writes.keys() if partitions is None else self.first_writes.keys() & partitions
+        firsts = {name: max(self.first_writes[name], after + 1) for name in wanted if after < self.last_write}
+        return replace(self, first_writes=firsts, adopted=None if after else self.adopted)
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:012d}.json"
+def _commit_file(number: int) -> str:
+    return f"commits/{number:012d}.json"
 
 
 class Table:
@@ -74,189 +72,178 @@ class Table:
     def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout):
         self.spark = spark
         self.name = name
-        self.path = path
         self.schema = StructType.fromDDL(layout.columns)
         self.partition_by = layout.partition_by
-        self._monthly = bool(self.partition_by) and self.schema[self.partition_by].dataType != StringType()
         self._storage = Storage(spark, path)
+        self._data = f"{self._storage.absolute()}/data"
+        self._partition = f"coalesce(string({self.partition_by}), '{_NULL_PARTITION}')" if self.partition_by else "''"
 
     @property
     def version(self) -> int:
-        """The number of writes so far, found by bisection because a stream leaves too many to list."""
-
-        def is_missing(version: int) -> bool:
-            return not self._storage.exists(_version_file(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        """The number of the last write, or 0."""
+        return self._last_commit().last_write
 
     @property
     def last_overwrite(self) -> int:
-        """The latest version that may have taken rows away; all later ones only added rows."""
-        return self._snapshot().last_overwrite
+        """The latest write that may have taken rows away; all later ones only added rows."""
+        return self._last_commit().last_overwrite
 
-    def position(self, source: str) -> int:
+    def position(self, source: str) -> int | str:
         """The last position written from `source`, or 0."""
-        return self._snapshot().cursors.get(source, 0)
+        return self._last_commit().cursors.get(source, 0)
 
     def includes(self, cursor: Cursor) -> bool:
-        """Whether the input up to `cursor` has been written already."""
-        return self._snapshot().includes(cursor)
+        """Whether the input that `cursor` describes has been written already."""
+        written = self.position(cursor.source)
+        return written == cursor.position if isinstance(cursor.position, str) else written >= cursor.position
 
     def is_empty(self) -> bool:
-        """Whether the table has no folders, and so certainly no rows."""
-        return not self._snapshot().folders
+        """Whether the table has no files, and so certainly no rows."""
+        commit = self._last_commit()
+        return not (commit.first_writes or commit.adopted)
 
-    def folders(self, partitions: Collection[str] | None = None, version: int | None = None) -> list[str]:
-        """The Parquet folders that `read` scans."""
-        return [self._locate(folder) for folder in self._snapshot(version).folders if folder.may_hold(partitions)]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the frame.
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier `version`. Later writes do not affect the frame.
-
-        With `partitions`, these are exactly the rows that an overwrite of the same partitions replaces,
-        which includes all adopted rows as long as they have not been laid out by partition.
+        With `partitions`, these are exactly the rows that an overwrite of the same partitions replaces. That
+        includes all adopted rows, which the overwrite then lays out by partition.
         """
-        return self._scan(self.folders(partitions, version))
-
-    def as_sql(self) -> str:
-        """A query for the current rows that any session can run, as a view in the catalog needs."""
-        folders = self._snapshot().folders
-        written = [folder.path for folder in folders if not folder.adopted]
-        paths = [folder.path for folder in folders if folder.adopted]
-        if written:
-            pattern = written[0] if len(written) == 1 else "{" + ",".join(written) + "}"
-            paths.append(f"{self._storage.absolute()}/{pattern}")
-        scans = [f"SELECT {', '.join(self.schema.names)} FROM parquet.`{path}`" for path in paths]
-        return " UNION ALL ".join(scans) or self._no_rows()
+        return self._scan(self._last_commit().only(partitions))
 
     def pending_for(self, consumer: Table, partition: str | None = None) -> tuple[DataFrame, Cursor]:
         """The rows written since `consumer` last took any, and the cursor to pass when writing them there."""
-        snapshot, taken = self._snapshot(), consumer.position(self.name)
-        wanted = None if partition is None else [partition]
-        fresh = [self._locate(each) for each in snapshot.folders if each.version > taken and each.may_hold(wanted)]
-        return self._scan(fresh), Cursor(self.name, snapshot.version)
+        commit = self._last_commit()
+        fresh = commit.only(None if partition is None else [partition], after=consumer.position(self.name))
+        return self._scan(fresh), Cursor(self.name, commit.last_write)
 
-    def partitions(self) -> list[str]:
-        """The names of the stored partitions, in order. A month is named by its first day."""
-        return sorted({folder.partition for folder in self._snapshot().folders if folder.partition})
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.expr(self._partition)
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that `rows` belong to, or None (meaning everything) if the table has none."""
         if self.partition_by is None:
             return None
-        return [row[0] for row in rows.select(self._partition_name()).distinct().collect()]
-
-    def in_partitions(self, partitions: Collection[str] | None) -> Column:
-        """Whether a row belongs to one of `partitions`, which tells adopted rows apart too."""
-        return F.lit(True) if partitions is None else self._partition_name().isin(list(partitions))
+        return [row[0] for row in rows.select(self.partition_name()).distinct().collect()]
 
     def append(self, rows: DataFrame, cursor: Cursor | None = None, partition: str | None = None) -> None:
         """Add rows. Naming the one `partition` that they all belong to spares the shuffle that sorts them."""
-        snapshot = self._snapshot()
-        if not snapshot.includes(cursor):
-            added = self._write(rows, snapshot.version + 1, partition)
-            self._publish(snapshot, snapshot.folders + added, cursor, overwrites=False)
+        self._store(rows, cursor, (), partition)
 
     def overwrite(
         self, rows: DataFrame, cursor: Cursor | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Put `rows` in the place of `read(partitions)`, which they may be computed from."""
-        self._replace(rows, cursor, partitions, None)
+        self._store(rows, cursor, partitions, overwrites=True)
 
-    def overwrite_partition(self, rows: DataFrame, partition: str) -> None:
+    def overwrite_partition(self, rows: DataFrame, partition: str, cursor: Cursor | None = None) -> None:
         """Replace one partition by `rows`, which all belong to it."""
-        if any(folder.partition is None for folder in self._snapshot().folders):
+        if self._last_commit().adopted:
             raise ValueError(f"{self.name} is not laid out by partition")
-        self._replace(rows, None, [partition], partition)
+        self._store(rows, cursor, [partition], partition, overwrites=True)
 
-    def clear(self) -> None:
+    def clear(self, cursor: Cursor | None = None) -> None:
         """Overwrite the table with no rows."""
-        self._publish(self._snapshot(), [], None, overwrites=True)
+        self._store(None, cursor, None, overwrites=True)
 
     def adopt(self, path: str) -> None:
         """Start an unwritten table from Parquet data that stays where it is and must not change."""
-        snapshot = self._snapshot()
-        if snapshot.version == 0:
-            folder = _Folder(Storage(self.spark, path).absolute(), None, 1, adopted=True)
-            self._publish(snapshot, [folder], None, overwrites=True)
+        if self.version == 0:
+            self._commit(_Commit(1, last_write=1, last_overwrite=1, adopted=Storage(self.spark, path).absolute()))
 
-    def compact(self, through: int, max_folders: int) -> None:
-        """Rewrite, rows unchanged, the partitions that the versions up to `through` spread over more folders.
+    def publish(self) -> None:
+        """Make the table readable in plain SQL under its name. From now on, every write keeps that view current."""
+        commit = self._last_commit()
+        scans = [f"parquet.`{commit.adopted}`"] if commit.adopted else []
+        scans += [f"parquet.`{self._data}` WHERE {self._condition(commit)}"] if commit.first_writes else []
+        query = " UNION ALL ".join(f"SELECT {self._typed()} FROM {scan}" for scan in scans) or self._no_rows()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{self._comment()}' AS {query}")
 
-        Adopted rows are laid out by partition. All these rows then count as written by version `through`, so
-        every consumer must have taken that version.
-        """
-        snapshot = self._snapshot()
-        settled = [folder for folder in snapshot.folders if folder.version <= through]
-        counts = Counter(folder.partition for folder in settled)
-        scattered = {folder for folder in settled if folder.adopted or counts[folder.partition] > max_folders}
-        if scattered:
-            merged = self._write(self._scan(sorted(map(self._locate, scattered))), through, None)
-            kept = [folder for folder in snapshot.folders if folder not in scattered]
-            self._publish(snapshot, merged + kept, None, overwrites=False)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes, for a retention job to remove while no load is running."""
-        used = {folder.path.partition("/")[0] for folder in self._snapshot().folders}
-        writes = [name for name in self._storage.names() if name.startswith("write-")]
-        return [f"{self.path}/{name}" for name in writes if name not in used]
-
-    def _replace(
-        self, rows: DataFrame, cursor: Cursor | None, replaced: Collection[str] | None, partition: str | None
-    ) -> None:
-        snapshot = self._snapshot()
-        if not snapshot.includes(cursor):
-            kept = [folder for folder in snapshot.folders if not folder.may_hold(replaced)]
-            added = self._write(rows, snapshot.version + 1, partition)
-            self._publish(snapshot, kept + added, cursor, overwrites=True)
-
-    def _locate(self, folder: _Folder) -> str:
-        return folder.path if folder.adopted else f"{self.path}/{folder.path}"
-
-    def _no_rows(self) -> str:
-        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema]
-        return f"SELECT {', '.join(nulls)} WHERE false"
+    def _comment(self) -> str:
+        return quote(self._data, safe=":/")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.sql(self._no_rows())
+    def _keep_published(self) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).description == self._comment():
+            self.publish()
 
-    def _partition_name(self) -> Column:
-        value = month_start(self.partition_by).cast("string") if self._monthly else F.col(self.partition_by)
-        return F.coalesce(value, F.lit(NO_VALUE))
+    def _typed(self, value: str | None = None) -> str:
+        casts = (f"CAST({value or each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in self.schema)
+        return ", ".join(casts)
 
-    def _write(self, rows: DataFrame, version: int, partition: str | None) -> list[_Folder]:
+    def _no_rows(self) -> str:
+        return f"SELECT {self._typed('NULL')} WHERE false"
+
+    def _condition(self, commit: _Commit) -> str:
+        firsts = ", ".join(f"'{name}', {first}" for name, first in sorted(commit.first_writes.items()))
+        live = f"{_WRITE} BETWEEN map({firsts})[{self._partition}] AND {commit.last_write}"
+        return " AND ".join([live, *(f"{_WRITE} != {number}" for number in commit.stopped)])
+
+    def _scan(self, commit: _Commit) -> DataFrame:
+        adopted = commit.adopted and self.spark.read.schema(self.schema).parquet(commit.adopted)
+        if not commit.first_writes:
+            return adopted or self.spark.sql(self._no_rows())
+        numbers = set(range(min(commit.first_writes.values()), commit.last_write + 1)).difference(commit.stopped)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_WRITE, "integer"))
+        written = reader.option("basePath", self._data).parquet(*(f"{self._data}/{_WRITE}={each}" for each in numbers))
+        written = written.where(self._condition(commit)).selectExpr(*self.schema.names)
+        return adopted.union(written) if adopted else written
+
+    def _store(
+        self,
+        rows: DataFrame | None,
+        cursor: Cursor | None,
+        replaced: Collection[str] | None,
+        partition: str | None = None,
+        overwrites: bool = False,
+    ) -> None:
+        if cursor and self.includes(cursor):
+            # The run that wrote these rows may have stopped just before it renewed the view.
+            self._keep_published()
+            return
+        last = self._last_commit()
+        write = next(each for each in count(last.last_write + 1) if not self._storage.exists(f"data/{_WRITE}={each}"))
+        filled = [] if rows is None else self._write(rows, write, partition)
+        kept = {name: first for name, first in last.first_writes.items() if not (replaced is None or name in replaced)}
+        self._commit(
+            _Commit(
+                number=last.number + 1,
+                last_write=write,
+                last_overwrite=write if overwrites else last.last_overwrite,
+                first_writes=dict.fromkeys(filled, write) | kept,
+                stopped=[*last.stopped, *range(last.last_write + 1, write)] if kept else [],
+                adopted=None if overwrites else last.adopted,
+                cursors=last.cursors | dict([cursor] if cursor else []),
+            )
+        )
+
+    def _write(self, rows: DataFrame, write: int, partition: str | None) -> list[str]:
+        """Fill the folder of a write, and return the names of its partitions."""
         declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
         if sorted(rows.dtypes) != sorted(declared):
             raise SchemaMismatchError(f"{self.name} has the columns {declared}, not {rows.dtypes}")
-        rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-        folder = f"write-{version:06d}-{uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        if self.partition_by is None or partition is not None:
-            rows.write.parquet(path)
-            return [_Folder(folder, partition, version)]
-        named = rows.withColumn("part", self._partition_name())
-        if self._monthly:
-            # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            named = named.hint("rebalance", _MONTH_BUCKETS, "part")
-        named.write.partitionBy("part").parquet(path)
-        parts = [name for name in self._storage.names(folder) if name.startswith("part=")]
-        return [_Folder(f"{folder}/{name}", name.removeprefix("part="), version) for name in parts]
-
-    def _snapshot(self, version: int | None = None) -> _Snapshot:
-        if version is None:
-            version = self.version
-        if version == 0:
-            return _Snapshot()
-        stored = json.loads(self._storage.read_text(_version_file(version)))
-        return _Snapshot(**{**stored, "folders": [_Folder(*folder) for folder in stored["folders"]]})
-
-    def _publish(
-        self, previous: _Snapshot, folders: list[_Folder], cursor: Cursor | None, overwrites: bool
-    ) -> None:
-        version = previous.version + 1
-        cursors = {**previous.cursors, cursor.source: cursor.position} if cursor else previous.cursors
-        snapshot = _Snapshot(version, version if overwrites else previous.last_overwrite, folders, cursors)
-        self._storage.create_text(_version_file(version), json.dumps(asdict(snapshot)))
+        rows, folder = rows.selectExpr(*self.schema.names), f"{_WRITE}={write}"
+        if self.partition_by is None:
+            rows.write.parquet(f"{self._data}/{folder}")
+            return [""]
+        if partition is not None:
+            rows.drop(self.partition_by).write.parquet(f"{self._data}/{folder}/{self.partition_by}={partition}")
+            return [partition]
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.hint("rebalance", _WRITE_BUCKETS, self.partition_by)
+        balanced.write.partitionBy(self.partition_by).parquet(f"{self._data}/{folder}")
+        return [name.partition("=")[2] for name in self._storage.names(f"data/{folder}") if "=" in name]
+
+    def _last_commit(self) -> _Commit:
+        """Found by bisection, because a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._storage.exists(_commit_file(number))
+
+        beyond = next(1 << power for power in count() if is_missing(1 << power))
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return _Commit(**json.loads(self._storage.read_text(_commit_file(number)))) if number else _Commit()
+
+    def _commit(self, commit: _Commit) -> None:
+        self._storage.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._keep_published()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ingot.runtime import scratch_path
+from ingot.runtime import in_parallel, scratch_path
 from ingot.schemas import TABLES
 from ingot.sources.datasets import dataset_path
 from ingot.sources.storage import Storage
@@ -52,13 +52,11 @@ class Warehouse:
             self.table(name).adopt(dataset_path(data_dir, name.partition(".")[2]))
         return self
 
-    def compact(self, max_folders: int = 8) -> None:
-        """Merge the small files that appends leave, as far as the tables downstream have taken them."""
-        tables = [self.table(name) for name in TABLES]
-        written = [table for table in tables if table.version]
-        for table in written:
-            taken = [position for consumer in written if (position := consumer.position(table.name))]
-            table.compact(min(taken, default=table.version), max_folders)
+    def publish(self, names: Collection[str] = TABLES) -> None:
+        """Enter tables in the session's catalog, where their names show their current rows from then on."""
+        for area in {name.partition(".")[0] for name in names}:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {area}")
+        in_parallel(self.spark, *(self.table(name).publish for name in names))
 
     def checkpoint_of(self, stream: str) -> str:
         """A stream's checkpoint lies with its tables, because their cursors count its batches."""

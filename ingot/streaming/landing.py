@@ -1,21 +1,61 @@
-"""The landing folder as a file stream."""
+"""The landing folder as a stream of files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Iterator
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ingot.plans.increments import clean_landed, finish_ingest, ingest_lines
-from ingot.runtime import task_count
-from ingot.schemas import ORDER_FIELDS
+from ingot.plans.increments import clean_landed, ingest_files
 from ingot.settings import DEFAULTS, Settings
-from ingot.sources.files import BATCH_BYTES, file_stream
-from ingot.sources.landing import file_headers, read_lines
+from ingot.sources.files import LISTING, Folder
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+class _ListingReader(DataSourceStreamReader):
+    """An offset is a digest of the folder's listing, so Spark starts a micro-batch whenever that changes."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"listing": ""}
+
+    def latestOffset(self) -> dict:
+        return {"listing": hashlib.sha256(repr(self.folder.listing().to_pydict()).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        yield from self.folder.listing().to_batches(100_000)
+
+
+def stream_listings(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A stream whose micro-batches list all files of the folder, including those that Spark's file source hides."""
+    source_name = f"folder_{uuid4().hex}"
+
+    class Listings(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return source_name
+
+        def schema(self) -> str:
+            return LISTING
+
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return _ListingReader(folder)
+
+    spark.dataSource.register(Listings)
+    return spark.readStream.format(source_name).load()
 
 
 def watch_landing(
@@ -24,23 +64,19 @@ def watch_landing(
     products: DataFrame,
     settings: Settings = DEFAULTS,
     interval: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
     """Route the lines of every new file in `landing` to bronze and silver, to review or to the bad records.
 
-    The stream shares its file ledger with the batch load, so a warehouse can switch between the two. The
-    ledger is also what makes a batch that is delivered again harmless.
+    The stream shares its file ledger with the batch load, so a warehouse can switch between the two. The ledger
+    also tells which listed files are new, and makes a batch that is delivered again harmless. A file has landed at
+    its modification time, unless the delivery log `arrivals` gives another.
     """
+    folder = Folder(warehouse.spark, landing)
 
-    def write(lines: DataFrame, _cursor: Cursor) -> None:
-        ingest_lines(warehouse, lines, file_headers(lines, ORDER_FIELDS))
+    def write(files: DataFrame, _cursor: Cursor) -> None:
+        ingest_files(warehouse, folder, files, arrivals)
         clean_landed(warehouse, products, settings)
 
-    spark = warehouse.spark
-    # By default a batch looks its files up with one task for each. The source reads this setting anew for
-    # every batch, so it has to stay in the session.
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or task_count(spark))
-    # The first micro-batch need not hold all the files that a stopped batch load left unfinished.
-    finish_ingest(warehouse, landing)
-    lines = read_lines(file_stream(spark, batch_bytes), landing)
-    return start_stream(warehouse, lines, warehouse.table("silver.orders"), write, interval)
+    listings = stream_listings(warehouse.spark, folder)
+    return start_stream(warehouse, listings, warehouse.table("silver.orders"), write, interval)

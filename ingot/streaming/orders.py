@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingot.operators.joins import lookup
-from ingot.operators.merge import accumulate, keep_greatest, replace_keys
+from ingot.operators.merge import accumulate, insert_missing, keep_greatest, replace_keys
 from ingot.operators.validate import passes
-from ingot.plans.orders import PRECEDENCE, field_rules, monthly_totals, rejected_orders, typed_lines, valid_lines
+from ingot.plans.orders import (
+    PRECEDENCE,
+    accepted_lines,
+    field_rules,
+    judged_orders,
+    monthly_totals,
+    refused_lines,
+    typed_lines,
+)
 from ingot.runtime import staged
 from ingot.schemas import FACT_GRAIN, ORDER_FIELDS, ORDER_KEY
 from ingot.settings import DEFAULTS, Settings
@@ -46,14 +54,17 @@ def keep_latest_lines(
 ) -> StreamingQuery:
     """Keep one silver line per order and product, which only a line of higher precedence replaces.
 
-    The stored table is the state. A batch rewrites just the landing months that hold one of its keys.
+    The stored table is the state. It is partitioned by a hash of the order id, so a batch opens only the buckets
+    of its own keys. A rejected line is listed for review once, however many batches bring it.
     """
     silver, review = warehouse.table("silver.latest_orders"), warehouse.table("review.latest_orders")
+    bucket = F.pmod(F.hash(F.trim("order_id")), F.lit(settings.order_buckets))
 
     def write(batch: DataFrame, cursor: Cursor) -> None:
-        review.append(rejected_orders(batch, products, settings), cursor)
-        arriving = valid_lines(batch, products, settings).select(*silver.schema.names)
-        keep_greatest(silver, arriving, ORDER_KEY, PRECEDENCE, cursor)
+        with staged(warehouse.spark, judged_orders(batch, products, settings).withColumn("bucket", bucket)) as judged:
+            insert_missing(review, refused_lines(judged), cursor)
+            arriving = accepted_lines(judged, settings).select(*silver.schema.names)
+            keep_greatest(silver, arriving, ["bucket", *ORDER_KEY], PRECEDENCE, cursor)
 
     return start_stream(warehouse, raw, silver, write, interval)
 

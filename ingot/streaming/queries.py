@@ -26,7 +26,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, location: str | Non
     """The line sent last for each order and product, whatever order the corrections arrive in."""
     warehouse, products = Warehouse(spark, location), Layers(spark, data_dir).product_codes()
     keep_latest_lines(warehouse, stream_dataset(spark, data_dir, "raw_orders"), products).awaitTermination()
-    return warehouse.read("silver.latest_orders").drop("landed_at")
+    return warehouse.read("silver.latest_orders").drop("landed_at", "bucket")
 
 
 def stream_monthly_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -97,6 +97,9 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
 
 
+_FILE_NAMES = ["day {}+%20[é].csv", "_{}.csv", ".{}.csv", "{} at 10:00.csv", "plain {}.csv.gz"]
+
+
 def _landing_texts(lines: Sequence[tuple]) -> list[str]:
     def as_csv(rows: Sequence[tuple], end: str = "\n") -> str:
         text = io.StringIO()
@@ -152,7 +155,7 @@ def awkward_datasets(seed: int = 1) -> dict[str, list[tuple]]:
         "raw_products": rows(60, _PRODUCT_NAMES, _PRODUCT_IDS, _CATEGORIES),
         "raw_prices": rows(80, sold_ids, _PRICE_MONTHS, _PRICES),
         "landing_files": [
-            (f"day {number}+%20[é].csv", datetime(2025, 12, 3 - number % 3, 20), text)
+            (_FILE_NAMES[number % len(_FILE_NAMES)].format(number), datetime(2025, 12, 3 - number % 3, 20), text)
             for number, text in enumerate(_landing_texts(rows(100, *order_fields)))
         ],
         "raw_parent_facts": rows(

@@ -31,19 +31,20 @@ def test_a_warehouse_is_built_and_kept_by_single_commands(spark, tmp_path, capsy
     ingot("import", "business.city_corrections", tmp_path / "corrections.csv")
     ingot("load", "customers", sources.customers)
     assert "Run, Jump-Pune" in ingot("show", "gold.dim_customers")
-    assert "Outdated" in ingot("show", "gold.dim_customers", "--version", "1")
+    assert "Gym Stop" in ingot("sql", "SELECT customer_name FROM review.customers")
 
     assert "|127 " in ingot("--settings", tmp_path / "wider.json", "replay")
-    for upkeep in ("restate", "consolidate", "compact", "months", "publish", "summarise"):
+    for upkeep in ("restate", "consolidate", "months", "publish", "dashboard", "summarise"):
         ingot(upkeep)
     assert "Gift Boxes" in ingot("show", "review.missing_attributes")
     ingot("report", "division_revenue", "--output", tmp_path / "report")
     report = spark.read.parquet(str(tmp_path / "report")).select("division", "units", "revenue_inr")
     assert bag(report) == bag([("Rackets", 9, 9600), ("Nutrition", 141, 6350), (None, 4, 0)])
 
-    ingot("changes", "2025-12-01")
+    ingot("changes")
     assert "A00000000009" in ingot("show", "silver.order_changes")
-    assert f"{location}/bronze/customers/write-000001" in ingot("unused")
+    ingot("withdraw", "late.csv")
+    assert "A00000000009" not in ingot("show", "silver.orders")
 
 
 def test_a_stream_over_extracts_fills_its_table(spark, folders, tmp_path, capsys):

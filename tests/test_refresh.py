@@ -8,7 +8,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from ingot import Settings, Warehouse
 from ingot.cli import REPORTS
@@ -159,7 +158,7 @@ def test_a_refresh_stopped_before_every_single_write_ends_with_the_same_tables(
 def test_a_failed_load_stops_its_dependants_and_the_view_but_not_the_others(spark, tmp_path, warehouse):
     start_from_parent(warehouse, tmp_path / "parent")
     sources = replace(write_exports(tmp_path), products=str(tmp_path / "never delivered"))
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="never delivered"):
         refresh_warehouse(spark, sources, warehouse.location, Settings(dashboard_view="unpublished"))
     assert {"bronze", "silver", "gold"} <= {path.name for path in Path(warehouse.location).iterdir()}
     written = contents(warehouse).keys()

@@ -5,17 +5,18 @@ from __future__ import annotations
 import os
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ingot.definitions import sql_definition
+from ingot.plans import increments
 from ingot.plans.increments import load_landed_orders
 from ingot.plans.layers import Layers
 from ingot.plans.products import load_products
 from ingot.plans.refresh import Sources
-from ingot.schemas import ORDER_FIELDS
-from ingot.sources.landing import file_headers, read_lines
 from ingot.streaming import queries
 from ingot.streaming.landing import watch_landing
 from ingot.streaming.runner import LostCheckpointError
@@ -67,7 +68,29 @@ def test_three_deliveries_with_stops_in_between_equal_one(spark, tmp_path, wareh
 
     if name == "stream_silver_upsert":
         rejected = Layers(spark, str(data)).rejected_orders()
-        assert bag(warehouse.read("review.latest_orders")).keys() == bag(rejected).keys()
+        assert bag(warehouse.read("review.latest_orders").drop("bucket")) == bag(rejected)
+
+
+def test_a_batch_of_the_keyed_stream_opens_only_the_buckets_of_its_orders(spark, tmp_path, warehouse):
+    def deliver(part: int, orders: range) -> None:
+        values = (None, "71", "10000001", str(part), "depot.csv", 1, datetime(2024, 3, part))
+        lines = [(f"A{order:011d}", *values) for order in orders]
+        write_parquet(tmp_path / f"raw_orders.parquet/part-{part}.parquet", "raw_orders", lines)
+        queries.stream_silver_upsert(spark, str(tmp_path), warehouse.location)
+
+    write_parquet(tmp_path / "raw_products.parquet", "raw_products", [("Bar", "10000001", None)])
+    deliver(1, range(50))
+    silver = warehouse.read("silver.latest_orders")
+    bucket = silver.where("order_id = 'A00000000000'").first().bucket
+    paths = [Path(urlparse(name).path) for name in files_of(silver.where(f"bucket != {bucket}"))]
+    others = {path: path.read_bytes() for path in paths}
+    # The files of all other buckets are deliberately made unreadable while the second batch runs.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    deliver(2, range(1))
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others and bag(warehouse.read("silver.latest_orders").select("order_qty")) == bag([(2,), *[(1,)] * 49])
 
 
 def test_the_landing_stream_routes_each_line_once_and_the_batch_load_takes_over(
@@ -77,7 +100,7 @@ def test_the_landing_stream_routes_each_line_once_and_the_batch_load_takes_over(
     load_products(spark, sources.products, start_from_parent(warehouse, tmp_path / "parent").location)
 
     def run():
-        watch_landing(warehouse, sources.landing, warehouse.read("silver.products"), batch_bytes=300).awaitTermination()
+        watch_landing(warehouse, sources.landing, warehouse.read("silver.products")).awaitTermination()
 
     assert len(run_with_stops(run)) == 5
     forget_last_commit(warehouse.location)
@@ -95,11 +118,12 @@ def test_the_landing_stream_routes_each_line_once_and_the_batch_load_takes_over(
     assert bag(warehouse.read("gold.fact_orders")) == bag(expected)
 
 
-def test_the_landing_stream_completes_a_stopped_batch_load(spark, tmp_path, warehouse):
+def test_the_landing_stream_completes_a_batch_load_that_only_got_to_its_ledger(spark, tmp_path, warehouse, monkeypatch):
     landing = write_exports(tmp_path).landing
-    entered = file_headers(read_lines(spark.read, landing), ORDER_FIELDS)
-    warehouse.table("control.landed_files").append(entered)
-    watch_landing(warehouse, landing, warehouse.read("silver.products"), batch_bytes=300).awaitTermination()
+    with monkeypatch.context() as patch:
+        patch.setattr(increments, "fan_out", lambda *arguments: None)
+        increments.ingest_landing(spark, landing, warehouse.location)
+    watch_landing(warehouse, landing, warehouse.read("silver.products")).awaitTermination()
     loaded = dict(warehouse.read("bronze.orders").groupBy("file_name").count().collect())
     assert loaded == {"north.csv": 1, "south.csv": 2, "late.csv": 2}
 
@@ -108,10 +132,10 @@ def test_a_stream_with_an_interval_keeps_taking_files_as_they_land(tmp_path, war
     sources = write_exports(tmp_path)
     stream = watch_landing(warehouse, sources.landing, warehouse.read("silver.products"), interval="200 milliseconds")
     try:
-        land(sources, "_uploading", 3, ORDER_HEADER, "A00000000011,2025-12-03,71,10000001,9")
+        land(sources, "uploading/next.csv", 3, ORDER_HEADER, "A00000000011,2025-12-03,71,10000001,9")
         stream.processAllAvailable()
         assert warehouse.read("bronze.orders").count() == 5
-        Path(sources.landing, "_uploading").rename(Path(sources.landing, "next.csv"))
+        Path(sources.landing, "uploading/next.csv").rename(Path(sources.landing, "next.csv"))
         # The first wait may end with a look at the folder that began before the rename.
         stream.processAllAvailable()
         stream.processAllAvailable()

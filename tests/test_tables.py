@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ingot.operators.merge import DuplicateKeyError, accumulate, insert_missing, keep_greatest, upsert
-from ingot.runtime import in_parallel, materialize, scratch_path, staged
+from ingot.runtime import in_parallel, materialize, scratch_path, scratch_scope, staged
 from ingot.schemas import Layout
 from ingot.sources.storage import Storage
 from ingot.sources.tables import Cursor, SchemaMismatchError, Table
-from tests.comparison import bag
+from tests.comparison import bag, files_of, plan_of
 
 COLUMNS = "day date, key string, amount bigint"
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
@@ -37,7 +39,8 @@ def table(spark, tmp_path, rows) -> Table:
 
 def test_an_unwritten_table_reads_as_empty_with_its_columns(warehouse):
     facts = warehouse.table("gold.fact_orders")
-    for read in (facts.read(), warehouse.spark.sql(facts.as_sql())):
+    warehouse.publish([facts.name])
+    for read in (facts.read(), warehouse.spark.table(facts.name)):
         assert (read.schema, read.count()) == (facts.schema, 0)
 
 
@@ -55,11 +58,27 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     assert bag(table.read()) == bag(STORED)
 
 
-def test_a_table_can_be_overwritten_from_itself_and_keeps_its_earlier_version(table):
-    table.overwrite(table.read().where("amount > 2"))
+def test_a_table_can_be_overwritten_from_itself_without_changing_a_frame_read_before(table):
+    before = table.read()
+    table.overwrite(before.where("amount > 2"))
     assert bag(table.read()) == bag(STORED[3:])
-    assert bag(table.read(version=1)) == bag(STORED)
-    assert [Path(folder).name[:12] for folder in table.unused_folders()] == ["write-000001"]
+    assert bag(before) == bag(STORED)
+
+
+def test_a_published_name_follows_its_table_but_shows_no_stopped_write(spark, tmp_path, table, rows, run_with_stops):
+    table.publish()
+    assert run_with_stops(lambda: table.append(rows((APRIL, "c", 5))))
+    upsert(table, rows((MARCH, "a", 7)), ["day", "key"])
+    Table(spark, table.name, str(tmp_path / "namesake"), Layout(COLUMNS)).append(rows((APRIL, "other", 0)))
+    assert bag(spark.newSession().sql("SELECT * FROM sales")) == bag([(MARCH, "a", 7), *STORED[2:], (APRIL, "c", 5)])
+
+
+def test_a_filter_on_the_month_opens_only_that_months_files(spark, table):
+    table.publish()
+    for read in (table.read(), spark.table(table.name)):
+        april = read.where("day = DATE '2024-04-01'")
+        assert re.search(r"PartitionFilters: \[.*day#\d+ = 2024-04-01", plan_of(april))
+        assert bag(april) == bag([(APRIL, "a", 3)])
 
 
 def test_a_write_is_skipped_once_its_cursor_is_stored(table, rows):
@@ -75,18 +94,6 @@ def test_a_consumer_is_given_only_the_rows_it_has_not_taken(spark, tmp_path, tab
     assert bag(table.pending_for(consumer)[0]) == bag([(APRIL, "c", 9)])
 
 
-def test_compaction_neither_hides_rows_from_a_consumer_nor_offers_them_again(spark, warehouse):
-    ledger, consumer = warehouse.table("control.parent_files"), warehouse.table("gold.fact_orders")
-    for name in "abc":
-        ledger.append(spark.sql(f"SELECT '{name}' AS file_name"))
-    consumer.append(consumer.read(), Cursor(ledger.name, 2))
-
-    warehouse.compact(max_folders=1)
-    assert len(ledger.folders()) == 2
-    assert bag(ledger.read()) == bag([("a",), ("b",), ("c",)])
-    assert bag(ledger.pending_for(consumer)[0]) == bag([("c",)])
-
-
 def test_the_version_counts_the_writes(warehouse):
     months = warehouse.table("gold.dim_date")
     for writes in range(20):
@@ -96,14 +103,14 @@ def test_the_version_counts_the_writes(warehouse):
 
 def test_of_two_jobs_that_write_the_same_version_the_second_fails(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
-    storage.create_text("versions/1.json", "first")
+    storage.create_text("commits/1.json", "first")
     with pytest.raises(FileExistsError):
-        storage.create_text("versions/1.json", "second")
-    assert storage.read_text("versions/1.json") == "first"
+        storage.create_text("commits/1.json", "second")
+    assert storage.read_text("commits/1.json") == "first"
 
 
 def test_a_copied_table_reads_its_own_files(spark, tmp_path, table):
-    copy = Table(spark, "sales", str(shutil.copytree(table.path, tmp_path / "copy")), Layout(COLUMNS, "day"))
+    copy = Table(spark, "sales", str(shutil.copytree(tmp_path / "sales", tmp_path / "copy")), Layout(COLUMNS, "day"))
     assert all("/copy/" in name for name in copy.read().inputFiles())
     assert bag(copy.read()) == bag(STORED)
 
@@ -114,29 +121,22 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path, rows
     table = Table(spark, "sales", str(tmp_path / "sales"), Layout(COLUMNS, "day"))
     table.adopt(given)
     table.append(rows((APRIL, "c", 5)))
-    assert bag(spark.sql(table.as_sql())) == bag([*STORED, (APRIL, "c", 5)])
+    table.publish()
+    assert bag(spark.table(table.name)) == bag([*STORED, (APRIL, "c", 5)])
     upsert(table, rows((MARCH, "a", 7)), ["day", "key"])
     table.adopt(given)
     assert bag(table.read()) == bag([(MARCH, "a", 7), *STORED[2:], (APRIL, "c", 5)])
+    assert bag(table.read(["2024-04-01"])) == bag([(APRIL, "a", 3), (APRIL, "c", 5)])
     assert bag(spark.read.parquet(given)) == bag(STORED)
 
 
-def test_compaction_lays_adopted_rows_out_by_month(spark, tmp_path, rows):
-    rows(*STORED).write.parquet(str(tmp_path / "given"))
-    table = Table(spark, "sales", str(tmp_path / "sales"), Layout(COLUMNS, "day"))
-    table.adopt(str(tmp_path / "given"))
-    table.compact(through=table.version, max_folders=8)
-    assert bag(table.read(["2024-04-01"])) == bag([(APRIL, "a", 3)])
-    assert bag(table.read()) == bag(STORED)
-
-
 def test_an_upsert_replaces_matches_adds_the_rest_and_leaves_other_months_unwritten(table, rows):
-    april = table.folders(["2024-04-01"])
+    april = files_of(table.read(["2024-04-01"]))
     source = [(MARCH, "a", None), (MARCH, "c", 5), (None, None, 6)]
     for _ in range(2):
         upsert(table, rows(*source), ["day", "key"])
         assert bag(table.read()) == bag([*source, (MARCH, "b", 2), (APRIL, "a", 3)])
-    assert table.folders(["2024-04-01"]) == april
+    assert files_of(table.read(["2024-04-01"])) == april
 
 
 def test_an_upsert_refuses_a_source_with_a_repeated_key(table, rows):
@@ -150,9 +150,15 @@ def test_merging_on_all_columns_adds_only_rows_that_equal_none(table, rows):
     assert bag(table.read()) == bag([*STORED, (MARCH, "a", 8)])
 
 
-def test_the_greatest_row_stands_even_if_it_moves_to_another_month(table, rows):
-    keep_greatest(table, rows((APRIL, "b", 9), (APRIL, None, 0), (MARCH, "c", 1)), ["key"], by=["amount"])
-    assert bag(table.read()) == bag([*STORED[:2], *STORED[3:], (APRIL, "b", 9), (MARCH, "c", 1)])
+def test_the_greatest_row_stands_whether_it_is_stored_or_arrives(table, rows):
+    arriving = rows((APRIL, "a", 9), (APRIL, "a", 8), (None, None, 0), (APRIL, "c", 1))
+    keep_greatest(table, arriving, ["day", "key"], by=["amount"])
+    assert bag(table.read()) == bag([*STORED[:3], (None, None, 4), (APRIL, "a", 9), (APRIL, "c", 1)])
+
+
+def test_a_merge_whose_key_does_not_tell_the_partition_is_refused(table, rows):
+    with pytest.raises(ValueError, match="needs day among its keys"):
+        upsert(table, rows((APRIL, "b", 9)), ["key"])
 
 
 def test_deltas_are_added_once_and_emptied_sums_are_deleted(table, rows):
@@ -160,7 +166,6 @@ def test_deltas_are_added_once_and_emptied_sums_are_deleted(table, rows):
     for _ in range(2):
         accumulate(table, deltas, ["day", "key"], Cursor("feed", 1), keep="amount > 0")
     assert bag(table.read()) == bag([*STORED[:3], (None, None, 5), (None, "new", 2)])
-    assert table.partitions() == ["2024-03-01", "none"]
 
 
 def test_intermediate_results_lie_in_the_shared_folder_and_staged_ones_are_removed(spark):
@@ -171,8 +176,17 @@ def test_intermediate_results_lie_in_the_shared_folder_and_staged_ones_are_remov
     assert not any(shared.glob("staged-*"))
 
 
+def test_a_scope_releases_the_intermediates_made_inside_it_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, lambda: materialize(spark.range(3)))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda name: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
