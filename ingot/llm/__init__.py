@@ -8,10 +8,3 @@ They share these conventions. A document is a row with an integer `doc_id` and a
 - Rows with the same id and text are one document, and each gets its result. Different texts under one id are
   different documents, in a fixed order. A null id comes after all others.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry their few Python functions with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -87,7 +87,7 @@ def learn_rules(
 
     The examples should be in random order, as every third one is held out for pruning. Learning ends at the first
     rule that covers fewer than `min_support` new examples or falls below `min_precision`, on all of them or on the
-    held-out ones. Without examples of both classes the list is empty.
+    held-out ones, of which it must cover some. Without examples of both classes the list is empty.
     """
     positive = sum(1 << example for example, label in enumerate(labels) if label)
     held_out = sum(1 << example for example in range(2, len(labels), 3))
@@ -97,7 +97,7 @@ def learn_rules(
         return (covered & positive).bit_count() - (covered & ~positive).bit_count()
 
     def is_precise(covered: int) -> bool:
-        return (covered & positive).bit_count() >= min_precision * covered.bit_count()
+        return (covered & positive).bit_count() >= min_precision * covered.bit_count() > 0
 
     while grown := _grow(covers, remaining & ~held_out & positive, remaining & ~held_out & ~positive):
         prefixes = list(accumulate((_cover(covers, condition) for condition in grown), and_, initial=remaining))
