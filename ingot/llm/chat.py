@@ -5,7 +5,8 @@ assistant. The automaton's state is the role of the last message. Each turn is k
 the message before it, and empty messages may be inserted; dynamic programming finds the cheapest way through.
 
 A conversation is repaired in parts of bounded length. Each part of a long one first reports its cost from every
-state to every other. Those few numbers fix the states between the parts, and the whole repair stays optimal.
+state to every other. Those few numbers, combined in groups of bounded size, fix the states between the parts, so
+the whole repair stays optimal although no task ever holds the whole conversation.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import add
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +36,8 @@ _MAY_FOLLOW = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSIS
 # Other names that chat datasets use for the roles.
 _ROLE_NAMES = {"human": USER, "prompter": USER, "bot": ASSISTANT, "model": ASSISTANT, "developer": SYSTEM}
 
+Matrix = list[list[float]]
+_MATRIX = "array<array<double>>"
 _RESULT = (
     "part long, n_turns long, cost long, n_merged long, n_relabelled long, n_inserted long, "
     "roles array<string>, text string, assistant_spans array<struct<start: long, end: long>>"
@@ -137,56 +142,70 @@ def _rendered(part: dict, costs: Costs, template: ChatTemplate) -> dict:
     }
 
 
-def _part_states(parts: DataFrame, costs: Costs) -> DataFrame:
-    """(conv_id, part, entry, exit, is_last): the states between parts on each conversation's cheapest way."""
+def _crossing_costs(roles: Sequence[str | None], costs: Costs) -> Matrix:
+    """The cost of repairing these turns from each state to each state."""
+    repairs = (cheapest_repairs(roles, entry, costs) for entry in STATES)
+    return [[found[state][0] if state in found else math.inf for state in STATES] for found in repairs]
 
-    @F.arrow_udf("array<array<double>>")
-    def crossing_costs(role_lists: pa.Array) -> pa.Array:
-        def from_state(roles: list, entry: str) -> list[float]:
-            repairs = cheapest_repairs(roles, entry, costs)
-            return [repairs[state][0] if state in repairs else math.inf for state in STATES]
 
-        matrices = [[from_state(roles, entry) for entry in STATES] for roles in role_lists.to_pylist()]
-        return pa.array(matrices, pa.list_(pa.list_(pa.float64())))
+def _chained(first: Matrix, second: Matrix) -> Matrix:
+    """The crossing costs of two stretches in a row."""
+    return [[min(map(add, row, column)) for column in zip(*second)] for row in first]
+
+
+def _cheapest_way(matrices: Sequence[Matrix], entry: str, goal: str) -> list[tuple[str, str]]:
+    """The states in which to enter and to leave each stretch, on a cheapest way through all of them."""
+    start, states = STATES.index(entry), [STATES.index(goal)]
+    for before, matrix in reversed(list(zip(accumulate(matrices, _chained), matrices[1:]))):
+        totals = [so_far + row[states[-1]] for so_far, row in zip(before[start], matrix)]
+        states.append(totals.index(min(totals)))
+    return list(pairwise(STATES[state] for state in reversed([*states, start])))
+
+
+def _boundary_states(stretches: DataFrame, group_size: int) -> DataFrame:
+    """(conv_id, part, entry, exit) for `stretches` (conv_id, part, matrix), solved first for groups of them."""
+    if stretches.where("part > 0").isEmpty():
+        return stretches.select("conv_id", "part", F.lit(START).alias("entry"), F.lit(ASSISTANT).alias("exit"))
+
+    @F.arrow_udf(_MATRIX)
+    def chained(groups: pa.Array) -> pa.Array:
+        return pa.array([reduce(_chained, matrices) for matrices in groups.to_pylist()])
 
     @F.arrow_udf("array<array<string>>")
-    def cheapest_states(conversations: pa.Array) -> pa.Array:
-        def way(matrices: list) -> list[tuple[str, str]]:
-            totals, sources = [0 if state == START else math.inf for state in STATES], []
-            for matrix in matrices:
-                arrivals = [[total + cost for total, cost in zip(totals, column)] for column in zip(*matrix)]
-                totals = [min(options) for options in arrivals]
-                sources.append([options.index(min(options)) for options in arrivals])
-            states = [STATES.index(ASSISTANT)]
-            for source in reversed(sources):
-                states.append(source[states[-1]])
-            return list(pairwise(STATES[state] for state in reversed(states)))
-
-        return pa.array([way(matrices) for matrices in conversations.to_pylist()], pa.list_(pa.list_(pa.string())))
-
-    priced = parts.select("conv_id", F.struct("part", crossing_costs("turns.role").alias("matrix")).alias("price"))
-    chains = priced.groupBy("conv_id").agg(F.sort_array(F.collect_list("price")).getField("matrix").alias("matrices"))
-    ways = chains.select("conv_id", cheapest_states("matrices").alias("way"))
-    return ways.select("conv_id", F.size("way").alias("parts"), F.posexplode("way")).selectExpr(
-        "conv_id", "bigint(pos) AS part", "col[0] AS entry", "col[1] AS exit", "pos = parts - 1 AS is_last"
+    def ways(groups: pa.Array, entries: pa.Array, goals: pa.Array) -> pa.Array:
+        return pa.array(list(map(_cheapest_way, groups.to_pylist(), entries.to_pylist(), goals.to_pylist())))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "matrix"))).getField("matrix")
+    groups = stretches.groupBy("conv_id", F.floor(F.col("part") / group_size)).agg(in_order)
+    groups = materialize(groups.toDF("conv_id", "part", "matrices").withColumn("matrix", chained("matrices")))
+    outer = _boundary_states(groups.drop("matrices"), group_size)
+    inner = lookup(groups, outer, ["conv_id", "part"], null_matches=True)
+    return inner.select("conv_id", "part", F.posexplode(ways("matrices", "entry", "exit"))).selectExpr(
+        "conv_id", f"part * {group_size} + pos AS part", "col[0] AS entry", "col[1] AS exit"
     )
 
 
 def _parts(turns: DataFrame, costs: Costs, part_turns: int) -> DataFrame:
     """(conv_id, part, turns, entry, exit, is_last) with at most `part_turns` distinct turns each, in order."""
 
-    def gathered(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    def gathered(rows: DataFrame, part: Column, is_last: Column) -> DataFrame:
+        groups = rows.groupBy("conv_id", part.cast("long").alias("part"))
+        return groups.agg(F.sort_array(F.collect_set("turn")).alias("turns"), F.max(is_last).alias("is_last"))
+
+    @F.arrow_udf(_MATRIX)
+    def priced(role_lists: pa.Array) -> pa.Array:
+        return pa.array([_crossing_costs(roles, costs) for roles in role_lists.to_pylist()])
 
     long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
     short, long = (lookup(turns, long_ones, ["conv_id"], how, null_matches=True) for how in ("anti", "semi"))
-    whole = gathered(short.withColumn("part", F.lit(0).cast("long")))
-    whole = whole.withColumns({"entry": F.lit(START), "exit": F.lit(ASSISTANT), "is_last": F.lit(True)})
+    whole = gathered(short, F.lit(0), F.lit(True)).withColumns({"entry": F.lit(START), "exit": F.lit(ASSISTANT)})
     if long_ones.isEmpty():
         return whole
     numbered = running_sums(long.distinct(), ["conv_id"], [F.col("turn")], position=F.lit(1))
-    cut = gathered(numbered.withColumn("part", F.floor((F.col("position") - 1) / part_turns)))
-    return whole.unionByName(lookup(cut, _part_states(cut, costs), ["conv_id", "part"], null_matches=True))
+    cut = gathered(numbered, F.floor((F.col("position") - 1) / part_turns), F.expr("position = position_total"))
+    stretches = materialize(cut.select("conv_id", "part", priced("turns.role").alias("matrix")))
+    states = _boundary_states(stretches, max(part_turns, 2))
+    return whole.unionByName(lookup(cut, states, ["conv_id", "part"], null_matches=True))
 
 
 def format_conversations(
