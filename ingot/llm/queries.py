@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ingot.llm.chat import format_conversations
 from ingot.llm.decontamination import find_contamination
+from ingot.llm.documents import whole_text
 from ingot.llm.identifiers import KINDS
 from ingot.llm.licenses import scan_licenses
 from ingot.llm.mixing import mix_to_targets, vocabulary_topic
@@ -51,7 +52,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in sixteen shards of nearly equal bytes, with a checksum of its text."""
-    return shard_documents(read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32("text"))).select(
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(whole_text()))
+    return shard_documents(docs).select(
         "doc_id",
         "size",
         "text_crc32",
