@@ -82,7 +82,9 @@ def book_monthly_totals(warehouse: Warehouse) -> None:
         lines, is_renewed = _lines_of(lines, batches), F.col("batch").isin(batches)
 
     with staged(warehouse.spark, monthly_totals(lines.withColumn("batch", _batch()), per=["batch"])) as totals:
-        months = facts.partitions_of(totals.select("date").union(journal.read().where(is_renewed).select("date")))
-        stored = facts.read(months).where(facts.partition_name().isin(months))
-        journal.append(_entries(totals, journal.read(months), stored, is_renewed), cursor)
+        dates = totals.select("date").union(journal.read().where(is_renewed).select("date")).distinct().collect()
+        months = {row.date for row in dates}
+        concerned = F.col("date").isin(months - {None}) | F.isnull("date") & F.lit(None in months)
+        booked, stored = journal.read().where(concerned), facts.read().where(concerned)
+        journal.append(_entries(totals, booked, stored, is_renewed), cursor)
     _post(warehouse)

@@ -20,7 +20,7 @@ from ingot.plans.refresh import Sources
 from ingot.streaming import queries
 from ingot.streaming.landing import watch_landing
 from ingot.streaming.runner import LostCheckpointError
-from tests.comparison import assert_matches_sql, bag
+from tests.comparison import assert_matches_sql, bag, files_of
 from tests.exports import BAR, DECEMBER, LANDED_TOTALS, PARENT, land, start_from_parent, write_exports
 from tests.samples import ORDER_HEADER, awkward_datasets, write_parquet
 
