@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.decontamination import find_contamination
-from ingot.llm.documents import private_name
 from ingot.llm.near_duplicates import drop_repeated_rows, group_near_duplicates
 from ingot.llm.quality import judge_quality, learn_quality_model
 from ingot.llm.queries import mix_documents, read_table, shard_documents
@@ -26,7 +25,7 @@ _READ_BY_OPERATORS = ("doc_id", "text", "lang", "source")
 
 def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
     """The rows whose result meets the condition. Other columns hide meanwhile, so no result column replaces them."""
-    names = [name if name in _READ_BY_OPERATORS else private_name() for name in docs.columns]
+    names = [name if name in _READ_BY_OPERATORS else f"_hidden_{place}" for place, name in enumerate(docs.columns)]
     return operator(docs.toDF(*names)).where(F.expr(condition)).select(*names).toDF(*docs.columns)
 
 
