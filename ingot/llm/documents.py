@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,15 @@ def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(document_key().alias("doc"), whole_text().alias("text"), *others)
 
 
-def private_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid4().hex}"
+def private_name(*frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    return next(name for name in map("_working_{}".format, count()) if name not in taken)
 
 
 def attach(rows: DataFrame, key: Column, report: DataFrame) -> DataFrame:
     """Add the columns of `report` to the rows whose `key` equals its first column; other rows get nulls."""
-    name, (own_key, *results) = private_name(), report.columns
+    name, (own_key, *results) = private_name(rows, report), report.columns
     keyed = rows.withColumn(name, key).drop(*results)
     return lookup(keyed, report.withColumnRenamed(own_key, name), [name], null_matches=True).drop(name)
 
@@ -47,7 +48,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
     Spark would copy a plain expression into every later filter that uses it. It never copies a generator.
     """
-    name = private_name()
+    name = private_name(rows)
     packed = rows.withColumn(name, F.explode(F.array(result)))
     return packed.drop(*packed.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 

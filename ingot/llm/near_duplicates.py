@@ -83,7 +83,7 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _once_per(rows: DataFrame, key: str) -> DataFrame:
     """One of the rows of each key. Spark already drops the others before a shuffle."""
-    copy = private_name()
+    copy = private_name(rows)
     numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(copy)
 
@@ -208,5 +208,5 @@ def group_near_duplicates(
 
 def drop_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row for each pair of id and text."""
-    key = private_name()
+    key = private_name(docs)
     return _once_per(docs.withColumn(key, document_key()), key).drop(key)

@@ -146,7 +146,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3
     if not 0 < max_disclosure <= 1:
         raise ValueError("max_disclosure must lie above 0 and at most at 1")
     is_suspect = whole_text().rlike(ANY_HINT)
-    suspects, documents, terms = docs.where(is_suspect), max(docs.count(), 1), private_name()
+    suspects, documents, terms = docs.where(is_suspect), max(docs.count(), 1), private_name(docs)
     mentions = materialize(_mentions(suspects))
     revealing = _revealing_terms(mentions, _term_frequencies(docs), documents, max_disclosure, min_support)
 

@@ -90,7 +90,7 @@ def assign_shards(
 
     placed = lookup(members.groupBy("doc", "point").count(), points.select("point", "shard"), ["point"]).drop("point")
     filled = running_sums(materialize(placed), ["shard"], [F.col("doc")], slot=F.col("count"))
-    key = private_name()
+    key = private_name(docs)
     keyed = attach(docs.withColumn(key, document_key()), F.col(key), filled.select("doc", "shard", "slot"))
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return keyed.withColumns({"size": stored_bytes(), "slot": F.col("slot") - copy}).drop(key)
