@@ -7,7 +7,9 @@ Tasks only fetch whole lines; Spark splits and parses them. Gzip is recognised b
 from __future__ import annotations
 
 import gzip
+import io
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -19,7 +21,7 @@ from ingot.functions.csv_lines import count_fault, field_value, split_fields
 from ingot.sources.files import CHUNK_BYTES, Folder, byte_ranges, for_each_file
 
 PROVENANCE = ("file_name", "file_size", "landed_at")
-_DIGEST_RANGE_BYTES = 128 << 20
+_DIGEST_BYTES = 128 << 20
 _GZIP_START = b"\x1f\x8b"
 # How the checksum files begin that Hadoop writes beside an export.
 _CHECKSUM_START = "crc\0"
@@ -40,6 +42,16 @@ def _read_header(stream: BinaryIO) -> str | None:
     return None
 
 
+def _has_records(stream: BinaryIO, name: str, fields: Sequence[str]) -> bool:
+    """Read past the header, if the file has one. A header that names other columns than `fields` is an error."""
+    header = _read_header(stream)
+    if header is None or header.startswith(_CHECKSUM_START):
+        return False
+    if header.replace('"', "").split(",") != list(fields):
+        raise ValueError(f"the header of {name} is not {','.join(fields)}")
+    return True
+
+
 def _read_lines(stream: BinaryIO, start: int, size: int) -> Iterator[str]:
     """In chunks, the lines after the header that begin in a byte range. A gzip file's first range has them all."""
     end = start + size
@@ -55,16 +67,34 @@ def _read_lines(stream: BinaryIO, start: int, size: int) -> Iterator[str]:
 def describe_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Add each listed file's header, null if all its lines are blank, and a content_hash of all its bytes."""
 
+    def header_of(name: str) -> str | None:
+        try:
+            with _opened(folder, name) as stream:
+                header = _read_header(stream)
+                stream.seek(0, io.SEEK_END)
+                return header
+        except (gzip.BadGzipFile, zlib.error, EOFError):
+            return "(damaged gzip file)"
+
     def describe(part: dict) -> Iterator[dict]:
-        with _opened(folder, part["file_name"]) as stream:
-            header = None if part["start"] else _read_header(stream)
-        yield {"header": header, "checksum": folder.checksum(part["file_name"], part["start"], _DIGEST_RANGE_BYTES)}
+        name, start = part["file_name"], part["start"]
+        yield {"header": None if start else header_of(name), "checksum": folder.checksum(name, start, _DIGEST_BYTES)}
 
-    parts = for_each_file(byte_ranges(files, _DIGEST_RANGE_BYTES), describe, "header string, checksum string")
+    parts = for_each_file(byte_ranges(files, _DIGEST_BYTES), describe, "header string, checksum string")
     content_hash = F.bit_xor(F.xxhash64("start", "checksum"))
     return parts.groupBy(*files.columns).agg(F.max("header").alias("header"), content_hash.alias("content_hash"))
 
 
+def require_headers(files: DataFrame, folder: Folder, fields: Sequence[str]) -> DataFrame:
+    """The files that have a header. The job fails on the first that `read_records` would not accept."""
+
+    def check(file: dict) -> Iterator[dict]:
+        with _opened(folder, file["file_name"]) as stream:
+            yield {"has_records": _has_records(stream, file["file_name"], fields)}
+
+    return for_each_file(files, check, "has_records boolean").where("has_records").drop("has_records")
+
+
 def read_records(files: DataFrame, folder: Folder, fields: Sequence[str]) -> DataFrame:
     """Each line of the files as `record` and as its raw `fields`, with its file's name, size and arrival.
 
@@ -74,12 +104,8 @@ def read_records(files: DataFrame, folder: Folder, fields: Sequence[str]) -> Dat
 
     def read(part: dict) -> Iterator[dict]:
         with _opened(folder, part["file_name"]) as stream:
-            header = _read_header(stream)
-            if header is None or header.startswith(_CHECKSUM_START):
-                return
-            if header.replace('"', "").split(",") != list(fields):
-                raise ValueError(f"the header of {part['file_name']} is not {','.join(fields)}")
-            yield from ({"lines": lines} for lines in _read_lines(stream, part["start"], range_bytes))
+            if _has_records(stream, part["file_name"], fields):
+                yield from ({"lines": lines} for lines in _read_lines(stream, part["start"], range_bytes))
 
     chunks = for_each_file(byte_ranges(files.select(*PROVENANCE), range_bytes), read, "lines string")
     line = F.col("line")
