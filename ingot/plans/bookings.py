@@ -1,55 +1,55 @@
 """Merging the acquired company's monthly totals into the parent's fact table, however the loads are split into runs.
 
 The order history is one batch, and so are the files of each landing day. A batch offers its monthly totals to the
-fact table, which takes those that equal none of its rows. A journal remembers what each batch offers and which
-rows were added for that. When a batch gains or loses lines, its changed totals replace what it added before. Totals
-that have not changed are never offered again, so it does no harm if the facts have been consolidated meanwhile.
+fact table, which takes those that equal none of its rows. A journal counts the batches that offer each total and
+notes whether a row was added for it. When a batch gains or loses lines, its changed totals replace what it added
+before. Unchanged totals are never offered again, so it does no harm if the facts have been consolidated meanwhile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
 from ingot.plans.orders import monthly_totals
 from ingot.runtime import staged
-from ingot.schemas import FACT_FIELDS, HISTORY, LANDING
+from ingot.schemas import FACT_FIELDS, LANDING
 from ingot.sources.warehouse import Warehouse
 
 
-def _batch() -> Column:
-    return F.when(F.col("origin") == HISTORY, HISTORY).otherwise(F.to_date("landed_at").cast("string")).alias("batch")
+def _with_batch(lines: DataFrame) -> DataFrame:
+    """A line's batch is the day on which it landed, or null in the history."""
+    return lines.withColumn("batch", F.when(F.col("origin") == LANDING, F.to_date("landed_at")))
 
 
-def _lines_of(silver: DataFrame, batches: list[str]) -> DataFrame:
-    """All lines of the batches, with a range that lets the scan skip the files of other days."""
-    days = sorted(set(batches) - {HISTORY})
-    recent = (F.col("origin") == LANDING) & (F.col("landed_at") >= F.lit(min(days, default=None)).cast("timestamp_ntz"))
-    return silver.where((F.col("origin") == HISTORY) & F.lit(HISTORY in batches) | recent & _batch().isin(days))
+def _offers(lines: DataFrame) -> DataFrame:
+    return monthly_totals(lines, per=["batch"], offers=F.lit(1))
 
 
-def _entries(totals: DataFrame, journal: DataFrame, facts: DataFrame, is_renewed: Column) -> DataFrame:
-    """The journal entries that take the renewed batches from their earlier offers to `totals`."""
-    parts = (
-        totals.withColumn("offered", F.lit(1))
-        .unionByName(journal.withColumn("offered", F.when(~is_renewed, F.col("offers"))), allowMissingColumns=True)
-        .unionByName(facts.withColumn("stored", F.lit(1)), allowMissingColumns=True)
-    )
-    counts = ("offered", "offers", "fact_rows", "stored")
-    by_batch = parts.groupBy(*FACT_FIELDS, "batch").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+def _changed_offers(lines: DataFrame, fresh: DataFrame) -> DataFrame:
+    """For the batches that have `fresh` lines, their totals with 1 as `offers` and their former totals with -1."""
+    batches = {row.batch for row in fresh.select("batch").distinct().collect()}
+    # The range adds nothing to the result, but lets the scan skip the files of earlier days.
+    recent = F.col("landed_at") >= F.lit(min(batches - {None}, default=None)).cast("timestamp_ntz")
+    renewed = lines.where(_among("batch", batches) & (recent | F.lit(None in batches)))
+    taken_back = fresh.withColumns({"order_qty": -F.col("order_qty"), "weight": F.lit(-1)})
+    older = renewed.withColumn("weight", F.lit(1)).unionByName(taken_back)
+    former = monthly_totals(older, per=["batch"], offers=F.when(F.sum("weight") > 0, -1))
+    return _offers(renewed).union(former.where(F.isnotnull("offers")))
 
-    # The calendar bounds the batches that can share a total.
-    same_total, changes = Window.partitionBy(*FACT_FIELDS), F.col("offered") != F.col("offers")
-    after, before, added, stored = (F.sum(name).over(same_total) for name in counts)
-    fact_rows = F.when((before == 0) & (stored == 0), 1).when(after == 0, -added).otherwise(0)
-    speaks_for_total = F.col("batch") == F.min(F.when(changes, F.col("batch"))).over(same_total)
-    return by_batch.select(
-        "batch",
-        *FACT_FIELDS,
-        (F.col("offered") - F.col("offers")).alias("offers"),
-        F.when(speaks_for_total, fact_rows).otherwise(0).alias("fact_rows"),
-    ).where("offers != 0")
+
+def _among(column: str, values: set) -> Column:
+    return F.col(column).isin(values - {None}) | F.isnull(column) & F.lit(None in values)
+
+
+def _entries(offers: DataFrame, journal: DataFrame, facts: DataFrame) -> DataFrame:
+    """The journal entries for changes in the `offers`: a total's first offer may add a row, and its last take it."""
+    parts = offers.unionByName(journal.withColumnRenamed("offers", "before"), allowMissingColumns=True)
+    parts = parts.unionByName(facts.withColumn("stored", F.lit(1)), allowMissingColumns=True)
+    change, before, added, stored = (F.zeroifnull(F.sum(name)) for name in ("offers", "before", "fact_rows", "stored"))
+    fact_rows = F.when((before == 0) & (stored == 0), 1).when(before + change == 0, -added).otherwise(0)
+    return parts.groupBy(*FACT_FIELDS).agg(change.alias("offers"), fact_rows.alias("fact_rows")).where("offers != 0")
 
 
 def _post(warehouse: Warehouse) -> None:
@@ -74,17 +74,13 @@ def book_monthly_totals(warehouse: Warehouse) -> None:
     silver, journal, facts = map(warehouse.table, ("silver.orders", "control.fact_bookings", "gold.fact_orders"))
     _post(warehouse)
     fresh, cursor = silver.pending_for(journal)
-    if journal.includes(cursor):
-        return
-    lines, is_renewed = silver.read(), F.lit(True)
-    if journal.position(silver.name) >= max(silver.last_overwrite, 1):
-        batches = [row.batch for row in fresh.select(_batch()).distinct().collect()]
-        lines, is_renewed = _lines_of(lines, batches), F.col("batch").isin(batches)
-
-    with staged(warehouse.spark, monthly_totals(lines.withColumn("batch", _batch()), per=["batch"])) as totals:
-        dates = totals.select("date").union(journal.read().where(is_renewed).select("date")).distinct().collect()
-        months = {row.date for row in dates}
-        concerned = F.col("date").isin(months - {None}) | F.isnull("date") & F.lit(None in months)
-        booked, stored = journal.read().where(concerned), facts.read().where(concerned)
-        journal.append(_entries(totals, booked, stored, is_renewed), cursor)
+    lines, booked = _with_batch(silver.read()), journal.read()
+    if journal.position(silver.name) < silver.last_overwrite:
+        offers = _offers(lines).union(booked.select(*FACT_FIELDS, -F.col("offers")))
+        journal.append(_entries(offers, booked, facts.read()), cursor)
+    elif not journal.includes(cursor):
+        changes = _offers(lines) if journal.is_empty() else _changed_offers(lines, _with_batch(fresh))
+        with staged(warehouse.spark, changes) as offers:
+            concerned = _among("date", {row.date for row in offers.select("date").distinct().collect()})
+            journal.append(_entries(offers, booked.where(concerned), facts.read().where(concerned)), cursor)
     _post(warehouse)

@@ -42,12 +42,12 @@ def clean_history(
         )
 
 
-def refresh_monthly_orders(warehouse: Warehouse) -> None:
+def refresh_monthly_orders(warehouse: Warehouse, overwritten_months: list[str] | None = None) -> None:
     """Bring the monthly totals up to date with silver, at the least cost that equals a full rebuild.
 
     Lines appended since the last refresh are added to their own months, however late they are, and other
-    months are not written. Only after silver was overwritten is everything totalled again. new_lines
-    counts the lines that came after the history.
+    months are not written. After silver was overwritten, all months are totalled again, unless the caller
+    knows that only some have changed. new_lines counts the lines that came after the history.
     """
     silver, gold = warehouse.table("silver.orders"), warehouse.table("gold.monthly_orders")
 
@@ -56,7 +56,8 @@ def refresh_monthly_orders(warehouse: Warehouse) -> None:
 
     appended, cursor = silver.pending_for(gold)
     if gold.position(silver.name) < silver.last_overwrite:
-        gold.overwrite(totals(silver.read()), cursor)
+        changed = F.lit(True) if overwritten_months is None else gold.partition_name().isin(overwritten_months)
+        gold.overwrite(totals(silver.read()).where(changed), cursor, overwritten_months)
     else:
         accumulate(gold, totals(appended), FACT_GRAIN, cursor)
 

@@ -119,7 +119,6 @@ def monthly_totals(lines: DataFrame, per: Sequence[str] = (), **extras: Column)
         surrogate_key("product_id").alias("product_code"),
         F.col("customer_id").alias("customer_code"),
         *measures,
-        *per,
     )
 
 

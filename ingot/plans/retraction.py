@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
 from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import with_share_of
+from ingot.plans.orders import monthly_totals, with_share_of
 from ingot.schemas import LANDING
 from ingot.sources.warehouse import Warehouse
 
@@ -20,17 +20,20 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     The next load, or `ingot.plans.bookings.book_monthly_totals`, carries the change on to the fact table.
     """
     names, silver = warehouse.table("control.withdrawn_files"), warehouse.table("silver.orders")
-    kept_aside = warehouse.table("review.withdrawn_orders")
+    kept_aside, gold = warehouse.table("review.withdrawn_orders"), warehouse.table("gold.monthly_orders")
     unlisted = lookup(files.select("file_name").dropna().distinct(), names.read(), ["file_name"], "anti")
     if not unlisted.isEmpty():
         names.append(unlisted)
 
-    fresh, cursor = names.pending_for(kept_aside)
-    kept_aside.append(lookup(silver.read([LANDING]), fresh, ["file_name"], "semi"), cursor)
-    fresh, cursor = names.pending_for(silver)
-    silver.overwrite_partition(lookup(silver.read([LANDING]), fresh, ["file_name"], "anti"), LANDING, cursor)
     refresh_monthly_orders(warehouse)
-    return with_share_of(warehouse.read("gold.monthly_orders"), kept_aside.read(), "withdrawn")
+    landed = silver.read([LANDING])
+    fresh, cursor = names.pending_for(kept_aside)
+    kept_aside.append(lookup(landed, fresh, ["file_name"], "semi"), cursor)
+    leaving, cursor = kept_aside.pending_for(silver)
+    if months := gold.partitions_of(monthly_totals(leaving)):
+        silver.overwrite_partition(lookup(landed, names.read(), ["file_name"], "anti"), LANDING, cursor)
+        refresh_monthly_orders(warehouse, months)
+    return with_share_of(gold.read(), kept_aside.read(), "withdrawn")
 
 
 def resent_files(warehouse: Warehouse) -> DataFrame:

@@ -133,6 +133,6 @@ def revenue_at_dated_prices(orders: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     keyed = monthly.withColumns({"product_code": surrogate_key("product_id"), "year": F.year("month")})
-    return lookup(keyed, latest_prices(prices), ["product_code", "year"]).select(
+    return keyed.join(latest_prices(prices), ["product_code", "year"], "left").select(
         *monthly.columns, (units * F.col("price_inr")).alias("yearly_price_revenue_inr")
     )

@@ -155,5 +155,5 @@ TABLES = {
     "control.archive_manifest": Layout(
         f"{_PROVENANCE}, checksum string, duplicate_of string, delivered_as string, run int"
     ),
-    "control.fact_bookings": Layout(f"batch string, {_FACT}, offers bigint, fact_rows bigint"),
+    "control.fact_bookings": Layout(f"{_FACT}, offers bigint, fact_rows bigint"),
 }
