@@ -5,7 +5,7 @@ Learning looks at a bounded sample of the labels. Judging is one expression per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,34 +27,49 @@ class QualityModel(NamedTuple):
     flagged_words: Sequence[str] = ()
 
 
+def _with_twins(entries: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The entries that have a twin. Sorting must put twins side by side."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return are_twins(entry, F.get(ordered, place - 1)) | are_twins(entry, F.get(ordered, place + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), beside_twin)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more. Sorting puts those side by side."""
+    """How many words lie in a three-word window that the text has twice or more.
 
-    def entry_of(window: Column, start: Column) -> Column:
-        return F.struct(F.xxhash64(window).alias("hash"), window.alias("window"), start.alias("start"))
+    Each window is first packed into one number, its hash above its start, because numbers sort several times faster
+    than words. Only the windows that share a hash are then compared as words.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            twins = (F.get(ordered, place + step) for step in (-1, 1))
-            before, after = ((twin.hash == entry.hash) & (twin.window == entry.window) for twin in twins)
-            return before | after
+    def packed(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(window).cast("long"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin).getField("start"))
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.struct(F.shiftright(number, 32), F.slice(words, start + 1, _REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WINDOW)))
 
     count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW)))
-    return bind(bind(F.sort_array(F.transform(windows, entry_of)), repeated_starts), covered)
+    numbers = F.transform(F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(_REPEAT_WINDOW))), packed)
+    suspects = _with_twins(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    repeated = _with_twins(F.transform(suspects, unpacked), lambda one, other: one.window == other.window)
+    return bind(F.sort_array(repeated.getField("start")), covered)
 
 
 def text_statistics(text: Column, flagged_words: Sequence[str] = ()) -> Column:
     """A struct of counts over the whole text. Words are separated by ASCII white space, lines by line feeds."""
 
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+    def characters(wanted: str) -> Column:
+        return F.length(F.regexp_replace(text, f"[^{wanted}]+", ""))
 
     def counts(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
@@ -62,7 +77,7 @@ def text_statistics(text: Column, flagged_words: Sequence[str] = ()) -> Column:
         measures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": characters("[#*$%&|<>]"),
+            "n_symbols": characters("#*$%&|<>"),
             "n_dup_lines": bind(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
             "n_repeat_words": _repeat_words(words),
             "n_capitals": characters(r"\p{Lu}"),
