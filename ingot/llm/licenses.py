@@ -7,6 +7,7 @@ compared on their own. The scan is one expression per row and needs no shuffle.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
@@ -22,19 +23,29 @@ from ingot.llm.license_templates import DEFAULT_TEMPLATES, Template
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 
 
-def _bigrams(template: Template) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", template.text.lower())))
+def _bigrams(template: Template) -> list[str]:
+    """The template's distinct bigrams, longest first."""
+    pairs = pairwise(re.findall(r"[^\W_]+", template.text.lower()))
+    return sorted(set(map(" ".join, pairs)), key=lambda bigram: (-len(bigram), bigram))
 
 
-def cue_words(template: Template, threshold: Fraction) -> set[str]:
-    """A few long words of the template, of which every passage that reaches the threshold has at least one."""
-    bigrams, cues = _bigrams(template), set()
-    for word in sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (-len(word), word)):
-        without_cue = sum(cues.isdisjoint(bigram) for bigram in bigrams)
-        if 2 * without_cue < threshold * (without_cue + len(bigrams)):
-            break
-        cues.add(word)
-    return cues
+def _cues(template: Template, threshold: Fraction) -> list[str]:
+    """So many of the template's longest bigrams that every passage which reaches the threshold has one of them."""
+    bigrams = _bigrams(template)
+    return bigrams[: len(bigrams) - math.ceil(len(bigrams) * threshold / (2 - threshold)) + 1]
+
+
+def _bigram_at(words: Column, place: Column) -> Column:
+    return F.concat(F.get(words, place), F.lit(" "), F.get(words, place + 1))
+
+
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    openers = sorted({cue.partition(" ")[0] for cue in cues})
+
+    def found(words: Column) -> Column:
+        return F.filter(words, lambda word, place: word.isin(openers) & _bigram_at(words, place).isin(cues))
+
+    return F.size(bind(plain_words(text), found)) > 0
 
 
 def _best_match(passage: Column, templates: Column, threshold: Fraction) -> Column:
@@ -44,8 +55,7 @@ def _best_match(passage: Column, templates: Column, threshold: Fraction) -> Colu
         return shared.cast("long") * 2 * threshold.denominator >= sizes.cast("long") * threshold.numerator
 
     def bigrams_of(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-        return F.array_distinct(F.array_compact(pairs))
+        return F.array_distinct(F.array_compact(F.transform(words, lambda _, place: _bigram_at(words, place))))
 
     def closest(bigrams: Column) -> Column:
         def sizes(template: Column) -> Column:
@@ -81,7 +91,7 @@ def scan_licenses(
 
     Texts are normalised to their runs of letters and digits in lower case. A passage is compared only with the
     templates whose number of distinct bigrams lets it reach `threshold`, and counts for the closest of them. In a
-    tie, the licence that sorts last wins. Texts without any template's cue words cannot match and are not cut up.
+    tie, the licence that sorts last wins. A text that lacks all longest bigrams cannot match and is not cut up.
 
     A text without a licence, also a null or empty one, has no findings and nulls in the other columns. A template
     of fewer than two words matches nothing. Ids play no part, so null ids and repeated rows need no care. Clashing
@@ -90,15 +100,15 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     bar, text = Fraction(threshold).limit_denominator(10**6), whole_text()
-    listed = [{**template._asdict(), "bigrams": sorted(map(" ".join, _bigrams(template)))} for template in templates]
+    listed = [{**template._asdict(), "bigrams": _bigrams(template)} for template in templates]
     known = F.from_json(
         F.lit(json.dumps([template for template in listed if template["bigrams"]])),
         "array<struct<license: string, family: string, bigrams: array<string>>>",
     )
-    cues = sorted({word for template in templates for word in cue_words(template, bar)})
+    cues = sorted({cue for template in templates for cue in _cues(template, bar)})
 
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
-    found = bind(known, lambda parsed: F.transform(passages, lambda passage: _best_match(passage, parsed, bar)))
-    has_cue = F.exists(plain_words(text), lambda word: word.isin(cues))
-    findings = F.when(has_cue, F.sort_array(F.array_compact(found), asc=False)).otherwise(F.array())
+    hopeful = F.filter(passages, lambda passage: _has_cue(passage, cues))
+    found = bind(known, lambda parsed: F.transform(hopeful, lambda passage: _best_match(passage, parsed, bar)))
+    findings = F.when(_has_cue(text, cues), F.sort_array(F.array_compact(found), asc=False)).otherwise(F.array())
     return with_fields(docs, bind(findings, _summary))

@@ -36,7 +36,7 @@ def test_notices_are_found_as_lines_sentences_and_paragraphs_among_odd_rows(spar
     assert bystanders_survive(rows)
 
 
-def test_size_bounds_and_cue_words_lose_no_match(spark):
+def test_size_bounds_and_cues_lose_no_match(spark):
     # The notices are deliberately corrupted for the test.
     draw, texts = random.Random(5), []
     for template in DEFAULT_TEMPLATES * 8:
