@@ -33,8 +33,8 @@ def _judged_files(files: DataFrame, landing: Folder) -> DataFrame:
 
 def _new_entries(files: DataFrame, landing: Folder, ledger: DataFrame) -> DataFrame:
     """The files that the ledger lacks. One may reuse the name of a refused file, but not that of a loaded one."""
-    changed, identity = lookup(files, ledger.select(*LISTED), LISTED, "anti"), ["file_name", "content_hash"]
-    unseen = lookup(_judged_files(changed, landing), ledger.select(*identity), identity, "anti")
+    identity = ["file_name", "content_hash"]
+    unseen = lookup(_judged_files(files, landing), ledger.select(*identity), identity, "anti")
     loaded = ledger.where("accepted").select("file_name", F.lit(True).alias("name_taken"))
     entries = lookup(unseen, loaded, ["file_name"])
     return entries.withColumn("accepted", F.col("accepted") & F.isnull("name_taken")).drop("name_taken")
@@ -48,7 +48,10 @@ def _landed_rows(records: DataFrame) -> DataFrame:
 def ingest_files(warehouse: Warehouse, landing: Folder, files: DataFrame, arrivals: DataFrame | None = None) -> None:
     """Enter the new ones among the listed `files` in the ledger, and append their lines to bronze or bad records."""
     ledger = warehouse.table("control.landed_files")
-    ledger.append(with_arrival_times(_new_entries(files, landing, ledger.read()), arrivals))
+    entered = ledger.read()
+    changed = lookup(files, entered.select(*LISTED), LISTED, "anti")
+    if ledger.is_empty() or not changed.isEmpty():
+        ledger.append(with_arrival_times(_new_entries(changed, landing, entered), arrivals))
     outputs = {
         "bronze.orders": lambda records: _landed_rows(records).withColumn("origin", F.lit(LANDING)),
         "bad_records.landed_orders": lambda records: malformed(records, ORDER_FIELDS),

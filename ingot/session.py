@@ -18,6 +18,8 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh runs some hundred different stages, more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets the session of each stream reuse the compiled code and the Python workers of the one that starts it.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -69,14 +69,22 @@ class Folder:
         return digest.hexdigest()
 
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The folder's files at the time that the frame is evaluated, so store it before using it twice."""
-
+def _listed_per_row(rows: DataFrame, folder: Folder) -> DataFrame:
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
             yield from folder.listing().to_batches(100_000)
 
-    return spark.range(1, numPartitions=1).mapInArrow(listed, LISTING)
+    return rows.mapInArrow(listed, LISTING)
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The folder's files at the time that the frame is evaluated, so store it before using it twice."""
+    return _listed_per_row(spark.range(1, numPartitions=1), folder)
+
+
+def stream_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A stream that lists the folder anew in every micro-batch. Its consumer keeps track of the files it has seen."""
+    return _listed_per_row(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1), folder)
 
 
 def for_each_file(files: DataFrame, work: Callable[[dict], Iterable[dict]], added: str) -> DataFrame:

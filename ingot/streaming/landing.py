@@ -2,62 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-from uuid import uuid4
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ingot.plans.increments import clean_landed, ingest_files
+from ingot.runtime import staged
 from ingot.settings import DEFAULTS, Settings
-from ingot.sources.files import LISTING, Folder
+from ingot.sources.files import Folder, stream_files
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream
 
 
-class _ListingReader(DataSourceStreamReader):
-    """An offset is a digest of the folder's listing, so Spark starts a micro-batch whenever that changes."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def initialOffset(self) -> dict:
-        return {"listing": ""}
-
-    def latestOffset(self) -> dict:
-        return {"listing": hashlib.sha256(repr(self.folder.listing().to_pydict()).encode()).hexdigest()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(0)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield from self.folder.listing().to_batches(100_000)
-
-
-def stream_listings(spark: SparkSession, folder: Folder) -> DataFrame:
-    """A stream whose micro-batches list all files of the folder, including those that Spark's file source hides."""
-    source_name = f"folder_{uuid4().hex}"
-
-    class Listings(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return source_name
-
-        def schema(self) -> str:
-            return LISTING
-
-        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-            return _ListingReader(folder)
-
-    spark.dataSource.register(Listings)
-    return spark.readStream.format(source_name).load()
-
-
 def watch_landing(
     warehouse: Warehouse,
     landing: str,
@@ -74,9 +30,10 @@ def watch_landing(
     """
     folder = Folder(warehouse.spark, landing)
 
-    def write(files: DataFrame, _cursor: Cursor) -> None:
-        ingest_files(warehouse, folder, files, arrivals)
+    def write(listing: DataFrame, _cursor: Cursor) -> None:
+        with staged(warehouse.spark, listing) as files:
+            ingest_files(warehouse, folder, files, arrivals)
         clean_landed(warehouse, products, settings)
 
-    listings = stream_listings(warehouse.spark, folder)
+    listings = stream_files(warehouse.spark, folder)
     return start_stream(warehouse, listings, warehouse.table("silver.orders"), write, interval)

@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny jobs, for which the optimising JIT compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-        # Lets the session of each stream reuse the code that earlier ones compiled.
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)

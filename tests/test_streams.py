@@ -131,15 +131,19 @@ def test_the_landing_stream_completes_a_batch_load_that_only_got_to_its_ledger(s
 def test_a_stream_with_an_interval_keeps_taking_files_as_they_land(tmp_path, warehouse):
     sources = write_exports(tmp_path)
     stream = watch_landing(warehouse, sources.landing, warehouse.read("silver.products"), interval="200 milliseconds")
+
+    def loaded_lines() -> int:
+        """Wait for two more batches, as the first may have listed the folder before the call."""
+        done = len(stream.recentProgress)
+        while len(stream.recentProgress) < done + 2:
+            assert not stream.awaitTermination(0.1)
+        return warehouse.read("bronze.orders").count()
+
     try:
         land(sources, "uploading/next.csv", 3, ORDER_HEADER, "A00000000011,2025-12-03,71,10000001,9")
-        stream.processAllAvailable()
-        assert warehouse.read("bronze.orders").count() == 5
+        assert loaded_lines() == 5
         Path(sources.landing, "uploading/next.csv").rename(Path(sources.landing, "next.csv"))
-        # The first wait may end with a look at the folder that began before the rename.
-        stream.processAllAvailable()
-        stream.processAllAvailable()
-        assert warehouse.read("bronze.orders").count() == 6
+        assert loaded_lines() == 6
     finally:
         stream.stop()
 
