@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ingot.llm.documents import attach, document_key, private_name, whole_text
+from ingot.llm.documents import document_key, private_name, whole_text
 from ingot.operators.joins import lookup
 from ingot.operators.ranking import running_sums
 from ingot.runtime import materialize
@@ -91,9 +91,10 @@ def assign_shards(
     placed = lookup(members.groupBy("doc", "point").count(), points.select("point", "shard"), ["point"]).drop("point")
     filled = running_sums(materialize(placed), ["shard"], [F.col("doc")], slot=F.col("count"))
     key = private_name(docs)
-    keyed = attach(docs.withColumn(key, document_key()), F.col(key), filled.select("doc", "shard", "slot"))
+    places = filled.select(F.col("doc").alias(key), "shard", "slot")
+    keyed = docs.withColumns({key: document_key(), "size": stored_bytes()}).drop("shard", "slot")
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return keyed.withColumns({"size": stored_bytes(), "slot": F.col("slot") - copy}).drop(key)
+    return keyed.join(places, key, "left").withColumn("slot", F.col("slot") - copy).drop(key)
 
 
 def in_shard_order(sharded: DataFrame) -> DataFrame:
