@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.functions.text import empty_to_null
 from ingot.operators.joins import lookup
 from ingot.operators.profile import infer_types
 from ingot.plans.common import fan_out, read_required
@@ -42,7 +41,7 @@ def _new_entries(files: DataFrame, landing: Folder, ledger: DataFrame) -> DataFr
 
 def _landed_rows(records: DataFrame) -> DataFrame:
     """The depots make no difference between an empty field with quotes and one without."""
-    return well_formed(records, ORDER_FIELDS).withColumns({name: empty_to_null(F.col(name)) for name in ORDER_FIELDS})
+    return well_formed(records, ORDER_FIELDS, keep_empty=False)
 
 
 def ingest_files(warehouse: Warehouse, landing: Folder, files: DataFrame, arrivals: DataFrame | None = None) -> None:

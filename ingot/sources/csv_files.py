@@ -119,14 +119,16 @@ def is_well_formed(fields: Sequence[str]) -> Column:
     return F.size("fields") == len(fields)
 
 
-def well_formed(records: DataFrame, fields: Sequence[str], line_break: str | None = None) -> DataFrame:
-    """The records with the right number of fields, as text columns. An empty field is null and "" is empty text.
+def well_formed(
+    records: DataFrame, fields: Sequence[str], line_break: str | None = None, keep_empty: bool = True
+) -> DataFrame:
+    """The records with the right number of fields, as text columns. An empty field is null.
 
-    `line_break` is the text that the sender writes for a line break inside a value.
+    `line_break` is what the sender writes for a line break inside a value. With `keep_empty`, "" is empty text.
     """
 
     def value(index: int) -> Column:
-        text = field_value(F.get("fields", index))
+        text = field_value(F.get("fields", index), keep_empty)
         return F.replace(text, F.lit(line_break), F.lit("\n")) if line_break else text
 
     values = (value(index).alias(name) for index, name in enumerate(fields))
