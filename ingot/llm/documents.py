@@ -6,10 +6,11 @@ from collections.abc import Callable
 from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
+from ingot.runtime import materialize
 
 KEY_TYPE = "struct<id: long, version: int>"
 MISSING_ID = 2**63 - 1
@@ -43,6 +44,24 @@ def attach(rows: DataFrame, key: Column, report: DataFrame) -> DataFrame:
     return lookup(keyed, report.withColumnRenamed(own_key, name), [name], null_matches=True).drop(name)
 
 
+def once_per(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows of each key. Spark already drops the others before a shuffle."""
+    copy = private_name(rows)
+    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(copy) == 1).drop(copy)
+
+
+def without(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame], distinct: bool = False) -> DataFrame:
+    """The rows that `unwanted` does not pick by their ids and texts; if `distinct`, one of each repeated row.
+
+    The picked keys are stored first. Spark then knows their size, and while they are few it shuffles no text.
+    """
+    key = private_name(docs)
+    keyed = docs.withColumn(key, document_key())
+    picked = materialize(unwanted(keyed.select(key, "doc_id", "text")).select(key))
+    return (once_per(keyed, key) if distinct else keyed).join(picked, key, "anti").drop(key)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it once per row.
 

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ingot.llm.documents import KEY_TYPE, MISSING_ID, attach, document_key, keyed_texts, private_name
+from ingot.llm.documents import KEY_TYPE, MISSING_ID, attach, document_key, keyed_texts, once_per
 from ingot.llm.words import NOT_SPACE, Words, distinct, long_lists, mix, slices
 from ingot.operators.clusters import connected_components
 from ingot.operators.joins import lookup
@@ -81,13 +81,6 @@ def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(shingle, f"doc {KEY_TYPE}, shingles array<long>")
 
 
-def _once_per(rows: DataFrame, key: str) -> DataFrame:
-    """One of the rows of each key. Spark already drops the others before a shuffle."""
-    copy = private_name(rows)
-    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(copy)
-
-
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """(bucket, doc, size, centre) for every class that shares a bucket with a more central one.
 
@@ -159,7 +152,7 @@ def _crossing_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _components(classes: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     members = materialize(_bucket_members(classes))
     involved = members.select(F.explode(F.array("doc", "centre.doc")).alias("doc")).distinct()
-    sets = materialize(_full_sets(_once_per(lookup(texts, involved, ["doc"], "semi"), "doc"), shingle_words))
+    sets = materialize(_full_sets(once_per(lookup(texts, involved, ["doc"], "semi"), "doc"), shingle_words))
 
     size, centre_size = F.col("size"), F.col("centre.size")
     close = members.where(_can_link(F.least(size, centre_size), size, centre_size, threshold))
@@ -204,9 +197,3 @@ def group_near_duplicates(
         (root == F.col("doc")).alias("kept"),
     )
     return attach(docs, document_key(), report)
-
-
-def drop_repeated_rows(docs: DataFrame) -> DataFrame:
-    """One row for each pair of id and text."""
-    key = private_name(docs)
-    return _once_per(docs.withColumn(key, document_key()), key).drop(key)
