@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.decontamination import find_contamination
-from ingot.llm.near_duplicates import drop_repeated_rows, group_near_duplicates
+from ingot.llm.documents import without
+from ingot.llm.near_duplicates import group_near_duplicates
 from ingot.llm.quality import judge_quality, learn_quality_model
 from ingot.llm.queries import mix_documents, read_table, shard_documents
 from ingot.llm.sharding import in_shard_order
@@ -37,13 +38,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that of the smallest id. Texts without words all stay."""
-    return drop_repeated_rows(_keep(docs, group_near_duplicates, "kept"))
+    return without(docs, lambda rows: group_near_duplicates(rows).where("NOT kept"), distinct=True)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a passage of the benchmark. Null and empty texts hold none."""
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _keep(docs, lambda rows: find_contamination(rows, benchmark), "NOT contaminated")
+    return without(docs, lambda rows: find_contamination(rows, benchmark).where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
