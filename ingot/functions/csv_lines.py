@@ -17,11 +17,15 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
 
 
-def field_value(field: Column, keep_empty: bool = False) -> Column:
-    """A field's text without its enclosing quotes. An empty one is null, unless it is quoted and to be kept."""
+def field_text(field: Column) -> Column:
+    """A field's text without its enclosing quotes; null if not even those are written."""
     unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    quoted = unquoted if keep_empty else empty_to_null(unquoted)
-    return F.when(field.startswith('"'), quoted).otherwise(empty_to_null(field))
+    return F.when(field.startswith('"'), unquoted).otherwise(empty_to_null(field))
+
+
+def field_value(field: Column) -> Column:
+    """A field's text without its enclosing quotes; null if it is empty."""
+    return empty_to_null(field_text(field))
 
 
 def count_fault(fields: Column, expected: int) -> Column:

@@ -17,7 +17,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.functions.csv_lines import count_fault, field_value, split_fields
+from ingot.functions.csv_lines import count_fault, field_text, field_value, split_fields
 from ingot.sources.files import CHUNK_BYTES, Folder, byte_ranges, for_each_file
 
 PROVENANCE = ("file_name", "file_size", "landed_at")
@@ -128,7 +128,7 @@ def well_formed(
     """
 
     def value(index: int) -> Column:
-        text = field_value(F.get("fields", index), keep_empty)
+        text = (field_text if keep_empty else field_value)(F.get("fields", index))
         return F.replace(text, F.lit(line_break), F.lit("\n")) if line_break else text
 
     values = (value(index).alias(name) for index, name in enumerate(fields))
