@@ -6,5 +6,5 @@ They share these conventions. A document is a row with an integer `doc_id` and a
   column is replaced; every other column passes through, whatever its name. An empty table gives an empty table.
 - A null text counts as an empty one. Texts are read whole, however long.
 - Rows with the same id and text are one document, and each gets its result. Different texts under one id are
-  different documents, in a fixed order. A null id comes after all others.
+  different documents, told apart and ordered by a 64-bit hash. A null id comes after all others.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ingot.operators.joins import lookup
 from ingot.runtime import materialize
 
-KEY_TYPE = "struct<id: long, version: int>"
+KEY_TYPE = "struct<id: long, version: long>"
 MISSING_ID = 2**63 - 1
 
 
@@ -23,7 +23,7 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """What identifies and orders documents even where ids are null or repeat: the id, then a hash of the text."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING_ID))
-    return F.struct(number.alias("id"), F.hash("text").alias("version"))
+    return F.struct(number.alias("id"), F.xxhash64("text").alias("version"))
 
 
 def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:

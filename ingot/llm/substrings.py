@@ -29,7 +29,7 @@ from ingot.llm.words import NOT_SPACE, Fingerprints, Words, expand, mix, run_sta
 from ingot.runtime import materialize
 
 _ALONE, _CONTESTED, _REPEATED = range(3)
-_CLAIM = "key long, content long, id long, version int, start int, count int, state tinyint"
+_CLAIM = "key long, content long, id long, version long, start int, count int, state tinyint"
 _RESULT = "n_words long, n_removed long, kept_text string"
 
 
