@@ -80,7 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("mix", "sample to target shares of tokens", mix_to_targets)
     option("--targets", required=True, type=json.loads, help='such as {"source": 0.5, "lang": {"en": 3, "de": 1}}')
-    option("--budget", type=int)
+    option("--keep-share", type=float, help="the share of the tokens to draw, without repeats")
+    option("--budget", type=int, help="the number of tokens to draw, with repeats where needed")
     option("--seed", type=int)
 
     option = command("shard", "write shards of nearly equal bytes, one folder each", assign_shards)

@@ -3,10 +3,14 @@
 Tokens are summed per cell, a cell being one combination of source, language, topic or whatever else has a target.
 Iterative proportional fitting (Deming and Stephan, 1940) then scales the cells to each dimension's shares in
 turn until all hold together. A cell's fitted weight over its tokens is the sampling rate of its documents.
+
+For a mixture of a given size without repeats, each weight is cut off at what its cell holds, as in the truncated
+calibration of Deville and Särndal (1992). A tiny source is then taken whole instead of shrinking all the others.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -39,8 +43,20 @@ def _value(dimension: str) -> Column:
     return F.col("cell").getField(dimension)
 
 
-def _margin(cells: DataFrame, dimension: str, *aggregates: Column) -> DataFrame:
-    return cells.groupBy(_value(dimension).alias("value")).agg(*aggregates)
+def _margin(cells: DataFrame, axis: int, dimension: str) -> DataFrame:
+    """Each value's `goal` and `weight`, the `room` of its cells, and the weight of those that can still grow."""
+    return cells.groupBy(_value(dimension).alias("value")).agg(
+        F.max(F.col("goals")[axis]).alias("goal"),
+        F.sum(F.least("weight", "room")).alias("weight"),
+        F.sum("room").alias("room"),
+        F.sum(F.when(F.col("weight") < F.col("room"), F.col("weight"))).alias("growing"),
+    )
+
+
+def _margins(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The margins of all dimensions, told apart by their `axis`."""
+    each = (_margin(cells, axis, name).withColumn("axis", F.lit(axis)) for axis, name in enumerate(dimensions))
+    return reduce(DataFrame.union, (margin.drop("value") for margin in each))
 
 
 def _with_margin(cells: DataFrame, dimension: str, margin: DataFrame) -> DataFrame:
@@ -48,7 +64,7 @@ def _with_margin(cells: DataFrame, dimension: str, margin: DataFrame) -> DataFra
 
 
 def _with_goals(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
-    """The cells that all targets want, with their `goals`: the share of the cell's value in each dimension."""
+    """The cells that all targets want, with their `goals`: the weight of the cell's value in each dimension."""
     wanted = cells.withColumn("goals", F.array())
     for dimension, target in targets.items():
         if isinstance(target, Mapping):
@@ -56,41 +72,59 @@ def _with_goals(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
             goal = F.coalesce(*listed, F.lit(0.0))
         else:
             goal = F.pow("tokens", float(target))
-        margin = _margin(cells, dimension, F.sum("tokens").alias("tokens")).select("value", goal.alias("goal"))
-        wanted = _with_margin(wanted, dimension, margin).where("goal > 0")
+        natural = cells.groupBy(_value(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
+        wanted = _with_margin(wanted, dimension, natural.select("value", goal.alias("goal"))).where("goal > 0")
         wanted = wanted.withColumn("goals", F.concat("goals", F.array("goal"))).drop("goal")
-
-    # Shares are taken over the values that are left, so that every dimension asks for the same total.
-    wanted = materialize(wanted.withColumn("weight", F.col("tokens").cast("double")))
-    totals = dict(_margins(wanted, list(targets)).groupBy("axis").sum("goal").collect())
-    shares = (F.col("goals")[axis] / totals.get(axis, 1.0) for axis in range(len(targets)))
-    return wanted.withColumn("goals", F.array(*shares))
+    return wanted
 
 
-def _margins(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """(axis, goal, weight) for every value of every dimension."""
-    sums = (
-        _margin(cells, dimension, F.max(F.col("goals")[axis]).alias("goal"), F.sum("weight").alias("weight"))
-        .select(F.lit(axis).alias("axis"), "goal", "weight")
-        for axis, dimension in enumerate(dimensions)
-    )
-    return reduce(DataFrame.union, sums)
+def _with_shares(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Scale the goals so that each dimension asks for a total of 1, of which no value supplies more than its room.
 
+    Each step hands what the full values cannot supply to the others. It fills further values or is the last.
+    """
+    margins, scales = materialize(_margins(cells, dimensions)), [0.0] * len(dimensions)
+    while True:
+        full = F.col("goal") * F.lit(scales)[F.col("axis")] >= F.col("room")
+        needed = (1 - F.sum(F.when(full, F.col("room")).otherwise(0.0))) / F.sum(F.when(~full, F.col("goal")))
+        found = margins.groupBy("axis").agg(needed.alias("scale")).dropna().collect()
+        grown = {axis: scale for axis, scale in found if scale > scales[axis] and not math.isclose(scale, scales[axis])}
+        if not grown:
+            return cells.withColumn("goals", F.zip_with("goals", F.lit(scales), lambda goal, scale: goal * scale))
+        scales = [grown.get(axis, scale) for axis, scale in enumerate(scales)]
+
+
+def _factor() -> Column:
+    """What a value's cells are scaled by. Full cells cannot grow, so the others make up the whole shortfall."""
+    goal, weight = F.col("goal"), F.col("weight")
+    growth = 1 + (goal - weight) / F.coalesce("growing", "weight")
+    return F.when(goal >= F.col("room"), math.inf).when(goal > weight, growth).otherwise(goal / weight)
+
+
+def rake(
+    cells: DataFrame, targets: Mapping[str, Target], tolerance: float, max_sweeps: int, keep_share: float | None = None
+) -> DataFrame:
+    """Give `cells` (cell, tokens) a `weight` each, such that the weights sum to the target share of every value.
 
-def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float, max_sweeps: int) -> DataFrame:
-    """Give `cells` (cell, tokens) a `weight` each, such that the weights sum to the target share of every value."""
-    cells = _with_goals(cells, targets)
+    No weight exceeds its cell's `room`: the share that all the cell's tokens have in a mixture of `keep_share` of
+    the wanted tokens. Without `keep_share` the room is unlimited.
+    """
+    cells = materialize(_with_goals(cells, targets))
+    natural = F.col("tokens") / (cells.agg(F.sum("tokens")).first()[0] or 1)
+    room = F.lit(math.inf) if keep_share is None else natural / keep_share
+    cells = _with_shares(cells.withColumns({"weight": natural, "room": room}), list(targets))
     for _ in range(max_sweeps):
         for axis, dimension in enumerate(targets):
-            factors = _margin(cells, dimension, (F.max(F.col("goals")[axis]) / F.sum("weight")).alias("factor"))
+            factors = _margin(cells, axis, dimension).select("value", _factor().alias("factor"))
             cells = _with_margin(cells, dimension, factors)
             cells = cells.withColumn("weight", F.expr("weight * factor")).drop("factor")
         cells = materialize(cells)
-        error = _margins(cells, list(targets)).agg(F.max(F.expr("abs(weight / goal - 1)"))).first()[0]
+        error = _margins(cells, list(targets)).agg(F.max(F.expr("abs(weight / least(goal, room) - 1)"))).first()[0]
         if error is None or error <= tolerance:
-            return cells
-    warnings.warn(f"the targets still conflict after {max_sweeps} sweeps; only the last one is met", stacklevel=2)
-    return cells
+            break
+    else:
+        warnings.warn(f"the targets still conflict after {max_sweeps} sweeps; the last one prevails", stacklevel=2)
+    return cells.withColumn("weight", F.least("weight", "room"))
 
 
 def mix_to_targets(
@@ -101,14 +135,19 @@ def mix_to_targets(
     tolerance: float = 0.001,
     max_sweeps: int = 20,
     seed: int = 0,
+    keep_share: float | None = None,
 ) -> DataFrame:
     """Add `n_tokens`, the calibrated sampling `rate`, and `copies`: how often the document is in the mixture.
 
     `targets` maps each column to its wanted shares of tokens, in one of two forms: weights by value, where values
     that are not listed get none, or an exponent for the natural shares, from 1 (as they are) to 0 (all equal).
     The expected shares meet them within the relative `tolerance`; targets that cannot hold together end in a
-    warning. By default the mixture is the largest in which no document repeats. A `budget` of tokens may ask for
-    more, and a rate of 2.3 then gives two copies, or three with probability 0.3.
+    warning. The size of the mixture is set in one of three ways:
+
+    - `keep_share` draws that share of the wanted tokens, and no document twice. A value that is too small for its
+      share is taken whole, and the other values divide the rest in proportion to their targets.
+    - `budget` draws that many tokens. A rate of 2.3 then gives two copies, or three with probability 0.3.
+    - With neither, it is the largest that meets every share without repeats, so the scarcest value limits it.
 
     The draw depends only on the document and the `seed`, so retried tasks and repeated rows agree. A null is a value
     like any other. A null or empty text has no tokens and is never drawn. Null ids, clashing columns and empty
@@ -116,12 +155,19 @@ def mix_to_targets(
     """
     if not targets:
         raise ValueError("mixing needs at least one target")
+    if keep_share is not None and (budget is not None or not 0 < keep_share <= 1):
+        raise ValueError("keep_share must lie above 0 and at most at 1, and cannot go with a budget")
     count, cell = F.coalesce(token_count() if tokens is None else tokens, F.lit(0)), F.struct(*targets)
     sums = docs.groupBy(cell.alias("cell")).agg(F.sum(count).alias("tokens")).where("tokens > 0")
-    cells = rake(materialize(sums), targets, tolerance, max_sweeps)
+    cells = rake(materialize(sums), targets, tolerance, max_sweeps, keep_share)
 
     density = F.col("weight") / F.col("tokens")
-    rate = density / (cells.agg(F.max(density)).first()[0] or 1.0) if budget is None else density * budget
+    if keep_share is not None:
+        rate = F.col("weight") / F.col("room")
+    elif budget is not None:
+        rate = density * budget
+    else:
+        rate = density / (cells.agg(F.max(density)).first()[0] or 1.0)
     rated = attach(docs.withColumn("n_tokens", count), cell, cells.select("cell", rate.alias("rate")))
     rated = rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 16) / float(1 << 48)

@@ -24,6 +24,7 @@ TOPICS = 8
 
 # Exponents for the natural token shares: large sources are damped most, topics least.
 MIXTURE = {"source": 0.5, "lang": 0.7, "topic": 0.9}
+MIXTURE_SHARE = 0.5
 
 # The sites that are explicitly allowed or blocked, and words that block a host which no site rule covers.
 SITE_RULES = (
@@ -46,8 +47,8 @@ def shard_documents(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Mix by source, language and a topic that is derived from the vocabulary."""
-    return mix_to_targets(docs.withColumn("topic", vocabulary_topic(TOPICS)), MIXTURE)
+    """Draw half of the tokens, mixed by source, language and a topic that is derived from the vocabulary."""
+    return mix_to_targets(docs.withColumn("topic", vocabulary_topic(TOPICS)), MIXTURE, keep_share=MIXTURE_SHARE)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
