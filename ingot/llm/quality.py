@@ -18,6 +18,7 @@ from ingot.runtime import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _REPEAT_WINDOW = 3
+_MIN_TOXIC_TEXTS = 5
 
 
 class QualityModel(NamedTuple):
@@ -107,12 +108,14 @@ def _fails_base() -> Column:
 
 
 def _flagged_words(examples: DataFrame, limit: int) -> list[str]:
-    """The words that at least five distinct toxic texts and one in fifty of them use, and hardly any other text."""
+    """The words that at least five distinct toxic texts use, and hardly any other text.
+
+    The support is a count and not a share of the toxic texts, so that a rare language's words can reach it too.
+    """
     texts = examples.select("toxic", F.xxhash64("text").alias("content"), "text").dropDuplicates(["content", "toxic"])
     usage = texts.select("toxic", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
     counts = usage.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
-    least = max(5, texts.where("toxic").count() / 50)
-    telling = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.95 * F.col("texts")))
+    telling = counts.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("toxic") >= 0.95 * F.col("texts")))
     return sorted(row.word for row in telling.orderBy(F.desc("toxic"), "word").limit(limit).collect())
 
 

@@ -87,6 +87,15 @@ def test_rules_learned_on_some_labels_hold_on_the_others(spark, folders):
     assert kept["clean"] >= 0.98 and kept["junk"] <= 0.1 and kept["toxic"] <= 0.1
 
 
+def test_held_out_toxic_texts_are_rejected_in_every_language(spark, folders):
+    docs, labels = (read_table(spark, folders["large"], name) for name in ("documents", "labels"))
+    held_out = F.col("doc_id") % 4 == 0
+    toxic = docs.join(labels.where(held_out).where("toxic = 1 AND quality = 1"), "doc_id")
+    judged = judge_quality(toxic, learn_quality_model(docs, labels.where(~held_out))).where("NOT base_failed")
+    recall = dict(judged.groupBy("lang").agg(F.avg(F.expr("int(NOT kept)"))).collect())
+    assert recall.keys() == {"de", "en", "es", "fr"} and min(recall.values()) >= 0.8
+
+
 def test_odd_labels_and_empty_tables_give_a_model_without_rules(spark):
     labels = table(spark, [(None, 0, 1), (9001, 0, None), (9006, None, None), (9006, 1, 0), (404, 0, 0)], LABEL_COLUMNS)
     assert learn_quality_model(table(spark, ODD_DOCUMENTS), labels).rules == []
