@@ -131,13 +131,17 @@ def _sanitised(text: str, revealing: Sequence[int] | None) -> dict:
     return {"spans": [span._asdict() for span in spans], "sanitised_text": "".join([*pieces, text[done:]])}
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 1) -> DataFrame:
     """Add `spans` (kind, start, end in code points, in order) and `sanitised_text`, in which they are masked.
 
     Every direct identifier is a span and becomes its kind, like `[EMAIL]`. In a text with an identifier, a word is
-    a span too if it discloses at least the share `max_disclosure` of that entity's information, and occurs with it
-    in `min_support` different texts; fewer would be chance. It becomes `Zwi*` or `[REMOVED]`. Words are runs of
-    ASCII letters, digits and characters beyond ASCII, with A to Z in lower case. Overlapping spans share one mask.
+    a span too if it discloses at least the share `max_disclosure` of that entity's information. It becomes `Zwi*`
+    or `[REMOVED]`. Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case.
+    Overlapping spans share one mask.
+
+    Every entity is scored, also that of a single text. Counts cannot tell a surname that only this text has from
+    any other such word, so both are masked. A higher `min_support` spares the words that occur with the entity in
+    fewer different texts, and so leaves rare entities unprotected.
 
     A text without identifiers has no spans and stays as it is; a null one becomes empty. Copies and repeated rows
     count as documents but not as support, and ids play no part. An entity that all documents have carries no

@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,25 +67,46 @@ def test_identifiers_and_the_words_that_give_them_away_are_masked_among_odd_rows
     rows = sanitise(with_clashes(table(spark, documents), "spans")).collect()
     masked = {
         **{doc_id: f"😀 [REMOVED] of Mar* wrote from [EMAIL], {doc_id}" for doc_id in range(3)},
-        **dict.fromkeys(range(3, 8), "Copies of Quimby at [IP]"),
-        8: "card [CARD], not 4111-1111-1111-1112; [PHONE]; [EMAIL]",
+        **dict.fromkeys(range(3, 8), "[REMOVED] of [REMOVED] [REMOVED] [IP]"),
+        8: "[REMOVED] [CARD], [REMOVED] [REMOVED]-[REMOVED]-[REMOVED]-[REMOVED]; [PHONE]; [EMAIL]",
     }
     expected = [(doc_id, masked.get(doc_id, text or "")) for doc_id, text in documents]
     assert bag((row.doc_id, row.sanitised_text) for row in rows) == bag(expected)
     spans = {row.doc_id: list(map(tuple, row.spans)) for row in rows}
     assert spans[0] == [("removed", 2, 8), ("generalised", 12, 19), ("email", 31, 49)]
-    assert spans[8] == [("card", 5, 24), ("phone", 51, 68), ("email", 70, 91), ("ip", 70, 79)]
+    assert spans[8] == [
+        ("removed", 0, 4),
+        ("card", 5, 24),
+        ("removed", 26, 29),
+        *(("removed", start, start + 4) for start in (30, 35, 40, 45)),
+        ("phone", 51, 68),
+        ("email", 70, 91),
+        ("ip", 70, 79),
+    ]
     assert bystanders_survive(rows)
 
 
-def test_exactly_the_terms_over_the_disclosure_threshold_are_masked(spark):
+def test_entities_of_one_or_two_texts_are_protected(spark):
+    # The names and addresses are made up for the test.
+    masked = {
+        "Quimby wrote from q@example.org": "[REMOVED] wrote from [EMAIL]",
+        "Zwicky wrote from z@example.org": "[REMOVED] wrote from [EMAIL]",
+        "from Zwicky: z@example.org": "from [REMOVED]: [EMAIL]",
+    }
+    texts = [*masked, *(f"wrote from {prose(seed, 5)}" for seed in range(30))]
+    rows = sanitise(table(spark, enumerate(texts))).collect()
+    assert {row.text: row.sanitised_text for row in rows} == {text: masked.get(text, text) for text in texts}
+
+
+@pytest.mark.parametrize("options", [{}, {"min_support": 3}])
+def test_exactly_the_terms_over_the_disclosure_threshold_are_masked(spark, options):
     draw, texts = random.Random(4), []
     for _ in range(300):
         people = draw.sample(range(8), draw.choice([0, 0, 1, 1, 2]))
         hints = [f"t{person}{hint}" for person in people for hint in range(4) if draw.random() < 0.5]
         chatter = [f"t{draw.randrange(8)}{draw.choice([1, 2, 2, 3, 3, 3])}" for _ in range(2)]
         texts.append(" ".join([*hints, *chatter, *(f"person{person}@example.org" for person in people)]))
-    texts += texts[:40]
+    texts += [*texts[:40], *["t90 person9@example.org"] * 5]
 
     def holders(*tokens: str) -> list[str]:
         return [text for text in texts if set(tokens) <= set(text.split())]
@@ -92,9 +114,9 @@ def test_exactly_the_terms_over_the_disclosure_threshold_are_masked(spark):
     def reveals(term: str, entity: str) -> bool:
         information = -math.log(len(holders(entity)) / len(texts))
         mutual = math.log(len(holders(entity, term)) / len(holders(term))) + information
-        return mutual >= 0.6 * information and len(set(holders(entity, term))) >= 3
+        return mutual >= 0.6 * information and len(set(holders(entity, term))) >= options.get("min_support", 1)
 
-    rows, masked = sanitise(table(spark, enumerate(texts)), max_disclosure=0.6).collect(), 0
+    rows, masked = sanitise(table(spark, enumerate(texts)), max_disclosure=0.6, **options).collect(), 0
     for row in rows:
         entities = [token for token in row.text.split() if "@" in token]
         terms = [token for token in row.text.split() if "@" not in token]
