@@ -1,7 +1,8 @@
 """Recognising licences by the Dice coefficient of word bigrams: twice the shared ones over the sum of both sizes.
 
 A notice is a small part of its document, so the whole text, each paragraph, each line and each sentence are
-compared on their own. The scan is one expression per row and needs no shuffle.
+compared on their own, and so is each window of as many words as a template has. The scan is one expression per
+row and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from ingot.llm.license_templates import DEFAULT_TEMPLATES, Template
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 
 
+def _words(template: Template) -> list[str]:
+    return re.findall(r"[^\W_]+", template.text.lower())
+
+
 def _bigrams(template: Template) -> list[str]:
     """The template's distinct bigrams, longest first."""
-    pairs = pairwise(re.findall(r"[^\W_]+", template.text.lower()))
+    pairs = pairwise(_words(template))
     return sorted(set(map(" ".join, pairs)), key=lambda bigram: (-len(bigram), bigram))
 
 
@@ -39,6 +44,10 @@ def _bigram_at(words: Column, place: Column) -> Column:
     return F.concat(F.get(words, place), F.lit(" "), F.get(words, place + 1))
 
 
+def _bigrams_in_order(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda _, place: _bigram_at(words, place)))
+
+
 def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     openers = sorted({cue.partition(" ")[0] for cue in cues})
 
@@ -48,33 +57,93 @@ def _has_cue(text: Column, cues: Sequence[str]) -> Column:
     return F.size(bind(plain_words(text), found)) > 0
 
 
+def _reaches(shared: Column, size: Column, template: Column, threshold: Fraction) -> Column:
+    """Whether a passage of `size` distinct bigrams is close enough to a template that has `shared` of them."""
+    sizes = size + F.size(template.bigrams)
+    return shared.cast("long") * 2 * threshold.denominator >= sizes.cast("long") * threshold.numerator
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, template.bigrams))
+
+
+def _dice(bigrams: Column, template: Column, threshold: Fraction) -> Column:
+    """The coefficient of distinct bigrams and a template, or null if it is under the threshold."""
+    own, other = F.size(bigrams), F.size(template.bigrams)
+
+    def coefficient(shared: Column) -> Column:
+        return F.when(_reaches(shared, own, template, threshold), 2 * shared / (own + other))
+
+    within_size_bounds = _reaches(F.least(own, other), own, template, threshold)
+    return F.when(within_size_bounds, bind(_shared(bigrams, template), coefficient))
+
+
+def _finding(dice: Column, template: Column, passage: Column) -> Column:
+    named = (template[field].alias(field) for field in ("license", "family"))
+    return F.struct(dice.alias("dice"), *named, passage.alias("passage"))
+
+
 def _best_match(passage: Column, templates: Column, threshold: Fraction) -> Column:
     """The template closest to a passage as (dice, license, family, passage), or null if none is close enough."""
 
-    def reaches(shared: Column, sizes: Column) -> Column:
-        return shared.cast("long") * 2 * threshold.denominator >= sizes.cast("long") * threshold.numerator
+    def closest(bigrams: Column) -> Column:
+        def scored(template: Column) -> Column:
+            score = _dice(bigrams, template, threshold)
+            return bind(score, lambda dice: F.when(dice.isNotNull(), _finding(dice, template, passage)))
 
-    def bigrams_of(words: Column) -> Column:
-        return F.array_distinct(F.array_compact(F.transform(words, lambda _, place: _bigram_at(words, place))))
+        return F.array_max(F.transform(templates, scored))
 
-    def closest(bigrams: Column) -> Column:
-        def sizes(template: Column) -> Column:
-            return F.size(bigrams) + F.size(template.bigrams)
+    return bind(F.array_distinct(bind(plain_words(passage), _bigrams_in_order)), closest)
 
-        def within_size_bounds(template: Column) -> Column:
-            return reaches(F.least(F.size(bigrams), F.size(template.bigrams)), sizes(template))
 
-        def scored(template: Column) -> Column:
-            def finding(shared: Column) -> Column:
-                dice = (2 * shared / sizes(template)).alias("dice")
-                named = (template[field].alias(field) for field in ("license", "family"))
-                return F.when(reaches(shared, sizes(template)), F.struct(dice, *named, passage.alias("passage")))
+def _matching_windows(words: Column, bigrams: Column, places: Column, template: Column, threshold: Fraction) -> Column:
+    """The template-sized windows that are close enough to it. Only those over a cue, at one of `places`, can be.
+
+    Their `support` is the share of the template's bigrams in and beside them. It decides between wordings which
+    differ only just outside the window, such as in a version number at the end.
+    """
+    width = template.n_words - 1
+
+    def shared_between(first: Column, last: Column) -> Column:
+        start = F.greatest(first, F.lit(0))
+        return _shared(F.slice(bigrams, start + 1, last - start + 1), template)
+
+    def is_hopeful(place: Column) -> Column:
+        nearby = shared_between(place - width + 1, place + width - 1)
+        is_enough = bind(nearby, lambda shared: _reaches(shared, shared, template, threshold))
+        return F.array_contains(template.cues, F.get(bigrams, place)) & is_enough
+
+    def scored(start: Column) -> Column:
+        def window(dice: Column) -> Column:
+            support = shared_between(start - width, start + 2 * width - 1) / F.size(template.bigrams)
+            finding = _finding(dice, template, F.array_join(F.slice(words, start + 1, template.n_words), " "))
+            fields = {"dice": dice, "support": support, "finding": finding, "first": start, "last": start + width}
+            return F.when(dice.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+
+        inside = F.array_distinct(F.slice(bigrams, start + 1, width))
+        return bind(bind(inside, lambda own: _dice(own, template, threshold)), window)
+
+    starts = F.flatten(F.transform(F.filter(places, is_hopeful), lambda place: F.sequence(place - width + 1, place)))
+    fitting = F.filter(F.array_distinct(starts), lambda start: (start >= 0) & (start + width <= F.size(bigrams)))
+    return F.array_compact(F.transform(fitting, scored))
 
-            return bind(F.size(F.array_intersect(bigrams, template.bigrams)), finding)
 
-        return F.array_max(F.transform(F.filter(templates, within_size_bounds), scored))
+def _window_matches(words: Column, templates: Column, cues: Sequence[str], threshold: Fraction) -> Column:
+    """The findings of all windows. Where they overlap the best one counts, so that a notice names one licence."""
 
-    return bind(bind(plain_words(passage), bigrams_of), closest)
+    def windows_of(bigrams: Column) -> Column:
+        def around(places: Column) -> Column:
+            return F.transform(templates, lambda each: _matching_windows(words, bigrams, places, each, threshold))
+
+        cued = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(cues), place))
+        return F.flatten(bind(F.array_compact(cued), around))
+
+    def add_if_apart(kept: Column, window: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other.first <= window.last) & (window.first <= other.last))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(window)))
+
+    ranked = F.sort_array(bind(_bigrams_in_order(words), windows_of), asc=False)
+    return bind(ranked, lambda windows: F.aggregate(windows, F.slice(windows, 1, 0), add_if_apart)).getField("finding")
 
 
 def _summary(findings: Column) -> Column:
@@ -93,6 +162,9 @@ def scan_licenses(
     templates whose number of distinct bigrams lets it reach `threshold`, and counts for the closest of them. In a
     tie, the licence that sorts last wins. A text that lacks all longest bigrams cannot match and is not cut up.
 
+    Windows find a notice inside a longer sentence. Each is compared with the template that gave it its size, and
+    yields to a better one that it overlaps. Its passage is given in normalised words.
+
     A text without a licence, also a null or empty one, has no findings and nulls in the other columns. A template
     of fewer than two words matches nothing. Ids play no part, so null ids and repeated rows need no care. Clashing
     columns and empty tables follow the conventions of the package.
@@ -100,15 +172,29 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     bar, text = Fraction(threshold).limit_denominator(10**6), whole_text()
-    listed = [{**template._asdict(), "bigrams": _bigrams(template)} for template in templates]
+    listed = [
+        {**each._asdict(), "bigrams": _bigrams(each), "cues": _cues(each, bar), "n_words": len(_words(each))}
+        for each in templates
+    ]
     known = F.from_json(
         F.lit(json.dumps([template for template in listed if template["bigrams"]])),
-        "array<struct<license: string, family: string, bigrams: array<string>>>",
+        "array<struct<license: string, family: string, bigrams: array<string>, cues: array<string>, n_words: int>>",
     )
-    cues = sorted({cue for template in templates for cue in _cues(template, bar)})
+    cues = sorted({cue for template in listed for cue in template["cues"]})
 
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
     hopeful = F.filter(passages, lambda passage: _has_cue(passage, cues))
-    found = bind(known, lambda parsed: F.transform(hopeful, lambda passage: _best_match(passage, parsed, bar)))
-    findings = F.when(_has_cue(text, cues), F.sort_array(F.array_compact(found), asc=False)).otherwise(F.array())
+
+    def matches(parsed: Column) -> Column:
+        def with_better_windows(found: Column) -> Column:
+            def is_better(window: Column) -> Column:
+                return ~F.exists(found, lambda other: (other.license == window.license) & (other.dice >= window.dice))
+
+            windows = bind(plain_words(text), lambda words: _window_matches(words, parsed, cues, bar))
+            return F.concat(found, F.filter(windows, is_better))
+
+        closest = F.transform(hopeful, lambda passage: _best_match(passage, parsed, bar))
+        return bind(F.array_compact(closest), with_better_windows)
+
+    findings = F.when(_has_cue(text, cues), F.sort_array(bind(known, matches), asc=False)).otherwise(F.array())
     return with_fields(docs, bind(findings, _summary))

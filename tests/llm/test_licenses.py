@@ -36,18 +36,39 @@ def test_notices_are_found_as_lines_sentences_and_paragraphs_among_odd_rows(spar
     assert bystanders_survive(rows)
 
 
+def test_notices_inside_longer_sentences_name_just_their_own_licence(spark):
+    # The notices and the company are made up for the test.
+    expected = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Corp, all rights reserved.": ["All-Rights-Reserved"],
+        "Our code is released under the MIT License, all rights reserved by Acme": ["MIT", "All-Rights-Reserved"],
+        "This work is hereby licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        **{
+            " ".join([prose(1, 90), *words_in(template.text), prose(2, 90)]): [template.license]
+            for template in DEFAULT_TEMPLATES
+        },
+    }
+    rows = scan_licenses(table(spark, enumerate(expected))).collect()
+    assert {row.text: [finding.license for finding in row.findings] for row in rows} == expected
+    assert all(row.dice == 1 for row in rows if "hereby licensed" not in row.text)
+
+
 def test_size_bounds_and_cues_lose_no_match(spark):
     # The notices are deliberately corrupted for the test.
     draw, texts = random.Random(5), []
     for template in DEFAULT_TEMPLATES * 8:
         words = [word for word in words_in(template.text) if draw.random() > 0.02 * len(word)]
         texts.append(" ".join([*words, *prose(len(texts), draw.randrange(5)).split()]))
+    for words in (words_in(template.text) for template in DEFAULT_TEMPLATES):
+        texts.append(" ".join([prose(1, 5), *words[: len(words) // 2], prose(2, 5)]))
     rows = scan_licenses(table(spark, enumerate(texts)), threshold=0.7).collect()
     for row in rows:
-        own, scores = set(pairwise(words_in(row.text))), []
+        words, scores = words_in(row.text), []
         for template in DEFAULT_TEMPLATES:
-            other = set(pairwise(words_in(template.text)))
-            scores.append((2 * len(own & other) / (len(own) + len(other)), template.license))
+            other, size = set(pairwise(words_in(template.text))), len(words_in(template.text))
+            for passage in [words, *(words[start : start + size] for start in range(len(words) - size + 1))]:
+                own = set(pairwise(passage))
+                scores.append((2 * len(own & other) / (len(own) + len(other)), template.license))
         assert (row.dice, row.license) == (max(scores) if max(scores)[0] >= 0.7 else (None, None))
     assert 50 < sum(row.license is None for row in rows) < len(rows) - 50
 
