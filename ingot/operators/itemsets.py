@@ -5,8 +5,11 @@ their last item combine in the baskets that they share. Everything is a join or
 no basket is ever assembled.
 
 Combining inside a basket costs the square of its size. But a frequent set is in more baskets than the few largest
-of either parent, so two sets are never combined in a basket that is among the largest of both. The other baskets
-tell which combinations can be frequent, and only those are then looked up in the largest ones.
+of either parent, so two sets are never combined in a giant basket that is among the largest of both. The other
+baskets tell which combinations can be frequent, and only those are then looked up in the giant ones.
+
+Sets and baskets go by numbers. The sets of one size are numbered from the rarest up, and a set is combined only with
+later ones, so the common items, which are in most baskets, have the fewest partners.
 """
 
 from __future__ import annotations
@@ -18,42 +21,74 @@ from pyspark.sql import functions as F
 
 from ingot.operators.joins import lookup
 from ingot.operators.ranking import top_per_group
-from ingot.runtime import materialize
+from ingot.runtime import materialize, range_count, task_count
+
+_PAIR = ["first", "second"]
+# Up to this many items, forming all of a basket's pairs is cheaper than keeping lists to avoid them.
+_GIANT = 256
+
+
+def _numbered(sets: DataFrame) -> DataFrame:
+    ranked = materialize(sets).orderBy("baskets", "items")
+    return materialize(ranked.withColumn("set", F.monotonically_increasing_id()))
+
 
-_SET, _PAIR = ["prefix", "item"], ["prefix", "first", "item"]
+def _meetings(marked: DataFrame) -> DataFrame:
+    """(first, second, basket) for two sets of one parent in a basket, unless it is among the largest of both."""
+    ordinary = marked.where(F.isnull("position")).select("parent", "basket", F.col("set").alias("other"))
+    met = marked.join(ordinary, ["basket", "parent"]).where("position IS NOT NULL OR other < set")
+    return met.select(F.least("set", "other"), F.greatest("set", "other"), "basket").toDF(*_PAIR, "basket")
 
 
-def _next_size(holdings: DataFrame, min_baskets: int) -> DataFrame:
-    """From (prefix, item, basket) for the frequent sets of one size, the same for the sets of one more item."""
+def _for_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """From (set, value), add the first_value and the second_value of each pair."""
+    for side in _PAIR:
+        pairs = lookup(pairs, values.toDF(side, f"{side}_value"), [side])
+    return pairs
+
+
+def _next_size(
+    sets: DataFrame, holdings: DataFrame, giants: DataFrame, min_baskets: int
+) -> tuple[DataFrame, DataFrame]:
+    """From the frequent sets of one size and their (parent, set, basket), the same for the sets of one more item.
+
+    The holdings leave out a set that is its parent's only one, as nothing combines with it.
+    """
     spared = min_baskets * 9 // 10
-    largest = materialize(top_per_group(holdings, _SET, [F.desc("basket")], spared))
-    marked = lookup(holdings, largest, [*_SET, "basket"])
-    ordinary = marked.where(F.isnull("position")).select("prefix", "basket", F.col("item").alias("other"))
-    met = marked.join(ordinary, ["prefix", "basket"]).where("position IS NOT NULL OR other < item")
-    met = met.select("prefix", F.least("item", "other"), F.greatest("item", "other"), "basket").toDF(*_PAIR, "basket")
+    in_giants = lookup(holdings.drop("parent"), giants, ["basket"], "inner")
+    largest = materialize(top_per_group(in_giants, ["set"], [F.desc("size"), F.desc("basket")], spared).drop("size"))
+    marked = lookup(holdings, largest, ["set", "basket"])
 
-    lists = largest.groupBy(*_SET).agg(F.collect_list("basket").alias("baskets"))
-    hopeful = met.groupBy(*_PAIR).count().where(F.col("count") + spared >= min_baskets)
-    hopeful = lookup(lookup(hopeful, lists.toDF("prefix", "first", "firsts"), ["prefix", "first"]), lists, _SET)
-    in_largest = F.coalesce(F.array_intersect("firsts", "baskets"), F.array())
-    shared = hopeful.select(*_PAIR, "count", in_largest.alias("shared"))
-    frequent = materialize(shared.where(F.col("count") + F.size("shared") >= min_baskets))
+    # Most pairs occur once or twice, so counting them before the shuffle would only fill the memory.
+    tasks = max(task_count(holdings.sparkSession), range_count(holdings))
+    counts = _meetings(marked).repartition(tasks, *_PAIR).groupBy(*_PAIR).count()
+    hopeful = counts.where(F.col("count") + spared >= min_baskets)
+    in_largest = F.coalesce(F.array_intersect("first_value", "second_value"), F.array())
+    listed = _for_both(hopeful, largest.groupBy("set").agg(F.collect_list("basket"))).withColumn("shared", in_largest)
+    counted = listed.select(*_PAIR, "shared", (F.col("count") + F.size("shared")).alias("baskets"))
+    frequent = _for_both(counted.where(F.col("baskets") >= min_baskets), sets.select("set", "items"))
+    items = F.sort_array(F.array_union("first_value", "second_value"))
+    grown = _numbered(frequent.select(*counted.columns, items.alias("items")))
 
-    held = lookup(met, frequent.select(*_PAIR), _PAIR, "semi").union(frequent.select(*_PAIR, F.explode("shared")))
-    return held.select(F.array_append("prefix", F.col("first")).alias("prefix"), "item", "basket")
+    siblings = materialize(lookup(grown, grown.groupBy("first").count().where("count > 1"), ["first"], "semi"))
+    needed = lookup(marked, siblings.select(F.explode(F.array(*_PAIR)).alias("set")).distinct(), ["set"], "semi")
+    held = lookup(_meetings(needed), siblings.select(*_PAIR, "set"), _PAIR, "inner").select("first", "set", "basket")
+    return grown, held.union(siblings.select("first", "set", F.explode("shared"))).toDF("parent", "set", "basket")
 
 
 def frequent_sets(lines: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """(items, baskets, support) for every set of two or more text items in at least `min_baskets` baskets."""
-    contents = materialize(lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-    all_baskets = contents.select("basket").distinct().count()
-    common = lookup(contents, contents.groupBy("item").count().where(F.col("count") >= min_baskets), ["item"], "semi")
-    sized = lookup(common, common.groupBy("basket").count().where("count > 1"), ["basket"], "inner")
-    no_prefix, by_size = F.array().cast("array<string>"), F.struct("count", "basket")
-    holdings = materialize(sized.select(no_prefix.alias("prefix"), "item", by_size.alias("basket")))
-
-    sizes = [materialize(_next_size(holdings, min_baskets))]
-    while not sizes[-1].groupBy("prefix").agg(F.count_distinct("item").alias("sets")).where("sets > 1").isEmpty():
-        sizes.append(materialize(_next_size(sizes[-1], min_baskets)))
-    sets = reduce(DataFrame.union, sizes).groupBy(F.array_append("prefix", F.col("item")).alias("items"))
-    return sets.agg(F.count("*").alias("baskets")).withColumn("support", F.try_divide("baskets", F.lit(all_baskets)))
+    contents = materialize(lines.select(F.col(basket).alias("name"), F.col(item).alias("item")).dropna().distinct())
+    sizes = contents.groupBy("name").agg(F.count("*").alias("size"))
+    baskets = materialize(sizes.withColumn("basket", F.monotonically_increasing_id()))
+    giants = materialize(baskets.where(F.col("size") > _GIANT).drop("name"))
+
+    common = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    sets = _numbered(common.withColumn("items", F.array("item")))
+    held = lookup(contents, sets.select("item", "set"), ["item"], "inner")
+    held = lookup(held, baskets.where("size > 1"), ["name"], "inner")
+    holdings, found = held.select(F.lit(0).cast("bigint").alias("parent"), "set", "basket"), []
+    while not found or not sets.groupBy("first").count().where("count > 1").isEmpty():
+        sets, holdings = _next_size(sets, materialize(holdings), giants, min_baskets)
+        found.append(sets.select("items", "baskets"))
+    return reduce(DataFrame.union, found).withColumn("support", F.try_divide("baskets", F.lit(baskets.count())))

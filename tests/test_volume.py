@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ingot.operators import itemsets
 from ingot.operators.dedup import without_rows
 from ingot.plans.masters import merge_customers
 from ingot.runtime import in_ranges
@@ -73,3 +74,16 @@ def test_merging_customers_shuffles_the_facts_once(spark, warehouse, data, plans
     merged = merge_customers(warehouse.adopt(data), clusters)
     assert bag(merged.select("customer_code", "retired_code")) == {(71, None): 1, (71, 72): 2, (None, None): 1}
     assert shuffles(plans_into("gold/fact_orders")) == ["range"]
+
+
+def test_no_basket_lists_are_kept_for_ordinary_baskets(spark, monkeypatch):
+    top_per_group, lists = itemsets.top_per_group, []
+
+    def record(*arguments):
+        lists.append(top_per_group(*arguments))
+        return lists[-1]
+
+    monkeypatch.setattr(itemsets, "top_per_group", record)
+    lines = spark.createDataFrame([(str(order), item) for order in range(10) for item in "ab"], ["basket", "item"])
+    assert bag(itemsets.frequent_sets(lines, "basket", "item", 10)) == bag([(["a", "b"], 10, 1.0)])
+    assert [rows.count() for rows in lists] == [0]
