@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.operators.dedup import without_rows
 from ingot.operators.joins import lookup
 from ingot.operators.validate import passes
 from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import field_rules, monthly_totals, typed_fields, typed_lines, with_share_of
+from ingot.plans.orders import beside, field_rules, monthly_totals, typed_fields, typed_lines, with_share_of
 from ingot.plans.products import with_product_code
 from ingot.quality.repairs import order_customers, quantity_evidence, with_usual_quantity
 from ingot.runtime import in_parallel, materialize
@@ -32,12 +33,13 @@ def _finish_moves(warehouse: Warehouse, settings: Settings) -> None:
     def leave_review() -> None:
         review = warehouse.table("review.orders")
         lines, cursor = recovered.pending_for(review)
-        review.overwrite(review.read().exceptAll(lines.select(*review.schema.names)), cursor)
+        staying = without_rows(review.read(), lines.select(*review.schema.names), ["origin", "landed_at", "file_name"])
+        review.overwrite(staying, cursor, arranged=True)
 
     def enter_silver() -> None:
         silver = warehouse.table("silver.orders")
         lines, cursor = recovered.pending_for(silver)
-        silver.append(_as_silver(lines, settings), cursor)
+        silver.append(_as_silver(lines, settings), cursor, arranged=True)
         refresh_monthly_orders(warehouse)
 
     in_parallel(warehouse.spark, leave_review, enter_silver)
@@ -61,7 +63,7 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
     _finish_moves(warehouse, settings)
 
     gains = monthly_totals(_as_silver(lines, settings), recovered_lines=F.count("*"))
-    return lookup(gains, before, FACT_GRAIN, null_matches=True).select(
+    return beside(gains, before).select(
         *FACT_GRAIN,
         "recovered_lines",
         F.col("sold_quantity").alias("recovered_quantity"),

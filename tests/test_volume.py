@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ingot.operators import itemsets
 from ingot.operators.dedup import without_rows
+from ingot.plans import queries
 from ingot.plans.masters import merge_customers
 from ingot.runtime import in_ranges
 from tests.comparison import bag, plan_of
@@ -87,3 +88,8 @@ def test_no_basket_lists_are_kept_for_ordinary_baskets(spark, monkeypatch):
     lines = spark.createDataFrame([(str(order), item) for order in range(10) for item in "ab"], ["basket", "item"])
     assert bag(itemsets.frequent_sets(lines, "basket", "item", 10)) == bag([(["a", "b"], 10, 1.0)])
     assert [rows.count() for rows in lists] == [0]
+
+
+def test_repaired_lines_leave_the_review_table_in_one_shuffle(spark, data, plans_into):
+    assert bag(queries.orders_repair_load(spark, data)) == bag([(MARCH, BAR, 71, 10, 1, 5)])
+    assert shuffles(plans_into("review/orders")) == ["range"]
