@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ingot.operators import itemsets
 from ingot.operators.dedup import without_rows
 from ingot.plans import queries
+from ingot.plans.history import follow_silver
 from ingot.plans.masters import merge_customers
 from ingot.runtime import in_ranges
 from tests.comparison import bag, plan_of
@@ -93,3 +94,11 @@ def test_no_basket_lists_are_kept_for_ordinary_baskets(spark, monkeypatch):
 def test_repaired_lines_leave_the_review_table_in_one_shuffle(spark, data, plans_into):
     assert bag(queries.orders_repair_load(spark, data)) == bag([(MARCH, BAR, 71, 10, 1, 5)])
     assert shuffles(plans_into("review/orders")) == ["range"]
+
+
+def test_totals_reach_the_facts_without_being_hashed_by_product_code(spark, warehouse, data, plans_into):
+    queries.orders_silver(spark, data, warehouse.adopt(data).location)
+    follow_silver(warehouse)
+    assert bag(warehouse.read("gold.fact_orders")) == bag([*FACTS, (MARCH, BAR, 71, 5)])
+    assert shuffles(plans_into("control/fact_bookings"), "product_code") == ["range"]
+    assert shuffles(plans_into("gold/fact_orders")) == []
