@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from pathlib import Path
 from threading import Lock
 
 import pytest
@@ -54,6 +55,13 @@ def shuffles(plan: str, key: str = "") -> list[str]:
     return re.findall(rf"Arguments: (hash|range)partitioning\(.*{key}", plan)
 
 
+def test_a_file_spells_each_of_many_product_codes_out_once(spark, warehouse):
+    code = F.sha2(F.pmod(F.xxhash64("id"), 20_000).cast("string"), 256).alias("product_code")
+    rows = spark.range(200_000, numPartitions=1).select(code, F.lit(1).cast("bigint").alias("price_inr"))
+    warehouse.store("gold.acquired_prices", rows.withColumn("year", F.lit(2024)))
+    assert sum(path.stat().st_size for path in Path(warehouse.location).rglob("*.parquet")) < 20_000 * 64
+
+
 def test_a_larger_input_is_cut_into_more_ranges(spark, tmp_path, configure):
     configure({"spark.ingot.rangeBytes": "8000"})
 
