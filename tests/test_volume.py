@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ingot.operators import itemsets
 from ingot.operators.dedup import without_rows
 from ingot.plans import queries
-from ingot.plans.history import follow_silver
+from ingot.plans.history import clean_history, follow_silver
+from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.runtime import in_ranges
+from ingot.settings import DEFAULTS
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
 from tests.samples import write_datasets
@@ -110,3 +112,10 @@ def test_totals_reach_the_facts_without_being_hashed_by_product_code(spark, ware
     assert bag(warehouse.read("gold.fact_orders")) == bag([*FACTS, (MARCH, BAR, 71, 5)])
     assert shuffles(plans_into("control/fact_bookings"), "product_code") == ["range"]
     assert shuffles(plans_into("gold/fact_orders")) == []
+
+
+def test_judged_lines_are_staged_without_their_product_code(spark, warehouse, data, plans_into):
+    layers = Layers(spark, data)
+    clean_history(warehouse, layers["raw_orders"], layers.product_codes(), DEFAULTS)
+    assert bag(warehouse.read("silver.orders").select("product_code", "order_qty")) == bag([(BAR, 5)])
+    assert "reject_reasons" in plans_into("/staged-") and "sha2" not in plans_into("/staged-")
