@@ -119,3 +119,8 @@ def test_judged_lines_are_staged_without_their_product_code(spark, warehouse, da
     clean_history(warehouse, layers["raw_orders"], layers.product_codes(), DEFAULTS)
     assert bag(warehouse.read("silver.orders").select("product_code", "order_qty")) == bag([(BAR, 5)])
     assert "reject_reasons" in plans_into("/staged-") and "sha2" not in plans_into("/staged-")
+
+
+def test_replayed_lines_enter_silver_without_a_shuffle(spark, data, plans_into):
+    assert bag(queries.quarantine_replay(spark, data)) == bag([(MARCH, BAR, 71, 1, 3, 5, 8)])
+    assert shuffles(plans_into("silver/orders"), "origin") == []
