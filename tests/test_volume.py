@@ -17,7 +17,9 @@ from ingot.plans import queries
 from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
+from ingot.plans.orders import with_share_of
 from ingot.runtime import in_ranges
+from ingot.schemas import DATASETS
 from ingot.settings import DEFAULTS
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
@@ -124,3 +126,12 @@ def test_judged_lines_are_staged_without_their_product_code(spark, warehouse, da
 def test_replayed_lines_enter_silver_without_a_shuffle(spark, data, plans_into):
     assert bag(queries.quarantine_replay(spark, data)) == bag([(MARCH, BAR, 71, 1, 3, 5, 8)])
     assert shuffles(plans_into("silver/orders"), "origin") == []
+
+
+def test_shares_are_set_beside_the_totals_without_a_join(spark):
+    totals = spark.createDataFrame([(None, BAR, 71, 9), (MARCH, BAR, 71, 4)], DATASETS["fact_orders"])
+    columns = "order_placement_date date, product_id string, customer_id bigint, order_qty bigint"
+    lines = spark.createDataFrame([(None, "10000001", 71, 2), (MARCH, "10000001", 72, 3)], columns)
+    shared = with_share_of(totals, lines, "withdrawn")
+    assert "Join" not in plan_of(shared)
+    assert bag(shared) == bag([(None, BAR, 71, 9, 1, 2), (MARCH, BAR, 71, 4, 0, 0)])
