@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ingot.operators import itemsets
 from ingot.operators.dedup import without_rows
 from ingot.plans import queries
+from ingot.plans.dashboard import refresh_dashboard_table
 from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
@@ -135,3 +136,11 @@ def test_shares_are_set_beside_the_totals_without_a_join(spark):
     shared = with_share_of(totals, lines, "withdrawn")
     assert "Join" not in plan_of(shared)
     assert bag(shared) == bag([(None, BAR, 71, 9, 1, 2), (MARCH, BAR, 71, 4, 0, 0)])
+
+
+def test_dashboard_rows_meet_products_and_prices_in_one_join(spark, warehouse, data, plans_into):
+    prices = spark.createDataFrame([("NET", 30, 2024), ("NET", 40, 2025), (BAR, 7, 2025)], DATASETS["dim_gross_price"])
+    warehouse.adopt(data).store("gold.dim_gross_price", prices)
+    refresh_dashboard_table(warehouse)
+    assert bag(warehouse.read("gold.dashboard_rows").select("total_amount_inr")) == {(60,): 2, (None,): 2}
+    assert len(re.findall("Left keys .*product_code", plans_into("gold/dashboard_rows"))) == 1
