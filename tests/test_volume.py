@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ingot.operators import itemsets
+from ingot.operators import itemsets, merge
 from ingot.operators.dedup import without_rows
 from ingot.plans import queries
 from ingot.plans.dashboard import refresh_dashboard_table
@@ -20,8 +20,9 @@ from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.plans.orders import with_share_of
 from ingot.runtime import in_ranges
-from ingot.schemas import DATASETS
+from ingot.schemas import DATASETS, FACT_GRAIN
 from ingot.settings import DEFAULTS
+from ingot.sources.tables import Cursor
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
 from tests.samples import write_datasets
@@ -144,3 +145,10 @@ def test_dashboard_rows_meet_products_and_prices_in_one_join(spark, warehouse, d
     refresh_dashboard_table(warehouse)
     assert bag(warehouse.read("gold.dashboard_rows").select("total_amount_inr")) == {(60,): 2, (None,): 2}
     assert len(re.findall("Left keys .*product_code", plans_into("gold/dashboard_rows"))) == 1
+
+
+def test_adding_to_stored_totals_takes_one_shuffle(spark, warehouse, data, plans_into):
+    facts = warehouse.adopt(data).table("gold.fact_orders")
+    merge.accumulate(facts, spark.createDataFrame(FACTS[:1], facts.schema), FACT_GRAIN, Cursor("feed", 1))
+    assert bag(facts.read()) == bag([(MARCH, BAR, 71, 2), (MARCH, "NET", 72, 4), FACTS[-1]])
+    assert shuffles(plans_into("gold/fact_orders")) == ["range"]
