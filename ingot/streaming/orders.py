@@ -61,7 +61,11 @@ def keep_latest_lines(
     bucket = F.pmod(F.hash(F.trim("order_id")), F.lit(settings.order_buckets))
 
     def write(batch: DataFrame, cursor: Cursor) -> None:
-        with staged(warehouse.spark, judged_orders(batch, products, settings).withColumn("bucket", bucket)) as judged:
+        # A micro-batch tells its size only once it is stored, and the shuffles are cut to that size.
+        with (
+            staged(warehouse.spark, batch) as lines,
+            staged(warehouse.spark, judged_orders(lines, products, settings).withColumn("bucket", bucket)) as judged,
+        ):
             insert_missing(review, refused_lines(judged), cursor)
             arriving = accepted_lines(judged, settings).select(*silver.schema.names)
             keep_greatest(silver, arriving, ["bucket", *ORDER_KEY], PRECEDENCE, cursor)

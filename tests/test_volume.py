@@ -23,6 +23,7 @@ from ingot.runtime import in_ranges
 from ingot.schemas import DATASETS, FACT_GRAIN
 from ingot.settings import DEFAULTS
 from ingot.sources.tables import Cursor
+from ingot.streaming.queries import stream_silver_upsert
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
 from tests.samples import write_datasets
@@ -152,3 +153,8 @@ def test_adding_to_stored_totals_takes_one_shuffle(spark, warehouse, data, plans
     merge.accumulate(facts, spark.createDataFrame(FACTS[:1], facts.schema), FACT_GRAIN, Cursor("feed", 1))
     assert bag(facts.read()) == bag([(MARCH, BAR, 71, 2), (MARCH, "NET", 72, 4), FACTS[-1]])
     assert shuffles(plans_into("gold/fact_orders")) == ["range"]
+
+
+def test_a_streamed_batch_takes_one_shuffle_into_each_table(spark, data, plans_into):
+    assert bag(stream_silver_upsert(spark, data).select("order_id", "order_qty")) == bag([("A00000000001", 5)])
+    assert shuffles(plans_into("/latest_orders"), "bucket") == ["range", "range"]
