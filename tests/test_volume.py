@@ -158,3 +158,8 @@ def test_adding_to_stored_totals_takes_one_shuffle(spark, warehouse, data, plans
 def test_a_streamed_batch_takes_one_shuffle_into_each_table(spark, data, plans_into):
     assert bag(stream_silver_upsert(spark, data).select("order_id", "order_qty")) == bag([("A00000000001", 5)])
     assert shuffles(plans_into("/latest_orders"), "bucket") == ["range", "range"]
+
+
+def test_an_upsert_is_written_in_one_shuffle(spark, data, plans_into):
+    assert bag(queries.fact_upsert_by_grain(spark, data)) == bag([(MARCH, BAR, 71, 5), *FACTS[1:]])
+    assert shuffles(plans_into("gold/fact_orders")) == ["range"]
