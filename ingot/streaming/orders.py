@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,7 @@ from ingot.plans.orders import (
     typed_lines,
 )
 from ingot.runtime import staged
-from ingot.schemas import FACT_GRAIN, ORDER_FIELDS, ORDER_KEY
+from ingot.schemas import FACT_GRAIN, ORDER_FIELDS, ORDER_KEY, ORDER_VALUES
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
@@ -27,22 +30,24 @@ from ingot.streaming.runner import start_stream
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. It needs the output mode 'update'.
+    """Each distinct row of a stream, in the batch that first brings it.
 
-    On a stream, `dropDuplicates` sends every copy of a row to one task, while an aggregation folds the copies
-    before its shuffle. A row is new if the first and the last batch that brought it are the same; a batch
-    keeps its timestamp when it is delivered again.
+    On a stream, `dropDuplicates` sends every copy of a row to one task. So the copies within each Arrow batch are
+    folded first, which takes a fixed amount of memory.
     """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema).dropDuplicates()
 
 
 def drop_resent_lines(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each line when its five trimmed fields are first seen, whichever file brings it."""
     table = warehouse.table("bronze.first_seen_orders")
     first_seen = first_copies(raw.select(*(F.trim(name).alias(name) for name in ORDER_FIELDS)))
-    return start_stream(warehouse, first_seen, table, table.append, interval, output_mode="update")
+    return start_stream(warehouse, first_seen, table, table.append, interval)
 
 
 def keep_latest_lines(
@@ -88,12 +93,12 @@ def keep_monthly_totals(
     gold = warehouse.table("gold.live_monthly_orders")
 
     def write(batch: DataFrame, cursor: Cursor) -> None:
-        with staged(warehouse.spark, monthly_totals(typed_lines(batch, settings))) as sums:
-            known = lookup(sums, products.select("product_code"), ["product_code"], "semi")
-            accumulate(gold, known, FACT_GRAIN, cursor)
+        with staged(warehouse.spark, typed_lines(batch, settings).select("product_id", *ORDER_VALUES)) as lines:
+            known = lookup(lines, products.select("product_id"), ["product_id"], "semi")
+            accumulate(gold, monthly_totals(known), FACT_GRAIN, cursor)
 
     unseen = first_copies(raw.where(passes(field_rules(settings))))
-    return start_stream(warehouse, unseen, gold, write, interval, output_mode="update")
+    return start_stream(warehouse, unseen, gold, write, interval)
 
 
 def monitor_quality(

@@ -22,7 +22,9 @@ from ingot.plans.orders import with_share_of
 from ingot.runtime import in_ranges
 from ingot.schemas import DATASETS, FACT_GRAIN
 from ingot.settings import DEFAULTS
+from ingot.sources.datasets import stream_dataset
 from ingot.sources.tables import Cursor
+from ingot.streaming.orders import first_copies
 from ingot.streaming.queries import stream_silver_upsert
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
@@ -163,3 +165,7 @@ def test_a_streamed_batch_takes_one_shuffle_into_each_table(spark, data, plans_i
 def test_an_upsert_is_written_in_one_shuffle(spark, data, plans_into):
     assert bag(queries.fact_upsert_by_grain(spark, data)) == bag([(MARCH, BAR, 71, 5), *FACTS[1:]])
     assert shuffles(plans_into("gold/fact_orders")) == ["range"]
+
+
+def test_a_stream_drops_copies_without_holding_its_batch_in_memory(spark, data):
+    assert "Aggregate" not in plan_of(first_copies(stream_dataset(spark, data, "raw_orders")))
