@@ -169,3 +169,8 @@ def test_an_upsert_is_written_in_one_shuffle(spark, data, plans_into):
 
 def test_a_stream_drops_copies_without_holding_its_batch_in_memory(spark, data):
     assert "Aggregate" not in plan_of(first_copies(stream_dataset(spark, data, "raw_orders")))
+
+
+def test_a_large_history_is_cleaned_in_ranges_of_its_files(spark, data, plans_into):
+    assert bag(queries.orders_silver(spark, data).select("order_id", "order_qty")) == bag([("A00000000001", 5)])
+    assert shuffles(plans_into("silver/orders"), "order_id") == ["range"]
