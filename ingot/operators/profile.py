@@ -27,33 +27,32 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The rows are scanned once into counts per distinct value. The deviation is then taken around the
     finished mean, because sums of squares lose all precision on long ids that lie close together.
     """
-    # A null that occurs zero times keeps each column in the result when there are no rows.
-    placeholders = rows.sparkSession.range(1).select(
-        F.explode(F.array(*map(F.lit, columns))), F.lit(None).cast("string"), F.lit(0)
-    )
-    text, count, number = F.trim("value"), F.col("count"), F.col("number")
-    counts = _cells(rows, columns).groupBy("column_name", "value").count().union(placeholders)
+    text, count = F.trim("value"), F.col("count")
+    counts = _cells(rows, columns).groupBy("column_name", "value").count()
     values = materialize(
         counts.withColumn("number", F.when(matches(text, DECIMAL_PATTERN), text.try_cast("double")))
     )
-
-    numeric_values = total(F.when(number.isNotNull(), count))
-    means = values.groupBy("column_name").agg(F.try_divide(F.sum(number * count), numeric_values).alias("mean"))
-    squares = F.sum(F.pow(number - F.col("mean"), 2) * count)
-    return (
-        lookup(values, means, ["column_name"])
-        .groupBy("column_name")
-        .agg(
-            total(F.when(F.isnotnull("value"), count)).alias("filled"),
-            total(F.when(F.isnull("value"), count)).alias("null_count"),
-            F.count("value").alias("distinct_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+    numbers = values.where(F.isnotnull("number")).groupBy("column_name")
+    means = dict(numbers.agg(F.sum(F.col("number") * count) / F.sum(count)).collect())
+
+    def statistics(name: str) -> Column:
+        own, mean = F.col("column_name") == name, F.lit(means.get(name)).cast("double")
+        value, number = F.when(own, F.col("value")), F.when(own, F.col("number"))
+        numeric_values = total(F.when(number.isNotNull(), count))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            total(F.when(value.isNotNull(), count)).alias("filled"),
+            total(F.when(own & value.isNull(), count)).alias("null_count"),
+            F.count(value).alias("distinct_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
             numeric_values.alias("numeric_values"),
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, numeric_values - 1)).alias("stddev"),
+            mean.alias("mean"),
+            F.sqrt(F.try_divide(F.sum(F.pow(number - mean, 2) * count), numeric_values - 1)).alias("stddev"),
         )
-    )
+
+    # To find extremes of text per group, Spark sorts all values. Without groups, it only streams through them.
+    return values.agg(F.array(*map(statistics, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def _type_name(fits: str) -> Column:

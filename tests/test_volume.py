@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ingot.operators import itemsets, merge
 from ingot.operators.dedup import without_rows
+from ingot.operators.profile import profile_columns
 from ingot.plans import queries
 from ingot.plans.dashboard import refresh_dashboard_table
 from ingot.plans.history import clean_history, follow_silver
@@ -174,3 +175,9 @@ def test_a_stream_drops_copies_without_holding_its_batch_in_memory(spark, data):
 def test_a_large_history_is_cleaned_in_ranges_of_its_files(spark, data, plans_into):
     assert bag(queries.orders_silver(spark, data).select("order_id", "order_qty")) == bag([("A00000000001", 5)])
     assert shuffles(plans_into("silver/orders"), "order_id") == ["range"]
+
+
+def test_a_profile_neither_sorts_nor_joins_the_values_of_a_column(spark, data):
+    profile = profile_columns(Layers(spark, data)["raw_orders"].distinct(), ["order_qty"])
+    assert not re.search(r"\bSort\b|Join", plan_of(profile))
+    assert tuple(profile.first()) == ("order_qty", 2, 1, 2, "3", "5", 2, 4.0, pytest.approx(2**0.5))
