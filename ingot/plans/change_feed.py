@@ -16,8 +16,8 @@ from ingot.functions.dates import month_start
 from ingot.operators.changes import adds_row, version_changes
 from ingot.operators.joins import lookup
 from ingot.operators.merge import accumulate
-from ingot.plans.orders import latest_lines, monthly_totals
-from ingot.runtime import staged
+from ingot.plans.orders import PRECEDENCE, latest_lines, monthly_totals
+from ingot.runtime import in_ranges, staged
 from ingot.schemas import FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.sources.tables import Cursor
 from ingot.sources.warehouse import Warehouse
@@ -27,7 +27,9 @@ _CHANGE = ("version", "change_type", *ORDER_KEY, *ORDER_VALUES)
 
 def line_versions(lines: DataFrame) -> DataFrame:
     """For each order and product, the line that stands after each load that brought one."""
-    standing = latest_lines(lines, per=[month_start("landed_at").alias("version")])
+    # One shuffle serves both the choice within each version and the comparison between versions.
+    keyed = in_ranges(lines.select(*ORDER_KEY, *PRECEDENCE), *ORDER_KEY).distinct()
+    standing = latest_lines(keyed, per=[month_start("landed_at").alias("version")])
     return standing.select("version", *ORDER_KEY, *ORDER_VALUES)
 
 

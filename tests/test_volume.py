@@ -181,3 +181,8 @@ def test_a_profile_neither_sorts_nor_joins_the_values_of_a_column(spark, data):
     profile = profile_columns(Layers(spark, data)["raw_orders"].distinct(), ["order_qty"])
     assert not re.search(r"\bSort\b|Join", plan_of(profile))
     assert tuple(profile.first()) == ("order_qty", 2, 1, 2, "3", "5", 2, 4.0, pytest.approx(2**0.5))
+
+
+def test_the_change_feed_shuffles_the_lines_by_their_key_once(spark, data, plans_into):
+    assert bag(queries.gold_from_change_feed(spark, data)) == bag([(MARCH, BAR, 71, 5, 1)])
+    assert shuffles(plans_into("silver/order_changes"), "order_id") == ["range"]
