@@ -54,7 +54,9 @@ def orders_silver(spark: SparkSession, data_dir: str, location: str | None = Non
 def orders_monthly_gold(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The order history as monthly totals in the parent's fact format."""
     totals = monthly_totals(Layers(spark, data_dir).orders(), new_lines=F.lit(0).cast("bigint"))
-    return Warehouse(spark, location).store("gold.monthly_orders", totals).select(*FACT_FIELDS)
+    gold = Warehouse(spark, location).table("gold.monthly_orders")
+    gold.overwrite(totals, arranged=True)
+    return gold.read().select(*FACT_FIELDS)
 
 
 def orders_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,3 +186,8 @@ def test_a_profile_neither_sorts_nor_joins_the_values_of_a_column(spark, data):
 def test_the_change_feed_shuffles_the_lines_by_their_key_once(spark, data, plans_into):
     assert bag(queries.gold_from_change_feed(spark, data)) == bag([(MARCH, BAR, 71, 5, 1)])
     assert shuffles(plans_into("silver/order_changes"), "order_id") == ["range"]
+
+
+def test_monthly_totals_are_stored_straight_from_their_grouping(spark, data, plans_into):
+    assert bag(queries.orders_monthly_gold(spark, data)) == bag([(MARCH, BAR, 71, 5)])
+    assert shuffles(plans_into("gold/monthly_orders"), r"\bdate#") == ["range"]
