@@ -16,7 +16,7 @@ from ingot.plans.change_feed import line_versions
 from ingot.plans.orders import PRECEDENCE, field_rules, latest_lines, line_rules, typed_fields, typed_lines
 from ingot.plans.products import with_product_code
 from ingot.plans.star import Star
-from ingot.runtime import materialize
+from ingot.runtime import in_ranges, materialize
 from ingot.schemas import FACT_GRAIN, ORDER_KEY
 from ingot.settings import DEFAULTS, Settings
 
@@ -223,18 +223,25 @@ def merge_outcomes(totals: DataFrame, facts: DataFrame) -> DataFrame:
     A total is 'new' to its month, product and customer, is 'present' already, or is a 'rival' of other
     quantities, beside which it would be added. stored_units sums the facts that those totals meet.
     """
-    quantities = facts.groupBy(*FACT_GRAIN, F.col("sold_quantity").alias("stored")).count()
+    offered, quantity = F.col("offered"), F.col("sold_quantity")
+    both = totals.withColumn("offered", F.lit(True)).unionByName(facts.withColumn("offered", F.lit(False)), True)
     outcome = (
-        F.when(F.bool_or(F.col("stored") == F.col("sold_quantity")), "present")
-        .when(F.count("count") > 0, "rival")
+        F.when(F.bool_or(offered & (F.col("count") > 0) & quantity.isNotNull()), "present")
+        .when(F.sum("count") > 0, "rival")
         .otherwise("new")
     )
-    # The facts are the side that may be skewed, so it is they that look the totals up.
-    met = lookup(quantities, totals, FACT_GRAIN, "inner", null_matches=True)
     return (
-        totals.unionByName(met, allowMissingColumns=True)
+        in_ranges(both, *FACT_GRAIN)
         .groupBy(*FACT_GRAIN, "sold_quantity")
-        .agg(outcome.alias("outcome"), F.sum(F.col("stored") * F.col("count")).alias("stored"))
+        .agg(F.bool_or(offered).alias("offered"), F.count_if(~offered).alias("count"))
+        .groupBy(*FACT_GRAIN)
+        .agg(
+            outcome.alias("outcome"),
+            F.bool_or(offered).alias("offered"),
+            F.max(F.when(offered, quantity)).alias("sold_quantity"),
+            F.sum(quantity * F.col("count")).alias("stored"),
+        )
+        .where("offered")
         .groupBy("date", "outcome")
         .agg(F.count("*").alias("totals"), F.sum("sold_quantity").alias("units"), total("stored").alias("stored_units"))
     )

@@ -20,6 +20,7 @@ from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.plans.orders import with_share_of
+from ingot.quality.audits import merge_outcomes
 from ingot.runtime import in_ranges
 from ingot.schemas import DATASETS, FACT_GRAIN
 from ingot.settings import DEFAULTS
@@ -191,3 +192,12 @@ def test_the_change_feed_shuffles_the_lines_by_their_key_once(spark, data, plans
 def test_monthly_totals_are_stored_straight_from_their_grouping(spark, data, plans_into):
     assert bag(queries.orders_monthly_gold(spark, data)) == bag([(MARCH, BAR, 71, 5)])
     assert shuffles(plans_into("gold/monthly_orders"), r"\bdate#") == ["range"]
+
+
+def test_a_merge_is_previewed_in_one_shuffle_by_product(spark, data):
+    offered = [(MARCH, BAR, 71, 1), (MARCH, "NET", 72, 3), (MARCH, BAR, 72, 6), (None, None, None, None)]
+    facts = Layers(spark, data)["fact_orders"]
+    outcomes = merge_outcomes(spark.createDataFrame(offered, facts.schema), facts)
+    assert shuffles(plan_of(outcomes), "product_code") == ["range"]
+    in_march = [(MARCH, "present", 1, 1, 1), (MARCH, "rival", 1, 3, 4), (MARCH, "new", 1, 6, 0)]
+    assert bag(outcomes) == bag([*in_march, (None, "rival", 1, None, 0)])
