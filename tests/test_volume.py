@@ -21,6 +21,7 @@ from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.plans.orders import with_share_of
 from ingot.quality.audits import merge_outcomes
+from ingot.reports.queries import approx_quantity_percentiles
 from ingot.runtime import in_ranges
 from ingot.schemas import DATASETS, FACT_GRAIN
 from ingot.settings import DEFAULTS
@@ -201,3 +202,9 @@ def test_a_merge_is_previewed_in_one_shuffle_by_product(spark, data):
     assert shuffles(plan_of(outcomes), "product_code") == ["range"]
     in_march = [(MARCH, "present", 1, 1, 1), (MARCH, "rival", 1, 3, 4), (MARCH, "new", 1, 6, 0)]
     assert bag(outcomes) == bag([*in_march, (None, "rival", 1, None, 0)])
+
+
+def test_percentiles_of_a_large_history_drop_its_repeats_in_ranges(spark, data):
+    percentiles = approx_quantity_percentiles(spark, data)
+    assert shuffles(plan_of(percentiles), "order_id") == ["range"]
+    assert bag(percentiles) == bag([(None, 1, 5, 5, 5)])
