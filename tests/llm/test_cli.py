@@ -53,7 +53,8 @@ def test_filters_write_the_rows_that_meet_the_condition(run, store, docs):
 
 def test_rewritten_texts_can_take_the_place_of_the_originals(run, docs):
     assert run("repeats", docs, "--select", "doc_id", "kept_text AS text") == list(enumerate([ARTICLE, "", *TEXTS[2:]]))
-    assert run("sanitise", docs, "--select", "doc_id", "sanitised_text AS text")[3] == (3, "Write to [EMAIL] today")
+    masked = "[REMOVED] [REMOVED] [EMAIL] [REMOVED]"
+    assert run("sanitise", docs, "--select", "doc_id", "sanitised_text AS text")[3] == (3, masked)
 
 
 def test_pages_and_conversations(run, store):
