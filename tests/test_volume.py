@@ -12,10 +12,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ingot.operators import itemsets, merge
+from ingot.operators.bitmaps import split_by_match
 from ingot.operators.dedup import without_rows
 from ingot.operators.profile import profile_columns
 from ingot.plans import queries
-from ingot.plans.dashboard import refresh_dashboard_table
+from ingot.plans.dashboard import dashboard_totals, publish_dashboard, refresh_dashboard_table
 from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
@@ -23,7 +24,7 @@ from ingot.plans.orders import with_share_of
 from ingot.quality.audits import merge_outcomes
 from ingot.reports.queries import approx_quantity_percentiles
 from ingot.runtime import in_ranges
-from ingot.schemas import DATASETS, FACT_GRAIN
+from ingot.schemas import DATASETS, FACT_GRAIN, LANDING
 from ingot.settings import DEFAULTS
 from ingot.sources.datasets import stream_dataset
 from ingot.sources.tables import Cursor
@@ -34,6 +35,7 @@ from tests.exports import BAR
 from tests.samples import write_datasets
 
 MARCH = date(2024, 3, 1)
+SHOPS = range(200)
 FACTS = [(MARCH, BAR, 71, 1), (MARCH, "NET", 72, 2), (MARCH, "NET", 72, 2), (None, None, None, None)]
 
 
@@ -62,6 +64,38 @@ def plans_into(monkeypatch):
     return lambda part: "".join(plan for path, plan in writes if part in path)
 
 
+@pytest.fixture
+def many_shops(tmp_path, configure) -> str:
+    """A line each of 200 shops and one with too long an order id, planned like an input too large to broadcast."""
+    configure({"spark.ingot.rangeBytes": "400", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders = [*((f"A{shop:011d}", shop) for shop in SHOPS), ("AX00000000001", 0)]
+    delivery = ("depot.csv", 9, datetime(2024, 3, 5))
+    lines = [(order, "2024-03-04", str(shop), "10000001", "5", *delivery) for order, shop in orders]
+    facts = [(MARCH, "NET", shop, 1) for shop in SHOPS]
+    tables = {"raw_orders": lines, "raw_products": [("Bar", "10000001", None)], "fact_orders": facts}
+    return write_datasets(tmp_path / "shops", tables)
+
+
+@pytest.fixture
+def ranged(spark, monkeypatch) -> list:
+    """The columns and the row count of each frame that has been shuffled into ranges so far."""
+    kind, frames = type(spark.range(0)), []
+    repartition = kind.repartitionByRange
+
+    def record(rows, *arguments):
+        frames.append((rows.columns, rows.count()))
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(kind, "repartitionByRange", record)
+    return frames
+
+
+def land_again(warehouse, shop: int) -> None:
+    """Append a shop's silver lines once more, as if they had just landed."""
+    silver = warehouse.table("silver.orders")
+    silver.append(silver.read().where(F.col("customer_id") == shop).withColumn("origin", F.lit(LANDING)))
+
+
 def shuffles(plan: str, key: str = "") -> list[str]:
     """'hash' or 'range' for each shuffle of the plan, or for each that has `key` among its keys."""
     return re.findall(rf"Arguments: (hash|range)partitioning\(.*{key}", plan)
@@ -208,3 +242,36 @@ def test_percentiles_of_a_large_history_drop_its_repeats_in_ranges(spark, data):
     percentiles = approx_quantity_percentiles(spark, data)
     assert shuffles(plan_of(percentiles), "order_id") == ["range"]
     assert bag(percentiles) == bag([(None, 1, 5, 5, 5)])
+
+
+def test_dashboard_totals_carry_no_product_code_through_the_shuffle_by_customer(warehouse, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    totals = dashboard_totals(publish_dashboard(warehouse.adopt(data)))
+    carried = re.findall(r"Input .*sold_quantity.*(?=\nArguments: hashpartitioning\(customer_code)", plan_of(totals))
+    assert len(carried) == 1 and "product_code" not in carried[0]
+    assert bag(totals) == bag([(None, None, None, 4, 5, 0)])
+
+
+def test_a_split_keeps_every_row_and_finds_null_keys_and_narrower_numbers(spark, data, configure):
+    configure({"spark.ingot.rangeBytes": "100"})
+    others = spark.createDataFrame([(None, None), (BAR, 71), (BAR, 71)], "product_code string, customer_code int")
+    candidates, rest = split_by_match(Layers(spark, data)["fact_orders"], others, others.columns)
+    assert (bag(candidates), bag(rest)) == (bag([FACTS[0], FACTS[3]]), bag(FACTS[1:3]))
+
+
+def test_only_the_repeated_lines_of_a_history_are_shuffled_whole(spark, warehouse, data, ranged):
+    layers = Layers(spark, data)
+    clean_history(warehouse, layers["raw_orders"], layers.product_codes(), DEFAULTS)
+    assert [count for columns, count in ranged if "order_id" in columns] == [2]
+    assert bag(warehouse.read("silver.orders").select("order_id")) == bag([("A00000000001",)])
+    assert bag(warehouse.read("review.orders").select("order_id")) == bag([("AX00000000002",), ("A00000000003",)])
+
+
+def test_different_lines_with_the_same_hash_both_stay(spark, tmp_path, warehouse, configure):
+    configure({"spark.ingot.rangeBytes": "400"})
+    delivery = ("depot.csv", 9, datetime(2024, 3, 5))
+    lines = [("7", None, None, None, None, *delivery), (None, "7", None, None, None, *delivery)]
+    layers = Layers(spark, write_datasets(tmp_path / "data", {"raw_orders": lines}))
+    assert layers["raw_orders"].select(F.xxhash64("*")).distinct().count() == 1
+    clean_history(warehouse, layers["raw_orders"], layers.product_codes(), DEFAULTS)
+    assert bag(warehouse.read("review.orders").drop("origin", "reject_reasons")) == bag(lines)
