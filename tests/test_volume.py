@@ -275,3 +275,14 @@ def test_different_lines_with_the_same_hash_both_stay(spark, tmp_path, warehouse
     assert layers["raw_orders"].select(F.xxhash64("*")).distinct().count() == 1
     clean_history(warehouse, layers["raw_orders"], layers.product_codes(), DEFAULTS)
     assert bag(warehouse.read("review.orders").drop("origin", "reject_reasons")) == bag(lines)
+
+
+def test_booking_a_late_line_shuffles_only_the_rows_that_may_equal_its_total(spark, warehouse, many_shops, ranged):
+    queries.orders_silver(spark, many_shops, warehouse.adopt(many_shops).location)
+    follow_silver(warehouse)
+    facts = bag(warehouse.read("gold.fact_orders"))
+    land_again(warehouse, 7)
+    ranged.clear()
+    follow_silver(warehouse)
+    assert [count for columns, count in ranged if "stored" in columns] == [3]
+    assert bag(warehouse.read("gold.fact_orders")) == facts and len(facts) == 400
