@@ -18,6 +18,9 @@ from ingot.runtime import in_ranges, staged
 from ingot.schemas import FACT_FIELDS, LANDING
 from ingot.sources.warehouse import Warehouse
 
+# A total's product code is a surrogate key, so a fact with a code of another length never equals one.
+_CODE_LENGTH = 64
+
 
 def _with_batch(lines: DataFrame) -> DataFrame:
     """A line's batch is the day on which it landed, or null in the history."""
@@ -54,6 +57,20 @@ def _entries(offers: DataFrame, journal: DataFrame, facts: DataFrame) -> DataFra
     return totals.agg(change.alias("offers"), fact_rows.alias("fact_rows")).where("offers != 0")
 
 
+def _history_entries(totals: DataFrame, journal: DataFrame, facts: DataFrame) -> DataFrame:
+    """The entries that put the history's `totals` in the place of all earlier offers.
+
+    Each total is offered once, so one that equals no fact and no entry adds its row without being shuffled.
+    """
+    offers, taken = totals.selectExpr(*FACT_FIELDS, "1 AS offers"), journal.select(*FACT_FIELDS).union(facts)
+    contested, new = split_by_match(offers, taken, FACT_FIELDS)
+    return _entries(contested.union(_revoked(journal)), journal, facts).union(new.withColumn("fact_rows", F.lit(1)))
+
+
+def _revoked(journal: DataFrame) -> DataFrame:
+    return journal.select(*FACT_FIELDS, -F.col("offers"))
+
+
 def _post(warehouse: Warehouse) -> None:
     """Carry the journal's new entries out. A row that has been folded into another is taken back by its negative."""
     facts = warehouse.table("gold.fact_orders")
@@ -71,20 +88,25 @@ def _post(warehouse: Warehouse) -> None:
     facts.overwrite(stored.exceptAll(withdrawn).union(reversals).union(added), cursor, months)
 
 
-def book_monthly_totals(warehouse: Warehouse) -> None:
-    """Bring the fact table up to date with the silver orders, totalling only the batches that have changed."""
+def book_monthly_totals(warehouse: Warehouse, history_totals: DataFrame | None = None) -> None:
+    """Bring the fact table up to date with the silver orders, totalling only the batches that have changed.
+
+    Where silver holds nothing but the history, its `history_totals` spare totalling it again.
+    """
     silver, journal, facts = map(warehouse.table, ("silver.orders", "control.fact_bookings", "gold.fact_orders"))
     _post(warehouse)
     fresh, cursor = silver.pending_for(journal)
     lines, booked = _with_batch(silver.read()), journal.read()
-    if journal.position(silver.name) < silver.last_overwrite:
-        offers = _offers(lines).union(booked.select(*FACT_FIELDS, -F.col("offers")))
-        journal.append(_entries(offers, booked, facts.read()), cursor)
+    rivals = facts.read().where(F.length("product_code") == _CODE_LENGTH)
+    if history_totals is not None:
+        journal.append(_history_entries(history_totals, booked, rivals), cursor)
+    elif journal.position(silver.name) < silver.last_overwrite:
+        journal.append(_entries(_offers(lines).union(_revoked(booked)), booked, rivals), cursor)
     elif not journal.includes(cursor):
         changes = _offers(lines) if journal.is_empty() else _changed_offers(lines, _with_batch(fresh))
         with staged(warehouse.spark, changes) as offers:
             concerned = _among("date", {row.date for row in offers.select("date").distinct().collect()})
             earlier, _ = split_by_match(booked.where(concerned), offers, FACT_FIELDS)
-            stored, _ = split_by_match(facts.read().where(concerned), offers, FACT_FIELDS)
+            stored, _ = split_by_match(rivals.where(concerned), offers, FACT_FIELDS)
             journal.append(_entries(offers, earlier, stored), cursor)
     _post(warehouse)

@@ -81,6 +81,12 @@ def refresh_monthly_orders(warehouse: Warehouse, overwritten_months: list[str] |
 
 def follow_silver(warehouse: Warehouse) -> None:
     """Bring the monthly totals and the fact table up to date with the silver orders."""
+    silver, gold = warehouse.table("silver.orders"), warehouse.table("gold.monthly_orders")
+    if gold.position(silver.name) < silver.last_overwrite and silver.read([LANDING]).isEmpty():
+        # The history is a single batch, so the rebuilt totals are just what it offers to the fact table.
+        refresh_monthly_orders(warehouse)
+        book_monthly_totals(warehouse, gold.read())
+        return
     in_parallel(warehouse.spark, partial(refresh_monthly_orders, warehouse), partial(book_monthly_totals, warehouse))
 
 

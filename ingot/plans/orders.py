@@ -18,7 +18,7 @@ from ingot.functions.text import matches, surrogate_key
 from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import distinct_rows, greatest_per_key
 from ingot.operators.validate import Rules, broken_rules, passes, rejected
-from ingot.plans.products import has_product_id, with_product_code
+from ingot.plans.products import has_product_id, with_known_id, with_product_code
 from ingot.runtime import in_ranges
 from ingot.schemas import FACT_FIELDS, FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.settings import DEFAULTS, Settings
@@ -93,8 +93,7 @@ def rejected_orders(raw: DataFrame, products: DataFrame, settings: Settings = DE
 def with_reject_reasons(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each raw row the names of the rules that it breaks. Repeated rows stay."""
     # The rules only ask whether a product has a code, so its short id stands in for that.
-    known = products.select("product_id", F.col("product_id").alias("product_code"))
-    coded = with_product_code(raw, known)
+    coded = with_known_id(raw, products, "product_code", settings)
     return coded.withColumn("reject_reasons", broken_rules(line_rules(settings))).drop("product_code")
 
 

@@ -13,15 +13,19 @@ from ingot.functions.text import (
     tidy,
     without_bracketed_part,
 )
+from ingot.operators.bitmaps import with_membership
 from ingot.operators.dedup import smallest_per_key
 from ingot.operators.joins import lookup, translate
 from ingot.operators.merge import upsert
 from ingot.operators.validate import with_unusable_id
 from ingot.plans.common import dictionary, ingest_export, read_required
-from ingot.runtime import in_parallel
+from ingot.runtime import in_parallel, is_large
 from ingot.settings import DEFAULTS, Settings
 from ingot.sources.warehouse import Warehouse
 
+# All ids of this form fit into a bitmap of 12.5 MB.
+_EIGHT_DIGITS = r"\d{8}"
+
 
 def has_product_id(settings: Settings) -> Column:
     """Whether a raw product, price or order row has a well-formed product_id."""
@@ -45,6 +49,20 @@ def with_product_code(rows: DataFrame, products: DataFrame, how: str = "left") -
     return lookup(keyed, codes, ["_trimmed_id"], how).drop("_trimmed_id")
 
 
+def with_known_id(rows: DataFrame, products: DataFrame, into: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For raw rows with a well-formed product_id, set `into` to the trimmed id if `products` has it, or else to null.
+
+    Many rows are tested against an exact bitmap of the ids where their form allows one. A join would shuffle all the
+    rows once the products are too many to broadcast.
+    """
+    if settings.product_id_pattern != _EIGHT_DIGITS or rows.isStreaming or not is_large(rows):
+        ids = products.select("product_id", F.col("product_id").alias("product_code"))
+        return with_product_code(rows, ids).withColumnRenamed("product_code", into)
+    trimmed = F.trim("product_id")
+    flagged = with_membership(rows, products.where(has_product_id(settings)), trimmed.try_cast("bigint"), into)
+    return flagged.withColumn(into, F.when(F.col(into), trimmed))
+
+
 def with_unknown_product(rows: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct raw rows whose product_id is well-formed but not among `products`."""
     return with_product_code(rows.where(has_product_id(settings)), products, "anti").distinct()

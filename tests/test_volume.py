@@ -20,7 +20,7 @@ from ingot.plans.dashboard import dashboard_totals, publish_dashboard, refresh_d
 from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
-from ingot.plans.orders import with_share_of
+from ingot.plans.orders import judged_orders, with_share_of
 from ingot.quality.audits import merge_outcomes
 from ingot.reports.queries import approx_quantity_percentiles
 from ingot.runtime import in_ranges
@@ -286,3 +286,38 @@ def test_booking_a_late_line_shuffles_only_the_rows_that_may_equal_its_total(spa
     follow_silver(warehouse)
     assert [count for columns, count in ranged if "stored" in columns] == [3]
     assert bag(warehouse.read("gold.fact_orders")) == facts and len(facts) == 400
+
+
+def test_the_history_is_totalled_once_for_gold_and_the_facts(spark, warehouse, data, ranged):
+    queries.orders_silver(spark, data, warehouse.adopt(data).location)
+    ranged.clear()
+    follow_silver(warehouse)
+    assert sum("order_qty" in columns for columns, _ in ranged) == 1
+    assert bag(warehouse.read("gold.fact_orders")) == bag([*FACTS, (MARCH, BAR, 71, 5)])
+
+
+def test_many_lines_are_judged_exactly_without_a_shuffle_by_product(spark, tmp_path, configure):
+    configure({"spark.ingot.rangeBytes": "400", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    known = ["00000000", "00000063", " 10000001 ", "99999999"]
+    reasons = {
+        **dict.fromkeys(known, ()),
+        **dict.fromkeys(["00000031", "00000064", "10000033", "99999998"], ("unknown_product",)),
+        **dict.fromkeys(["63", "+0000063", "-0000001", "9" * 30, "bar", None], ("product_id",)),
+    }
+    lines = [("A00000000001", None, "71", product, "5", "depot.csv", 9, datetime(2024, 3, 5)) for product in reasons]
+    tables = {"raw_orders": lines, "raw_products": [("Bar", product, None) for product in known]}
+    layers = Layers(spark, write_datasets(tmp_path / "data", tables))
+    judged = judged_orders(layers["raw_orders"], layers.product_codes())
+    assert "SortMergeJoin" not in plan_of(judged)
+    assert bag(judged.select("product_id", "reject_reasons")) == bag(reasons.items())
+
+
+def test_totals_that_equal_no_fact_are_booked_without_a_shuffle(spark, warehouse, many_shops, ranged):
+    facts = warehouse.adopt(many_shops).table("gold.fact_orders")
+    facts.append(spark.createDataFrame([(MARCH, BAR, 7, 5)], facts.schema))
+    expected = bag((MARCH, code, shop, quantity) for shop in SHOPS for code, quantity in [("NET", 1), (BAR, 5)])
+    for _ in range(2):
+        queries.orders_silver(spark, many_shops, warehouse.location)
+        follow_silver(warehouse)
+        assert bag(facts.read()) == expected
+    assert next(count for columns, count in ranged if "stored" in columns) == 2
