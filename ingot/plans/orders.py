@@ -65,6 +65,12 @@ def typed_lines(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_dates_read(raw, dated, fields.pop(dated), spellings, *usual_days).withColumns(fields)
 
 
+def passing_lines(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The raw lines that pass every rule, unchanged, with their product_code."""
+    known = with_known_id(raw.where(passes(field_rules(settings))), products, "_known", settings)
+    return known.where(F.isnotnull("_known")).withColumn("product_code", surrogate_key("_known")).drop("_known")
+
+
 def valid_lines(raw: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed lines that pass every rule, with their product_code. Other columns pass through.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.operators.bitmaps import split_by_match
 from ingot.operators.dedup import without_rows
 from ingot.operators.joins import lookup
-from ingot.operators.validate import passes
 from ingot.plans.history import refresh_monthly_orders
-from ingot.plans.orders import beside, field_rules, monthly_totals, typed_fields, typed_lines, with_share_of
+from ingot.plans.orders import beside, monthly_totals, passing_lines, typed_fields, typed_lines, with_share_of
 from ingot.plans.products import with_product_code
 from ingot.quality.repairs import order_customers, quantity_evidence, with_usual_quantity
 from ingot.runtime import in_parallel, materialize
@@ -56,14 +56,14 @@ def replay_rejected_orders(warehouse: Warehouse, products: DataFrame, settings:
     _finish_moves(warehouse, settings)
     before = gold.read().select(*FACT_GRAIN, F.col("sold_quantity").alias("previous_quantity"))
 
-    well_formed = warehouse.read("review.orders").where(passes(field_rules(settings)))
     unchanged = dict.fromkeys(_REPLACEMENTS.values(), F.lit(None).cast("bigint"))
-    recovered.append(with_product_code(well_formed, products, "inner").withColumns(unchanged))
+    recovered.append(passing_lines(warehouse.read("review.orders"), products, settings).withColumns(unchanged))
     lines, _ = recovered.pending_for(warehouse.table("silver.orders"))
     _finish_moves(warehouse, settings)
 
-    gains = monthly_totals(_as_silver(lines, settings), recovered_lines=F.count("*"))
-    return beside(gains, before).select(
+    gains = materialize(monthly_totals(_as_silver(lines, settings), recovered_lines=F.count("*")))
+    previous, _ = split_by_match(before, gains, FACT_GRAIN)
+    return beside(gains, previous).select(
         *FACT_GRAIN,
         "recovered_lines",
         F.col("sold_quantity").alias("recovered_quantity"),

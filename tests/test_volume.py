@@ -321,3 +321,9 @@ def test_totals_that_equal_no_fact_are_booked_without_a_shuffle(spark, warehouse
         follow_silver(warehouse)
         assert bag(facts.read()) == expected
     assert next(count for columns, count in ranged if "stored" in columns) == 2
+
+
+def test_a_replay_reports_its_gains_without_shuffling_the_other_totals(spark, many_shops, ranged, plans_into):
+    assert bag(queries.quarantine_replay(spark, many_shops)) == bag([(MARCH, BAR, 0, 1, 5, 5, 10)])
+    assert [count for columns, count in ranged if "previous_quantity" in columns] == [2]
+    assert "SortMergeJoin" not in plans_into("review/recovered_orders")
