@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ingot.functions.dates import WEEKDAY_PREFIX, month_start, parse_date
 from ingot.functions.numbers import whole_part
 from ingot.functions.text import matches, surrogate_key
+from ingot.operators.bitmaps import split_by_match
 from ingot.operators.date_lookup import with_dates_read
 from ingot.operators.dedup import distinct_rows, greatest_per_key
 from ingot.operators.validate import Rules, broken_rules, passes, rejected
 from ingot.plans.products import has_product_id, with_known_id, with_product_code
-from ingot.runtime import in_ranges
+from ingot.runtime import in_ranges, materialize
 from ingot.schemas import FACT_FIELDS, FACT_GRAIN, ORDER_KEY, ORDER_VALUES
 from ingot.settings import DEFAULTS, Settings
 
@@ -157,6 +158,7 @@ def beside(totals: DataFrame, others: DataFrame) -> DataFrame:
 
 def with_share_of(totals: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Monthly totals with the number and quantity of the `lines` that belong to each, as `<kind>_lines` and so on."""
-    shares = monthly_totals(lines, count=F.count("*")).toDF(*FACT_GRAIN, "quantity", "lines")
+    shares = materialize(monthly_totals(lines, count=F.count("*")).toDF(*FACT_GRAIN, "quantity", "lines"))
+    sharing, rest = split_by_match(totals, shares, FACT_GRAIN)
     counted = (F.zeroifnull(measure).alias(f"{kind}_{measure}") for measure in ("lines", "quantity"))
-    return beside(totals, shares).select(*FACT_FIELDS, *counted)
+    return beside(sharing, shares).unionByName(rest, allowMissingColumns=True).select(*FACT_FIELDS, *counted)

@@ -21,6 +21,7 @@ from ingot.plans.history import clean_history, follow_silver
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.plans.orders import judged_orders, with_share_of
+from ingot.plans.retraction import withdraw_files
 from ingot.quality.audits import merge_outcomes
 from ingot.reports.queries import approx_quantity_percentiles
 from ingot.runtime import in_ranges
@@ -327,3 +328,11 @@ def test_a_replay_reports_its_gains_without_shuffling_the_other_totals(spark, ma
     assert bag(queries.quarantine_replay(spark, many_shops)) == bag([(MARCH, BAR, 0, 1, 5, 5, 10)])
     assert [count for columns, count in ranged if "previous_quantity" in columns] == [2]
     assert "SortMergeJoin" not in plans_into("review/recovered_orders")
+
+
+def test_totals_that_lose_no_line_are_reported_without_a_shuffle(spark, warehouse, many_shops, ranged):
+    queries.orders_silver(spark, many_shops, warehouse.location)
+    land_again(warehouse, 0)
+    totals = withdraw_files(warehouse, spark.createDataFrame([("depot.csv",)], "file_name string"))
+    assert bag(totals) == bag([(MARCH, BAR, 0, 5, 1, 5), *((MARCH, BAR, shop, 5, 0, 0) for shop in SHOPS[1:])])
+    assert [count for columns, count in ranged if "quantity" in columns] == [2]
