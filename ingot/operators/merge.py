@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ingot.operators.bitmaps import split_by_match
 from ingot.operators.dedup import greatest_per_key
 from ingot.runtime import in_ranges, staged
 from ingot.sources.tables import Cursor, Table
@@ -76,12 +77,18 @@ def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None
 
 
 def accumulate(
-    table: Table, deltas: DataFrame, keys: Sequence[str], cursor: Cursor, keep: Column | str = "true"
+    table: Table,
+    deltas: DataFrame,
+    keys: Sequence[str],
+    cursor: Cursor,
+    keep: Column | str = "true",
+    unique: bool = False,
 ) -> None:
     """Add `deltas`, one row per key, to the stored sums, and delete the sums that no longer satisfy `keep`.
 
     Adding twice would be wrong, which is why the cursor is required here. The first deltas are written as they come,
-    so pass them in ranges of the table's partition column.
+    so pass them in ranges of the table's partition column. Where the stored keys are `unique`, nothing else has to
+    be folded, and the sums that gain nothing are copied without a shuffle.
     """
     if table.includes(cursor):
         return
@@ -91,5 +98,7 @@ def accumulate(
     with staged(table.spark, deltas) as arriving:
         touched = table.partitions_of(arriving)
         sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
-        updated = _arranged(table, table.read(touched).unionByName(arriving), keys).groupBy(*keys).agg(*sums)
-        table.overwrite(updated.where(keep), cursor, touched, arranged=True)
+        stored = table.read(touched)
+        gaining, rest = split_by_match(stored, arriving, keys) if unique else (stored, stored.limit(0))
+        updated = _arranged(table, gaining.unionByName(arriving), keys).groupBy(*keys).agg(*sums)
+        table.overwrite(updated.unionByName(rest).where(keep), cursor, touched, arranged=True)

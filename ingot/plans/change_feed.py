@@ -87,4 +87,5 @@ def consume_order_changes(warehouse: Warehouse) -> None:
     changes, cursor = warehouse.table("silver.order_changes").pending_for(gold)
     lines = F.when(adds_row(), 1).otherwise(-1) * F.col("sign")
     signed = changes.withColumn("order_qty", lines * F.col("order_qty"))
-    accumulate(gold, monthly_totals(signed, order_lines=F.sum(lines)), FACT_GRAIN, cursor, keep="order_lines > 0")
+    deltas = monthly_totals(signed, order_lines=F.sum(lines))
+    accumulate(gold, deltas, FACT_GRAIN, cursor, keep="order_lines > 0", unique=True)

@@ -76,7 +76,7 @@ def refresh_monthly_orders(warehouse: Warehouse, overwritten_months: list[str] |
         changed = F.lit(True) if overwritten_months is None else gold.partition_name().isin(overwritten_months)
         gold.overwrite(totals(silver.read()).where(changed), cursor, overwritten_months, arranged=True)
     else:
-        accumulate(gold, totals(appended), FACT_GRAIN, cursor)
+        accumulate(gold, totals(appended), FACT_GRAIN, cursor, unique=True)
 
 
 def follow_silver(warehouse: Warehouse) -> None:

@@ -95,7 +95,7 @@ def keep_monthly_totals(
     def write(batch: DataFrame, cursor: Cursor) -> None:
         with staged(warehouse.spark, typed_lines(batch, settings).select("product_id", *ORDER_VALUES)) as lines:
             known = lookup(lines, products.select("product_id"), ["product_id"], "semi")
-            accumulate(gold, monthly_totals(known), FACT_GRAIN, cursor)
+            accumulate(gold, monthly_totals(known), FACT_GRAIN, cursor, unique=True)
 
     unseen = first_copies(raw.where(passes(field_rules(settings))))
     return start_stream(warehouse, unseen, gold, write, interval)

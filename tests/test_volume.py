@@ -17,7 +17,7 @@ from ingot.operators.dedup import without_rows
 from ingot.operators.profile import profile_columns
 from ingot.plans import queries
 from ingot.plans.dashboard import dashboard_totals, publish_dashboard, refresh_dashboard_table
-from ingot.plans.history import clean_history, follow_silver
+from ingot.plans.history import clean_history, follow_silver, refresh_monthly_orders
 from ingot.plans.layers import Layers
 from ingot.plans.masters import merge_customers
 from ingot.plans.orders import judged_orders, with_share_of
@@ -336,3 +336,13 @@ def test_totals_that_lose_no_line_are_reported_without_a_shuffle(spark, warehous
     totals = withdraw_files(warehouse, spark.createDataFrame([("depot.csv",)], "file_name string"))
     assert bag(totals) == bag([(MARCH, BAR, 0, 5, 1, 5), *((MARCH, BAR, shop, 5, 0, 0) for shop in SHOPS[1:])])
     assert [count for columns, count in ranged if "quantity" in columns] == [2]
+
+
+def test_a_late_line_is_added_without_shuffling_the_other_totals_of_its_month(spark, warehouse, many_shops, ranged):
+    queries.orders_silver(spark, many_shops, warehouse.location)
+    refresh_monthly_orders(warehouse)
+    land_again(warehouse, 0)
+    refresh_monthly_orders(warehouse)
+    expected = [(MARCH, BAR, 0, 10, 1), *((MARCH, BAR, shop, 5, 0) for shop in SHOPS[1:])]
+    assert bag(warehouse.read("gold.monthly_orders")) == bag(expected)
+    assert [count for columns, count in ranged if "new_lines" in columns] == [2]
