@@ -40,14 +40,22 @@ def _replace(
     table.overwrite(standing.drop("_new", "_rank"), cursor, touched, arranged=True)
 
 
+def _require_unique_keys(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
+    repeated = _arranged(table, source, keys).groupBy(*keys).count().where(F.col("count") > 1)
+    example = repeated.agg(F.min(F.struct(*keys))).first()[0]
+    if example is not None:
+        raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
+
+
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     """`replace_keys`, but the pass that finds the source's partitions also makes sure that it holds no key twice."""
     _require_key_to_tell_partition(table, keys)
-    repeated = F.min(F.when(F.col("count") > 1, F.struct(*keys)))
-    counts = _arranged(table, source, keys).groupBy(*keys).count()
-    example, touched = counts.agg(repeated, F.collect_set(table.partition_name())).first()
-    if example is not None:
-        raise DuplicateKeyError(f"the source has several rows for {example.asDict()}")
+    # Keys whose hashes all differ are unique, so the keys themselves are shuffled only if a hash repeats.
+    hashes = source.select(table.partition_name().alias("part"), F.xxhash64(*keys).alias("hash"))
+    counts = in_ranges(hashes, *hashes.columns).groupBy(*hashes.columns).count()
+    repeats, touched = counts.agg(F.bool_or(F.col("count") > 1), F.collect_set("part")).first()
+    if repeats:
+        _require_unique_keys(table, source, keys)
     _replace(table, source, keys, touched)
 
 

@@ -346,3 +346,18 @@ def test_a_late_line_is_added_without_shuffling_the_other_totals_of_its_month(sp
     expected = [(MARCH, BAR, 0, 10, 1), *((MARCH, BAR, shop, 5, 0) for shop in SHOPS[1:])]
     assert bag(warehouse.read("gold.monthly_orders")) == bag(expected)
     assert [count for columns, count in ranged if "new_lines" in columns] == [2]
+
+
+def test_an_upsert_shuffles_its_keys_only_for_the_merge(spark, warehouse, ranged):
+    facts = warehouse.table("gold.fact_orders")
+    merge.upsert(facts, spark.createDataFrame(FACTS[:2], facts.schema), FACT_GRAIN)
+    assert sum("product_code" in columns for columns, _ in ranged) == 1
+    assert bag(facts.read()) == bag(FACTS[:2])
+
+
+def test_different_keys_with_the_same_hash_are_not_refused(spark, warehouse):
+    products, keys = warehouse.table("gold.dim_products"), ["product", "variant"]
+    rows = spark.createDataFrame([("A", None, None, "Bar", None), ("B", None, None, None, "Bar")], products.schema)
+    assert rows.select(F.xxhash64(*keys)).distinct().count() == 1
+    merge.upsert(products, rows, keys)
+    assert bag(products.read()) == bag(rows)
