@@ -77,8 +77,7 @@ def valid_lines(raw: DataFrame, products: DataFrame, settings: Settings = DEFAUL
 
     Repeated rows stay, which spares a shuffle of all lines wherever repeats cannot change the result.
     """
-    well_formed = raw.where(passes(field_rules(settings)))
-    return typed_lines(with_product_code(well_formed, products, "inner"), settings)
+    return typed_lines(passing_lines(raw, products, settings), settings)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:

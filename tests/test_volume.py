@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from threading import Lock
@@ -361,3 +362,17 @@ def test_different_keys_with_the_same_hash_are_not_refused(spark, warehouse):
     assert rows.select(F.xxhash64(*keys)).distinct().count() == 1
     merge.upsert(products, rows, keys)
     assert bag(products.read()) == bag(rows)
+
+
+def test_a_large_history_is_not_shuffled_by_product_when_the_products_are_many(spark, many_shops, plans_into):
+    assert bag(queries.orders_silver(spark, many_shops).select("product_code")) == {(BAR,): len(SHOPS)}
+    assert "SortMergeJoin" not in plans_into("silver/orders")
+
+
+def test_product_ids_of_another_form_are_compared_as_text(spark, tmp_path, configure):
+    configure({"spark.ingot.rangeBytes": "400"})
+    delivery = ("depot.csv", 9, datetime(2024, 3, 5))
+    lines = [("A00000000001", None, "71", product, "5", *delivery) for product in ("7", "07", "B7")]
+    tables = {"raw_orders": lines, "raw_products": [("Bar", "07", None), ("Gel", "B7", None)]}
+    layers = Layers(spark, write_datasets(tmp_path / "data", tables), replace(DEFAULTS, product_id_pattern=r"\w+"))
+    assert bag(layers.orders().select("product_id")) == bag([("07",), ("B7",)])
