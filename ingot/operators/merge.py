@@ -77,7 +77,8 @@ def keep_greatest(
 
 def insert_missing(table: Table, source: DataFrame, cursor: Cursor | None = None) -> None:
     """Merge on all columns: add, once, each source row that equals no stored row. Nothing is rewritten."""
-    stored = table.read(None if table.is_empty() else table.partitions_of(source))
+    touched = None if table.is_empty() else table.partitions_of(source)
+    stored, _ = split_by_match(table.read(touched), source, source.columns)
     # One aggregation does the work of a distinct and an anti join.
     both = source.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
     known = _arranged(table, both, source.columns).groupBy(*source.columns).agg(F.bool_or("_stored").alias("_stored"))

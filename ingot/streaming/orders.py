@@ -29,25 +29,35 @@ from ingot.sources.warehouse import Warehouse
 from ingot.streaming.runner import start_stream
 
 
-def first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it.
-
-    On a stream, `dropDuplicates` sends every copy of a row to one task. So the copies within each Arrow batch are
-    folded first, which takes a fixed amount of memory.
-    """
+def _fewer_copies(rows: DataFrame) -> DataFrame:
+    """Fold the copies within each Arrow batch, in a fixed amount of memory, before a shuffle sends them to one task."""
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(fold, rows.schema).dropDuplicates()
+    return rows.mapInArrow(fold, rows.schema)
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it."""
+    return _fewer_copies(rows).dropDuplicates()
 
 
 def drop_resent_lines(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each line when its five trimmed fields are first seen, whichever file brings it."""
+    """Append each line when its five trimmed fields are first seen, whichever file brings it.
+
+    The stored table is the state, since it holds just the lines seen so far. Each batch scans it, but shuffles only
+    the stored lines that may equal one of its own.
+    """
     table = warehouse.table("bronze.first_seen_orders")
-    first_seen = first_copies(raw.select(*(F.trim(name).alias(name) for name in ORDER_FIELDS)))
-    return start_stream(warehouse, first_seen, table, table.append, interval)
+
+    def write(batch: DataFrame, cursor: Cursor) -> None:
+        with staged(warehouse.spark, batch) as lines:
+            insert_missing(table, lines, cursor)
+
+    trimmed = raw.select(*(F.trim(name).alias(name) for name in ORDER_FIELDS))
+    return start_stream(warehouse, _fewer_copies(trimmed), table, write, interval)
 
 
 def keep_latest_lines(

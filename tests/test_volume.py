@@ -30,11 +30,11 @@ from ingot.schemas import DATASETS, FACT_GRAIN, LANDING
 from ingot.settings import DEFAULTS
 from ingot.sources.datasets import stream_dataset
 from ingot.sources.tables import Cursor
-from ingot.streaming.orders import first_copies
+from ingot.streaming.orders import drop_resent_lines, first_copies
 from ingot.streaming.queries import stream_silver_upsert
 from tests.comparison import bag, plan_of
 from tests.exports import BAR
-from tests.samples import write_datasets
+from tests.samples import write_datasets, write_parquet
 
 MARCH = date(2024, 3, 1)
 SHOPS = range(200)
@@ -376,3 +376,16 @@ def test_product_ids_of_another_form_are_compared_as_text(spark, tmp_path, confi
     tables = {"raw_orders": lines, "raw_products": [("Bar", "07", None), ("Gel", "B7", None)]}
     layers = Layers(spark, write_datasets(tmp_path / "data", tables), replace(DEFAULTS, product_id_pattern=r"\w+"))
     assert bag(layers.orders().select("product_id")) == bag([("07",), ("B7",)])
+
+
+def test_resent_lines_are_dropped_without_a_state_entry_per_line(spark, tmp_path, warehouse, configure, ranged):
+    configure({"spark.ingot.rangeBytes": "400"})
+    for part, orders in enumerate([range(200), [199, 200, 200]]):
+        lines = [(str(order), None, "", "10000001", "5", f"{part}.csv", 9, datetime(2024, 3, 5)) for order in orders]
+        write_parquet(tmp_path / f"raw_orders.parquet/part-{part}.parquet", "raw_orders", lines)
+        stream = drop_resent_lines(warehouse, stream_dataset(spark, str(tmp_path), "raw_orders"))
+        stream.awaitTermination()
+        assert stream.lastProgress["stateOperators"] == []
+    expected = [(str(order), None, "", "10000001", "5") for order in range(201)]
+    assert bag(warehouse.read("bronze.first_seen_orders")) == bag(expected)
+    assert [count for _, count in ranged] == [200, 3]
