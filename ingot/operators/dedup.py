@@ -1,6 +1,6 @@
 """One row per key, chosen by value so that the order of the input never matters.
 
-These are aggregations rather than windows: each task keeps one row per key before the shuffle, so a key with
+Rows are chosen by aggregation, not by a window: each task keeps one row per key before the shuffle, so a key with
 a third of all rows costs no more than any other. Rows that come in ranges of the keys are not shuffled again.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingot.operators.bitmaps import split_by_match
@@ -49,7 +49,12 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **
 
 def distinct_rows(rows: DataFrame, first: Sequence[str] = ()) -> DataFrame:
     """`rows.distinct()` for rows that seldom repeat. Large inputs are cut into ranges, by the `first` columns first."""
-    return (in_ranges(rows, *_ranking(rows, (), first)) if is_large(rows) else rows).distinct()
+    if not is_large(rows):
+        return rows.distinct()
+    # Sorting holds a range in memory once. `distinct` would build two hash tables of it, a partial and a final one.
+    columns = _ranking(rows, (), first)
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(columns[0]))
+    return in_ranges(rows, *columns).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 @contextmanager

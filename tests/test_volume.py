@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ingot.operators import itemsets, merge
 from ingot.operators.bitmaps import split_by_match
-from ingot.operators.dedup import without_rows
+from ingot.operators.dedup import distinct_rows, without_rows
 from ingot.operators.profile import profile_columns
 from ingot.plans import queries
 from ingot.plans.dashboard import dashboard_totals, publish_dashboard, refresh_dashboard_table
@@ -389,3 +389,10 @@ def test_resent_lines_are_dropped_without_a_state_entry_per_line(spark, tmp_path
     expected = [(str(order), None, "", "10000001", "5") for order in range(201)]
     assert bag(warehouse.read("bronze.first_seen_orders")) == bag(expected)
     assert [count for _, count in ranged] == [200, 3]
+
+
+def test_the_repeats_of_a_large_input_are_dropped_in_one_sort(spark, data, configure):
+    configure({"spark.ingot.rangeBytes": "100"})
+    rows = distinct_rows(Layers(spark, data)["fact_orders"], ["customer_code"])
+    assert re.findall(r"^\(\d+\) (Sort|\w*Aggregate)$", plan_of(rows), re.MULTILINE) == ["Sort"]
+    assert bag(rows) == bag(set(FACTS))
