@@ -10,21 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.runtime import is_large
+from ingot.runtime import is_large, materialize
 
 # A million words of 64 bits. A million keys set 1.5% of the bits, and twenty million a quarter.
 _HASHED_BITS = 1 << 26
 
 
-def with_membership(rows: DataFrame, members: DataFrame, position: Column, flag: str) -> DataFrame:
-    """Add `flag`: whether one of the `members` has the row's `position`, a bigint from a bounded range."""
+def with_membership(
+    rows: DataFrame, members: DataFrame, position: Column, flag: str, reused: bool = False
+) -> DataFrame:
+    """Add `flag`: whether one of the `members` has the row's `position`, a bigint from a bounded range.
+
+    For a result that is `reused` by several jobs, the bitmap is built once and kept in the shared scratch folder.
+    """
     word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.expr("1L"), (position % 64).cast("int"))
     bitmap = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    joined = rows.join(F.broadcast(materialize(bitmap) if reused else bitmap), word == F.col("_word"), "left")
     return joined.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
-def split_by_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], reused: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may share their `keys` with one of the `others`, and those that certainly do not.
 
     Only the first part needs the shuffle that compares the keys themselves. Null matches null. A small input is all
@@ -34,5 +41,5 @@ def split_by_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> t
         return rows, rows.limit(0)
     # As text, equal numbers have the same hash whatever their width.
     position = F.xxhash64(*(F.col(key).cast("string") for key in keys)).bitwiseAND(_HASHED_BITS - 1)
-    flagged = with_membership(rows, others, position, "_may_match")
+    flagged = with_membership(rows, others, position, "_may_match", reused)
     return flagged.where("_may_match").drop("_may_match"), flagged.where("NOT _may_match").drop("_may_match")

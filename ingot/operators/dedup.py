@@ -71,7 +71,7 @@ def split_by_repeats(rows: DataFrame, first: Sequence[str]) -> Iterator[tuple[Da
     hashed = rows.withColumn("_hash", upper.bitwiseOR(lower))
     counts = in_ranges(hashed.select("_hash"), "_hash").groupBy("_hash").count()
     with staged(rows.sparkSession, counts.where(F.col("count") > 1).select("_hash")) as repeated:
-        suspects, single = split_by_match(hashed, repeated, ["_hash"])
+        suspects, single = split_by_match(hashed, repeated, ["_hash"], reused=True)
         yield suspects.drop("_hash"), single.drop("_hash")
 
 

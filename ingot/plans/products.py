@@ -58,8 +58,8 @@ def with_known_id(rows: DataFrame, products: DataFrame, into: str, settings: Set
     if settings.product_id_pattern != _EIGHT_DIGITS or rows.isStreaming or not is_large(rows):
         ids = products.select("product_id", F.col("product_id").alias("product_code"))
         return with_product_code(rows, ids).withColumnRenamed("product_code", into)
-    trimmed = F.trim("product_id")
-    flagged = with_membership(rows, products.where(has_product_id(settings)), trimmed.try_cast("bigint"), into)
+    trimmed, members = F.trim("product_id"), products.where(has_product_id(settings))
+    flagged = with_membership(rows, members, trimmed.try_cast("bigint"), into, reused=True)
     return flagged.withColumn(into, F.when(F.col(into), trimmed))
 
 
